@@ -1,0 +1,159 @@
+"""Between CSV files and a DataFrame of their records.
+
+Spark's CSV reader applies one header to all files, cannot tell a short record from one with empty
+fields, and gives a whole file to one task as soon as a field may hold a line break. Deliveries
+need all three otherwise, so they are read as lines, in parallel splits, and put together here.
+
+Records have the columns `file_id` (unique), `file_name`, `is_header` and `record`.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from perkmill.operators.joins import lookup
+from perkmill.sources.filesystem import require_path
+
+RECORDS_PER_PIECE = 1_000_000
+# A large file may come in pieces: `.../delivery=<file name>/piece=<number>/<any name>`.
+_PIECE_SUFFIX = r"/piece=[^/]+/[^/]+$"
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a feed's files are written. Fields are quoted with `"`, and inner quotes doubled."""
+
+    separator: str
+    encoding: str
+
+
+SEMICOLON_LATIN1 = Dialect(";", "ISO-8859-1")
+COMMA_UTF8 = Dialect(",", "UTF-8")
+
+
+def has_open_quote(text: Column) -> Column:
+    """Whether text holds an odd number of quotes."""
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+
+
+def read_records(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
+    """The records of a file, or of all files below a folder. A missing path is an error."""
+    require_path(spark, path)
+    return assemble_records(read_lines(spark.read, path, dialect))
+
+
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str, dialect: Dialect) -> DataFrame:
+    """Each decoded `line` with its `path` and the byte `offset` of its split; batch or stream."""
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        _decode(F.col("value"), dialect).alias("line"),
+    )
+
+
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """Turn lines, as they come from `read_lines`, into records.
+
+    A record with line breaks runs from one line with an odd number of quotes to the next. Counting
+    such lines per split tells every split how it starts, so each is handled by its own task, and
+    only the lines of broken records are grouped. A quote that never closes joins nothing.
+    """
+    lines = lines.withColumn("odd", has_open_quote(F.col("line")).cast("bigint"))
+    in_split = Window.partitionBy("path", "offset").orderBy("line_no")
+    odd_so_far = F.col("odd_before") + F.sum("odd").over(
+        in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    closed_by = F.ceil(odd_so_far / 2) * 2
+    is_broken = ((odd_so_far % 2 == 1) | (F.col("odd") == 1)) & (closed_by <= F.col("odd_in_file"))
+    placed = (
+        lines.withColumn("line_no", F.monotonically_increasing_id())
+        .join(_splits(lines), ["path", "offset"])
+        .withColumns(
+            {
+                "is_header": F.col("starts_file") & (F.row_number().over(in_split) == 1),
+                "broken_no": F.when(is_broken, closed_by),
+            }
+        )
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("path", "offset", "line_no", "line")))
+    mended = (
+        placed.where(F.col("broken_no").isNotNull())
+        .groupBy("file_id", "file_name", "broken_no")
+        .agg(
+            F.max("is_header").alias("is_header"),
+            F.array_join(in_order["line"], "\n").alias("line"),
+        )
+    )
+    whole = placed.where(F.col("broken_no").isNull()).select(mended.columns)
+    line = F.col("line")
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return whole.union(mended).select("file_id", "file_name", "is_header", record.alias("record"))
+
+
+def archived_records(archive: DataFrame, dialect: Dialect) -> DataFrame:
+    """The records of an archive table with `file_name`, `record_no` and `raw_record`."""
+    firsts = archive.groupBy("file_name").agg(F.min("record_no").alias("header_no"))
+    return lookup(archive, firsts, "file_name", "inner").select(
+        F.col("file_name").alias("file_id"),
+        "file_name",
+        (F.col("record_no") == F.col("header_no")).alias("is_header"),
+        _decode(F.col("raw_record"), dialect).alias("record"),
+    )
+
+
+def restore_files(
+    archive: DataFrame,
+    folder: str,
+    subfolder: Column | None = None,
+    records_per_piece: int = RECORDS_PER_PIECE,
+) -> None:
+    """Write the files of an archive table back, byte for byte, into a new folder.
+
+    A large file is written in numbered pieces by several tasks, and `read_records` reads them as
+    one. `subfolder` optionally sorts whole files into folders called `subfolder=<value>`.
+    """
+    layout = {} if subfolder is None else {"subfolder": subfolder}
+    layout["delivery"] = F.url_encode("file_name")
+    layout["piece"] = F.format_string("%019d", F.floor(F.col("record_no") / records_per_piece))
+    (
+        archive.withColumns(layout)
+        .repartition(*layout)
+        .sortWithinPartitions(*layout, "record_no")
+        .select(*layout, F.col("raw_record").cast("string"))
+        .write.partitionBy(*layout)
+        .option("maxRecordsPerFile", 0)
+        .text(folder, compression="none", lineSep="\n")
+    )
+
+
+def _decode(raw: Column, dialect: Dialect) -> Column:
+    return F.decode(raw.cast("binary"), dialect.encoding)
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """One row per split: its file, and the odd lines before it and in the whole file."""
+    file_id = F.regexp_replace("path", _PIECE_SUFFIX, "")
+    last_part = F.substring_index("file_id", "/", -1)
+    name = F.url_decode(F.replace(last_part, F.lit("+"), F.lit("%2B")))
+    # The name in a delivery folder is escaped twice: by `restore_files` and by Spark's writer.
+    delivered_name = F.url_decode(F.url_decode(F.regexp_replace(name, "^delivery=", "")))
+    file = Window.partitionBy("file_id")
+    so_far = file.orderBy("path", "offset")
+    return (
+        lines.groupBy("path", "offset")
+        .agg(F.sum("odd").alias("odd"))
+        .withColumn("file_id", file_id)
+        .select(
+            "path",
+            "offset",
+            "file_id",
+            F.when(F.col("file_id") == F.col("path"), name)
+            .otherwise(delivered_name)
+            .alias("file_name"),
+            (F.row_number().over(so_far) == 1).alias("starts_file"),
+            (F.sum("odd").over(so_far) - F.col("odd")).alias("odd_before"),
+            F.sum("odd").over(file).alias("odd_in_file"),
+        )
+    )
