@@ -1,0 +1,251 @@
+"""The command line: `python -m perkmill <command>`.
+
+A TABLE is a catalog name, a Parquet path (anything with a slash) or `db:NAME` in the database
+that PERKMILL_DB_URL names. The exit status is 1 if a run fails or a check does not pass.
+"""
+
+import argparse
+import logging
+import os
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+
+from perkmill.catalog import named_queries
+from perkmill.plans.changes.archive import ActivityArchive
+from perkmill.plans.changes.merges import ActivityTable, MonthlyCounts, StaffTable
+from perkmill.plans.costs.build import build_and_check
+from perkmill.plans.ingest import loads
+from perkmill.plans.ingest.export import export_activities
+from perkmill.plans.payroll.catch_up import catch_up
+from perkmill.plans.payroll.notice import webhook_sender
+from perkmill.plans.payroll.runs import refresh_payroll, run_monthly_payroll
+from perkmill.policy import Policy
+from perkmill.session import build_session
+from perkmill.sources.tables import open_table
+from perkmill.streaming.alerts import WellnessAlerts
+from perkmill.streaming.bursts import UploadBursts
+from perkmill.streaming.change_feeds import BonusState, ChangeIngest, RetractingCounts
+from perkmill.streaming.claim_evidence import ClaimEvidence
+from perkmill.streaming.file_counts import FileCounts
+from perkmill.streaming.site_costs import SiteCosts
+from perkmill.streaming.weekly_totals import WeeklyTotals
+
+log = logging.getLogger(__name__)
+
+STREAMS = {
+    "change-ingest": ChangeIngest,
+    "bonus-state": BonusState,
+    "retractions": RetractingCounts,
+    "file-counts": FileCounts,
+    "site-costs": SiteCosts,
+    "alerts": WellnessAlerts,
+    "weekly-totals": WeeklyTotals,
+    "bursts": UploadBursts,
+    "claim-evidence": ClaimEvidence,
+}
+# Each option, the policy attribute that it overrides, and how its text is read.
+POLICY_OPTIONS = (
+    ("--as-of", "as_of", date.fromisoformat),
+    ("--rate", "bonus_rate", Decimal),
+    ("--threshold", "min_activities", int),
+    ("--daily-cost", "daily_cost", Decimal),
+    ("--budget", "budget", Decimal),
+)
+
+
+class ChecksFailedError(ValueError):
+    """A run finished, but its results do not pass their checks."""
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("perkmill").setLevel(logging.INFO)
+    try:
+        args.run(args)
+    except (OSError, ValueError) as error:
+        log.error("%s", error)
+        return 1
+    return 0
+
+
+def _payroll(args: argparse.Namespace) -> None:
+    """Run payroll from folders of CSV files; the notice goes to PERKMILL_WEBHOOK_URL."""
+    webhook = os.environ.get("PERKMILL_WEBHOOK_URL")
+    run_monthly_payroll(
+        _spark(),
+        args.hr_folder,
+        args.activity_folder,
+        open_table(args.target),
+        _policy(args),
+        strict=args.strict,
+        sender=webhook_sender(webhook) if webhook else None,
+    )
+
+
+def _refresh(args: argparse.Namespace) -> None:
+    """Run payroll from raw tables."""
+    tables = map(open_table, (args.employees, args.activities, args.target))
+    refresh_payroll(_spark(), *tables, _policy(args))
+
+
+def _catch_up(args: argparse.Namespace) -> None:
+    """Do the monthly payroll runs that the run log lacks."""
+    catch_up(
+        *map(_read, (args.employees, args.hr_changes, args.activities)),
+        first_month=date.fromisoformat(f"{args.first_month}-01"),
+        last_month=date.fromisoformat(f"{args.last_month}-01"),
+        target=open_table(args.target),
+        log_folder=args.run_log,
+        policy=_policy(args),
+    )
+
+
+def _costs(args: argparse.Namespace) -> None:
+    """Build both cost models and check them."""
+    sources = _read(args.employees), _read(args.activities)
+    targets = open_table(args.qualified), open_table(args.report)
+    if not build_and_check(*sources, *targets, _policy(args)).passed:
+        raise ChecksFailedError("The cost models are stored, but they do not pass their checks")
+
+
+def _load(args: argparse.Namespace) -> None:
+    """Load a folder of CSV files into a raw table."""
+    spark, folder = _spark(), args.folder
+    loaders = {
+        "hr": lambda: loads.load_hr_files(spark, folder, _policy(args)).rows,
+        "activities": lambda: loads.load_activity_files(spark, folder).rows,
+        "sports": lambda: loads.load_declared_sports(spark, folder).rows,
+        "roster": lambda: loads.load_roster(spark, folder),
+    }
+    open_table(args.target).replace(loaders[args.feed]())
+
+
+def _export(args: argparse.Namespace) -> None:
+    """Export the activity log as CSV files."""
+    export_activities(_read(args.activities), args.folder)
+
+
+def _merge(args: argparse.Namespace) -> None:
+    """Merge a numbered batch of changes into the table kept in a folder."""
+    table = {"hr": StaffTable, "activities": ActivityTable}[args.log](_spark(), args.folder)
+    table.initialize(_read(args.start_from))
+    table.merge(_read(args.changes), f"changes-{int(args.batch)}")
+    if args.target:
+        open_table(args.target).replace(table.read())
+
+
+def _count(args: argparse.Namespace) -> None:
+    """Add a numbered load of uploads to the monthly counts kept in a folder."""
+    counts = MonthlyCounts(_spark(), args.folder)
+    counts.add_load(_read(args.uploads), int(args.batch))
+    if args.target:
+        open_table(args.target).replace(counts.read())
+
+
+def _archive(args: argparse.Namespace) -> None:
+    """Add a numbered load of uploads to the monthly archive in a folder."""
+    ActivityArchive(_spark(), args.folder).load(_read(args.uploads), f"load-{int(args.batch)}")
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Work off the files that have arrived for a streaming job, or keep doing so."""
+    job = STREAMS[args.job](_spark(), args.folder, _policy(args))
+    if isinstance(job, SiteCosts | RetractingCounts):
+        if not args.start_from:
+            raise ValueError(f"{args.job} needs --start-from")
+        job.initialize(_read(args.start_from))
+    if args.every:
+        job.start(*job.watch(*args.watch), processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(*job.watch(*args.watch))
+    if args.target:
+        open_table(args.target).replace(job.result())
+
+
+def _query(args: argparse.Namespace) -> None:
+    """Run a named query on a data folder, and store the result or show its first rows."""
+    result = named_queries()[args.name](_spark(), args.data)
+    if args.target:
+        open_table(args.target).replace(result)
+    else:
+        result.show(truncate=60)
+
+
+def _list(_args: argparse.Namespace) -> None:
+    """List the named queries."""
+    for name, query in named_queries().items():
+        print(f"{name:34}{query.__doc__}")
+
+
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _read(spec: str) -> DataFrame:
+    return open_table(spec).read(_spark())
+
+
+def _policy(args: argparse.Namespace) -> Policy:
+    policy = Policy.from_file(args.policy) if args.policy else Policy()
+    given = {name: getattr(args, name) for _, name, _ in POLICY_OPTIONS}
+    return replace(policy, **{name: value for name, value in given.items() if value is not None})
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="perkmill", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--policy", metavar="FILE", help="TOML file of policy attributes")
+    for option, name, read in POLICY_OPTIONS:
+        rules.add_argument(option, dest=name, type=read)
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--target", metavar="TABLE", help="table to replace with the result")
+
+    def command(
+        run: Callable, *parents: argparse.ArgumentParser, **required: str
+    ) -> argparse.ArgumentParser:
+        name = run.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(name, parents=parents, help=run.__doc__)
+        added.set_defaults(run=run)
+        for option, kind in required.items():
+            added.add_argument(f"--{option.replace('_', '-')}", required=True, metavar=kind)
+        return added
+
+    payroll = command(_payroll, rules, hr_folder="FOLDER", activity_folder="FOLDER", target="TABLE")
+    payroll.add_argument("--strict", action="store_true", help="fail if any file is refused")
+    command(_refresh, rules, employees="TABLE", activities="TABLE", target="TABLE")
+    command(
+        _catch_up,
+        rules,
+        employees="TABLE",
+        hr_changes="TABLE",
+        activities="TABLE",
+        first_month="YYYY-MM",
+        last_month="YYYY-MM",
+        target="TABLE",
+        run_log="FOLDER",
+    )
+    command(_costs, rules, employees="TABLE", activities="TABLE", qualified="TABLE", report="TABLE")
+    load = command(_load, rules, folder="FOLDER", target="TABLE")
+    load.add_argument("feed", choices=("hr", "activities", "sports", "roster"))
+    command(_export, activities="TABLE", folder="FOLDER")
+    merge = command(_merge, output, folder="FOLDER", start_from="TABLE", changes="TABLE", batch="N")
+    merge.add_argument("log", choices=("hr", "activities"))
+    command(_count, output, folder="FOLDER", uploads="TABLE", batch="N")
+    command(_archive, folder="FOLDER", uploads="TABLE", batch="N")
+    stream = command(_stream, rules, output, folder="FOLDER")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--watch", required=True, nargs="+", metavar="FOLDER")
+    stream.add_argument("--start-from", metavar="TABLE", help="employees or activities to begin on")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
+    query = command(_query, output, data="FOLDER")
+    query.add_argument("name", choices=named_queries(), metavar="NAME")
+    command(_list)
+    return parser

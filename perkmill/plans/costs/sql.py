@@ -77,17 +77,18 @@ FROM sums
 
 BONUS_CEILINGS = f"""
 WITH RECURSIVE bonuses AS (
-    SELECT policy_id, (round_even(gross_salary::DECIMAL(28,2) * bonus_rate, 2) * 100)::BIGINT AS cents
+    SELECT policy_id,
+        (round_even(gross_salary::DECIMAL(28,2) * bonus_rate, 2) * 100)::BIGINT AS cents
     FROM (SELECT *, {_EACH_POLICY} FROM employees) JOIN benefit_policies USING (policy_id)
     WHERE employee_id IS NOT NULL AND gross_salary > 0 AND {HAS_BONUS_LABEL}),
 search(policy_id, budget, affordable, too_dear) AS (
     SELECT policy_id, budget, 0::BIGINT, greatest(max(cents), 1)
     FROM bonuses JOIN benefit_policies USING (policy_id)
-    GROUP BY policy_id, budget HAVING sum(cents) > budget * 100
+    GROUP BY policy_id, budget HAVING sum(cents) > budget::DECIMAL(28,2) * 100
     UNION ALL
     SELECT policy_id, budget, if(fits, middle, affordable), if(fits, too_dear, middle) FROM (
         SELECT policy_id, budget, affordable, too_dear, (affordable + too_dear) // 2 AS middle,
-            sum(least(cents, (affordable + too_dear) // 2)) <= budget * 100 AS fits
+            sum(least(cents, (affordable + too_dear) // 2)) <= budget::DECIMAL(28,2) * 100 AS fits
         FROM search JOIN bonuses USING (policy_id) WHERE too_dear - affordable > 1
         GROUP BY policy_id, budget, affordable, too_dear)),
 ceilings AS (SELECT policy_id, max(affordable) AS top FROM search GROUP BY policy_id)

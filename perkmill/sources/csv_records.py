@@ -19,6 +19,8 @@ from perkmill.sources.filesystem import require_path
 RECORDS_PER_PIECE = 1_000_000
 # A large file may come in pieces: `.../delivery=<file name>/piece=<number>/<any name>`.
 _PIECE_SUFFIX = r"/piece=[^/]+/[^/]+$"
+# Spark writes an empty folder name as this placeholder.
+_DELIVERY_PREFIX = "^delivery=(__HIVE_DEFAULT_PARTITION__$)?"
 
 
 @dataclass(frozen=True)
@@ -138,7 +140,7 @@ def _splits(lines: DataFrame) -> DataFrame:
     last_part = F.substring_index("file_id", "/", -1)
     name = F.url_decode(F.replace(last_part, F.lit("+"), F.lit("%2B")))
     # The name in a delivery folder is escaped twice: by `restore_files` and by Spark's writer.
-    delivered_name = F.url_decode(F.url_decode(F.regexp_replace(name, "^delivery=", "")))
+    delivered_name = F.url_decode(F.url_decode(F.regexp_replace(name, _DELIVERY_PREFIX, "")))
     file = Window.partitionBy("file_id")
     so_far = file.orderBy("path", "offset")
     return (

@@ -19,6 +19,11 @@ LONGEST_PAUSE = "9 minutes 59.999999 seconds"
 # How far an upload may trail the newest one and still be sure to join its sitting.
 LATENESS = "1 hour"
 _END = "end"
+# A session in Spark's state. Both counts are called `count` there, so they are named by position.
+_STATE = (
+    "struct<session_window: struct<start: timestamp, end: timestamp>, employee_id: bigint, "
+    "upload_count: bigint, backdated_count: bigint>"
+)
 
 
 class UploadBursts(StreamJob):
@@ -61,9 +66,9 @@ class UploadBursts(StreamJob):
     def end(self) -> None:
         """Once no more uploads will come, report the sittings that are still open in the state."""
         if self.sittings.labels():
-            state = self.spark.read.format("statestore").load(self.checkpoint).select("value.*")
-            names = ("session_window", "employee_id", "upload_count", "backdated_count")
-            self.sittings.append(self._bursts(state.toDF(*names)), _END)
+            state = self.spark.read.format("statestore").load(self.checkpoint)
+            sessions = state.select(F.col("value").cast(_STATE)).select("value.*")
+            self.sittings.append(self._bursts(sessions), _END)
 
     def result(self) -> DataFrame:
         return self.sittings.read()

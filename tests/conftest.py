@@ -11,6 +11,7 @@ def spark(tmp_path_factory):
         "perkmill-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
