@@ -11,6 +11,7 @@ from perkmill.functions.money import round_cents
 _NUMBER = r"^-?[0-9]{1,15}(\.[0-9]+)?\z"
 _INTEGER = r"^-?[0-9]{1,9}\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_JSON_SPACE = " \t\r\n"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -49,30 +50,35 @@ def json_object(text: Column, members: Iterable[str]) -> Column:
     Spark stops reading after the first JSON value. Parsing the text as the first of two array
     items makes it notice whatever trails the object.
     """
+
+    def first_of_two(items: Column) -> Column:
+        return F.when(F.size(items) == 2, F.get(items, 0))
+
     schema = "array<struct<" + ", ".join(f"{name}: variant" for name in members) + ">>"
     items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), schema, _STRICT_JSON)
-    return F.when((F.size(items) == 2) & text.rlike(r"\}\s*+\z"), F.get(items, 0))
+    closes = F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
+    return F.when(closes, F.get(F.transform(F.array(items), first_of_two), 0))
 
 
 def json_text(member: Column) -> Column:
     """A JSON string. Numbers, flags and nested values are not text."""
-    return _json_value(member, "^STRING", "string")
+    is_text = F.schema_of_variant(member) == "STRING"
+    return F.when(is_text, F.try_variant_get(member, "$", "string"))
 
 
 def json_date(member: Column) -> Column:
     """A JSON string that holds a real `yyyy-MM-dd` day."""
-    return parse_date(json_text(member))
+    return parse_date(F.try_variant_get(member, "$", "string"))
 
 
 def json_integer(member: Column) -> Column:
     """An unquoted whole number that fits 32 bits."""
-    return _json_value(member, "^BIGINT", "int")
+    is_whole = F.schema_of_variant(member) == "BIGINT"
+    return F.when(is_whole, F.try_variant_get(member, "$", "bigint").try_cast("int"))
 
 
 def json_number(member: Column) -> Column:
     """An unquoted number that fits a double."""
-    return finite(_json_value(member, "^(BIGINT|DECIMAL|DOUBLE)", "double"))
-
-
-def _json_value(member: Column, kinds: str, as_type: str) -> Column:
-    return F.when(F.schema_of_variant(member).rlike(kinds), F.try_variant_get(member, "$", as_type))
+    kind = F.substring_index(F.schema_of_variant(member), "(", 1)
+    number = finite(F.try_variant_get(member, "$", "double"))
+    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), number)

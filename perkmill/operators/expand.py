@@ -5,27 +5,28 @@ from pyspark.sql import functions as F
 
 from perkmill.session import shuffle_partitions
 
+# The most copies of a row that its own task makes.
+IN_PLACE = 256
 
-def number_rows(rows: DataFrame, copies: int, number: str) -> DataFrame:
-    """Repeat every row a small fixed number of times, numbered from 1; zero gives no rows."""
-    return rows.withColumn(number, F.explode(F.lit(list(range(1, copies + 1))).cast("array<int>")))
 
+def repeat_rows(rows: DataFrame, copies: Column, number: str) -> DataFrame:
+    """Repeat each row a small number of times, numbered from 1; none for a count below 1."""
+    return rows.withColumn(number, F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
 
-def expand_rows(
-    rows: DataFrame, copies: Column, number: str, in_place: int = 256, chunk: int = 16_384
-) -> DataFrame:
-    """Repeat each row `copies` times, numbered from 1; none for a count below 1 or null.
 
-    Counts up to `in_place` expand where they are. Larger ones are cut into chunks that are dealt
-    out over the cluster first, so no task has to produce a huge group alone.
+def expand_rows(rows: DataFrame, copies: Column, number: str, chunk: int = 16_384) -> DataFrame:
+    """`repeat_rows` for counts of any size.
+
+    Large counts are cut into chunks that are dealt out over the cluster first, so no task has to
+    produce a huge group alone.
     """
     count, first = F.col("_copies"), F.col("_first")
     counted = rows.withColumn("_copies", copies.cast("bigint"))
-    few = counted.where(count.between(1, in_place)).withColumn("_first", F.lit(1).cast("bigint"))
     many = (
-        counted.where(count > in_place)
+        counted.where(count > IN_PLACE)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(chunk))))
         .repartition(shuffle_partitions(rows.sparkSession))
+        .withColumn(number, F.explode(F.sequence(first, F.least(first + chunk - 1, count))))
     )
-    numbers = F.sequence(first, F.least(first + chunk - 1, count))
-    return few.unionByName(many).withColumn(number, F.explode(numbers)).drop("_copies", "_first")
+    few = repeat_rows(counted.where(count <= IN_PLACE), count, number)
+    return few.unionByName(many.drop("_first")).drop("_copies")

@@ -10,10 +10,11 @@ from perkmill.functions.dates import month_start
 from perkmill.functions.flags import present
 from perkmill.operators.versions import latest
 from perkmill.plans.changes.history import is_delete
-from perkmill.plans.changes.payloads import parse_changes
+from perkmill.plans.changes.payloads import is_rejected, parse_changes
 from perkmill.plans.common import current_activities
 from perkmill.sources import schemas
 from perkmill.sources.incremental import BatchLog, KeyedTable, TotalsTable
+from perkmill.sources.workspace import materialize
 
 
 def deciding_changes(changes: DataFrame, key: str) -> DataFrame:
@@ -51,10 +52,9 @@ class ActivityTable(KeyedTable):
 
     def merge(self, activity_changes: DataFrame, label: str) -> None:
         """Merge one batch of the tracker's change log. Batches may come in any order."""
-        parsed = parse_changes(activity_changes)
-        is_rejected = F.col("status") == "rejected"
-        self.rejected.append(parsed.where(is_rejected).dropDuplicates(["change_id"]), label)
-        self.upsert(deciding_changes(parsed.where(~is_rejected), self.key), label)
+        parsed = materialize(parse_changes(activity_changes))
+        self.rejected.append(parsed.where(is_rejected()).dropDuplicates(["change_id"]), label)
+        self.upsert(deciding_changes(parsed.where(~is_rejected()), self.key), label)
 
 
 class MonthlyCounts(TotalsTable):

@@ -1,8 +1,9 @@
 """The JSON payloads of the tracker's change log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perkmill.functions.evaluation import once
 from perkmill.functions.parsing import json_date, json_integer, json_number, json_object, json_text
 from perkmill.plans.changes.history import is_delete
 
@@ -16,17 +17,25 @@ MEMBERS = {
 }
 
 
+def is_rejected() -> Column:
+    """Whether a parsed change has a payload that could not be read."""
+    return F.col("status") == "rejected"
+
+
 def parse_changes(changes: DataFrame) -> DataFrame:
     """Add each change's `status` and the typed members of its payload.
 
     The status is `delete`, `rejected` if the payload is no complete JSON object, or `parsed`. A
-    member that is absent or does not fit its type is null and does not affect the others.
+    member that is absent or does not fit its type is null and does not affect the others. Only
+    rejected changes keep their raw `payload`.
     """
     members = F.col("members")
     status = F.when(is_delete(), "delete").when(members.isNull(), "rejected").otherwise("parsed")
+    parsed = F.when(~is_delete(), json_object(F.col("payload"), MEMBERS))
     return (
-        changes.withColumn("members", F.when(~is_delete(), json_object(F.col("payload"), MEMBERS)))
+        changes.withColumn("members", once(parsed))
         .withColumn("status", status)
         .withColumns({name: typed(members[name]) for name, typed in MEMBERS.items()})
+        .withColumn("payload", F.when(is_rejected(), F.col("payload")))
         .drop("members")
     )

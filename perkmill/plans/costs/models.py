@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions import rules
-from perkmill.functions.flags import all_of
+from perkmill.functions.flags import all_of, present
 from perkmill.functions.money import COST, amount_if, money, rate, to_money
-from perkmill.operators.expand import expand_rows
+from perkmill.operators.expand import IN_PLACE, expand_rows, repeat_rows
 from perkmill.operators.joins import lookup
 from perkmill.plans.common import with_window_count
 from perkmill.plans.ingest.raw_tables import conform_activities, conform_employees
 from perkmill.policy import Policy
+from perkmill.sources.workspace import materialize
 
 
 def qualify(employees: DataFrame, policy: Policy) -> DataFrame:
@@ -23,15 +24,17 @@ def qualify(employees: DataFrame, policy: Policy) -> DataFrame:
     required = ["employee_id", "gross_salary", "home_address", "commute_mode"]
     employees = conform_employees(employees, required).select(*required)
     is_valid = rules.has_valid_label(policy)
-    repeated = (
-        employees.groupBy("employee_id")
+    repeated = materialize(
+        employees.where(present("employee_id"))
+        .groupBy("employee_id")
         .agg(F.count("*").alias("id_rows"), F.count_if(is_valid).alias("valid_rows"))
         .where(F.col("id_rows") > 1)
     )
+    expand = repeat_rows if repeated.where(F.col("id_rows") > IN_PLACE).isEmpty() else expand_rows
     counted = lookup(employees, repeated, "employee_id")
     status = rules.commute_status(F.coalesce(F.col("turn") <= F.col("valid_rows"), is_valid))
     return (
-        expand_rows(counted, F.coalesce("id_rows", F.lit(1)), "turn")
+        expand(counted, F.coalesce("id_rows", F.lit(1)), "turn")
         .select(
             "employee_id",
             F.col("gross_salary").alias("gross_salary_raw"),

@@ -1,5 +1,8 @@
 """The cost jobs, run on a data folder under the year-end policy."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from perkmill.plans.costs import build, models, scenarios
@@ -32,19 +35,19 @@ def cost_report_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the cost report under every stored policy."""
     employees, activities = read_tables(spark, data_dir, "employees", "activities")
     qualified = models.qualify(employees, YEAR_END_POLICY)
-    return scenarios.cost_reports(qualified, activities, _stored_policies(spark, data_dir))
+    return _per_policy(spark, data_dir, scenarios.cost_reports, qualified, activities)
 
 
 def policy_budget_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored policies by company-wide cost against budget."""
     employees, activities = read_tables(spark, data_dir, "employees", "activities")
-    return scenarios.budget_totals(employees, activities, _stored_policies(spark, data_dir))
+    return _per_policy(spark, data_dir, scenarios.budget_totals, employees, activities)
 
 
 def bonus_ceiling_for_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the bonus ceiling that each stored policy's budget allows."""
     employees = read_table(spark, data_dir, "employees")
-    return scenarios.bonus_ceilings(employees, _stored_policies(spark, data_dir))
+    return _per_policy(spark, data_dir, scenarios.bonus_ceilings, employees)
 
 
 def cost_by_benefit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +60,8 @@ def _targets(spark: SparkSession) -> tuple[Table, Table]:
     return workspace.table(build.QUALIFIED), workspace.table(build.COSTS)
 
 
-def _stored_policies(spark: SparkSession, data_dir: str) -> scenarios.Scenarios:
-    return scenarios.Scenarios(read_table(spark, data_dir, "benefit_policies"), YEAR_END_POLICY)
+def _per_policy(
+    spark: SparkSession, data_dir: str, report: Callable[..., DataFrame], *sources: DataFrame
+) -> DataFrame:
+    policies = read_table(spark, data_dir, "benefit_policies")
+    return scenarios.under_each_policy(partial(report, *sources), policies, YEAR_END_POLICY)

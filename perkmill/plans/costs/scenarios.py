@@ -1,10 +1,14 @@
 """Costs under each row of a table of policies.
 
-Policies are settings, not data: they are read once, with a check on their number, and become a
-constant of the plan. The large tables are then scanned once however many policies there are.
+Policies are settings, not data: up to a hundred at a time become a constant of the plan, and the
+large tables are scanned once for all of them.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import batched
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.functions.flags import present
@@ -16,8 +20,9 @@ from perkmill.periods import add_months
 from perkmill.plans.costs.models import price
 from perkmill.policy import Policy
 from perkmill.sources.frames import literal_array, literal_rows
+from perkmill.sources.workspace import materialize
 
-MAX_POLICIES = 1_000
+POLICIES_PER_PASS = 100
 _TERMS = (
     f"policy_id bigint, bonus_rate {RATE}, min_activities int, days_cost {MONEY_TOTAL}, "
     f"budget {MONEY}, window_no int"
@@ -25,15 +30,12 @@ _TERMS = (
 
 
 class Scenarios:
-    """The rows of a policy table. Labels, days and window length come from the `base` policy."""
+    """A few rows of a policy table. Labels, days and window length come from the `base` policy."""
 
-    def __init__(self, policies: DataFrame, base: Policy) -> None:
-        rows = policies.take(MAX_POLICIES + 1)
-        if len(rows) > MAX_POLICIES:
-            raise ValueError(f"Compare at most {MAX_POLICIES} policies at a time")
+    def __init__(self, spark: SparkSession, rows: Sequence[Row], base: Policy) -> None:
         starts = {row.as_of: add_months(row.as_of, -base.window_months) for row in rows}
         self.base = base
-        self._spark = policies.sparkSession
+        self._spark = spark
         self._window_starts = sorted(set(starts.values())) or [base.window_start]
         self._terms = [
             (
@@ -69,6 +71,21 @@ class Scenarios:
         )
 
 
+def under_each_policy(
+    report: Callable[[Scenarios], DataFrame],
+    policies: DataFrame,
+    base: Policy,
+    per_pass: int = POLICIES_PER_PASS,
+) -> DataFrame:
+    """Run a report for all rows of a policy table. A long table takes several stored passes."""
+    spark = policies.sparkSession
+    first = policies.take(per_pass + 1)
+    if len(first) <= per_pass:
+        return report(Scenarios(spark, first, base))
+    passes = (Scenarios(spark, rows, base) for rows in batched(policies.toLocalIterator(), per_pass))
+    return reduce(DataFrame.union, (materialize(report(scenarios)) for scenarios in passes))
+
+
 def cost_reports(qualified: DataFrame, activities: DataFrame, scenarios: Scenarios) -> DataFrame:
     """The cost report under each policy's rate, threshold, daily cost and reporting day."""
     return price(

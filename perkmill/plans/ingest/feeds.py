@@ -1,9 +1,9 @@
 """The kinds of delivered file and the French headers, once cleaned, that their columns have."""
 
+from perkmill.functions.csv_syntax import COMMA_UTF8, SEMICOLON_LATIN1
 from perkmill.functions.headers import ascii_name, unicode_name
 from perkmill.policy import Policy
 from perkmill.sources.csv_feeds import Feed, Field
-from perkmill.sources.csv_records import COMMA_UTF8, SEMICOLON_LATIN1
 
 
 def hr_feed(policy: Policy) -> Feed:

@@ -1,36 +1,37 @@
 """Looking at delivered files before anything is loaded from them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perkmill.functions.csv_syntax import Dialect
 from perkmill.functions.headers import ascii_name, unicode_name
 from perkmill.plans.ingest.feeds import hr_feed
 from perkmill.policy import Policy
-from perkmill.sources.csv_feeds import headers, judge_files
-from perkmill.sources.csv_records import Dialect
+from perkmill.sources.csv_feeds import judge_files, raw_headers
 
 
-def cleaned_headers(records: DataFrame, dialect: Dialect) -> DataFrame:
+def cleaned_headers(headers: DataFrame, dialect: Dialect) -> DataFrame:
     """Each column of each file under both naming rules; `clash` marks equal payroll names."""
-    namesakes = F.count("*").over(Window.partitionBy("file_id", "ascii_name"))
+    name = F.get("names", "index")
+    namesakes = F.size("names") - F.size(F.array_remove("names", name))
     return (
-        headers(records, dialect)
-        .select("file_id", "file_name", F.posexplode("raw_headers").alias("index", "raw_header"))
-        .withColumn("ascii_name", ascii_name(F.col("raw_header")))
+        headers.withColumn("fields", raw_headers(dialect))
+        .withColumn("names", F.transform("fields", ascii_name))
+        .select("file_name", "names", F.posexplode("fields").alias("index", "raw_header"))
         .select(
             "file_name",
             (F.col("index") + 1).alias("column_no"),
             "raw_header",
-            "ascii_name",
+            name.alias("ascii_name"),
             unicode_name(F.col("raw_header")).alias("unicode_name"),
             (namesakes > 1).alias("clash"),
         )
     )
 
 
-def hr_acceptance(records: DataFrame, policy: Policy) -> DataFrame:
+def hr_acceptance(chunks: DataFrame, policy: Policy) -> DataFrame:
     """What a payroll run would make of each HR file, with the counts behind the verdict."""
-    return judge_files(records, hr_feed(policy)).select(
+    return judge_files(chunks, hr_feed(policy)).select(
         "file_name",
         "data_records",
         "short_records",

@@ -11,15 +11,17 @@ from perkmill.functions.text import normalize_key
 from perkmill.plans.ingest.feeds import ACTIVITY_FEED, ROSTER_FEED, SPORT_FEED, hr_feed
 from perkmill.policy import Policy
 from perkmill.sources.csv_feeds import Delivery, Feed, read_delivery
-from perkmill.sources.csv_records import read_records
+from perkmill.sources.csv_files import read_chunks
+from perkmill.sources.filesystem import require_path
 from perkmill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
 def read_folder(spark: SparkSession, folder: str, feed: Feed) -> Delivery:
-    """A feed's fields, as text, from the files in a folder."""
-    return read_delivery(read_records(spark, folder, feed.dialect), feed)
+    """A feed's fields, as text, from the files in a folder. A missing folder is an error."""
+    require_path(spark, folder)
+    return read_delivery(read_chunks(spark, [folder], feed.dialect), feed)
 
 
 def load_hr_files(spark: SparkSession, folder: str, policy: Policy) -> Delivery:

@@ -5,15 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perkmill.functions.csv_syntax import COMMA_UTF8, SEMICOLON_LATIN1
 from perkmill.plans.ingest import export, inspection, loads
 from perkmill.plans.ingest.sport_catalog import sport_catalog
 from perkmill.policy import YEAR_END_POLICY
-from perkmill.sources.csv_records import (
-    COMMA_UTF8,
-    SEMICOLON_LATIN1,
-    archived_records,
-    restore_files,
-)
+from perkmill.sources.csv_archive import archived_chunks, archived_headers, restore_files
 from perkmill.sources.dataset import read_table, table_path
 from perkmill.sources.tables import ParquetTable, publish
 from perkmill.sources.workspace import Workspace
@@ -28,9 +24,9 @@ def restored_folder(spark: SparkSession, data_dir: str, feed: str) -> str:
     return folder
 
 
-def feed_records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """A feed's archived records, decoded."""
-    return archived_records(read_table(spark, data_dir, f"{feed}_csv_records"), DIALECTS[feed])
+def feed_headers(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The header of each of a feed's archived files."""
+    return archived_headers(read_table(spark, data_dir, f"{feed}_csv_records"), DIALECTS[feed])
 
 
 def hr_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +54,7 @@ def hr_roster_tolerant_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_header_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what both naming rules make of every column of every file."""
     per_feed = (
-        inspection.cleaned_headers(feed_records(spark, data_dir, feed), dialect).select(
+        inspection.cleaned_headers(feed_headers(spark, data_dir, feed), dialect).select(
             F.lit(feed).alias("feed"), "*"
         )
         for feed, dialect in DIALECTS.items()
@@ -68,7 +64,8 @@ def file_header_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hr_file_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every HR file before a payroll run."""
-    return inspection.hr_acceptance(feed_records(spark, data_dir, "hr"), YEAR_END_POLICY)
+    chunks = archived_chunks(read_table(spark, data_dir, "hr_csv_records"), DIALECTS["hr"])
+    return inspection.hr_acceptance(chunks, YEAR_END_POLICY)
 
 
 def activities_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

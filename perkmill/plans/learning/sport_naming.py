@@ -1,54 +1,54 @@
-"""Naming an activity's sport from its description and measures, by naive Bayes.
+"""Naming an activity's sport from its description and measures.
 
-Clues are hashed into a fixed number of features. So the model's size does not grow with the log,
-training is one aggregation, and prediction needs no shuffle.
+The model is a decision list (Yarowsky, "Decision Lists for Lexical Ambiguity Resolution", 1994):
+each word and each band of measures points at the sport that it most often came with, and an
+activity follows the surest of its clues. That makes the model a table with one row per clue,
+however many sports or spellings there are. Training is an aggregation and prediction a join.
 """
 
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions.flags import all_of, finite, present
 from perkmill.functions.text import sport_name
+from perkmill.operators.joins import lookup
 from perkmill.plans.common import current_activities
 from perkmill.sources.workspace import materialize
 
-FEATURES = 2**14
-# The model chooses among this many sports, the commonest; rarer names are taken for typing errors.
-MAX_SPORTS = 256
-# Each measure falls into a band about a tenth wider than the one before.
-BANDS_PER_E = 10
-
-
-@dataclass(frozen=True)
-class SportModel:
-    """A trained model and the sports that its classes stand for; none without training rows."""
-
-    sports: list[str]
-    classifier: NaiveBayesModel | None
+# Counter-examples assumed for every clue, so that a rare one counts for less than a common one.
+DOUBT = 3
+# Each measure falls into a band about a fifth wider than the one before.
+BANDS_PER_E = 5
+
+
+def learn_clues(activities: DataFrame) -> DataFrame:
+    """Each `clue` in rows with a `known_sport`, with its likeliest `sport` and how `sure` it is."""
+    rows = F.col("count")
+    return (
+        activities.select("known_sport", F.explode(_clues()).alias("clue"))
+        .groupBy("clue", "known_sport")
+        .count()
+        .groupBy("clue")
+        .agg(
+            F.max(F.struct(rows, "known_sport"))["known_sport"].alias("sport"),
+            (F.max(rows) / (F.sum(rows) + DOUBT)).alias("sure"),
+        )
+    )
 
-    def predict(self, activities: DataFrame) -> DataFrame:
-        """Add `predicted_sport`. The rows' own type plays no part."""
-        if self.classifier is None:
-            return activities.withColumn("predicted_sport", F.lit(None).cast("string"))
-        sport = F.get(F.lit(self.sports), F.col("prediction").cast("int"))
-        predicted = self.classifier.transform(_with_features(activities))
-        return predicted.select(*activities.columns, sport.alias("predicted_sport"))
 
+def predict_sports(activities: DataFrame, clues: DataFrame, *keep: str) -> DataFrame:
+    """The `predicted_sport` of each `activity_id`, after any columns to keep.
 
-def train(activities: DataFrame) -> SportModel:
-    """Learn from rows with a non-null `known_sport`."""
-    commonest = activities.groupBy("known_sport").count().orderBy(F.desc("count"), "known_sport")
-    sports = [row.known_sport for row in commonest.take(MAX_SPORTS)]
-    if not sports:
-        return SportModel(sports, None)
-    label = F.array_position(F.lit(sports), F.col("known_sport")) - 1
-    labelled = activities.withColumn("label", label).where(F.col("label") >= 0)
-    return SportModel(sports, NaiveBayes(smoothing=0.02).fit(_with_features(labelled)))
+    The activities' own type plays no part. The prediction is null only if nothing was learnt.
+    """
+    found = activities.select("activity_id", *keep, F.explode(_clues()).alias("clue"))
+    return (
+        lookup(found, clues, "clue")
+        .groupBy("activity_id", *keep)
+        .agg(F.max(F.struct("sure", "sport"))["sport"].alias("predicted_sport"))
+    )
 
 
 def impute_sports(activities: DataFrame, train_before: datetime) -> DataFrame:
@@ -65,22 +65,27 @@ def impute_sports(activities: DataFrame, train_before: datetime) -> DataFrame:
         )
     )
     teaches = all_of(present("known_sport"), F.col("uploaded_at") < train_before)
-    predicted = train(current.where(teaches)).predict(current.where(~teaches))
-    return predicted.select("activity_id", "known_sport", "predicted_sport")
+    clues = materialize(learn_clues(current.where(teaches)))
+    return predict_sports(current.where(~teaches), clues, "known_sport")
 
 
-def _with_features(activities: DataFrame) -> DataFrame:
-    words = F.split(F.lower(F.coalesce("description", F.lit(""))), r"\P{L}+")
-    measures = F.array(
-        _band("minutes", F.col("duration_min")),
-        _band("pace", F.try_divide("distance_km", "duration_min")),
-        _band("effort", F.try_divide("calories_kcal", "duration_min")),
-    )
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(activities.withColumn("clues", F.concat(words, measures)))
+def _clues() -> Column:
+    """A row's distinct words and its measures, from all three together down to none at all.
+
+    Every row has the last clue, so one that shares nothing else gets the commonest sport.
+    """
+    text = F.lower(F.coalesce("description", F.lit("")))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
+    bands = [
+        _band(F.try_divide("distance_km", "duration_min")),
+        _band(F.try_divide("calories_kcal", "duration_min")),
+        _band(F.col("duration_min")),
+    ]
+    measures = [F.concat_ws(" ", F.lit("#"), *bands[:used]) for used in range(len(bands) + 1)]
+    return F.concat(words, F.array(*measures))
 
 
-def _band(name: str, measure: Column) -> Column:
-    """A clue such as `pace=-17`, or `pace=` for a measure that is missing or not positive."""
+def _band(measure: Column) -> Column:
+    """The number of a measure's band as text; `?` if it is missing or not positive."""
     band = F.floor(finite(F.log(measure)) * BANDS_PER_E)
-    return F.concat_ws("", F.lit(f"{name}="), band)
+    return F.coalesce(band.cast("string"), F.lit("?"))

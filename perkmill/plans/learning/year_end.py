@@ -2,8 +2,7 @@
 
 from datetime import UTC, date, datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +12,13 @@ from perkmill.plans.common import dated_in_year, staff_ids
 from perkmill.policy import Policy
 from perkmill.sources.workspace import materialize
 
-# Weight given to both outcomes of every pattern, so that a fit exists even if all ended alike.
-PRIOR_WEIGHT = 0.01
-
 
 def reach_forecast(
     employees: DataFrame, activities: DataFrame, year: int, policy: Policy
 ) -> DataFrame:
     """Each person's chance, as seen on 1 July, of reaching the threshold, and whether they did.
 
-    A logistic model of the counts in the first two quarters is fitted on the year before. Neither
+    An isotonic model of the counts in the first two quarters is fitted on the year before. Neither
     it nor its inputs see anything uploaded from 1 July on.
     """
     day, uploaded = F.col("activity_date"), F.col("uploaded_at")
@@ -57,28 +53,20 @@ def reach_forecast(
 
 
 def _with_chance(people: DataFrame, policy: Policy) -> DataFrame:
-    """Add `chance`, from a model of how the past year turned out.
+    """Add `chance`: how often people who kept up that pace reached the threshold the year before.
 
-    Counts beyond the threshold tell nothing more, so the whole staff reduces to at most
-    (threshold + 1)² weighted patterns. Fitting on those, in a fixed order, makes reruns agree.
+    The second quarter counts double, as it is the better guide to the months ahead. Counts beyond
+    the threshold tell nothing more, so the whole staff reduces to a few dozen weighted points.
     """
     if people.isEmpty():
         return people.withColumn("chance", F.lit(0.0))
 
-    def capped(count: str) -> Column:
-        return F.least(count, F.lit(policy.min_activities))
+    def pace(first: str, second: str) -> Column:
+        return F.least(F.col(first) + 2 * F.col(second), F.lit(2.0 * policy.min_activities))
 
-    first, second, reached = capped("first"), capped("second"), earns_days("past_total", policy)
-    features = array_to_vector(F.array(F.sqrt(first + second), F.sqrt(second)))
-    patterns = (
-        people.groupBy(capped("past_first").alias("first"), capped("past_second").alias("second"))
-        .agg(F.array(F.count_if(~reached), F.count_if(reached)).alias("outcomes"))
-        .select("first", "second", F.posexplode("outcomes").alias("label", "people"))
-        .repartition(1)
-        .sortWithinPartitions("first", "second", "label")
-        .withColumns({"features": features, "weight": F.col("people") + PRIOR_WEIGHT})
-    )
-    logistic = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=1e-4, predictionCol="chance"
+    outcomes = people.groupBy(pace("past_first", "past_second").alias("pace")).agg(
+        (F.count_if(earns_days("past_total", policy)) / F.count("*")).alias("label"),
+        F.count("*").alias("people"),
     )
-    return logistic.fit(patterns).transform(people.withColumn("features", features))
+    rising = IsotonicRegression(featuresCol="pace", weightCol="people", predictionCol="chance")
+    return rising.fit(outcomes).transform(people.withColumn("pace", pace("first", "second")))

@@ -12,28 +12,31 @@ from perkmill.functions.text import is_blank
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Gaps, exact variety and longest text of every column, in one scan per table."""
+    """Gaps, exact variety and longest text of every column.
 
-    def profile(table: str, field: StructField) -> Column:
-        value = F.col(field.name)
+    Each column is read and counted by value on its own. That reads no more of a columnar table
+    than one scan would, and it spares the copy of every row per column that several distinct
+    counts in one aggregation need.
+    """
+
+    def profile(table: str, field: StructField) -> DataFrame:
+        value, rows = F.col("value"), F.col("count")
         is_text = isinstance(field.dataType, StringType)
-        blanks = F.count_if(is_blank(value)) if is_text else F.lit(None).cast("bigint")
+        blanks = total(F.when(is_blank(value), rows)) if is_text else F.lit(None).cast("bigint")
         longest = F.max(F.length(value)) if is_text else F.lit(None).cast("int")
-        return F.struct(
+        values = tables[table].groupBy(F.col(field.name).alias("value")).count()
+        return values.agg(
             F.lit(table).alias("table_name"),
             F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_distinct(value).alias("distinct_count"),
+            total(rows).alias("row_count"),
+            total(F.when(value.isNull(), rows)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
             blanks.alias("blank_count"),
             longest.alias("max_length"),
         )
 
-    profiles = (
-        rows.agg(F.array(*(profile(name, field) for field in rows.schema)).alias("columns"))
-        for name, rows in tables.items()
-    )
-    return reduce(DataFrame.unionByName, profiles).select(F.inline("columns"))
+    profiles = (profile(name, field) for name, rows in tables.items() for field in rows.schema)
+    return reduce(DataFrame.union, profiles)
 
 
 def headcounts(tables: Mapping[str, DataFrame], master: str) -> DataFrame:

@@ -9,6 +9,7 @@ from perkmill.operators.joins import with_membership
 from perkmill.operators.sampling import draw_keys
 from perkmill.plans.costs.build import STAFF_CHECKS
 from perkmill.sources.quarantine import Sorted, store_apart
+from perkmill.sources.workspace import materialize
 
 AUDIT_SIZE = 20
 AUDIT_SEED = 42
@@ -21,7 +22,8 @@ def quarantine_staff(employees: DataFrame, folder: str) -> Sorted:
         if isinstance(check, RowCheck):
             failed[check.name] = check.fails()
         else:
-            judged = with_membership(judged, check.violations(employees), check.column, check.name)
+            offenders = materialize(check.violations(employees))
+            judged = with_membership(judged, offenders, check.column, check.name)
             failed[check.name] = F.col(check.name)
     reasons = labels_where(failed).alias("reasons")
     return store_apart(judged.select(*employees.columns, reasons), folder)

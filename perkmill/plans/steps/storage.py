@@ -8,14 +8,14 @@ from perkmill.plans.costs.models import qualify
 from perkmill.plans.ingest import feeds
 from perkmill.plans.ingest.loads import load_hr_files, read_folder
 from perkmill.plans.ingest.queries import (
-    feed_records,
+    feed_headers,
     file_header_cleaning,
     restored_folder,
     sport_catalog_or_default,
 )
 from perkmill.policy import YEAR_END_POLICY
 from perkmill.sources.csv_export import read_csv, write_csv
-from perkmill.sources.csv_feeds import Feed, file_layouts
+from perkmill.sources.csv_feeds import Feed, raw_headers, with_layout
 from perkmill.sources.dataset import read_table, table_path
 from perkmill.sources.tables import open_table, publish
 from perkmill.sources.workspace import Workspace
@@ -86,15 +86,15 @@ def unicode_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def hr_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which header of each HR file is renamed to which column; null if it has none."""
     sources = [
-        F.get("raw_headers", F.col("position")[field.name] - 1).alias(field.name)
+        F.get(raw_headers(HR_FEED.dialect), F.col("position")[field.name] - 1).alias(field.name)
         for field in HR_FEED.fields
     ]
-    return file_layouts(feed_records(spark, data_dir, "hr"), HR_FEED).select("file_name", *sources)
+    return with_layout(feed_headers(spark, data_dir, "hr"), HR_FEED).select("file_name", *sources)
 
 
 def hr_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the required columns that each HR file lacks, beside the columns found."""
-    return file_layouts(feed_records(spark, data_dir, "hr"), HR_FEED).select(
+    return with_layout(feed_headers(spark, data_dir, "hr"), HR_FEED).select(
         "file_name",
         F.array_join("missing_columns", ",").alias("missing_columns"),
         F.array_join("columns_found", ",").alias("columns_found"),

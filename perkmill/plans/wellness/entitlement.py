@@ -10,7 +10,7 @@ from perkmill.functions.dates import iso_date
 from perkmill.functions.flags import all_of, present
 from perkmill.functions.ids import stable_uuid
 from perkmill.functions.rules import earns_days
-from perkmill.operators.expand import number_rows
+from perkmill.operators.expand import repeat_rows
 from perkmill.operators.histograms import histogram, nth_largest, nth_smallest
 from perkmill.periods import add_months
 from perkmill.plans.common import in_window, staff_ids
@@ -46,7 +46,7 @@ def day_grants(employees: DataFrame, activities: DataFrame, policy: Policy) -> D
         .where(present("earned_on"))
         .join(staff_ids(employees), "employee_id", "semi")
     )
-    return number_rows(earners, policy.wellness_days, "day_no").select(
+    return repeat_rows(earners, F.lit(policy.wellness_days), "day_no").select(
         "employee_id",
         "day_no",
         stable_uuid("wellness day", F.col("employee_id"), F.col("day_no")).alias("grant_id"),

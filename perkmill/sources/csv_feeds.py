@@ -1,11 +1,10 @@
-"""Reading CSV records by each file's own header, and judging each file.
+"""Reading chunks of CSV records by each file's own header, and judging each file.
 
-Headers and verdicts are one row per file. They are joined to the records and never collected, so
-neither the number of files nor the size of the largest one is limited.
+The chunks are read twice: once for the verdicts, which come to one row per file, and once for the
+fields of the accepted files. Neither pass shuffles a record.
 """
 
 import logging
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -14,10 +13,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.functions.flags import labels_where
+from perkmill.functions.csv_syntax import (
+    Dialect,
+    has_open_quote,
+    occurrences,
+    split_fields,
+    unquote,
+    without_quoted,
+)
+from perkmill.functions.evaluation import once
+from perkmill.functions.flags import labels_where, present
 from perkmill.functions.parsing import is_number
-from perkmill.operators.joins import lookup, with_counts
-from perkmill.sources.csv_records import Dialect, has_open_quote
 from perkmill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -80,17 +86,10 @@ class Delivery:
     def warnings(self) -> DataFrame:
         """A `warning` for each file that is refused, gets a default or has records skipped."""
         accepted = F.col("verdict") == ACCEPTED
+        found, defaults = F.array_join("columns_found", ", "), F.array_join("defaulted", ", ")
         texts = F.array(
-            F.when(
-                ~accepted,
-                F.format_string(
-                    "refused (%s); columns found: %s", "verdict", F.array_join("columns_found", ", ")
-                ),
-            ),
-            F.when(
-                accepted & (F.size("defaulted") > 0),
-                F.format_string("gets the default %s", F.array_join("defaulted", ", ")),
-            ),
+            F.when(~accepted, F.format_string("refused (%s); columns found: %s", "verdict", found)),
+            F.when(accepted & (defaults != ""), F.format_string("gets the default %s", defaults)),
             F.when(
                 accepted & (F.col("malformed_records") > 0),
                 F.format_string("has %d malformed records, skipped", "malformed_records"),
@@ -104,119 +103,118 @@ class Delivery:
             log.warning("%s %s", file_name, warning)
 
 
-def split_fields(record: Column, dialect: Dialect) -> Column:
-    """A record's fields, still quoted. A trailing separator adds an empty one."""
-    separator = re.escape(dialect.separator)
-    field = rf'\G((?:"[^"]*+"|[^"{separator}]++)*+){separator}'
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(dialect.separator)), F.lit(field))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, separator))
+def raw_headers(dialect: Dialect) -> Column:
+    """The unquoted fields of a row's `header`."""
+    return F.transform(split_fields(F.col("header"), dialect), unquote)
+
 
+def with_layout(files: DataFrame, feed: Feed) -> DataFrame:
+    """Add what each row's `header` says about the records under it.
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    That is the cleaned `columns_found`, their number as `width`, the `position` of each of the
+    feed's fields, the `missing_columns` and the `defaulted` fields.
+    """
 
+    def position(field: Field) -> Column:
+        found = F.array(*(F.array_position("columns_found", name) for name in field.headers))
+        return F.array_min(F.array_remove(found, 0)).cast("int").alias(field.name)
 
-def headers(records: DataFrame, dialect: Dialect) -> DataFrame:
-    """One row per file, with its header's fields as the array `raw_headers`."""
-    fields = F.transform(split_fields(F.col("record"), dialect), unquote)
-    return records.where("is_header").select("file_id", "file_name", fields.alias("raw_headers"))
+    absent = {field: F.col("position")[field.name].isNull() for field in feed.fields}
+    missing = {field.headers[0]: absent[field] for field in feed.fields if field.required}
+    defaulted = {
+        f"{field.name} = {field.default}": absent[field]
+        for field in feed.fields
+        if field.default is not None
+    }
+    return (
+        files.withColumn("columns_found", F.transform(raw_headers(feed.dialect), feed.clean_header))
+        .withColumn("position", F.struct(*map(position, feed.fields)))
+        .withColumns(
+            {
+                "width": F.size("columns_found"),
+                "missing_columns": labels_where(missing).cast("array<string>"),
+                "defaulted": labels_where(defaulted).cast("array<string>"),
+            }
+        )
+    )
 
 
-def judge_files(records: DataFrame, feed: Feed) -> DataFrame:
+def judge_files(chunks: DataFrame, feed: Feed) -> DataFrame:
     """One row per file with its `verdict`: `accepted`, or the first reason to refuse it.
 
-    The row also has the cleaned `columns_found`, the `missing_columns`, the `defaulted` fields,
-    the `position` of each field, and counts of data, short, long and malformed records.
+    The row also has the file's layout and its data, short, long and malformed records.
     """
-    layouts = materialize(file_layouts(records, feed))
-    bad_numbers = (~is_number(F.col(field.name)) for field in feed.fields if field.numeric)
-    files = with_counts(
-        layouts,
-        _cells(records, layouts, feed),
-        "file_id",
-        data_records=F.count("*"),
-        short_records=F.count_if(F.col("extra_fields") < 0),
-        long_records=F.count_if(F.col("extra_fields") > 0),
-        malformed_records=F.count_if("malformed"),
-        bad_number_records=F.count_if(reduce(or_, bad_numbers, F.lit(False))),
+    records = _with_shape(_records(chunks, feed), feed)
+    bad_numbers = [~is_number(F.col(field.name)) for field in feed.fields if field.numeric]
+    if bad_numbers:
+        records = _with_cells(records, feed)
+    files = records.groupBy("file_id", "file_name", "header").agg(
+        F.max("is_garbled").alias("is_garbled"),
+        F.count("record").alias("data_records"),
+        F.count_if(F.col("extra_fields") < 0).alias("short_records"),
+        F.count_if(F.col("extra_fields") > 0).alias("long_records"),
+        F.count_if("malformed").alias("malformed_records"),
+        F.count_if(reduce(or_, bad_numbers, F.lit(False))).alias("bad_number_records"),
+    )
+    verdict = F.when(F.col("is_garbled"), "bad_encoding").when(
+        F.size("missing_columns") > 0, "missing_column"
     )
-    verdict = F.when(F.size("missing_columns") > 0, "missing_column")
     if not feed.tolerant:
         verdict = (
             verdict.when(F.size(F.array_distinct("columns_found")) < F.col("width"), "header_clash")
             .when(F.col("long_records") > 0, "long_record")
-            .when(F.col("malformed_records") > 0, "open_quote")
+            .when(F.col("malformed_records") > 0, "stray_quote")
         )
     verdict = verdict.when(F.col("bad_number_records") > 0, "bad_number").otherwise(ACCEPTED)
-    return files.withColumn("verdict", verdict)
+    return with_layout(files, feed).withColumn("verdict", verdict)
 
 
-def read_delivery(records: DataFrame, feed: Feed) -> Delivery:
+def read_delivery(chunks: DataFrame, feed: Feed) -> Delivery:
     """Judge the files, log what is wrong with them, and return the accepted records.
 
     The rows have `file_id`, `file_name`, `position` and each field as text, null where missing.
     """
-    records = materialize(records)
-    files = materialize(judge_files(records, feed))
-    rows = _cells(records, files.where(F.col("verdict") == ACCEPTED), feed)
+    files = materialize(judge_files(chunks, feed))
+    refused = files.where(F.col("verdict") != ACCEPTED).select("file_id")
+    records = _records(chunks.join(refused, "file_id", "anti"), feed).where(present("record"))
     if feed.tolerant:
-        rows = rows.where(~F.col("malformed"))
-    delivery = Delivery(rows.drop("extra_fields", "malformed"), files)
+        records = _with_shape(records, feed).where(~F.col("malformed"))
+    names = [field.name for field in feed.fields]
+    rows = _with_cells(records, feed).select("file_id", "file_name", "position", *names)
+    delivery = Delivery(rows, files)
     delivery.log_warnings()
     return delivery
 
 
-def file_layouts(records: DataFrame, feed: Feed) -> DataFrame:
-    """What each file's header says about its records."""
+def _records(chunks: DataFrame, feed: Feed) -> DataFrame:
+    """Each `record` with its layout. It is null for an empty line and for a chunk without any."""
+    exploded = with_layout(chunks, feed).withColumn("record", F.explode_outer("records"))
+    return exploded.withColumn("record", F.when(F.col("record") != "", F.col("record")))
 
-    def position(field: Field) -> Column:
-        found = F.array(*(F.array_position("columns_found", name) for name in field.headers))
-        return F.array_min(F.array_remove(found, 0)).cast("int").alias(field.name)
 
-    absent = {field: F.col("position")[field.name].isNull() for field in feed.fields}
-    missing = {field.headers[0]: absent[field] for field in feed.fields if field.required}
-    defaulted = {
-        f"{field.name} = {field.default}": absent[field]
-        for field in feed.fields
-        if field.default is not None
-    }
+def _with_shape(records: DataFrame, feed: Feed) -> DataFrame:
+    """Add each record's `extra_fields` over its header, and whether it is `malformed`."""
+    bare = F.col("bare")
+    extra_fields = occurrences(bare, feed.dialect.separator) + 1 - F.col("width")
+    stray_quote = has_open_quote(bare) | bare.contains("\n")
     return (
-        headers(records, feed.dialect)
-        .withColumn("columns_found", F.transform("raw_headers", feed.clean_header))
-        .withColumn("position", F.struct(*map(position, feed.fields)))
-        .withColumns(
-            {
-                "width": F.size("columns_found"),
-                "missing_columns": labels_where(missing).cast("array<string>"),
-                "defaulted": labels_where(defaulted).cast("array<string>"),
-            }
-        )
+        records.withColumn("bare", once(without_quoted(F.col("record"), feed.dialect)))
+        .withColumn("extra_fields", extra_fields)
+        .withColumn("malformed", (F.col("extra_fields") > 0) | stray_quote)
     )
 
 
-def _cells(records: DataFrame, layouts: DataFrame, feed: Feed) -> DataFrame:
-    """The data records of the files in `layouts`, cut into the feed's fields."""
+def _with_cells(records: DataFrame, feed: Feed) -> DataFrame:
+    """Add each of the feed's fields as text."""
 
     def cell(field: Field) -> Column:
         position = F.col("position")[field.name]
         text = unquote(F.get("fields", position - 1))
-        return F.when(position.isNull(), F.lit(field.default)).otherwise(text).alias(field.name)
+        return F.when(position.isNull(), F.lit(field.default)).otherwise(text)
 
-    extra_fields = F.size("fields") - F.col("width")
-    data = records.where(~F.col("is_header") & (F.col("record") != ""))
-    names = [field.name for field in feed.fields]
+    cells = {field.name: cell(field) for field in feed.fields}
     return (
-        lookup(data, layouts.select("file_id", "position", "width"), "file_id", "inner")
-        .withColumn("fields", split_fields(F.col("record"), feed.dialect))
-        .select(
-            "file_id",
-            "file_name",
-            "position",
-            extra_fields.alias("extra_fields"),
-            ((extra_fields > 0) | has_open_quote(F.col("record"))).alias("malformed"),
-            *map(cell, feed.fields),
-        )
-        .withColumns({n: F.when(~F.col(n).isin(*MISSING_VALUES), F.col(n)) for n in names})
+        records.withColumn("fields", once(split_fields(F.col("record"), feed.dialect)))
+        .withColumns(cells)
+        .withColumns({n: F.when(~F.col(n).isin(*MISSING_VALUES), F.col(n)) for n in cells})
     )

@@ -2,19 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "employees",
-    "activities",
-    "declared_sports",
-    "hr_csv_records",
-    "activity_csv_records",
-    "sport_csv_records",
-    "hr_changes",
-    "activity_changes",
-    "benefit_policies",
-    "sites",
-    "postcodes",
-)
+from perkmill.sources.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,8 +11,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One raw table, under its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

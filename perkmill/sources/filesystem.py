@@ -1,6 +1,9 @@
 """The few folder operations the jobs need, on whatever file system Spark can reach."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +43,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"Could not create {folder}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name below `parent`, and remove just that one afterwards."""
+    folder = f"{parent}/scratch_{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    system, made_here = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(made_here, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path that nothing else has."""
     system, located = _locate(spark, source)

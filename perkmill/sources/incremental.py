@@ -18,14 +18,11 @@ from pyspark.sql.types import StructType
 from perkmill.functions.flags import present
 from perkmill.operators.joins import lookup
 from perkmill.operators.versions import latest
-from perkmill.session import settings
 from perkmill.sources.filesystem import exists, list_names
 from perkmill.sources.frames import literal_rows
 
 _PART_NAME = re.compile(r"(\d{8})-(full|batch)-([\w.-]+)")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-# Spark's default timestamp encoding has no statistics, so time filters could not skip old files.
-_PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class _Part(NamedTuple):
@@ -47,10 +44,11 @@ class BatchLog:
         """The names of the batches taken in so far, oldest first."""
         return [part.label for part in self._parts()]
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add a batch, unless one of that name is already there."""
+    def append(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add a batch, unless one of that name is already there, and return it as stored."""
         if label not in self.labels():
             self._write(rows, label, "batch")
+        return self.read_batch(label)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -81,8 +79,7 @@ class BatchLog:
         name = f"{max((int(match[1]) for match in begun), default=0) + 1:08d}-{kind}-{label}"
         if not _PART_NAME.fullmatch(name):
             raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-', not {label!r}")
-        with settings(rows.sparkSession, _PRUNABLE_TIMESTAMPS):
-            self._conform(rows).write.option(_MARK_SUCCESS, "true").parquet(f"{self.folder}/{name}")
+        self._conform(rows).write.option(_MARK_SUCCESS, "true").parquet(f"{self.folder}/{name}")
 
 
 class MergedTable(BatchLog, ABC):
@@ -118,6 +115,14 @@ class MergedTable(BatchLog, ABC):
         full, batches = self._live_parts()
         return self._merge(self._scan(full), self._scan(batches)) if batches else self._scan(full)
 
+    def superseded(self) -> list[str]:
+        """The subfolders before the last full copy, whose Parquet files are no longer read.
+
+        Their `_SUCCESS` markers still record which batches have been taken in.
+        """
+        full, batches = self._live_parts()
+        return [part.path for part in self._parts() if part not in full + batches]
+
     def _live_parts(self) -> tuple[list[_Part], list[_Part]]:
         """The last full copy, if there is one, and the batches since."""
         parts = self._parts()

@@ -7,10 +7,17 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, TimestampType
 
 from perkmill.sources.filesystem import require_replaceable
 
 DATABASE_PREFIX = "db:"
+# Environment variables, and the JDBC option that each sets.
+_DB_OPTIONS = (
+    ("PERKMILL_DB_USER", "user"),
+    ("PERKMILL_DB_PASSWORD", "password"),
+    ("PERKMILL_DB_CONNECTIONS", "numPartitions"),
+)
 _SESSION_CATALOG = "spark_catalog"
 
 
@@ -68,8 +75,8 @@ class ParquetTable:
 class JdbcTable:
     """A table in a relational database.
 
-    `options` are Spark's JDBC options: `user` and `password`, `numPartitions` to limit the
-    connections, and `partitionColumn` with its bounds to read a large table in parallel.
+    `options` are Spark's JDBC options, such as `user`, `password`, and `numPartitions` for the
+    number of connections.
     """
 
     url: str = field(repr=False)
@@ -77,7 +84,23 @@ class JdbcTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.format("jdbc").options(**self._options()).load()
+        """Read over several connections, in ranges of the `partitionColumn`.
+
+        By default that is the first timestamp, else date, else integer column: time spreads a log
+        more evenly than ids do.
+        """
+        whole = self._load(spark)
+        kinds = (TimestampType, DateType, IntegralType)
+        ordered = (f.name for kind in kinds for f in whole.schema if isinstance(f.dataType, kind))
+        column = next(ordered, None)
+        if column is None or "partitionColumn" in self.options:
+            return whole
+        extent = f'(SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {self.name}) extent'
+        ends = self._load(spark, dbtable=extent)
+        low, high = ends.select(*(F.col(name).cast("string") for name in ends.columns)).first()
+        if low is None:
+            return whole
+        return self._load(spark, partitionColumn=column, lowerBound=low, upperBound=high)
 
     def replace(self, rows: DataFrame) -> None:
         """Drop, create and fill the table, then make sure that each row arrived once.
@@ -93,25 +116,26 @@ class JdbcTable:
                 return
         raise RuntimeError(f"{self.name} does not hold the rows that were written to it")
 
+    def _load(self, spark: SparkSession, **overrides: str) -> DataFrame:
+        return spark.read.format("jdbc").options(**self._options() | overrides).load()
+
     def _options(self) -> dict[str, str]:
-        defaults = {"fetchsize": "10000", "batchsize": "10000"}
+        defaults = {"fetchsize": "10000", "batchsize": "10000", "numPartitions": "16"}
         return {**defaults, **self.options, "url": self.url, "dbtable": self.name}
 
 
 def open_table(spec: str, environment: Mapping[str, str] = os.environ) -> Table:
     """The table that a command-line argument names.
 
-    `db:NAME` is a table of the database at `PERKMILL_DB_URL`, entered with `PERKMILL_DB_USER` and
-    `PERKMILL_DB_PASSWORD` if they are set. Anything with a slash is a Parquet path, and the rest
-    are catalog names.
+    `db:NAME` is a table of the database at `PERKMILL_DB_URL`. Anything with a slash is a Parquet
+    path, and the rest are catalog names.
     """
     if not spec.startswith(DATABASE_PREFIX):
         return ParquetTable(spec) if "/" in spec else CatalogTable(spec)
     if "PERKMILL_DB_URL" not in environment:
         raise ValueError(f"Set PERKMILL_DB_URL to the JDBC address of the database with {spec}")
-    variables = {"user": "PERKMILL_DB_USER", "password": "PERKMILL_DB_PASSWORD"}
-    login = {option: environment[name] for option, name in variables.items() if name in environment}
-    return JdbcTable(environment["PERKMILL_DB_URL"], spec.removeprefix(DATABASE_PREFIX), login)
+    options = {option: environment[name] for name, option in _DB_OPTIONS if name in environment}
+    return JdbcTable(environment["PERKMILL_DB_URL"], spec.removeprefix(DATABASE_PREFIX), options)
 
 
 def publish(rows: DataFrame, target: Table) -> DataFrame:

@@ -6,13 +6,19 @@ one Spark application lies under `perkmill/<application id>`.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perkmill.sources.filesystem import temporary_folder
 from perkmill.sources.tables import CatalogTable
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -26,14 +32,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Gather the working files of a block in one new folder, which is removed when it ends.
+
+    DataFrames made inside the block may read those files, so store them before leaving it.
+    """
+    with temporary_folder(spark, _working_folder(spark)) as folder:
+        token = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(token)
+
+
 class Workspace:
     """A fresh folder and catalog database for the outputs of one run."""
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self.spark = spark
         self.name = f"{purpose}_{uuid.uuid4().hex[:16]}"
-        application = spark.sparkContext.applicationId
-        self.root = f"{shared_folder(spark)}/perkmill/{application}/{self.name}"
+        self.root = f"{_working_folder(spark)}/{self.name}"
 
     def folder(self, name: str) -> str:
         """The path of a folder in the workspace."""
@@ -56,3 +75,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = Workspace(spark, "step").root
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _working_folder(spark: SparkSession) -> str:
+    return _scratch.get() or f"{shared_folder(spark)}/perkmill/{spark.sparkContext.applicationId}"

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from perkmill.functions.flags import present
 from perkmill.policy import Policy
-from perkmill.sources import schemas
 from perkmill.sources.incremental import BatchLog
 from perkmill.streaming.job import StreamJob
 
@@ -23,7 +22,7 @@ class WellnessAlerts(StreamJob):
         outbox: The notices, each stored with the batch in which it fell due.
     """
 
-    sources = (schemas.UPLOAD,)
+    sources = ("activity_id string, employee_id bigint, activity_date date, uploaded_at timestamp",)
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy) -> None:
         super().__init__(spark, folder, policy)
@@ -51,8 +50,8 @@ class WellnessAlerts(StreamJob):
             .withColumn("place", F.row_number().over(in_order))
             .where((F.col("place") <= threshold) & F.col("earlier_place").isNull())
         )
-        self.counted.append(newly_counted, label)
-        self.outbox.append(self.counted.read_batch(label).where(F.col("place") == threshold), label)
+        stored = self.counted.append(newly_counted, label)
+        self.outbox.append(stored.where(F.col("place") == threshold), label)
 
     def result(self) -> DataFrame:
         return self.outbox.read()

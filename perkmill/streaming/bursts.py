@@ -1,7 +1,5 @@
 """Accounts that upload enough activities for the wellness days in a single sitting."""
 
-from types import MappingProxyType
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +8,8 @@ from perkmill.functions.flags import present
 from perkmill.functions.rules import earns_days
 from perkmill.plans.common import BACKDATED_DAYS
 from perkmill.policy import Policy
-from perkmill.sources import schemas
 from perkmill.sources.incremental import BatchLog
-from perkmill.streaming.job import StreamJob, computed_once
+from perkmill.streaming.job import StreamJob, append_from_state
 
 # Spark joins sessions that touch, but a pause of exactly ten minutes ends a sitting.
 LONGEST_PAUSE = "9 minutes 59.999999 seconds"
@@ -33,10 +30,7 @@ class UploadBursts(StreamJob):
     the shuffle, so a shared terminal sends a few sessions to its task and not all its rows.
     """
 
-    sources = (schemas.UPLOAD,)
-    stream_settings = MappingProxyType(
-        {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    )
+    sources = ("employee_id bigint, activity_date date, uploaded_at timestamp",)
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy) -> None:
         super().__init__(spark, folder, policy)
@@ -60,8 +54,7 @@ class UploadBursts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with computed_once(self._bursts(batch)) as bursts:
-            self.sittings.append(bursts, label)
+        append_from_state(self.sittings, self._bursts(batch), label)
 
     def end(self) -> None:
         """Once no more uploads will come, report the sittings that are still open in the state."""

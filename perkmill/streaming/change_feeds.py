@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from perkmill.functions.flags import present
 from perkmill.functions.rules import bonus_columns, earns_days
 from perkmill.plans.changes.merges import deciding_changes
-from perkmill.plans.changes.payloads import parse_changes
+from perkmill.plans.changes.payloads import is_rejected, parse_changes
 from perkmill.plans.common import current_activities
 from perkmill.policy import Policy
 from perkmill.sources import schemas
 from perkmill.sources.incremental import BatchLog, KeyedTable, TotalsTable
-from perkmill.streaming.job import StreamJob, computed_once, first_arrivals
+from perkmill.sources.workspace import materialize
+from perkmill.streaming.job import StreamJob, append_unseen
 
 
 class ChangeIngest(StreamJob):
@@ -22,17 +23,15 @@ class ChangeIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, policy: Policy) -> None:
         super().__init__(spark, folder, policy)
         typed = f"{schemas.CHANGE_ENVELOPE}, status string, {schemas.ACTIVITY_VALUES}"
-        self.changes = BatchLog(spark, f"{folder}/changes", typed)
+        self.changes = BatchLog(spark, f"{folder}/changes", f"{typed}, payload string")
         self.rejected = BatchLog(spark, f"{folder}/rejected", schemas.ACTIVITY_CHANGE)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        new = first_arrivals(batch, self.changes.read(), ["change_id"], position="change_id")
-        with computed_once(parse_changes(new)) as parsed:
-            self.rejected.append(parsed.where(F.col("status") == "rejected"), label)
-            self.changes.append(parsed, label)
+        new = append_unseen(self.changes, parse_changes(batch), label, ["change_id"], "change_id")
+        self.rejected.append(new.where(is_rejected()), label)
 
     def result(self) -> DataFrame:
-        return self.changes.read()
+        return self.changes.read().drop("payload")
 
 
 class BonusState(StreamJob):
@@ -66,7 +65,7 @@ class BonusState(StreamJob):
 class RetractingCounts(StreamJob):
     """Each person's number of activities while these are added, deleted or moved to another."""
 
-    sources = (schemas.ACTIVITY_CHANGE,)
+    sources = ("change_id bigint, activity_id string, employee_id bigint, op string",)
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy) -> None:
         super().__init__(spark, folder, policy)
@@ -83,13 +82,10 @@ class RetractingCounts(StreamJob):
             owned.agg(F.count("*").alias("count_before"), F.count("*").alias("count_after"))
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("change_id", "activity_id", "employee_id", "op")
-
     def apply(self, batch: DataFrame, label: str) -> None:
-        with computed_once(deciding_changes(batch, "activity_id")) as changes:
-            self.counts.upsert(self._moves(changes), label)
-            self.owners.upsert(changes, label)
+        changes = materialize(deciding_changes(batch, "activity_id"))
+        self.counts.upsert(self._moves(changes), label)
+        self.owners.upsert(changes, label)
 
     def result(self) -> DataFrame:
         before, after = (earns_days(name, self.policy) for name in ("count_before", "count_after"))

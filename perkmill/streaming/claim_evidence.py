@@ -10,9 +10,9 @@ from perkmill.operators.blocks import with_running
 from perkmill.operators.joins import lookup
 from perkmill.plans.changes.history import is_delete
 from perkmill.policy import COMMUTE_SPORTS, Policy
-from perkmill.sources import schemas
 from perkmill.sources.incremental import BatchLog, TotalsTable
-from perkmill.streaming.job import StreamJob, computed_once, lowest
+from perkmill.sources.workspace import materialize
+from perkmill.streaming.job import StreamJob, lowest
 
 # Times are handled in microseconds. Evidence counts for 30 days after a claim.
 EVIDENCE_SPAN = 30 * SECONDS_PER_DAY * 10**6
@@ -27,7 +27,11 @@ class ClaimEvidence(StreamJob):
     and one stream may run ahead of the other.
     """
 
-    sources = (schemas.HR_CHANGE, schemas.UPLOAD)
+    sources = (
+        "change_id bigint, employee_id bigint, op string, changed_at timestamp, "
+        "commute_mode string",
+        "activity_id string, employee_id bigint, activity_type string, uploaded_at timestamp",
+    )
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy) -> None:
         super().__init__(spark, folder, policy)
@@ -55,10 +59,9 @@ class ClaimEvidence(StreamJob):
         return claims.unionByName(evidence, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.events.append(batch, label)
-        horizon = lowest(self.events.read_batch(label), "at") - EVIDENCE_SPAN
-        with computed_once(_marks(self.events.read().where(F.col("at") > horizon))) as marks:
-            self.claims.upsert(_sweep(marks), label)
+        horizon = lowest(self.events.append(batch, label), "at") - EVIDENCE_SPAN
+        marks = materialize(_marks(self.events.read().where(F.col("at") > horizon)))
+        self.claims.upsert(_sweep(marks), label)
 
     def result(self) -> DataFrame:
         return self.claims.read()

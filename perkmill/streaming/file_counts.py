@@ -8,16 +8,19 @@ from perkmill.functions.rules import earns_days
 from perkmill.functions.text import normalize_key
 from perkmill.plans.ingest.feeds import ACTIVITY_FEED
 from perkmill.policy import Policy
+from perkmill.session import side_by_side
 from perkmill.sources.csv_feeds import read_delivery
-from perkmill.sources.csv_records import assemble_records, read_lines
+from perkmill.sources.csv_files import read_chunks
 from perkmill.sources.incremental import BatchLog, TotalsTable
 from perkmill.streaming.job import StreamJob
 
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class FileCounts(StreamJob):
     """Each person's typed activities and wellness flag, from activity files as they arrive.
 
-    A file must appear in the folder complete, and the pieces of a large one all together.
+    A file must appear in the folder complete, and the parts of a large one all together.
     """
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy) -> None:
@@ -31,10 +34,17 @@ class FileCounts(StreamJob):
         self.refused = BatchLog(spark, f"{folder}/refused", refused)
 
     def watch(self, *folders: str) -> list[DataFrame]:
-        return [read_lines(self.spark.readStream, path, ACTIVITY_FEED.dialect) for path in folders]
+        """The paths of arriving files. How a file is best read depends on its size."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE)
+        return [reader.load(folder, recursiveFileLookup=True).select("path") for folder in folders]
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        delivery = read_delivery(assemble_records(batch), ACTIVITY_FEED)
+        # Only names are fetched, from the listing that Spark already holds for this batch.
+        paths = [arrival.path for arrival in batch.collect()]
+        if not paths:
+            return
+        chunks = read_chunks(batch.sparkSession, paths, ACTIVITY_FEED.dialect)
+        delivery = read_delivery(chunks, ACTIVITY_FEED)
         counts = (
             delivery.rows.where(present("employee_id"))
             .groupBy(normalize_key(F.col("employee_id")).alias("employee_id"))
@@ -43,8 +53,11 @@ class FileCounts(StreamJob):
                 F.count_distinct("file_id").alias("file_count"),
             )
         )
-        self.refused.append(delivery.refused(), label)
-        self.counts.upsert(counts, label)
+        side_by_side(
+            self.spark,
+            lambda: self.refused.append(delivery.refused(), label),
+            lambda: self.counts.upsert(counts, label),
+        )
 
     def result(self) -> DataFrame:
         eligible = earns_days("activity_count", self.policy)

@@ -1,8 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,24 +10,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perkmill.policy import Policy
 from perkmill.session import settings
+from perkmill.sources.incremental import BatchLog
+from perkmill.sources.workspace import scratch_space
+
+# A stream copies the session's settings when it starts, so these apply to it alone.
+STREAM_SETTINGS = {
+    # The default encoding has no statistics, so time filters could not skip old files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A busy account then sends a few sessions into the shuffle, and not all its rows.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 
 class StreamJob(ABC):
     """A stream whose checkpoint and stored tables live together in one folder.
 
     After a stop Spark offers the unfinished batch again under the same id, and a table that already
-    has it skips it. A job that compares a batch with one of its tables writes that table last, so
-    the comparison comes out the same the second time.
+    has it skips it. Each job orders its writes so that the remaining ones come out the same the
+    second time.
 
     Attributes:
         sources: The declared schema of each stream that the job reads.
         output_mode: What the stream's own state hands to `apply`.
-        stream_settings: Session settings that the stream starts with.
     """
 
     sources: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
-    stream_settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy) -> None:
         self.spark = spark
@@ -48,7 +55,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Store what follows from one micro-batch."""
+        """Store what follows from one micro-batch. Its working files last as long as this call."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -56,12 +63,17 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the stream, with a trigger such as `processingTime="1 minute"`."""
-        with settings(self.spark, self.stream_settings):
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_space(self.spark):
+                self.apply(batch, str(batch_id))
+
+        with settings(self.spark, STREAM_SETTINGS):
             writer = (
                 self.prepare(*streams)
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", self.checkpoint)
-                .foreachBatch(lambda batch, batch_id: self.apply(batch, str(batch_id)))
+                .foreachBatch(on_batch)
             )
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -70,18 +82,11 @@ class StreamJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
 
 
-@contextmanager
-def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold rows in the cache while several tables are written from them.
-
-    They are computed in full even if every table skips them, which Spark's stream state needs.
-    """
-    rows.persist()
-    try:
+def append_from_state(log: BatchLog, rows: DataFrame, label: str) -> DataFrame:
+    """`append` for the output of a stateful operator, whose state only advances if it is read."""
+    if label in log.labels():
         rows.write.format("noop").mode("append").save()
-        yield rows
-    finally:
-        rows.unpersist()
+    return log.append(rows, label)
 
 
 def lowest(batch: DataFrame, column: str) -> Column:
@@ -90,14 +95,17 @@ def lowest(batch: DataFrame, column: str) -> Column:
     return F.lit(floor).cast(batch.schema[column].dataType)
 
 
-def first_arrivals(
-    batch: DataFrame, seen: DataFrame, keys: Sequence[str], position: str
+def append_unseen(
+    log: BatchLog, batch: DataFrame, label: str, keys: Sequence[str], position: str
 ) -> DataFrame:
-    """One copy of each row of a batch whose keys have not been seen before.
+    """Append one copy of each row whose keys the log lacks, and return these rows as stored.
 
     Copies collapse before the shuffle, however many there are. `position` is the key that grows as
     the stream goes on: stored files that end before the batch begins are skipped, yet a straggler
     of any age is still recognised.
     """
-    candidates = seen.where(F.col(position) >= lowest(batch, position)).select(*keys)
-    return batch.dropDuplicates(list(keys)).join(candidates, list(keys), "anti")
+    new = batch.dropDuplicates(list(keys))
+    if log.labels():
+        candidates = log.read().where(F.col(position) >= lowest(batch, position)).select(*keys)
+        new = new.join(candidates, list(keys), "anti")
+    return log.append(new, label)

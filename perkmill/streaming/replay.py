@@ -7,11 +7,12 @@ started from its checkpoint to work it off.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from perkmill.operators.blocks import quantile_cuts, with_block
-from perkmill.sources.csv_records import restore_files
+from perkmill.operators.blocks import quantile_cuts
+from perkmill.sources.csv_archive import restore_files
 from perkmill.sources.filesystem import exists, make_folder, move
 from perkmill.sources.workspace import Workspace
 from perkmill.streaming.job import StreamJob
@@ -25,8 +26,9 @@ def replay_logs(job: StreamJob, *logs: tuple[DataFrame, str], batches: int = BAT
     times = reduce(DataFrame.union, (rows.select(F.col(time).alias("at")) for rows, time in logs))
     cuts = quantile_cuts(times, F.col("at"), batches)
     folders = [workspace.folder(f"log-{number}") for number in range(len(logs))]
-    for (rows, time), folder in zip(logs, folders, strict=True):
-        parts = with_block(rows, F.col(time), cuts).withColumnRenamed("block", "subfolder")
+    for (rows, time), schema, folder in zip(logs, job.sources, folders, strict=True):
+        batch_no = _batch_no(F.col(time), cuts).alias("subfolder")
+        parts = rows.select(*StructType.fromDDL(schema).names, batch_no)
         parts.write.partitionBy("subfolder").parquet(f"{folder}/waiting")
     _deliver(job, folders, batches)
 
@@ -36,10 +38,14 @@ def replay_files(job: StreamJob, archive: DataFrame, batches: int = BATCHES) ->
     folder = Workspace(job.spark, "replay").root
     ticket = F.crc32(F.col("file_name").cast("binary"))
     cuts = quantile_cuts(archive.select("file_name").distinct(), ticket, batches)
-    restore_files(with_block(archive, ticket, cuts), f"{folder}/waiting", subfolder=F.col("block"))
+    restore_files(archive, f"{folder}/waiting", subfolder=_batch_no(ticket, cuts))
     _deliver(job, [folder], batches)
 
 
+def _batch_no(position: Column, cuts: Sequence[float]) -> Column:
+    return sum(((position.cast("double") > cut).cast("int") for cut in cuts), F.lit(0))
+
+
 def _deliver(job: StreamJob, folders: Sequence[str], batches: int) -> None:
     for folder in folders:
         make_folder(job.spark, f"{folder}/inbox")

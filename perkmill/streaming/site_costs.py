@@ -10,9 +10,8 @@ from perkmill.functions.flags import present
 from perkmill.functions.money import COST_TOTAL, MONEY_TOTAL, amount_if, money, total
 from perkmill.plans.common import in_window
 from perkmill.policy import Policy
-from perkmill.sources import schemas
 from perkmill.sources.incremental import BatchLog, TotalsTable
-from perkmill.streaming.job import StreamJob, computed_once
+from perkmill.streaming.job import StreamJob, append_from_state
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +27,7 @@ class SiteCosts(StreamJob):
         budget_checks: The company's total after each batch, and whether it is over budget.
     """
 
-    sources = (schemas.UPLOAD,)
+    sources = ("employee_id bigint, activity_date date",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy) -> None:
@@ -47,14 +46,12 @@ class SiteCosts(StreamJob):
         """Fix the staff and store the sites' costs so far. Only the first call counts."""
         bonus = amount_if(rules.has_bonus_label(self.policy), rules.salary_share(self.policy))
         postings = employees.where(present("employee_id")).groupBy("employee_id", "site_id")
-        self.staff.append(
+        staff = self.staff.append(
             postings.agg(F.count("*").alias("hr_rows"), F.sum(bonus).alias("bonus_cost")), "start"
         )
         free_days = F.when(rules.earns_days(F.lit(0), self.policy), F.col("hr_rows"))
         self.sites.initialize(
-            self.staff.read()
-            .groupBy("site_id")
-            .agg(
+            staff.groupBy("site_id").agg(
                 total("hr_rows").alias("employee_count"),
                 total(free_days).alias("wellness_count"),
                 total("bonus_cost", COST_TOTAL).alias("bonus_cost"),
@@ -67,17 +64,15 @@ class SiteCosts(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         earned = rules.earns_days("rows", self.policy) & ~rules.earns_days(F.lit(0), self.policy)
-        with computed_once(batch) as counts:
-            new = counts.where(earned).join(self.earners.read(), "employee_id", "anti")
-            gains = (
-                self.staff.read()
-                .join(new, "employee_id", "semi")
-                .groupBy("site_id")
-                .agg(F.sum("hr_rows").alias("wellness_count"))
-                .withColumns({"employee_count": F.lit(0), "bonus_cost": F.lit(0)})
-            )
-            self.sites.upsert(gains, label)
-            self.earners.append(new, label)
+        new = batch.where(earned).join(self.earners.read(), "employee_id", "anti")
+        gains = (
+            self.staff.read()
+            .join(append_from_state(self.earners, new, label), "employee_id", "semi")
+            .groupBy("site_id")
+            .agg(F.sum("hr_rows").alias("wellness_count"))
+            .withColumns({"employee_count": F.lit(0), "bonus_cost": F.lit(0)})
+        )
+        self.sites.upsert(gains, label)
         self._check_budget(label)
 
     def result(self) -> DataFrame:
@@ -93,7 +88,6 @@ class SiteCosts(StreamJob):
             cost.alias("total_cost"),
             (cost > self.policy.budget).alias("over_budget"),
         )
-        self.budget_checks.append(check, label)
-        stored = self.budget_checks.read_batch(label).first()
+        stored = self.budget_checks.append(check, label).first()
         level, word = (logging.WARNING, "over") if stored.over_budget else (logging.INFO, "within")
         log.log(level, "Costs of %.2f are %s budget after batch %s", stored.total_cost, word, label)

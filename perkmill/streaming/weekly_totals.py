@@ -1,19 +1,21 @@
 """Live weekly totals per sport."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.functions.dates import utc_instant, week_start
 from perkmill.functions.flags import present
 from perkmill.functions.money import total
 from perkmill.policy import Policy
+from perkmill.session import side_by_side
 from perkmill.sources import schemas
 from perkmill.sources.incremental import BatchLog, TotalsTable
-from perkmill.streaming.job import StreamJob, computed_once, first_arrivals
+from perkmill.streaming.job import StreamJob, append_unseen
 
 # A week closes two weeks after it ends: this many days after its Monday.
 DAYS_OPEN = 21
-_GROUP = ["week_start", "activity_type"]
+# The totals do not need these, so rows that are on time are shuffled and stored without them.
+_KEPT_IF_LATE = ("employee_id", "distance_km", "calories_kcal", "description")
 
 
 class WeeklyTotals(StreamJob):
@@ -34,31 +36,31 @@ class WeeklyTotals(StreamJob):
             "week_start date, activity_type string, on_time_count bigint, late_count bigint, "
             "on_time_minutes bigint"
         )
-        self.totals = TotalsTable(spark, f"{folder}/totals", totals, _GROUP)
+        self.totals = TotalsTable(spark, f"{folder}/totals", totals, ["week_start", "activity_type"])
         self.late_rows = BatchLog(spark, f"{folder}/late_rows", schemas.UPLOAD)
-        self.seen = BatchLog(spark, f"{folder}/seen", "activity_id string, uploaded_at timestamp")
+        self.seen = BatchLog(spark, f"{folder}/seen", schemas.UPLOAD)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        closes_at = utc_instant(F.date_add("week_start", DAYS_OPEN))
-        return (
-            stream.where(present("activity_date"))
-            .withColumn("week_start", week_start("activity_date"))
-            .withColumn("is_late", F.col("uploaded_at") >= closes_at)
-            # Only late rows are stored, so only their text has to be shuffled.
-            .withColumn("description", F.when(F.col("is_late"), F.col("description")))
-        )
+        details = {name: F.when(_is_late(), F.col(name)) for name in _KEPT_IF_LATE}
+        return stream.where(present("activity_date")).withColumns(details)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        keys, is_late = ["activity_id", "uploaded_at"], F.col("is_late")
-        with computed_once(first_arrivals(batch, self.seen.read(), keys, "uploaded_at")) as new:
-            totals = new.groupBy(_GROUP).agg(
-                F.count_if(~is_late).alias("on_time_count"),
-                F.count_if(is_late).alias("late_count"),
-                total(F.when(~is_late, F.col("duration_min"))).alias("on_time_minutes"),
-            )
-            self.totals.upsert(totals, label)
-            self.late_rows.append(new.where(is_late), label)
-            self.seen.append(new, label)
+        new = append_unseen(self.seen, batch, label, ["activity_id", "uploaded_at"], "uploaded_at")
+        is_late = _is_late()
+        totals = new.groupBy(week_start("activity_date").alias("week_start"), "activity_type").agg(
+            F.count_if(~is_late).alias("on_time_count"),
+            F.count_if(is_late).alias("late_count"),
+            total(F.when(~is_late, F.col("duration_min"))).alias("on_time_minutes"),
+        )
+        side_by_side(
+            self.spark,
+            lambda: self.totals.upsert(totals, label),
+            lambda: self.late_rows.append(new.where(is_late), label),
+        )
 
     def result(self) -> DataFrame:
         return self.totals.read()
+
+
+def _is_late() -> Column:
+    return F.col("uploaded_at") >= utc_instant(F.date_add(week_start("activity_date"), DAYS_OPEN))

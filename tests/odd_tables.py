@@ -13,32 +13,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from perkmill.sources import schemas
+from perkmill.sources.schemas import TABLES
 from tests.support import arrow_table, utc
 
 NAN, INF = float("nan"), float("inf")
-EMPLOYEE = (
-    f"employee_id bigint, {schemas.HR_VALUES}, site_id bigint, business_unit string, "
-    "manager_id bigint, former_id bigint"
-)
-POLICY = (
-    "policy_id bigint, policy_name string, as_of date, bonus_rate decimal(9,6), "
-    "min_activities int, daily_cost decimal(18,2), budget decimal(18,2)"
-)
-SCHEMAS = {
-    "employees": EMPLOYEE,
-    "activities": schemas.UPLOAD,
-    "declared_sports": "employee_id bigint, declared_sport string",
-    "hr_csv_records": "file_name string, record_no bigint, raw_record binary",
-    "activity_csv_records": "file_name string, record_no bigint, raw_record string",
-    "sport_csv_records": "file_name string, record_no bigint, raw_record binary",
-    "hr_changes": schemas.HR_CHANGE,
-    "activity_changes": schemas.ACTIVITY_CHANGE,
-    "benefit_policies": POLICY,
-    "sites": "site_id bigint, site_name string, area string, latitude double, longitude double",
-    "postcodes": "postcode string, town string, latitude double, longitude double",
-}
-
 HOT_ID = 0
 IDS = [-7, *range(1, 40), 2**62]
 SALARIES = [None, *map(Decimal, "0 -100.10 0.01 0.10 30002.50 30000.30 41234.56 3660 1e12".split())]
@@ -76,7 +54,7 @@ FILE_NAMES = ["a.csv", "été 100%+.csv", "_hidden", "sub/dir=1:x", "007", "", "
 
 def write_tables(folder: Path, tables: dict[str, list]) -> str:
     """Write a data folder with the given rows; the other tables are empty."""
-    for name, schema in SCHEMAS.items():
+    for name, schema in TABLES.items():
         table = arrow_table(schema, tables.get(name, []))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

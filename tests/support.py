@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from perkmill.sources.dataset import TABLES, table_path
+from perkmill.sources.dataset import table_path
+from perkmill.sources.schemas import TABLES
 
 
 def data_folder(scale: str) -> str:
