@@ -1,7 +1,7 @@
 """The parameters of the two benefits."""
 
 import tomllib
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -92,6 +92,8 @@ class Policy:
     def from_file(cls, path: str | Path) -> Self:
         """Read a TOML file whose keys are attribute names; absent keys keep their default."""
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        if unknown := sorted(set(values) - {known.name for known in fields(cls)}):
+            raise ValueError(f"{path} has unknown keys: {unknown}")
         if "caps" in values:
             values["caps"] = [
                 CommuteCap(cap["group"], tuple(cap["keywords"]), cap["km"])

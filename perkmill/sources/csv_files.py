@@ -91,6 +91,7 @@ def _cut_between_records(lines: DataFrame) -> DataFrame:
         lines.withColumn("line_no", F.monotonically_increasing_id())
         .join(_splits(lines), ["path", "split"])
         .withColumns({"is_broken": is_broken, "chunk_no": chunk_no, "starts_file": starts_file})
+        .withColumn("value", F.concat("value", F.lit("\n")))
         .groupBy("path", "split", "is_broken", "chunk_no")
         .agg(*_joined_by("line_no"))
     )
@@ -118,7 +119,7 @@ def _splits(lines: DataFrame) -> DataFrame:
 def _joined_by(order: str) -> list[Column]:
     """Aggregates that make one text of the lines of a chunk."""
     in_order = F.sort_array(F.collect_list(F.struct(order, "value")))["value"]
-    return [F.max("starts_file").alias("starts_file"), F.array_join(in_order, "\n").alias("value")]
+    return [F.max("starts_file").alias("starts_file"), F.array_join(in_order, "").alias("value")]
 
 
 def _with_file(chunks: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampType
 
@@ -108,13 +108,14 @@ class JdbcTable:
         An executor lost between its commit and its report has its partition inserted twice. The
         table is then filled again from scratch.
         """
+        expected, stored = rows.count(), f"(SELECT COUNT(*) AS stored FROM {self.name}) counted"
+        # Left to itself the writer would coalesce, and so compute the rows in as few tasks.
+        spread = rows.repartition(int(self._options()["numPartitions"]))
         for _attempt in range(3):
-            sent = Observation()
-            counted = rows.observe(sent, F.count("*").alias("rows"))
-            counted.write.format("jdbc").options(**self._options()).mode("overwrite").save()
-            if self.read(rows.sparkSession).count() == sent.get["rows"]:
+            spread.write.format("jdbc").options(**self._options()).mode("overwrite").save()
+            if self._load(rows.sparkSession, dbtable=stored).first()[0] == expected:
                 return
-        raise RuntimeError(f"{self.name} does not hold the rows that were written to it")
+        raise OSError(f"{self.name} does not hold the rows that were written to it")
 
     def _load(self, spark: SparkSession, **overrides: str) -> DataFrame:
         return spark.read.format("jdbc").options(**self._options() | overrides).load()

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,13 @@ from perkmill.sources.tables import CatalogTable
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+class _Scratch(NamedTuple):
+    folder: str
+    databases: set[str]
+
+
+_scratch: ContextVar[_Scratch | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,23 +34,26 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+        raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="perkmill-"))
     return context.getCheckpointDir()
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Gather the working files of a block in one new folder, which is removed when it ends.
+    """Gather the working files and tables of a block in a new folder, removed when it ends.
 
     DataFrames made inside the block may read those files, so store them before leaving it.
     """
     with temporary_folder(spark, _working_folder(spark)) as folder:
-        token = _scratch.set(folder)
+        scratch = _Scratch(folder, set())
+        token = _scratch.set(scratch)
         try:
             yield
         finally:
             _scratch.reset(token)
+            for database in scratch.databases:
+                spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
 class Workspace:
@@ -60,9 +70,12 @@ class Workspace:
 
     def table(self, name: str) -> CatalogTable:
         """A catalog table that is stored in the workspace and can clash with no other."""
+        database = f"perkmill_{self.name}"
         location = self.folder("tables").replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS perkmill_{self.name} LOCATION '{location}'")
-        return CatalogTable(f"perkmill_{self.name}.{name}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+        if scratch := _scratch.get():
+            scratch.databases.add(database)
+        return CatalogTable(f"{database}.{name}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -78,4 +91,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _working_folder(spark: SparkSession) -> str:
-    return _scratch.get() or f"{shared_folder(spark)}/perkmill/{spark.sparkContext.applicationId}"
+    if scratch := _scratch.get():
+        return scratch.folder
+    return f"{shared_folder(spark)}/perkmill/{spark.sparkContext.applicationId}"

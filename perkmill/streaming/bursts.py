@@ -42,7 +42,7 @@ class UploadBursts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if _END in self.sittings.labels():
-            raise RuntimeError("This stream has ended; its open sittings are already reported")
+            raise ValueError("This stream has ended; its open sittings are already reported")
         return (
             stream.where(present("employee_id"))
             .withWatermark("uploaded_at", LATENESS)

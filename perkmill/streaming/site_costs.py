@@ -20,8 +20,8 @@ class SiteCosts(StreamJob):
     """Costs per site for a fixed staff, under the cost models' rules.
 
     Spark's state holds one count per person. Whoever crosses the threshold in a batch adds their
-    wellness days to their site. The counts depend on the policy's reporting day, so a restart has
-    to be given the same one.
+    wellness days to their site. The counts depend on the policy's reporting day, so a restart
+    under another one is refused.
 
     Attributes:
         budget_checks: The company's total after each batch, and whether it is over budget.
@@ -44,10 +44,13 @@ class SiteCosts(StreamJob):
 
     def initialize(self, employees: DataFrame) -> None:
         """Fix the staff and store the sites' costs so far. Only the first call counts."""
+        label = f"counted-from-{self.policy.window_start}"
+        if other := set(self.staff.labels()) - {label}:
+            raise ValueError(f"This job was started under another reporting day: {other.pop()}")
         bonus = amount_if(rules.has_bonus_label(self.policy), rules.salary_share(self.policy))
         postings = employees.where(present("employee_id")).groupBy("employee_id", "site_id")
         staff = self.staff.append(
-            postings.agg(F.count("*").alias("hr_rows"), F.sum(bonus).alias("bonus_cost")), "start"
+            postings.agg(F.count("*").alias("hr_rows"), F.sum(bonus).alias("bonus_cost")), label
         )
         free_days = F.when(rules.earns_days(F.lit(0), self.policy), F.col("hr_rows"))
         self.sites.initialize(

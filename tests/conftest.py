@@ -1,6 +1,11 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from perkmill.session import build_session
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -19,4 +25,50 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
     return session
+
+
+@pytest.fixture(scope="session")
+def odd_folder(spark, tmp_path_factory):
+    """A data folder of small and very dirty tables."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(spark, tmp_path_factory):
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["shared", "odd", "empty"])
+def any_folder(request, odd_folder, empty_folder):
+    """Each of the three kinds of data folder in turn."""
+    return {"shared": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}[request.param]
+
+
+@pytest.fixture(scope="module")
+def _started(spark):
+    with ThreadPoolExecutor(6) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def with_its_siblings(request, spark, _started):
+    """Call a function with this test's parameters, while its other selected cases run alongside.
+
+    A small Spark job leaves most cores idle, so this makes a long list of cases much quicker.
+    """
+    pool, running = _started
+
+    def run(case):
+        if request.node not in running:
+            for item in request.session.items:
+                if getattr(item, "function", None) is request.function:
+                    target = inheritable_thread_target(spark)(case)
+                    running[item] = pool.submit(target, **item.callspec.params)
+        return running[request.node].result()
+
+    return run

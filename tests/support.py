@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,22 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+class Stop(Exception):
+    """Raised by a test in place of a crash."""
+
+    @classmethod
+    def now(cls, *_arguments):
+        """Stand in for any step, and stop there."""
+        raise cls
+
+
+def write_file(folder: Path, name: str, *lines: str, encoding: str = "utf-8") -> str:
+    """Write lines to a file, and return its folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode(encoding))
+    return str(folder)
+
+
 def utc(*parts: int) -> datetime:
     """An instant in UTC."""
     return datetime(*parts, tzinfo=UTC)
@@ -39,6 +56,17 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def table(spark: SparkSession, name: str, rows) -> DataFrame:
+    """Rows under the schema of a raw table."""
+    return frame(spark, TABLES[name], rows)
+
+
+def evaluate(spark: SparkSession, function, as_type: str, values) -> list:
+    """What a column function makes of each value."""
+    numbered = frame(spark, f"number int, value {as_type}", enumerate(values))
+    return [result for _, result in rows_of(numbered.select("number", function(F.col("value"))))]
+
+
 def tuples(table: pa.Table) -> list[tuple]:
     """The rows of an Arrow table. Timestamps keep their zone."""
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))

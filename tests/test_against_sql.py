@@ -1,12 +1,8 @@
 """Every exact query against its SQL, on the shared tables, on odd ones and on empty ones."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
-from pyspark import inheritable_thread_target
 
 from perkmill.catalog import named_queries
-from tests.odd_tables import odd_tables, write_tables
 from tests.sql_pairs import SQL_OF
 from tests.support import assert_matches_sql, data_folder
 
@@ -24,32 +20,15 @@ ESTIMATED = {
 }
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, tmp_path_factory):
-    """The selected comparisons, started several at a time because each leaves most cores idle."""
-    folders = {
-        "shared": data_folder("sf0.01"),
-        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["shared", "odd", "empty"])
+def test_query_matches_its_sql(spark, odd_folder, empty_folder, with_its_siblings, query, tables):
+    folders = {"shared": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}
 
     def compare(query, tables):
         assert_matches_sql(query(spark, folders[tables]), SQL_OF[query], folders[tables])
 
-    selected = [
-        (item.callspec.params["query"], item.callspec.params["tables"])
-        for item in request.session.items
-        if "comparisons" in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(inheritable_thread_target(spark)(compare), *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("tables", ["shared", "odd", "empty"])
-def test_query_matches_its_sql(comparisons, query, tables):
-    comparisons[query, tables].result()
+    with_its_siblings(compare)
 
 
 def test_every_exact_query_has_sql():
