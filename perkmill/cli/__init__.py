@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from perkmill.catalog import named_queries
 from perkmill.cli.commands import COMMANDS
 from perkmill.session import build_session
-from perkmill.sources.workspace import scratch_space
+from perkmill.sources.scratch import scratch_space
 
 log = logging.getLogger(__name__)
 

@@ -17,6 +17,7 @@ from perkmill.plans.costs.build import build_and_check
 from perkmill.plans.ingest import loads
 from perkmill.plans.ingest.export import export_activities
 from perkmill.plans.payroll.catch_up import catch_up
+from perkmill.plans.payroll.controls import changes_between
 from perkmill.plans.payroll.notice import webhook_sender
 from perkmill.plans.payroll.runs import refresh_payroll, run_monthly_payroll
 from perkmill.plans.quality.activity_log import quarantine_activities
@@ -134,6 +135,12 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@command("compare", table("--before", "earlier payroll"), table("--after", "later payroll"), OUTPUT)
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """List the people whose outcome differs between two payroll tables."""
+    _put_out(changes_between(args.before.read(spark), args.after.read(spark)), args)
+
+
 @command(
     "costs",
     EMPLOYEES,

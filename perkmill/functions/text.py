@@ -38,6 +38,11 @@ def normalize_key(key: Column) -> Column:
     return F.lower(key.cast("string"))
 
 
+def loose_key(key: Column) -> Column:
+    """A text id without its padding and leading zeros."""
+    return F.regexp_replace(strip_space(key), "^0+(?=.)", "")
+
+
 def contains_any(text: Column, words: Iterable[str]) -> Column:
     """Whether text holds one of the words exactly as given; false for null."""
     return text.isNotNull() & reduce(or_, (text.contains(word) for word in words), F.lit(False))

@@ -1,9 +1,9 @@
 """Bringing a source's columns into the shape a job expects. Nothing here reads data."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -13,6 +13,19 @@ class MissingColumnsError(ValueError):
     """A source lacks columns that a job cannot do without."""
 
 
+def rename_by_header(
+    rows: DataFrame, clean: Callable[[Column], Column], names: Mapping[str, str]
+) -> DataFrame:
+    """Give new names to the columns whose cleaned header has one. Two claims on a name fail."""
+    found = rows.columns
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    (cleaned,) = one_row.select(F.transform(F.lit(found), clean)).first()
+    renamed = [names.get(header, name) for name, header in zip(found, cleaned, strict=True)]
+    if len(set(renamed)) < len(set(found)):
+        raise ValueError(f"Two columns stand for the same thing; columns found: {found}")
+    return rows.toDF(*renamed)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], source: str) -> DataFrame:
     """Pass the rows on, or fail with the columns that are missing and those that were found."""
     found = rows.columns

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.operators.joins import lookup
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from perkmill.functions.flags import present
 from perkmill.operators.joins import lookup
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 
 def totals_below(links: DataFrame, weights: DataFrame) -> DataFrame:
@@ -108,8 +108,8 @@ def _sum_subtrees(nodes: DataFrame) -> DataFrame:
 def _bundles(nodes: DataFrame) -> DataFrame:
     """Each tangled node together with the plain subtrees that hang from it."""
     tangled = nodes.where("tangled")
-    alone = tangled.select(
-        "node", F.lit(1).alias("size"), F.col("own_weight").alias("weight"), F.lit(0).alias("height")
+    alone = tangled.select("node", F.col("own_weight").alias("weight")).withColumns(
+        {"size": F.lit(1), "height": F.lit(0)}
     )
     subtrees = _merge(nodes.where(~F.col("tangled")).select(*_passed_up(F.lit(1))))
     return _merge(alone.unionByName(subtrees.join(tangled, "node", "semi")))

@@ -18,7 +18,7 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, **extra: Column)
 
 
 def ranked(counted: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add `rows_up_to`, the key's rows that do not exceed the value, and `key_rows`, all of them."""
+    """Add `rows_up_to`, the key's rows at or below the value, and `key_rows`, all of them."""
     key = Window.partitionBy(*keys)
     return counted.withColumns(
         {"rows_up_to": F.sum("rows").over(key.orderBy(value)), "key_rows": F.sum("rows").over(key)}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 
 def distances_from(origins: DataFrame, edges: DataFrame, within_km: float) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions.money import ratio
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 
 def with_share(groups: DataFrame, figure: str, name: str) -> DataFrame:

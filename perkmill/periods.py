@@ -19,6 +19,11 @@ def add_months(day: date, months: int) -> date:
     return date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
 
 
+def days_in(first_day: date, last_day: date) -> int:
+    """The length of a period that includes both its ends."""
+    return (last_day - first_day).days + 1
+
+
 def monthly_runs(first_month: date, last_month: date) -> list[datetime]:
     """The instant of the payroll run in each month from the first to the last."""
     count = (last_month.year - first_month.year) * 12 + last_month.month - first_month.month + 1

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.functions.money import total
+from perkmill.operators.versions import latest
 from perkmill.plans.common import current_activities
 from perkmill.sources import schemas
 from perkmill.sources.filesystem import exists, require_replaceable
 from perkmill.sources.frames import literal_rows
 from perkmill.sources.incremental import BatchLog
+from perkmill.sources.scratch import materialize
 from perkmill.sources.tables import ParquetTable
-from perkmill.sources.workspace import materialize
 
 UNDATED = "undated"
 _SCHEMA = f"{schemas.UPLOAD}, month_label string"
@@ -47,7 +48,7 @@ class ActivityArchive:
             self._staged.append(self._affected_months(incoming), label)
             self._publish(label)
         else:
-            self._replace_months(incoming)
+            self._replace_months(incoming.hint("rebalance", "month_label"))
             sizes = self.read().groupBy("month_label").agg(F.count("*").alias("rows"))
             self.loads.append(sizes, label)
 
@@ -63,7 +64,11 @@ class ActivityArchive:
         return rows.where(later_months & (F.col("activity_date") >= since))
 
     def _affected_months(self, incoming: DataFrame) -> DataFrame:
-        """Every row of the months that gain or lose one; those displaced do not `stay`."""
+        """The rows of the months that gain or lose one, in order; those that leave do not `stay`.
+
+        One shuffle by ranges both brings an activity's versions together and spreads each month
+        over as many tasks as its size calls for.
+        """
         stored = self.read()
         known = stored.select("activity_id", F.struct("uploaded_at", "month_label").alias("before"))
         newer = materialize(
@@ -74,15 +79,17 @@ class ActivityArchive:
         # One label per calendar month; as constants, they let the scan skip all other folders.
         touched = newer.select(F.explode(F.array("month_label", "before.month_label"))).distinct()
         months = [month for (month,) in touched.collect() if month is not None]
-        displaced = newer.where("before IS NOT NULL").select(
-            "activity_id", F.lit(False).alias("stays")
+        departures = newer.where("before.month_label != month_label").select(
+            "activity_id", "uploaded_at", "before.month_label", F.lit(False).alias("stays")
         )
-        return (
+        place = ["month_label", "activity_id"]
+        versions = (
             stored.where(F.col("month_label").isin(months))
-            .join(displaced, "activity_id", "left")
-            .unionByName(newer.drop("before"), allowMissingColumns=True)
-            .fillna({"stays": True})
+            .unionByName(newer.drop("before"))
+            .withColumn("stays", F.lit(True))
+            .unionByName(departures, allowMissingColumns=True)
         )
+        return latest(versions.repartitionByRange(*place), place, "uploaded_at")
 
     def _publish(self, label: str) -> None:
         staged = self._staged.read_batch(label)
@@ -94,15 +101,10 @@ class ActivityArchive:
         self.loads.append(sizes, label)
 
     def _replace_months(self, rows: DataFrame) -> None:
-        """Replace the months that occur in the rows. Rebalancing splits a large one over tasks."""
+        """Replace the months that occur in the rows."""
         require_replaceable(self.spark, self.months_folder, partition="month_label")
-        (
-            rows.hint("rebalance", "month_label")
-            .write.partitionBy("month_label")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.months_folder)
-        )
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("month_label").parquet(self.months_folder)
 
 
 def month_totals(archived: DataFrame, recent_from: datetime) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions.dates import utc_day
@@ -11,33 +11,43 @@ from perkmill.functions.money import MONEY_TOTAL, rate, round_cents
 from perkmill.functions.rules import earns_bonus, paid_bonus
 from perkmill.operators.joins import with_counts
 from perkmill.operators.versions import latest
+from perkmill.periods import days_in
 from perkmill.plans.changes.history import is_delete, record_spans
 from perkmill.policy import Policy
 
 
-def prorated(
+def paid_spans(
     employees: DataFrame, hr_changes: DataFrame, first_day: date, last_day: date, policy: Policy
 ) -> DataFrame:
-    """Each person's bonus for a year, by the days on which a record of theirs qualifies.
+    """The spans of days, counted from 0, in which a person earns the bonus on one `salary`.
 
-    Days are counted per span of an unchanged record, not one by one. Of several rows in the
-    extract, the highest qualifying salary counts.
+    Of several rows in the extract, the highest qualifying salary counts.
     """
-    year_days = (last_day - first_day).days + 1
     day_no = F.datediff(utc_day("changed_at"), F.lit(first_day))
-    days = F.col("last_step") - F.col("first_step") + 1
-    # Narrow enough that the division keeps the decimals needed to tell a tie from a near miss.
-    salary_days = F.sum(F.col("salary") * days).cast("decimal(22,2)")
     return (
-        record_spans(employees, hr_changes, day_no, year_days)
+        record_spans(employees, hr_changes, day_no, days_in(first_day, last_day))
         .where(present("employee_id") & (F.col("gross_salary") > 0) & earns_bonus(policy))
         .groupBy("employee_id", "first_step", "last_step")
         .agg(F.max("gross_salary").alias("salary"))
+    )
+
+
+def bonus_for_days(salary_days: Column, year_days: int, policy: Policy) -> Column:
+    """The bonus, in whole cents, on a sum of one yearly salary per paid day."""
+    # Narrow enough that the division keeps the decimals needed to tell a tie from a near miss.
+    return round_cents(salary_days.cast("decimal(22,2)") * rate(policy.bonus_rate) / year_days)
+
+
+def prorated(
+    employees: DataFrame, hr_changes: DataFrame, first_day: date, last_day: date, policy: Policy
+) -> DataFrame:
+    """Each person's bonus for a year, by the days on which a record of theirs qualifies."""
+    days = F.col("last_step") - F.col("first_step") + 1
+    bonus = bonus_for_days(F.sum(F.col("salary") * days), days_in(first_day, last_day), policy)
+    return (
+        paid_spans(employees, hr_changes, first_day, last_day, policy)
         .groupBy("employee_id")
-        .agg(
-            F.sum(days).cast("int").alias("paid_days"),
-            round_cents(salary_days * rate(policy.bonus_rate) / year_days).alias("bonus_amount"),
-        )
+        .agg(F.sum(days).cast("int").alias("paid_days"), bonus.alias("bonus_amount"))
     )
 
 

@@ -14,7 +14,7 @@ from perkmill.plans.changes.payloads import is_rejected, parse_changes
 from perkmill.plans.common import current_activities
 from perkmill.sources import schemas
 from perkmill.sources.incremental import BatchLog, KeyedTable, TotalsTable
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 
 def deciding_changes(changes: DataFrame, key: str) -> DataFrame:

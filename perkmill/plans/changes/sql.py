@@ -84,7 +84,7 @@ SELECT change_id, employee_id, gross_salary, home_address, commute_mode, commute
 FROM turning_points QUALIFY op <> 'd'
 """
 
-PRORATED_BONUSES = f"""
+PAID_DAYS = f"""
 WITH days AS (SELECT DATE '2024-02-01' + i::INT AS on_day FROM range(366) numbers(i)),
 changed AS (
     SELECT * FROM days JOIN hr_changes ON {CHANGED_UTC}::DATE <= on_day
@@ -93,15 +93,19 @@ extracted AS (
     SELECT employee_id, max(gross_salary) AS gross_salary,
         unnest((SELECT list(on_day) FROM days)) AS on_day
     FROM employees WHERE employee_id IS NOT NULL AND {EARNS_BONUS} GROUP BY employee_id),
-paid AS (
-    SELECT employee_id, gross_salary FROM changed WHERE op <> 'd' AND {EARNS_BONUS}
+qualifying AS (
+    SELECT employee_id, gross_salary, on_day FROM changed WHERE op <> 'd' AND {EARNS_BONUS}
     UNION ALL
-    SELECT employee_id, gross_salary FROM extracted ANTI JOIN changed USING (employee_id, on_day)),
-divided AS (
+    SELECT * FROM extracted ANTI JOIN changed USING (employee_id, on_day))
+SELECT * FROM qualifying WHERE gross_salary > 0
+"""
+
+PRORATED_BONUSES = f"""
+WITH divided AS (
     SELECT employee_id, count(*)::INT AS paid_days,
         (sum(gross_salary) * 100)::HUGEINT // (20 * 366) AS cents,
         (sum(gross_salary) * 100)::HUGEINT % (20 * 366) AS remainder
-    FROM paid WHERE gross_salary > 0 GROUP BY employee_id)
+    FROM ({PAID_DAYS}) GROUP BY employee_id)
 SELECT employee_id, paid_days,
     ((cents + (remainder + cents % 2 > 10 * 366)::INT)::BIGINT * 0.01)::DECIMAL(18,2)
         AS bonus_amount

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmill.plans.commute import decisions, distances
+from perkmill.plans.commute import decisions, distances, shifts
 from perkmill.policy import YEAR_END_POLICY
 from perkmill.sources.dataset import read_table, read_tables
 
@@ -26,3 +26,9 @@ def commute_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate each claimant's home by postcode and compare the distance to work with the cap."""
     tables = read_tables(spark, data_dir, "employees", "postcodes", "sites")
     return distances.straight_line_check(*tables, YEAR_END_POLICY)
+
+
+def commute_mode_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the moves into and out of active commuting that the HR changes bring."""
+    employees, changes = read_tables(spark, data_dir, "employees", "hr_changes")
+    return shifts.mode_shifts(employees, changes, YEAR_END_POLICY)

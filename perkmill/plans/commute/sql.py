@@ -1,6 +1,14 @@
 """The results of the commute audits in DuckDB SQL."""
 
-from perkmill.sql_fragments import CAP_KM, COMMUTE_STATUS, HAS_BONUS_LABEL, SALARY_SHARE, stripped
+from perkmill.sql_fragments import (
+    CAP_KM,
+    COMMUTE_STATUS,
+    HAS_BONUS_LABEL,
+    LAST_HR_CHANGES,
+    PAID_BONUS,
+    SALARY_SHARE,
+    stripped,
+)
 
 LABEL_AUDIT = f"""
 SELECT commute_mode, count(*) AS hr_rows, {CAP_KM} AS payroll_cap_km,
@@ -51,3 +59,19 @@ FROM (
 LEFT JOIN postcodes p ON p.postcode = e.postcode LEFT JOIN sites s ON s.site_id = e.site_id
 WHERE cap_km IS NOT NULL
 """
+
+_KIND = f"""CASE
+    WHEN regexp_matches(lower(strip_accents(commute_mode)), 'marche|running') THEN 'foot'
+    WHEN regexp_matches(lower(strip_accents(commute_mode)), 'velo|trottinette|autres') THEN 'wheels'
+    WHEN {stripped("commute_mode")} <> '' THEN 'other' ELSE 'unknown' END"""
+
+MODE_SHIFTS = f"""
+SELECT e.kind AS from_mode, if(op = 'd', 'left', coalesce(c.kind, e.kind)) AS to_mode,
+    count(*) AS hr_rows,
+    (coalesce(sum(c.bonus) FILTER (op <> 'd'), 0)
+        - coalesce(sum(e.bonus) FILTER (op IS NOT NULL), 0))::DECIMAL(28,2) AS bonus_change
+FROM (SELECT *, {_KIND} AS kind, {PAID_BONUS} AS bonus FROM employees) e
+LEFT JOIN (SELECT *, {_KIND} AS kind, {PAID_BONUS} AS bonus FROM {LAST_HR_CHANGES}) c
+    USING (employee_id)
+GROUP BY ALL
+"""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from perkmill.operators.checks import Check, GreaterThan, MaxTotal, NotNull, Unique, run_checks
 from perkmill.plans.costs.models import cost_report, qualify
 from perkmill.policy import Policy
+from perkmill.sources.scratch import materialize
 from perkmill.sources.tables import Table, publish
-from perkmill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -11,7 +11,7 @@ from perkmill.operators.joins import lookup
 from perkmill.plans.common import with_window_count
 from perkmill.plans.ingest.raw_tables import conform_activities, conform_employees
 from perkmill.policy import Policy
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 
 def qualify(employees: DataFrame, policy: Policy) -> DataFrame:
@@ -22,7 +22,7 @@ def qualify(employees: DataFrame, policy: Policy) -> DataFrame:
     enough to count the valid rows of each repeated id and to repeat each row accordingly.
     """
     required = ["employee_id", "gross_salary", "home_address", "commute_mode"]
-    employees = conform_employees(employees, required).select(*required)
+    employees = conform_employees(employees, required, policy).select(*required)
     is_valid = rules.has_valid_label(policy)
     repeated = materialize(
         employees.where(present("employee_id"))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perkmill.plans.costs import build, models, scenarios
 from perkmill.plans.costs.benefit_mix import benefit_mix
-from perkmill.policy import YEAR_END_POLICY
+from perkmill.plans.costs.burn import budget_burn
+from perkmill.policy import YEAR_END_POLICY, YEAR_START
 from perkmill.sources.dataset import read_table, read_tables
 from perkmill.sources.tables import Table, publish
 from perkmill.sources.workspace import Workspace
@@ -55,6 +56,12 @@ def cost_by_benefit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return benefit_mix(*read_tables(spark, data_dir, "employees", "activities"), YEAR_END_POLICY)
 
 
+def budget_burn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the benefits have cost by each month's end, and when the budget runs out."""
+    sources = read_tables(spark, data_dir, "employees", "hr_changes", "activities")
+    return budget_burn(*sources, YEAR_START, YEAR_END_POLICY)
+
+
 def _targets(spark: SparkSession) -> tuple[Table, Table]:
     workspace = Workspace(spark, "cost_models")
     return workspace.table(build.QUALIFIED), workspace.table(build.COSTS)

@@ -20,7 +20,7 @@ from perkmill.periods import add_months
 from perkmill.plans.costs.models import price
 from perkmill.policy import Policy
 from perkmill.sources.frames import literal_array, literal_rows
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 POLICIES_PER_PASS = 100
 _TERMS = (
@@ -82,8 +82,11 @@ def under_each_policy(
     first = policies.take(per_pass + 1)
     if len(first) <= per_pass:
         return report(Scenarios(spark, first, base))
-    passes = (Scenarios(spark, rows, base) for rows in batched(policies.toLocalIterator(), per_pass))
-    return reduce(DataFrame.union, (materialize(report(scenarios)) for scenarios in passes))
+    passes = (
+        materialize(report(Scenarios(spark, rows, base)))
+        for rows in batched(policies.toLocalIterator(), per_pass)
+    )
+    return reduce(DataFrame.union, passes)
 
 
 def cost_reports(qualified: DataFrame, activities: DataFrame, scenarios: Scenarios) -> DataFrame:

@@ -1,5 +1,7 @@
 """The results of the cost jobs in DuckDB SQL."""
 
+from perkmill.plans.changes.sql import PAID_DAYS
+from perkmill.plans.wellness.sql import WELLNESS_PROGRESS
 from perkmill.sql_fragments import (
     COMMUTE_STATUS,
     COUNTED_EMPLOYEES,
@@ -111,3 +113,21 @@ FROM (SELECT *, {HAS_BONUS_LABEL} AS bonus, recent_count >= 15 AS granted
     FROM {COUNTED_EMPLOYEES} WHERE employee_id IS NOT NULL)
 GROUP BY business_unit
 """
+
+BUDGET_BURN = f"""
+WITH daily AS (SELECT on_day, sum(gross_salary) AS salaries FROM ({PAID_DAYS}) GROUP BY on_day),
+earners AS ({WELLNESS_PROGRESS}),
+months AS (SELECT (DATE '2024-02-01' + to_months(i::INT))::DATE AS first FROM range(12) numbers(i)),
+sums AS (
+    SELECT first, (SELECT count(*) FROM earners WHERE earned_on <= last_day(first)) AS people,
+        (SELECT coalesce(sum(salaries), 0) * 100 FROM daily WHERE on_day <= last_day(first))
+            ::HUGEINT AS base
+    FROM months)
+SELECT first AS month,
+    ((base // 7320 + (base % 7320 + base // 7320 % 2 > 3660)::INT)::BIGINT * 0.01)::DECIMAL(28,2)
+        AS bonus_to_date,
+    (people * 1250)::DECIMAL(28,2) AS wellness_to_date,
+    (bonus_to_date + wellness_to_date)::DOUBLE / 1500000 AS budget_used,
+    bonus_to_date + wellness_to_date > 1500000 AS over_budget
+FROM sums
+"""

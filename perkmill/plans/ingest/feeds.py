@@ -72,11 +72,3 @@ ACTIVITY_HEADERS = {
     "calories_kcal": "Calories (kcal)",
     "description": "Description",
 }
-# The usual headers of an HR extract.
-HR_HEADERS = {
-    "employee_id": "ID salarié",
-    "gross_salary": "Salaire brut",
-    "home_address": "Adresse du domicile",
-    "commute_mode": "Moyen de déplacement",
-    "commute_km": "distance_domicile_travail_km",
-}

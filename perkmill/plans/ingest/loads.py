@@ -13,7 +13,7 @@ from perkmill.policy import Policy
 from perkmill.sources.csv_feeds import Delivery, Feed, read_delivery
 from perkmill.sources.csv_files import read_chunks
 from perkmill.sources.filesystem import require_path
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,8 @@ def load_activity_files(spark: SparkSession, folder: str) -> Delivery:
 def load_declared_sports(spark: SparkSession, folder: str) -> Delivery:
     """Answers to the sport questionnaire, as written. Over-long records are skipped."""
     delivery = read_folder(spark, folder, SPORT_FEED)
-    return replace(delivery, rows=delivery.rows.select("file_name", "employee_id", "declared_sport"))
+    rows = delivery.rows.select("file_name", "employee_id", "declared_sport")
+    return replace(delivery, rows=rows)
 
 
 def load_roster(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,24 +1,26 @@
 """Raw tables that may still carry the French headers of the files they were loaded from."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from perkmill.operators.columns import require_columns
-from perkmill.plans.ingest.feeds import ACTIVITY_HEADERS, HR_HEADERS
+from perkmill.operators.columns import rename_by_header, require_columns
+from perkmill.plans.ingest.feeds import ACTIVITY_FEED, hr_feed
+from perkmill.policy import Policy
+from perkmill.sources.csv_feeds import Feed
 
 
-def conform_employees(raw: DataFrame, required: Iterable[str]) -> DataFrame:
+def conform_employees(raw: DataFrame, required: Iterable[str], policy: Policy) -> DataFrame:
     """A raw HR table under the library's column names, which must include the required ones."""
-    return require_columns(_renamed(raw, HR_HEADERS), required, "The HR table")
+    return require_columns(_renamed(raw, hr_feed(policy)), required, "The HR table")
 
 
 def conform_activities(raw: DataFrame, required: Iterable[str]) -> DataFrame:
     """A raw activity table under the library's column names, likewise checked."""
-    return require_columns(_renamed(raw, ACTIVITY_HEADERS), required, "The activity table")
+    return require_columns(_renamed(raw, ACTIVITY_FEED), required, "The activity table")
 
 
-def _renamed(raw: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    found = raw.columns
-    names = {header: name for name, header in headers.items() if name not in found}
-    return raw.withColumnsRenamed(names)
+def _renamed(raw: DataFrame, feed: Feed) -> DataFrame:
+    lacking = [field for field in feed.fields if field.name not in raw.columns]
+    names = {header: field.name for field in lacking for header in field.headers}
+    return rename_by_header(raw, feed.clean_header, names) if names else raw

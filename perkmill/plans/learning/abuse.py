@@ -16,7 +16,7 @@ from perkmill.operators.joins import lookup, with_counts
 from perkmill.plans.changes.history import is_delete
 from perkmill.plans.common import BACKDATED_DAYS, MINUTES_PER_DAY, in_window
 from perkmill.policy import COMMUTE_SPORTS, Policy
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 # The points that each sign adds at full strength; together they make 100.
 POINTS = {

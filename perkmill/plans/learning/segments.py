@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from perkmill.functions.flags import present
 from perkmill.session import side_by_side
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 # The activity type behind each share.
 SHARES = {"run_share": "Course à pied", "bike_share": "Vélo", "walk_share": "Marche"}

@@ -15,7 +15,7 @@ from perkmill.functions.flags import all_of, finite, present
 from perkmill.functions.text import sport_name
 from perkmill.operators.joins import lookup
 from perkmill.plans.common import current_activities
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 # Counter-examples assumed for every clue, so that a rare one counts for less than a common one.
 DOUBT = 3

@@ -10,7 +10,7 @@ from perkmill.functions.rules import earns_days
 from perkmill.operators.joins import with_counts
 from perkmill.plans.common import dated_in_year, staff_ids
 from perkmill.policy import Policy
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 
 def reach_forecast(

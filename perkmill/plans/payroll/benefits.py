@@ -20,7 +20,8 @@ def payroll(employees: DataFrame, activities: DataFrame, policy: Policy) -> Data
     Ids match as lower-case text, and a null id matches nothing. Activities count if they have a
     type, whatever their date. Without a distance column everyone gets the default distance.
     """
-    employees = conform_employees(employees, ["employee_id", "gross_salary", "commute_mode"])
+    required = ["employee_id", "gross_salary", "commute_mode"]
+    employees = conform_employees(employees, required, policy)
     activities = conform_activities(activities, ["employee_id", "activity_type"])
     employees = with_default_column(employees, "commute_km", policy.default_commute_km)
     if not (_has_integer_ids(employees) and _has_integer_ids(activities)):

@@ -16,8 +16,8 @@ from perkmill.plans.payroll.notice import bonus_figures
 from perkmill.policy import Policy
 from perkmill.sources.frames import literal_rows
 from perkmill.sources.incremental import BatchLog
+from perkmill.sources.scratch import materialize
 from perkmill.sources.tables import Table
-from perkmill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def catch_up(
     pending = [run for run in monthly_runs(first_month, last_month) if run.timestamp() not in done]
     if not pending:
         return run_log.read()
-    payrolls = _payrolls(employees, hr_changes, activities, pending, policy)
+    payrolls = payrolls_at(employees, hr_changes, activities, pending, policy)
     for runs in batched(pending, runs_per_step):
         if all(finished < runs[-1].timestamp() for finished in done):
             target.replace(payrolls.where(F.col("run_at") == runs[-1]).drop("run_at"))
@@ -61,7 +61,7 @@ def catch_up(
     return run_log.read()
 
 
-def _payrolls(
+def payrolls_at(
     employees: DataFrame,
     hr_changes: DataFrame,
     activities: DataFrame,

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from perkmill.functions.rules import bonus_columns
+from perkmill.periods import monthly_runs
+from perkmill.plans.ingest.loads import load_activity_files, load_hr_files
 from perkmill.plans.ingest.queries import restored_folder
-from perkmill.plans.payroll import benefits, dashboards, notice, runs
-from perkmill.plans.payroll.catch_up import catch_up
+from perkmill.plans.payroll import benefits, controls, dashboards, notice, runs
+from perkmill.plans.payroll.catch_up import catch_up, payrolls_at
 from perkmill.policy import YEAR_END_POLICY, YEAR_START
 from perkmill.session import side_by_side
 from perkmill.sources.dataset import read_table, read_tables, table_path
+from perkmill.sources.scratch import materialize
 from perkmill.sources.tables import ParquetTable
-from perkmill.sources.workspace import Workspace, materialize
+from perkmill.sources.workspace import Workspace
 
 
 def payroll(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,11 +24,7 @@ def payroll(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payroll_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run payroll from the delivered CSV files and return the stored table."""
-    hr_folder, activity_folder = side_by_side(
-        spark,
-        lambda: restored_folder(spark, data_dir, "hr"),
-        lambda: restored_folder(spark, data_dir, "activity"),
-    )
+    hr_folder, activity_folder = _delivered(spark, data_dir)
     target = Workspace(spark, "monthly_run").table("payroll")
     run = runs.run_monthly_payroll(spark, hr_folder, activity_folder, target, YEAR_END_POLICY)
     return run.payroll
@@ -65,6 +64,30 @@ def payroll_schedule_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payroll_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List everyone whose outcome differs between the last two monthly runs."""
+    last_two = monthly_runs(YEAR_START, YEAR_END_POLICY.as_of)[-2:]
+    sources = read_tables(spark, data_dir, "employees", "hr_changes", "activities")
+    payrolls = payrolls_at(*sources, last_two, YEAR_END_POLICY)
+    return controls.changes_between(*(payrolls.where(payrolls.run_at == run) for run in last_two))
+
+
+def payroll_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find who gets the bonus more than once from the delivered HR files."""
+    hr = load_hr_files(spark, restored_folder(spark, data_dir, "hr"), YEAR_END_POLICY)
+    return controls.double_payments(hr.rows, YEAR_END_POLICY)
+
+
+def payroll_near_missed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find whose delivered activities go uncounted over padding or leading zeros in an id."""
+    hr_folder, activity_folder = _delivered(spark, data_dir)
+    return controls.near_missed_ids(
+        load_hr_files(spark, hr_folder, YEAR_END_POLICY).rows,
+        load_activity_files(spark, activity_folder).rows,
+        YEAR_END_POLICY,
+    )
+
+
 def benefits_by_stated_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide both benefits by the written policy, for the last full calendar year."""
     employees, activities = read_tables(spark, data_dir, "employees", "activities")
@@ -91,3 +114,11 @@ def bonus_by_salary_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 def manager_bonus_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge the bonuses up the reporting lines."""
     return dashboards.bonus_by_manager(read_table(spark, data_dir, "employees"), YEAR_END_POLICY)
+
+
+def _delivered(spark: SparkSession, data_dir: str) -> list[str]:
+    return side_by_side(
+        spark,
+        lambda: restored_folder(spark, data_dir, "hr"),
+        lambda: restored_folder(spark, data_dir, "activity"),
+    )

@@ -8,6 +8,7 @@ from perkmill.sql_fragments import (
     HAS_BONUS_LABEL,
     PAID_BONUS,
     SALARY_SHARE,
+    stripped,
 )
 
 PAYROLL = f"""
@@ -33,7 +34,7 @@ SELECT count(*) AS employee_count, count(*) FILTER (bonus > 0) AS bonus_count,
 FROM (SELECT {PAID_BONUS} AS bonus FROM employees)
 """
 
-RUN_LOG = f"""
+_WITH_PAYROLLS = f"""
 WITH runs AS (
     SELECT timezone('UTC', TIMESTAMP '2024-02-15 09:00' + to_months(i::INT)) AS run_at
     FROM range(12) months(i)),
@@ -48,13 +49,54 @@ staff AS (
     FROM extracts ANTI JOIN changed USING (run_at, employee_id)),
 counts AS (
     SELECT run_at, employee_id, count(activity_type) AS typed
-    FROM runs JOIN activities ON uploaded_at <= run_at GROUP BY ALL)
-SELECT runs.run_at, count(staff.run_at) AS employee_count,
+    FROM runs JOIN activities ON uploaded_at <= run_at GROUP BY ALL),
+payrolls AS (SELECT * FROM staff LEFT JOIN counts USING (run_at, employee_id))"""
+
+RUN_LOG = f"""{_WITH_PAYROLLS}
+SELECT runs.run_at, count(payrolls.run_at) AS employee_count,
     count(*) FILTER (typed >= 15) AS wellness_count, count(*) FILTER (bonus > 0) AS bonus_count,
     coalesce(sum(bonus), 0)::DECIMAL(28,2) AS bonus_total
-FROM runs LEFT JOIN staff ON staff.run_at = runs.run_at
-LEFT JOIN counts ON counts.run_at = staff.run_at AND counts.employee_id = staff.employee_id
-GROUP BY runs.run_at
+FROM runs LEFT JOIN payrolls ON payrolls.run_at = runs.run_at GROUP BY runs.run_at
+"""
+
+RUN_CHANGES = f"""{_WITH_PAYROLLS},
+people AS (
+    SELECT month(run_at) AS run_month, employee_id::VARCHAR AS id, sum(bonus) AS bonus,
+        max(typed) >= 15 AS granted
+    FROM payrolls GROUP BY ALL),
+compared AS (
+    SELECT coalesce(b.id, a.id) AS employee_id, b.run_month IS NULL AS joined,
+        a.run_month IS NULL AS has_left, b.granted IS TRUE AS had, a.granted IS TRUE AS has,
+        coalesce(b.bonus, 0)::DECIMAL(28,2) AS bonus_before,
+        coalesce(a.bonus, 0)::DECIMAL(28,2) AS bonus_after
+    FROM (FROM people WHERE run_month = 12) b
+    FULL JOIN (FROM people WHERE run_month = 1) a ON a.id IS NOT DISTINCT FROM b.id)
+SELECT employee_id, concat_ws(',', if(joined, 'joined', NULL), if(has_left, 'left', NULL),
+        if(bonus_after > bonus_before, 'bonus_up', NULL),
+        if(bonus_after < bonus_before, 'bonus_down', NULL),
+        if(has > had, 'days_gained', NULL), if(has < had, 'days_lost', NULL)) AS changes,
+    bonus_before, bonus_after, (bonus_after - bonus_before)::DECIMAL(28,2) AS difference
+FROM compared WHERE changes <> ''
+"""
+
+DOUBLE_PAYMENTS = f"""
+SELECT employee_id, count(*) AS payments, min(file_name) AS first_file,
+    max(file_name) AS last_file, sum(bonus)::DECIMAL(28,2) AS paid,
+    (paid - max(bonus))::DECIMAL(28,2) AS overpaid
+FROM (SELECT *, {PAID_BONUS} AS bonus FROM ({LOADED_HR_FILES}))
+WHERE bonus > 0 GROUP BY employee_id HAVING count(employee_id) > 1
+"""
+
+_LOOSE_ID = rf"regexp_replace({stripped('employee_id')}, '^0+(.)', '\1')"
+
+NEAR_MISSED_IDS = f"""
+WITH staff AS (SELECT DISTINCT employee_id, activity_count FROM ({PAYROLL_FROM_FILES}))
+SELECT employee_id, activity_count, missed_count,
+    activity_count < 15 AND activity_count + missed_count >= 15 AS would_gain
+FROM staff JOIN (
+    SELECT {_LOOSE_ID} AS loose_id, count(*) AS missed_count
+    FROM ({LOADED_ACTIVITY_FILES}) ANTI JOIN staff USING (employee_id)
+    WHERE activity_type IS NOT NULL GROUP BY ALL) ON loose_id = {_LOOSE_ID}
 """
 
 BENEFITS_BY_STATED_RULES = f"""

@@ -1,9 +1,9 @@
-"""Faults in the activity log: bad values, repeats, unknown owners and outliers."""
+"""Faults in the activity log: bad values, repeats, unknown owners, outliers and gaps."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkmill.functions.dates import upload_lag
+from perkmill.functions.dates import upload_lag, utc_day
 from perkmill.functions.flags import all_of, labels_where, present
 from perkmill.functions.ids import stable_uuid
 from perkmill.functions.rules import earns_days
@@ -15,7 +15,7 @@ from perkmill.operators.versions import latest
 from perkmill.plans.common import MINUTES_PER_DAY, staff_ids
 from perkmill.policy import Policy
 from perkmill.sources.quarantine import Sorted, store_apart
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 
 def quarantine_activities(activities: DataFrame, employees: DataFrame, folder: str) -> Sorted:
@@ -93,7 +93,9 @@ def orphans(activities: DataFrame, employees: DataFrame, policy: Policy) -> Data
 
 def duration_outliers(activities: DataFrame, spreads: int = 6) -> DataFrame:
     """Rows more than `spreads` median absolute deviations from their type's median duration."""
-    timed = activities.where(present("activity_type", "duration_min"))
+    timed = activities.where(present("activity_type", "duration_min")).select(
+        "activity_id", "uploaded_at", "activity_type", "duration_min"
+    )
     deviation = F.abs(F.col("duration_min").cast("bigint") - F.col("median_min"))
     median = percentile("duration_min", 50).over(Window.partitionBy("activity_type"))
     deviations = (
@@ -110,7 +112,25 @@ def duration_outliers(activities: DataFrame, spreads: int = 6) -> DataFrame:
     return (
         lookup(timed, materialize(usual), "activity_type", "inner")
         .where(deviation > spreads * F.col("spread_min"))
-        .select(
-            "activity_id", "uploaded_at", "activity_type", "duration_min", "median_min", "spread_min"
-        )
+        .select(*timed.columns, "median_min", "spread_min")
+    )
+
+
+def upload_volumes(activities: DataFrame, weeks: int = 5) -> DataFrame:
+    """Each day's uploads against the `usual` number, the median of its last few weekdays.
+
+    A `drop` points at a broken feed and a `surge` at a bulk or repeated delivery. Either has to be
+    off by more than half, and by more than chance would explain. Days without uploads are included.
+    """
+    day, uploads, usual = F.col("upload_day"), F.col("uploads"), F.col("usual")
+    daily = materialize(activities.groupBy(utc_day("uploaded_at").alias("upload_day")).count())
+    calendar = daily.select(F.explode(F.sequence(F.min(day), F.max(day))).alias("upload_day"))
+    earlier = Window.partitionBy(F.weekday(day)).orderBy(day).rowsBetween(-weeks, -1)
+    margin = F.greatest(usual / 2, 4 * F.sqrt(usual + 1))
+    verdict = F.when(uploads > usual + margin, "surge").when(uploads < usual - margin, "drop")
+    return (
+        calendar.join(daily, "upload_day", "left")
+        .select(day, F.coalesce("count", F.lit(0)).alias("uploads"))
+        .withColumn("usual", F.percentile(uploads, 0.5).over(earlier))
+        .withColumn("verdict", verdict.otherwise("normal"))
     )

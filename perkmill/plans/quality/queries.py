@@ -21,6 +21,11 @@ def repeated_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.repeated_ids(read_table(spark, data_dir, "employees"))
 
 
+def hr_unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find salaries with a digit too many and distances in metres, and their effect on bonuses."""
+    return staff.unit_slips(read_table(spark, data_dir, "employees"), YEAR_END_POLICY)
+
+
 def employee_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the twenty employees drawn for an audit in the staff list."""
     return staff.audit_sample(read_table(spark, data_dir, "employees"))
@@ -56,6 +61,11 @@ def activity_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_log.duration_outliers(read_table(spark, data_dir, "activities"))
 
 
+def upload_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days on which far more or far fewer activities arrived than usual."""
+    return activity_log.upload_volumes(read_table(spark, data_dir, "activities"))
+
+
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the HR and activity tables."""
     names = ("employees", "activities")

@@ -1,6 +1,13 @@
 """The results of the data-quality jobs in DuckDB SQL."""
 
-from perkmill.sql_fragments import CURRENT_ACTIVITIES, STAFF_IDS, UPLOADED_UTC, stripped, uuid_of
+from perkmill.sql_fragments import (
+    CURRENT_ACTIVITIES,
+    PAID_BONUS,
+    STAFF_IDS,
+    UPLOADED_UTC,
+    stripped,
+    uuid_of,
+)
 
 HR_CHECK_FAILURES = """
 SELECT check_name, employee_id, gross_salary, commute_mode FROM (
@@ -109,3 +116,34 @@ SOURCE_HEADCOUNTS = " UNION ALL ".join(
     FROM {table}"""
     for table in ("employees", "activities", "declared_sports")
 )
+
+UNIT_SLIPS = f"""
+WITH declared AS (
+    SELECT employee_id, commute_mode, gross_salary AS declared_salary, commute_km AS declared_km,
+        {PAID_BONUS}::DECIMAL(18,2) AS bonus_paid,
+        gross_salary > 5000 * ceil(quantile_disc(gross_salary, 0.5) FILTER (gross_salary > 0)
+            OVER (PARTITION BY business_unit) / 1000) AS extra_digit,
+        isfinite(commute_km) AND commute_km >= 500 AS in_metres
+    FROM employees)
+SELECT employee_id, declared_salary, declared_km, bonus_paid, gross_salary AS likely_salary,
+    commute_km AS likely_km, {PAID_BONUS}::DECIMAL(18,2) AS bonus_if_corrected
+FROM (
+    SELECT *, if(in_metres, declared_km / 1000, declared_km) AS commute_km,
+        round_even(declared_salary::DECIMAL(28,2) * if(extra_digit, 0.1, 1.0), 2)::DECIMAL(18,2)
+            AS gross_salary
+    FROM declared WHERE extra_digit OR in_metres)
+"""
+
+UPLOAD_VOLUMES = f"""
+WITH uploads AS (SELECT {UPLOADED_UTC}::DATE AS on_day FROM activities),
+daily AS (
+    SELECT upload_day, count(on_day) AS uploads
+    FROM (SELECT unnest(generate_series(min(on_day), max(on_day), INTERVAL 1 DAY))::DATE
+        AS upload_day FROM uploads)
+    LEFT JOIN uploads ON on_day = upload_day GROUP BY upload_day)
+SELECT d.upload_day, d.uploads, median(e.uploads) AS usual,
+    CASE WHEN abs(d.uploads - usual) > greatest(usual / 2, 4 * sqrt(usual + 1))
+        THEN if(d.uploads > usual, 'surge', 'drop') ELSE 'normal' END AS verdict
+FROM (SELECT *, upload_day - unnest([7, 14, 21, 28, 35]) AS earlier FROM daily) d
+LEFT JOIN daily e ON e.upload_day = earlier GROUP BY d.upload_day, d.uploads
+"""

@@ -3,16 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.functions.flags import labels_where, present
+from perkmill.functions.flags import finite, labels_where, present
+from perkmill.functions.money import round_cents
+from perkmill.functions.rules import paid_bonus
 from perkmill.operators.checks import RowCheck
-from perkmill.operators.joins import with_membership
+from perkmill.operators.histograms import histogram, percentile
+from perkmill.operators.joins import lookup, with_membership
 from perkmill.operators.sampling import draw_keys
 from perkmill.plans.costs.build import STAFF_CHECKS
+from perkmill.policy import Policy
 from perkmill.sources.quarantine import Sorted, store_apart
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 AUDIT_SIZE = 20
 AUDIT_SEED = 42
+# A salary this many times its business unit's median is taken to have a digit too many.
+SALARY_SLIP_FACTOR = 5
+# Nobody commutes this far, so the figure is taken to be in metres.
+METRES_FROM = 500
 
 
 def quarantine_staff(employees: DataFrame, folder: str) -> Sorted:
@@ -60,6 +68,40 @@ def repeated_ids(employees: DataFrame) -> DataFrame:
     )
 
 
+def unit_slips(employees: DataFrame, policy: Policy) -> DataFrame:
+    """HR rows whose salary looks ten times too high, or whose distance looks to be in metres.
+
+    Each comes with the likely values and with the bonus on both, for HR to confirm. Medians are
+    taken in whole thousands, rounded up, which keeps their histogram small.
+    """
+    salary, km, unit = F.col("gross_salary"), F.col("commute_km"), F.struct("business_unit")
+    staff = employees.withColumns({"unit": unit, "thousands": F.ceil(salary / 1000)})
+    medians = (
+        histogram(staff.where(salary > 0), ["unit"], "thousands")
+        .groupBy("unit")
+        .agg((percentile("thousands", 50) * 1000).alias("median"))
+    )
+    extra_digit = salary > SALARY_SLIP_FACTOR * F.col("median")
+    in_metres = finite(km) >= METRES_FROM
+    likely = {
+        "gross_salary": F.when(extra_digit, round_cents(salary / 10)).otherwise(salary),
+        "commute_km": F.when(in_metres, km / 1000).otherwise(km),
+    }
+    declared = {"declared_salary": salary, "declared_km": km, "bonus_paid": paid_bonus(policy)}
+    return (
+        lookup(staff, materialize(medians), "unit")
+        .where(extra_digit | in_metres)
+        .withColumns(declared | likely)
+        .select(
+            "employee_id",
+            *declared,
+            salary.alias("likely_salary"),
+            km.alias("likely_km"),
+            paid_bonus(policy).alias("bonus_if_corrected"),
+        )
+    )
+
+
 def audit_sample(employees: DataFrame, size: int = AUDIT_SIZE, seed: int = AUDIT_SEED) -> DataFrame:
     """Every staff id, with those drawn for an audit marked. Repeated rows add no chance."""
     staff = (

@@ -10,7 +10,7 @@ from perkmill.operators.joins import with_counts
 from perkmill.plans.common import in_window, staff_ids, with_typed_count, with_window_count
 from perkmill.policy import Policy
 from perkmill.sources.frames import literal_rows
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 
 def threshold_curve(

@@ -24,7 +24,7 @@ from perkmill.functions.csv_syntax import (
 from perkmill.functions.evaluation import once
 from perkmill.functions.flags import labels_where, present
 from perkmill.functions.parsing import is_number
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

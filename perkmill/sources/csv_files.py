@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from perkmill.functions.csv_syntax import Dialect, decode, has_open_quote, split_records
 from perkmill.operators.joins import lookup
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 32 * 2**20
 LINES_PER_CHUNK = 2_000

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampType
 
-from perkmill.sources.filesystem import require_replaceable
+from perkmill.sources.filesystem import exists, require_replaceable
+from perkmill.sources.scratch import materialize
 
 DATABASE_PREFIX = "db:"
 # Environment variables, and the JDBC option that each sets.
@@ -28,7 +29,10 @@ class Table(Protocol):
         """The table's rows."""
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these the table's only rows, whatever it held and whatever its schema was."""
+        """Make these the table's only rows, whatever it held and whatever its schema was.
+
+        Earlier rows give way only once the new ones have been computed in full.
+        """
 
 
 @dataclass(frozen=True)
@@ -41,8 +45,9 @@ class CatalogTable:
         return spark.table(self.name)
 
     def replace(self, rows: DataFrame) -> None:
-        options = self._location(rows.sparkSession)
-        rows.write.mode("overwrite").options(**options).saveAsTable(self.name)
+        spark = rows.sparkSession
+        ready = materialize(rows) if spark.catalog.tableExists(self.name) else rows
+        ready.write.mode("overwrite").options(**self._location(spark)).saveAsTable(self.name)
 
     def _location(self, spark: SparkSession) -> dict[str, str]:
         """The table's default folder in the session catalog, stated outright.
@@ -68,7 +73,8 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         require_replaceable(rows.sparkSession, self.path)
-        rows.write.mode("overwrite").parquet(self.path)
+        ready = materialize(rows) if exists(rows.sparkSession, self.path) else rows
+        ready.write.mode("overwrite").parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -108,11 +114,10 @@ class JdbcTable:
         An executor lost between its commit and its report has its partition inserted twice. The
         table is then filled again from scratch.
         """
-        expected, stored = rows.count(), f"(SELECT COUNT(*) AS stored FROM {self.name}) counted"
-        # Left to itself the writer would coalesce, and so compute the rows in as few tasks.
-        spread = rows.repartition(int(self._options()["numPartitions"]))
+        ready = materialize(rows)
+        expected, stored = ready.count(), f"(SELECT COUNT(*) AS held FROM {self.name}) counted"
         for _attempt in range(3):
-            spread.write.format("jdbc").options(**self._options()).mode("overwrite").save()
+            ready.write.format("jdbc").options(**self._options()).mode("overwrite").save()
             if self._load(rows.sparkSession, dbtable=stored).first()[0] == expected:
                 return
         raise OSError(f"{self.name} does not hold the rows that were written to it")

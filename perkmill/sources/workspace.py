@@ -1,68 +1,20 @@
-"""Working storage in the shared folder that the cluster names in `spark.checkpoint.dir`.
+"""Somewhere for a named query to publish its tables, since it is given no targets."""
 
-Whatever a job reads more than once is written there, so it outlives any executor. Everything of
-one Spark application lies under `perkmill/<application id>`.
-"""
-
-import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from perkmill.sources.filesystem import temporary_folder
+from perkmill.sources.scratch import on_leaving_scratch_space, working_folder
 from perkmill.sources.tables import CatalogTable
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
-
-
-class _Scratch(NamedTuple):
-    folder: str
-    databases: set[str]
-
-
-_scratch: ContextVar[_Scratch | None] = ContextVar("scratch", default=None)
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="perkmill-"))
-    return context.getCheckpointDir()
-
-
-@contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Gather the working files and tables of a block in a new folder, removed when it ends.
-
-    DataFrames made inside the block may read those files, so store them before leaving it.
-    """
-    with temporary_folder(spark, _working_folder(spark)) as folder:
-        scratch = _Scratch(folder, set())
-        token = _scratch.set(scratch)
-        try:
-            yield
-        finally:
-            _scratch.reset(token)
-            for database in scratch.databases:
-                spark.sql(f"DROP DATABASE {database} CASCADE")
-
 
 class Workspace:
-    """A fresh folder and catalog database for the outputs of one run."""
+    """A fresh folder and catalog database, in the working storage, for the outputs of one run."""
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self.spark = spark
         self.name = f"{purpose}_{uuid.uuid4().hex[:16]}"
-        self.root = f"{_working_folder(spark)}/{self.name}"
+        self.root = f"{working_folder(spark)}/{self.name}"
 
     def folder(self, name: str) -> str:
         """The path of a folder in the workspace."""
@@ -70,27 +22,8 @@ class Workspace:
 
     def table(self, name: str) -> CatalogTable:
         """A catalog table that is stored in the workspace and can clash with no other."""
-        database = f"perkmill_{self.name}"
+        database, sql = f"perkmill_{self.name}", self.spark.sql
         location = self.folder("tables").replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-        if scratch := _scratch.get():
-            scratch.databases.add(database)
+        sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+        on_leaving_scratch_space(lambda: sql(f"DROP DATABASE IF EXISTS {database} CASCADE"))
         return CatalogTable(f"{database}.{name}")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared Parquet and read them back.
-
-    This cuts the lineage as `checkpoint` does, and it also tells the planner the true size, so
-    later joins broadcast the rows only if they really are few.
-    """
-    spark = rows.sparkSession
-    folder = Workspace(spark, "step").root
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def _working_folder(spark: SparkSession) -> str:
-    if scratch := _scratch.get():
-        return scratch.folder
-    return f"{shared_folder(spark)}/perkmill/{spark.sparkContext.applicationId}"

@@ -11,7 +11,7 @@ from perkmill.plans.common import current_activities
 from perkmill.policy import Policy
 from perkmill.sources import schemas
 from perkmill.sources.incremental import BatchLog, KeyedTable, TotalsTable
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 from perkmill.streaming.job import StreamJob, append_unseen
 
 

@@ -11,7 +11,7 @@ from perkmill.operators.joins import lookup
 from perkmill.plans.changes.history import is_delete
 from perkmill.policy import COMMUTE_SPORTS, Policy
 from perkmill.sources.incremental import BatchLog, TotalsTable
-from perkmill.sources.workspace import materialize
+from perkmill.sources.scratch import materialize
 from perkmill.streaming.job import StreamJob, lowest
 
 # Times are handled in microseconds. Evidence counts for 30 days after a claim.

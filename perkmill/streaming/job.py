@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from perkmill.policy import Policy
 from perkmill.session import settings
 from perkmill.sources.incremental import BatchLog
-from perkmill.sources.workspace import scratch_space
+from perkmill.sources.scratch import scratch_space
 
 # A stream copies the session's settings when it starts, so these apply to it alone.
 STREAM_SETTINGS = {

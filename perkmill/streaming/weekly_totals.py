@@ -36,7 +36,8 @@ class WeeklyTotals(StreamJob):
             "week_start date, activity_type string, on_time_count bigint, late_count bigint, "
             "on_time_minutes bigint"
         )
-        self.totals = TotalsTable(spark, f"{folder}/totals", totals, ["week_start", "activity_type"])
+        keys = ["week_start", "activity_type"]
+        self.totals = TotalsTable(spark, f"{folder}/totals", totals, keys)
         self.late_rows = BatchLog(spark, f"{folder}/late_rows", schemas.UPLOAD)
         self.seen = BatchLog(spark, f"{folder}/seen", schemas.UPLOAD)
 

@@ -45,7 +45,8 @@ def empty_folder(spark, tmp_path_factory):
 @pytest.fixture(params=["shared", "odd", "empty"])
 def any_folder(request, odd_folder, empty_folder):
     """Each of the three kinds of data folder in turn."""
-    return {"shared": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}[request.param]
+    folders = {"shared": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}
+    return folders[request.param]
 
 
 @pytest.fixture(scope="module")

@@ -29,6 +29,9 @@ SQL_OF = {
     payroll.payroll_table_refresh: payroll_sql.PAYROLL,
     payroll.payroll_run_summary: payroll_sql.RUN_SUMMARY,
     payroll.payroll_schedule_catch_up: payroll_sql.RUN_LOG,
+    payroll.payroll_run_changes: payroll_sql.RUN_CHANGES,
+    payroll.payroll_double_payments: payroll_sql.DOUBLE_PAYMENTS,
+    payroll.payroll_near_missed_ids: payroll_sql.NEAR_MISSED_IDS,
     payroll.benefits_by_stated_rules: payroll_sql.BENEFITS_BY_STATED_RULES,
     payroll.rule_set_disagreements: payroll_sql.RULE_SET_DISAGREEMENTS,
     payroll.payroll_rollup: payroll_sql.PAYROLL_ROLLUP,
@@ -49,6 +52,7 @@ SQL_OF = {
     costs.policy_budget_totals: costs_sql.POLICY_BUDGET_TOTALS,
     costs.bonus_ceiling_for_budget: costs_sql.BONUS_CEILINGS,
     costs.cost_by_benefit_mix: costs_sql.COST_BY_BENEFIT_MIX,
+    costs.budget_burn_by_month: costs_sql.BUDGET_BURN,
     quality.hr_check_failures: quality_sql.HR_CHECK_FAILURES,
     quality.repeated_employee_ids: quality_sql.REPEATED_EMPLOYEE_IDS,
     quality.employee_audit_sample: quality_sql.AUDIT_SAMPLE,
@@ -59,10 +63,13 @@ SQL_OF = {
     quality.activity_duration_outliers: quality_sql.DURATION_OUTLIERS,
     quality.source_column_profile: quality_sql.COLUMN_PROFILE,
     quality.source_headcounts: quality_sql.SOURCE_HEADCOUNTS,
+    quality.hr_unit_slips: quality_sql.UNIT_SLIPS,
+    quality.upload_volume_check: quality_sql.UPLOAD_VOLUMES,
     commute.commute_label_audit: commute_sql.LABEL_AUDIT,
     commute.bonus_decision_reasons: commute_sql.DECISION_REASONS,
     commute.distance_cap_curve: commute_sql.DISTANCE_CAP_CURVE,
     commute.commute_distance_check: commute_sql.STRAIGHT_LINE_CHECK,
+    commute.commute_mode_shifts: commute_sql.MODE_SHIFTS,
     wellness.wellness_progress: wellness_sql.WELLNESS_PROGRESS,
     wellness.wellness_day_grants: wellness_sql.DAY_GRANTS,
     wellness.wellness_status_changes: wellness_sql.STATUS_CHANGES,

@@ -14,7 +14,7 @@ from perkmill.operators.columns import MissingColumnsError
 from perkmill.plans.costs import scenarios
 from perkmill.plans.costs.build import COSTS, QUALIFIED, check_models
 from perkmill.plans.costs.models import cost_report, qualify
-from perkmill.plans.ingest.feeds import ACTIVITY_HEADERS, HR_HEADERS
+from perkmill.plans.ingest.feeds import ACTIVITY_HEADERS
 from perkmill.plans.payroll.benefits import payroll
 from perkmill.plans.payroll.notice import summarize
 from perkmill.policy import YEAR_END_POLICY as POLICY
@@ -154,7 +154,8 @@ def test_an_id_with_hundreds_of_rows_is_expanded_in_full(spark):
 
 def test_a_null_id_matches_no_activities_and_has_no_status(spark, activities):
     employees = staff(spark, [(None, "100", "Marche/running", 1.0)] * 2)
-    assert rows_of(payroll(employees, activities, POLICY)) == [(None, 100, 0, False, True, 5, 105)] * 2
+    paid = payroll(employees, activities, POLICY)
+    assert rows_of(paid) == [(None, 100, 0, False, True, 5, 105)] * 2
     qualified = qualify(employees, POLICY)
     assert rows_of(qualified, "commute_status", "bonus_eligible") == [(None, False)] * 2
 
@@ -180,11 +181,21 @@ def test_a_salary_that_is_no_number_fails(employees):
 
 
 def test_raw_tables_may_keep_their_french_headers(employees, activities):
-    raw_hr = employees.withColumnsRenamed(HR_HEADERS)
+    raw_hr = employees.withColumnsRenamed(
+        {
+            "employee_id": " ID SALARIÉ",
+            "gross_salary": "Salaire.brut",
+            "home_address": "Adresse du domicile",
+            "commute_mode": "Moyen de déplacement",
+            "commute_km": "distance_domicile_travail_km",
+        }
+    )
     raw_log = activities.withColumnsRenamed(ACTIVITY_HEADERS)
     assert bonus_earners(payroll(raw_hr, raw_log, POLICY)) == {1, 3, 6, 8, 11, 12, 14}
     costs = cost_report(qualify(raw_hr, POLICY), raw_log, POLICY)
     assert rows_of(costs.agg(F.sum("total_cost"))) == [(13000,)]
+    with pytest.raises(ValueError, match="same thing"):
+        qualify(raw_hr.withColumn("Salaire brut", F.lit(1)), POLICY)
 
 
 def test_text_ids_match_in_any_case_but_not_when_padded(spark):
@@ -202,6 +213,7 @@ def test_a_policy_can_admit_other_modes(employees, activities):
 
 
 def test_a_long_policy_table_gives_the_same_results_in_several_passes(spark, odd_folder):
-    *sources, policies = read_tables(spark, odd_folder, "employees", "activities", "benefit_policies")
+    names = ("employees", "activities", "benefit_policies")
+    *sources, policies = read_tables(spark, odd_folder, *names)
     run = partial(scenarios.under_each_policy, partial(scenarios.budget_totals, *sources), policies)
     assert rows_of(run(POLICY, per_pass=2)) == rows_of(run(POLICY))

@@ -9,8 +9,7 @@ from perkmill.plans.costs import sql as costs_sql
 from perkmill.plans.ingest import sql as ingest_sql
 from perkmill.plans.payroll import sql as payroll_sql
 from perkmill.sources.filesystem import list_names
-from perkmill.sources.workspace import shared_folder
-from perkmill.streaming import sql as streaming_sql
+from perkmill.sources.scratch import shared_folder
 from tests.support import assert_matches_sql, data_folder, frame, rows_of
 
 SOURCES = "--employees {data}/employees.parquet --activities {data}/activities.parquet"
@@ -21,7 +20,8 @@ def run(spark, tmp_path):
     """Run a command line, in which {data} is a data folder and {out} an empty one."""
 
     def status(line):
-        return main([word.format(data=data_folder("sf0.001"), out=tmp_path) for word in line.split()])
+        folders = {"data": data_folder("sf0.001"), "out": tmp_path}
+        return main([word.format(**folders) for word in line.split()])
 
     return status
 
@@ -55,6 +55,10 @@ def test_options_override_the_policy_file(run, stored, tmp_path):
     assert run(f"refresh {SOURCES} --target {{out}}/payroll {policy}") == 0
     outcomes = stored("payroll").select("wellness_eligible", "bonus_amount").dropna().distinct()
     assert rows_of(outcomes) == [(True, 0)]
+    assert run(f"refresh {SOURCES} --target {{out}}/usual") == 0
+    assert run("compare --before {out}/payroll --after {out}/usual --target {out}/changes") == 0
+    moved = stored("changes").groupBy().sum("difference")
+    assert rows_of(moved) == rows_of(stored("usual").groupBy().sum("bonus_amount"))
 
 
 def test_catch_up(run, stored):

@@ -122,14 +122,15 @@ def test_a_file_restored_in_parts_is_still_judged_as_one(spark, tmp_path):
     good = ["a 1,b", *(f'{number},"x\ny"' for number in range(25))]
     files = {"good.csv": good, "bad.csv": [*good, "1,2,3"], "small.csv": good[:3]}
     rows = [(name, no, record) for name in files for no, record in enumerate(files[name], 3)]
-    folder = tmp_path / "restored"
-    restore_files(table(spark, "activity_csv_records", rows[::-1]), str(folder), records_per_part=10)
+    archive, folder = table(spark, "activity_csv_records", rows[::-1]), tmp_path / "restored"
+    restore_files(archive, str(folder), records_per_part=10)
     parts = [path.read_text() for path in folder.glob("delivery=good.csv/*/part-*")]
     assert len(parts) == 3
     assert all(part.startswith("a 1,b\n") for part in parts)
     (small,) = folder.glob("delivery=small.csv/*/part-*")
     assert small.read_text() == "\n".join(good[:3]) + "\n"
-    assert rows_of(deliver(spark, folder, feed()).files, "file_name", "data_records", "verdict") == [
+    verdicts = deliver(spark, folder, feed()).files
+    assert rows_of(verdicts, "file_name", "data_records", "verdict") == [
         ("bad.csv", 26, "long_record"),
         ("good.csv", 25, "accepted"),
         ("small.csv", 2, "accepted"),

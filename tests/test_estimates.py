@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from perkmill.periods import add_months
@@ -22,7 +21,8 @@ def is_near(estimate, exact):
 
 def test_active_people(spark, any_folder):
     groups = defaultdict(list)
-    for row in select(any_folder, "SELECT employee_id, activity_date, activity_type FROM activities"):
+    logged = select(any_folder, "SELECT employee_id, activity_date, activity_type FROM activities")
+    for row in logged:
         if None not in row:
             person, month, kind = row[0], row[1].replace(day=1), row[2]
             groups["month_type", month, kind].append(person)
@@ -52,8 +52,8 @@ def test_a_daily_summary_stays_small_and_counts_on_exactly_its_days(spark):
     crowd = spark.range(500_000).toDF("employee_id").withColumn("activity_date", F.lit(day))
     summaries = estimates.daily_summaries(crowd)
     assert summaries.select(F.length("people")).first()[0] < 17_000
-    result = rows_of(estimates.trailing_participants(summaries, date(2023, 2, 27), date(2024, 3, 1)))
-    for report_date, month, year in result:
+    result = estimates.trailing_participants(summaries, date(2023, 2, 27), date(2024, 3, 1))
+    for report_date, month, year in rows_of(result):
         assert is_near(month, 500_000 * (day <= report_date <= date(2023, 3, 29)))
         assert is_near(year, 500_000 * (day <= report_date <= date(2024, 2, 29)))
 

@@ -19,7 +19,16 @@ from perkmill.plans.learning.year_end import reach_forecast
 from perkmill.policy import YEAR_END_POLICY as POLICY
 from perkmill.sources.dataset import read_table, read_tables
 from perkmill.sql_fragments import CURRENT_ACTIVITIES, STAFF_IDS, sport
-from tests.support import assert_matches_sql, data_folder, frame, rows_of, run_sql, table, tuples, utc
+from tests.support import (
+    assert_matches_sql,
+    data_folder,
+    frame,
+    rows_of,
+    run_sql,
+    table,
+    tuples,
+    utc,
+)
 
 NAMED = f"""(
     SELECT activity_id, {sport("activity_type")} AS known_sport,
@@ -70,7 +79,8 @@ def test_the_mid_year_forecast_beats_the_base_rate_without_later_uploads(spark):
     chance, reached = np.array([row[2:] for row in result]).T
     assert np.mean((chance - reached) ** 2) <= 0.6 * reached.var()
     known = activities.where(F.col("uploaded_at") < utc(2024, 7, 1)).repartition(5)
-    assert [row[2] for row in rows_of(reach_forecast(employees, known, 2024, POLICY))] == list(chance)
+    at_mid_year = rows_of(reach_forecast(employees, known, 2024, POLICY))
+    assert [row[2] for row in at_mid_year] == list(chance)
 
 
 def segment_fit(result):
@@ -154,8 +164,8 @@ def test_every_site_gets_a_forecast_inside_its_range(spark, any_folder):
     result = queries.benefit_cost_forecast(spark, any_folder)
     ranges = rows_of(result, "low_cost", "forecast_cost", "high_cost")
     assert all(0 <= low <= forecast <= high for low, forecast, high in ranges)
-    staffed = "SELECT min(site_id) FROM employees WHERE employee_id IS NOT NULL GROUP BY employee_id"
-    assert set(tuples(run_sql(staffed, any_folder))) <= set(rows_of(result, "site_id"))
+    sites = "SELECT min(site_id) FROM employees WHERE employee_id IS NOT NULL GROUP BY employee_id"
+    assert set(tuples(run_sql(sites, any_folder))) <= set(rows_of(result, "site_id"))
 
 
 def test_planted_abuse_is_ranked_first_and_named(spark):
@@ -175,9 +185,10 @@ def test_planted_abuse_is_ranked_first_and_named(spark):
         {"employee_id": idle},
     ]
     lowered = {"change_id": 1, "employee_id": mover, "op": "u", "commute_km": 14.0, **walker}
+    logged = sessions(honest, range(30), 7) + sessions(repeater, [1] * 20, 0)
     scores = abuse_scores(
         table(spark, "employees", staff),
-        table(spark, "activities", sessions(honest, range(30), 7) + sessions(repeater, [1] * 20, 0)),
+        table(spark, "activities", logged),
         table(spark, "hr_changes", [lowered]),
         table(spark, "declared_sports", [(honest, "Marche")]),
         POLICY,
@@ -191,7 +202,8 @@ def test_planted_abuse_is_ranked_first_and_named(spark):
 
 
 def test_everyone_is_ranked_by_score(spark, any_folder):
-    result = rows_of(queries.benefit_abuse_scores(spark, any_folder), "employee_id", "score", "rank")
+    ranked = queries.benefit_abuse_scores(spark, any_folder)
+    result = rows_of(ranked, "employee_id", "score", "rank")
     assert [row[:1] for row in result] == sorted(tuples(run_sql(STAFF_IDS, any_folder)))
     scores = np.array([score for _, score, _ in result])
     assert all(0 <= score <= 100 and rank == 1 + sum(scores > score) for _, score, rank in result)

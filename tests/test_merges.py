@@ -68,7 +68,7 @@ def test_a_batch_counts_only_once_it_is_completely_written(spark, tmp_path):
         log.append(spark.range(1), "../elsewhere")
 
 
-def test_an_activity_merge_that_stops_halfway_is_completed(spark, tmp_path, odd_folder, monkeypatch):
+def test_a_merge_that_stops_halfway_is_completed(spark, tmp_path, odd_folder, monkeypatch):
     activities, changes = read_tables(spark, odd_folder, "activities", "activity_changes")
     stopping = ActivityTable(spark, str(tmp_path))
     stopping.initialize(activities)
@@ -121,7 +121,8 @@ def test_a_load_moves_activities_and_rewrites_only_their_months(spark, archive):
     before = set(january.iterdir())
     for rows, label in ((SECOND_LOAD, "second"), (SECOND_LOAD, "second"), (FIRST_LOAD, "again")):
         archive.load(uploads(spark, *rows), label)
-    assert rows_of(spark.read.parquet(archive.months_folder), "month_label", "activity_id") == ARCHIVED
+    on_disk = spark.read.parquet(archive.months_folder)
+    assert rows_of(on_disk, "month_label", "activity_id") == ARCHIVED
     assert set(january.iterdir()) == before
     assert rows_of(archive.loads.read_batch("second")) == [
         ("2024-02", 0),

@@ -45,8 +45,8 @@ def checked_writes():
 
 @pytest.mark.parametrize("name", [n for n in QUERIES if ".steps." not in QUERIES[n].__module__])
 def test_no_step_pairs_all_rows_or_leaves_the_jvm(spark, checked_writes, with_its_siblings, name):
-    plan = with_its_siblings(lambda name: executed_plan(QUERIES[name](spark, data_folder("sf0.001"))))
-    assert not SLOW_PATHS.findall(plan)
+    result = with_its_siblings(lambda name: QUERIES[name](spark, data_folder("sf0.001")))
+    assert not SLOW_PATHS.findall(executed_plan(result))
 
 
 def test_payroll_counts_two_columns_of_the_log_before_it_joins(spark):

@@ -103,8 +103,9 @@ def feed(spark, tmp_path):
     """Let uploads, given as (activity, minutes after noon on 1 June 2024), arrive for a job."""
 
     def arrive(job, *uploads, day=date(2024, 6, 1)):
+        noon = utc(2024, 6, 1, 12)
         rows = [
-            (name, 1, day, "Yoga", 30, None, 99, "text", utc(2024, 6, 1, 12) + timedelta(minutes=at))
+            (name, 1, day, "Yoga", 30, None, 99, "text", noon + timedelta(minutes=at))
             for name, at in uploads
         ]
         table(spark, "activities", rows).write.mode("append").parquet(str(tmp_path / "inbox"))

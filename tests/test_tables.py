@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from perkmill.plans.ingest.sport_catalog import sport_catalog
@@ -18,8 +19,9 @@ from perkmill.policy import YEAR_END_POLICY
 from perkmill.session import side_by_side
 from perkmill.sources.dataset import read_tables
 from perkmill.sources.filesystem import exists
+from perkmill.sources.scratch import materialize, scratch_space, shared_folder
 from perkmill.sources.tables import CatalogTable, JdbcTable, ParquetTable, open_table, publish
-from perkmill.sources.workspace import Workspace, materialize, scratch_space, shared_folder
+from perkmill.sources.workspace import Workspace
 from tests.support import frame, rows_of, utc, write_file
 
 # Spark ships this engine; it runs inside the test's own JVM.
@@ -50,6 +52,14 @@ def test_a_refresh_replaces_a_table_of_another_schema_and_leaves_one_copy(spark,
     ]
 
 
+def test_a_failed_computation_leaves_the_old_table_in_place(spark, new_table):
+    target = new_table("payroll")
+    old = publish(spark.range(2), target)
+    with pytest.raises(PySparkException, match="bad salary"):
+        target.replace(old.select(F.raise_error(F.lit("bad salary")).cast("int").alias("id")))
+    assert rows_of(publish(old.where("id = 1"), target)) == [(1,)]
+
+
 def test_an_empty_result_is_a_readable_table(spark, new_table):
     assert publish(spark.range(0), new_table("nothing")).collect() == []
 
