@@ -50,18 +50,13 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def without_quoted(record: Column, dialect: Dialect) -> Column:
-    """A record with its quoted fields emptied, so that each separator left parts two fields."""
-    other = f"[^{re.escape(dialect.separator)}]"
-    whole_field = f'"(?<!{other}"){_INSIDE_QUOTES}"(?!{other})'
-    return F.when(record.contains('"'), F.regexp_replace(record, whole_field, "")).otherwise(record)
-
-
-def occurrences(text: Column, character: str) -> Column:
-    """How often an ASCII character occurs in text."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
-
-
 def has_open_quote(text: Column) -> Column:
     """Whether text holds an odd number of quotes."""
-    return occurrences(text, '"') % 2 == 1
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+
+
+def has_stray_quote(record: Column, dialect: Dialect) -> Column:
+    """Whether a quote never closes, or has joined lines outside a quoted field."""
+    other = f"[^{re.escape(dialect.separator)}]"
+    unquoted_part = F.regexp_replace(record, f'"(?<!{other}"){_INSIDE_QUOTES}"(?!{other})', "")
+    return has_open_quote(record) | (record.contains("\n") & unquoted_part.contains("\n"))

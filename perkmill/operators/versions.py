@@ -10,9 +10,15 @@ def latest(rows: DataFrame, keys: Sequence[str], version: str, **extra: Column)
     """One row per key: the one with the highest version, nulls included, plus extra aggregates.
 
     Rows tied on key and version must be copies. This is an aggregate and not a window, so the
-    versions of a hot key collapse inside each input partition before anything is shuffled.
+    versions of a hot key collapse inside each input partition before anything is shuffled. Pass
+    only the columns that are needed.
     """
-    columns = rows.columns
-    newest = [F.max_by(name, version).alias(name) for name in columns if name not in keys]
+    types = {name: kind for name, kind in rows.dtypes if name not in keys}
+    if "string" in types.values():
+        # Text rules out a hash aggregate, and a sorted one is quicker with a single buffer.
+        newest = F.max_by(F.struct(*types), version)
+    else:
+        newest = F.struct(*(F.max_by(name, version).alias(name) for name in types))
     measures = [measure.alias(name) for name, measure in extra.items()]
-    return rows.groupBy(*keys).agg(*newest, *measures).select(*columns, *extra)
+    picked = rows.groupBy(*keys).agg(newest.alias("_newest"), *measures)
+    return picked.select("*", "_newest.*").select(*rows.columns, *extra)

@@ -10,9 +10,8 @@ from perkmill.functions.flags import present
 from perkmill.functions.money import MONEY_TOTAL, rate, round_cents
 from perkmill.functions.rules import earns_bonus, paid_bonus
 from perkmill.operators.joins import with_counts
-from perkmill.operators.versions import latest
 from perkmill.periods import days_in
-from perkmill.plans.changes.history import is_delete, record_spans
+from perkmill.plans.changes.history import is_delete, last_changes, record_spans
 from perkmill.policy import Policy
 
 
@@ -53,7 +52,7 @@ def prorated(
 
 def adjustments(employees: DataFrame, hr_changes: DataFrame, policy: Policy) -> DataFrame:
     """Whose bonus the pending changes start, stop or alter, and by how much."""
-    pending = latest(hr_changes, ["employee_id"], "change_id").select(
+    pending = last_changes(hr_changes).select(
         "employee_id",
         is_delete().alias("has_left"),
         F.coalesce(F.when(~is_delete(), paid_bonus(policy)), F.lit(0)).alias("new"),

@@ -12,6 +12,8 @@ from perkmill.operators.versions import latest
 
 # What an HR change sets, all at once.
 HR_VALUES = ("gross_salary", "home_address", "commute_mode", "commute_km")
+# Those among them that decide the bonus.
+PAY_VALUES = ("gross_salary", "commute_mode", "commute_km")
 
 
 def is_delete() -> Column:
@@ -19,6 +21,12 @@ def is_delete() -> Column:
     return F.col("op") == "d"
 
 
+def last_changes(hr_changes: DataFrame, *within: str) -> DataFrame:
+    """The operation and pay values of each id's last change, overall or `within` other columns."""
+    keys = ["employee_id", *within]
+    return latest(hr_changes.select(*keys, "change_id", "op", *PAY_VALUES), keys, "change_id")
+
+
 def record_versions(hr_changes: DataFrame) -> DataFrame:
     """One dated row per version of each record. Changes that change nothing open no version.
 
@@ -47,7 +55,7 @@ def record_versions(hr_changes: DataFrame) -> DataFrame:
 def record_spans(
     employees: DataFrame, hr_changes: DataFrame, known_from: Column, steps: int
 ) -> DataFrame:
-    """The HR records in force over numbered steps, each from its `first_step` to its `last_step`.
+    """The pay values in force over numbered steps, each from its `first_step` to its `last_step`.
 
     `known_from` gives the first step, counted from 0, at which a change is known. At each step an
     id follows its known change with the highest `change_id`, or else keeps its rows of the extract.
@@ -58,7 +66,7 @@ def record_spans(
     )
     person = Window.partitionBy("employee_id").orderBy("first_step")
     changed = (
-        latest(known, ["employee_id", "first_step"], "change_id")
+        last_changes(known, "first_step")
         .withColumn("newest", F.max("change_id").over(person))
         .where(F.col("change_id") == F.col("newest"))
         .withColumn("next_step", F.lead("first_step").over(person))
@@ -67,7 +75,7 @@ def record_spans(
     first_changes = known.groupBy("employee_id").agg(F.min("first_step").alias("next_step"))
     extracted = lookup(employees, first_changes, "employee_id").withColumn("first_step", F.lit(0))
     last_step = F.coalesce("next_step", F.lit(steps)) - 1
-    columns = ["employee_id", *HR_VALUES, "first_step", last_step.alias("last_step")]
+    columns = ["employee_id", *PAY_VALUES, "first_step", last_step.alias("last_step")]
     return extracted.select(columns).where("last_step >= 0").unionByName(changed.select(columns))
 
 
@@ -75,5 +83,5 @@ def staff_at(
     employees: DataFrame, hr_changes: DataFrame, instants: Sequence[datetime]
 ) -> DataFrame:
     """`record_spans` whose steps are the given instants, in ascending order."""
-    missed = F.filter(F.lit(list(instants)), lambda instant: instant < F.col("changed_at"))
-    return record_spans(employees, hr_changes, F.size(missed), len(instants))
+    missed = sum((F.col("changed_at") > instant).cast("int") for instant in instants)
+    return record_spans(employees, hr_changes, missed, len(instants))

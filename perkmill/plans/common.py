@@ -30,9 +30,10 @@ def dated_in_year(year: int) -> Column:
     return F.col("activity_date").between(date(year, 1, 1), date(year, 12, 31))
 
 
-def current_activities(activities: DataFrame) -> DataFrame:
-    """One row per activity: its latest upload."""
-    return latest(activities, ["activity_id"], "uploaded_at")
+def current_activities(activities: DataFrame, *values: str) -> DataFrame:
+    """One row per activity: its latest upload, with the named values or else with all of them."""
+    needed = activities.select("activity_id", "uploaded_at", *values) if values else activities
+    return latest(needed, ["activity_id"], "uploaded_at")
 
 
 def with_typed_count(rows: DataFrame, activities: DataFrame, name: str) -> DataFrame:

@@ -7,8 +7,7 @@ from perkmill.functions.money import MONEY_TOTAL, total
 from perkmill.functions.rules import mode_group, paid_bonus
 from perkmill.functions.text import fold_accents, has_text
 from perkmill.operators.joins import lookup
-from perkmill.operators.versions import latest
-from perkmill.plans.changes.history import is_delete
+from perkmill.plans.changes.history import is_delete, last_changes
 from perkmill.policy import STATED_CAPS, Policy
 
 
@@ -27,7 +26,7 @@ def mode_shifts(employees: DataFrame, hr_changes: DataFrame, policy: Policy) ->
     }
     before, after = (
         records.withColumn("folded", fold_accents(mode)).withColumns(described)
-        for records in (employees, latest(hr_changes, ["employee_id"], "change_id"))
+        for records in (employees, last_changes(hr_changes))
     )
     after = after.select(
         "employee_id",

@@ -10,6 +10,7 @@ from perkmill.functions.parsing import parse_date, parse_integer, parse_money, p
 from perkmill.functions.text import normalize_key
 from perkmill.plans.ingest.feeds import ACTIVITY_FEED, ROSTER_FEED, SPORT_FEED, hr_feed
 from perkmill.policy import Policy
+from perkmill.session import side_by_side
 from perkmill.sources.csv_feeds import Delivery, Feed, read_delivery
 from perkmill.sources.csv_files import read_chunks
 from perkmill.sources.filesystem import require_path
@@ -56,6 +57,19 @@ def load_activity_files(spark: SparkSession, folder: str) -> Delivery:
     return replace(delivery, rows=rows)
 
 
+def load_payroll_files(
+    spark: SparkSession, hr_folder: str, activity_folder: str, policy: Policy
+) -> list[Delivery]:
+    """The HR and the activity files, loaded at the same time once both folders are found."""
+    require_path(spark, hr_folder)
+    require_path(spark, activity_folder)
+    return side_by_side(
+        spark,
+        lambda: load_hr_files(spark, hr_folder, policy),
+        lambda: load_activity_files(spark, activity_folder),
+    )
+
+
 def load_declared_sports(spark: SparkSession, folder: str) -> Delivery:
     """Answers to the sport questionnaire, as written. Over-long records are skipped."""
     delivery = read_folder(spark, folder, SPORT_FEED)

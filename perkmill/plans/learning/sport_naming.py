@@ -53,16 +53,11 @@ def predict_sports(activities: DataFrame, clues: DataFrame, *keep: str) -> DataF
 
 def impute_sports(activities: DataFrame, train_before: datetime) -> DataFrame:
     """Train on the typed activities uploaded before an instant, and predict all the others."""
+    evidence = ("description", "duration_min", "distance_km", "calories_kcal")
     current = materialize(
-        current_activities(activities).select(
-            "activity_id",
-            sport_name(F.col("activity_type")).alias("known_sport"),
-            "uploaded_at",
-            "description",
-            "duration_min",
-            "distance_km",
-            "calories_kcal",
-        )
+        current_activities(activities, "activity_type", *evidence)
+        .withColumn("known_sport", sport_name(F.col("activity_type")))
+        .drop("activity_type")
     )
     teaches = all_of(present("known_sport"), F.col("uploaded_at") < train_before)
     clues = materialize(learn_clues(current.where(teaches)))

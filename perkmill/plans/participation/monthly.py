@@ -11,12 +11,14 @@ from perkmill.operators.histograms import histogram, percentile
 from perkmill.periods import RUN_DAY, RUN_HOUR
 from perkmill.plans.common import MINUTES_PER_DAY, current_activities
 
+_MEASURED = ("employee_id", "activity_date", "duration_min")
+
 
 def activity_by_sport(activities: DataFrame) -> DataFrame:
     """Current activities, people and minutes per month and sport, with spellings merged."""
     plausible = F.col("duration_min").between(1, MINUTES_PER_DAY)
     months = (
-        current_activities(activities)
+        current_activities(activities, *_MEASURED, "activity_type")
         .where(present("activity_date"))
         .withColumn("sport", sport_name(F.col("activity_type")))
         .groupBy(month_start("activity_date").alias("activity_month"), "sport")
@@ -39,7 +41,7 @@ def leaderboard(employees: DataFrame, activities: DataFrame, places: int = 3) ->
     the leaders of each partition to its window.
     """
     monthly = (
-        current_activities(activities)
+        current_activities(activities, *_MEASURED)
         .where(present("employee_id", "activity_date"))
         .where(F.col("duration_min").between(1, MINUTES_PER_DAY))
         .groupBy("employee_id", month_start("activity_date").alias("activity_month"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perkmill.functions.rules import bonus_columns
 from perkmill.periods import monthly_runs
-from perkmill.plans.ingest.loads import load_activity_files, load_hr_files
+from perkmill.plans.ingest.loads import load_hr_files, load_payroll_files
 from perkmill.plans.ingest.queries import restored_folder
 from perkmill.plans.payroll import benefits, controls, dashboards, notice, runs
 from perkmill.plans.payroll.catch_up import catch_up, payrolls_at
@@ -81,11 +81,8 @@ def payroll_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def payroll_near_missed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find whose delivered activities go uncounted over padding or leading zeros in an id."""
     hr_folder, activity_folder = _delivered(spark, data_dir)
-    return controls.near_missed_ids(
-        load_hr_files(spark, hr_folder, YEAR_END_POLICY).rows,
-        load_activity_files(spark, activity_folder).rows,
-        YEAR_END_POLICY,
-    )
+    hr, activities = load_payroll_files(spark, hr_folder, activity_folder, YEAR_END_POLICY)
+    return controls.near_missed_ids(hr.rows, activities.rows, YEAR_END_POLICY)
 
 
 def benefits_by_stated_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.functions.money import total
-from perkmill.plans.ingest.loads import load_activity_files, load_hr_files
+from perkmill.plans.ingest.loads import load_payroll_files
 from perkmill.plans.payroll.benefits import payroll
 from perkmill.plans.payroll.notice import Sender, announce, summarize
 from perkmill.policy import Policy
-from perkmill.session import side_by_side
 from perkmill.sources.csv_feeds import ACCEPTED, Delivery
-from perkmill.sources.filesystem import require_path
 from perkmill.sources.tables import Table, publish
 
 log = logging.getLogger(__name__)
@@ -56,13 +54,7 @@ def run_monthly_payroll(
 
     A missing folder, or any refused file if `strict`, fails the run with the target untouched.
     """
-    require_path(spark, hr_folder)
-    require_path(spark, activity_folder)
-    hr, activities = side_by_side(
-        spark,
-        lambda: load_hr_files(spark, hr_folder, policy),
-        lambda: load_activity_files(spark, activity_folder),
-    )
+    hr, activities = load_payroll_files(spark, hr_folder, activity_folder, policy)
     hr_tally, activity_tally = _tally(hr), _tally(activities)
     refused = hr_tally.refused + activity_tally.refused
     log.info(

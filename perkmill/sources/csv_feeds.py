@@ -7,20 +7,13 @@ fields of the accepted files. Neither pass shuffles a record.
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.functions.csv_syntax import (
-    Dialect,
-    has_open_quote,
-    occurrences,
-    split_fields,
-    unquote,
-    without_quoted,
-)
+from perkmill.functions.csv_syntax import Dialect, has_stray_quote, split_fields, unquote
 from perkmill.functions.evaluation import once
 from perkmill.functions.flags import labels_where, present
 from perkmill.functions.parsing import is_number
@@ -32,6 +25,10 @@ ACCEPTED = "accepted"
 # Field contents that stand for a missing value, quoted or not.
 MISSING_VALUES = ("", "NA", "N/A", "NULL", "NaN")
 
+# Groups of columns, each of which may read the ones before. They take hundreds of calls to the JVM
+# to build, and are needed for every pass and batch, so the functions that build them are cached.
+_Steps = tuple[dict[str, Column], ...]
+
 
 @dataclass(frozen=True)
 class Field:
@@ -114,29 +111,7 @@ def with_layout(files: DataFrame, feed: Feed) -> DataFrame:
     That is the cleaned `columns_found`, their number as `width`, the `position` of each of the
     feed's fields, the `missing_columns` and the `defaulted` fields.
     """
-
-    def position(field: Field) -> Column:
-        found = F.array(*(F.array_position("columns_found", name) for name in field.headers))
-        return F.array_min(F.array_remove(found, 0)).cast("int").alias(field.name)
-
-    absent = {field: F.col("position")[field.name].isNull() for field in feed.fields}
-    missing = {field.headers[0]: absent[field] for field in feed.fields if field.required}
-    defaulted = {
-        f"{field.name} = {field.default}": absent[field]
-        for field in feed.fields
-        if field.default is not None
-    }
-    return (
-        files.withColumn("columns_found", F.transform(raw_headers(feed.dialect), feed.clean_header))
-        .withColumn("position", F.struct(*map(position, feed.fields)))
-        .withColumns(
-            {
-                "width": F.size("columns_found"),
-                "missing_columns": labels_where(missing).cast("array<string>"),
-                "defaulted": labels_where(defaulted).cast("array<string>"),
-            }
-        )
-    )
+    return _add(files, _layout(feed))
 
 
 def judge_files(chunks: DataFrame, feed: Feed) -> DataFrame:
@@ -144,11 +119,8 @@ def judge_files(chunks: DataFrame, feed: Feed) -> DataFrame:
 
     The row also has the file's layout and its data, short, long and malformed records.
     """
-    records = _with_shape(_records(chunks, feed), feed)
     bad_numbers = [~is_number(F.col(field.name)) for field in feed.fields if field.numeric]
-    if bad_numbers:
-        records = _with_cells(records, feed)
-    files = records.groupBy("file_id", "file_name", "header").agg(
+    files = _records(chunks, feed).groupBy("file_id", "file_name", "header").agg(
         F.max("is_garbled").alias("is_garbled"),
         F.count("record").alias("data_records"),
         F.count_if(F.col("extra_fields") < 0).alias("short_records"),
@@ -178,43 +150,68 @@ def read_delivery(chunks: DataFrame, feed: Feed) -> Delivery:
     refused = files.where(F.col("verdict") != ACCEPTED).select("file_id")
     records = _records(chunks.join(refused, "file_id", "anti"), feed).where(present("record"))
     if feed.tolerant:
-        records = _with_shape(records, feed).where(~F.col("malformed"))
+        records = records.where(~F.col("malformed"))
     names = [field.name for field in feed.fields]
-    rows = _with_cells(records, feed).select("file_id", "file_name", "position", *names)
-    delivery = Delivery(rows, files)
+    delivery = Delivery(records.select("file_id", "file_name", "position", *names), files)
     delivery.log_warnings()
     return delivery
 
 
 def _records(chunks: DataFrame, feed: Feed) -> DataFrame:
-    """Each `record` with its layout. It is null for an empty line and for a chunk without any."""
-    exploded = with_layout(chunks, feed).withColumn("record", F.explode_outer("records"))
-    return exploded.withColumn("record", F.when(F.col("record") != "", F.col("record")))
+    """Each `record` with the feed's fields, its `extra_fields` and whether it is `malformed`.
+
+    The record is null for an empty line, and for a chunk without any.
+    """
+    return _add(chunks, _layout(feed) + _parsing(feed))
+
+
+def _add(rows: DataFrame, steps: _Steps) -> DataFrame:
+    return reduce(lambda so_far, columns: so_far.withColumns(columns), steps, rows)
+
+
+@cache
+def _layout(feed: Feed) -> _Steps:
+    def position(field: Field) -> Column:
+        found = F.array(*(F.array_position("columns_found", name) for name in field.headers))
+        return F.array_min(F.array_remove(found, 0)).cast("int").alias(field.name)
 
+    def absent(field: Field) -> Column:
+        return F.isnull(f"position.{field.name}")
 
-def _with_shape(records: DataFrame, feed: Feed) -> DataFrame:
-    """Add each record's `extra_fields` over its header, and whether it is `malformed`."""
-    bare = F.col("bare")
-    extra_fields = occurrences(bare, feed.dialect.separator) + 1 - F.col("width")
-    stray_quote = has_open_quote(bare) | bare.contains("\n")
+    missing = {field.headers[0]: absent(field) for field in feed.fields if field.required}
+    defaulted = {
+        f"{field.name} = {field.default}": absent(field)
+        for field in feed.fields
+        if field.default is not None
+    }
     return (
-        records.withColumn("bare", once(without_quoted(F.col("record"), feed.dialect)))
-        .withColumn("extra_fields", extra_fields)
-        .withColumn("malformed", (F.col("extra_fields") > 0) | stray_quote)
+        {"columns_found": F.transform(raw_headers(feed.dialect), feed.clean_header)},
+        {"position": F.struct(*map(position, feed.fields)), "width": F.size("columns_found")},
+        {
+            "missing_columns": labels_where(missing).cast("array<string>"),
+            "defaulted": labels_where(defaulted).cast("array<string>"),
+        },
     )
 
 
-def _with_cells(records: DataFrame, feed: Feed) -> DataFrame:
-    """Add each of the feed's fields as text."""
-
+@cache
+def _parsing(feed: Feed) -> _Steps:
     def cell(field: Field) -> Column:
-        position = F.col("position")[field.name]
-        text = unquote(F.get("fields", position - 1))
-        return F.when(position.isNull(), F.lit(field.default)).otherwise(text)
+        position = F.col(f"position.{field.name}")
+        text = unquote(F.try_element_at("fields", position))
+        return text if field.default is None else F.nvl2(position, text, F.lit(field.default))
+
+    def unless_missing(text: Column) -> Column:
+        return F.when(~text.isin(*MISSING_VALUES), text)
 
-    cells = {field.name: cell(field) for field in feed.fields}
+    record = F.col("record")
+    extra_fields = F.array_size("fields") - F.col("width")
+    malformed = (extra_fields > 0) | has_stray_quote(record, feed.dialect)
     return (
-        records.withColumn("fields", once(split_fields(F.col("record"), feed.dialect)))
-        .withColumns(cells)
-        .withColumns({n: F.when(~F.col(n).isin(*MISSING_VALUES), F.col(n)) for n in cells})
+        {"record": F.explode_outer("records")},
+        {"record": F.when(record != "", record)},
+        {"fields": once(split_fields(record, feed.dialect))},
+        {"extra_fields": extra_fields, "malformed": malformed},
+        {field.name: cell(field) for field in feed.fields},
+        {field.name: unless_missing(F.col(field.name)) for field in feed.fields},
     )

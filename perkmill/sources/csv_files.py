@@ -96,7 +96,7 @@ def _cut_between_records(lines: DataFrame) -> DataFrame:
         .agg(*_joined_by("line_no"))
     )
     mended = texts.where("is_broken").groupBy("path", "chunk_no").agg(*_joined_by("split"))
-    return texts.where(~F.col("is_broken")).select(mended.columns).union(mended)
+    return texts.where(~F.col("is_broken")).select(mended.columns).union(materialize(mended))
 
 
 def _splits(lines: DataFrame) -> DataFrame:

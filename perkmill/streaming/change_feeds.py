@@ -37,7 +37,10 @@ class ChangeIngest(StreamJob):
 class BonusState(StreamJob):
     """The bonus and new salary of each employee whose HR record has changed."""
 
-    sources = (schemas.HR_CHANGE,)
+    sources = (
+        "change_id bigint, employee_id bigint, op string, gross_salary decimal(18,2), "
+        "commute_mode string, commute_km double",
+    )
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy) -> None:
         super().__init__(spark, folder, policy)
@@ -76,7 +79,7 @@ class RetractingCounts(StreamJob):
 
     def initialize(self, activities: DataFrame) -> None:
         """Store who owns each activity before the first change. Only the first call counts."""
-        self.owners.initialize(current_activities(activities))
+        self.owners.initialize(current_activities(activities, "employee_id"))
         owned = self.owners.read().where(present("employee_id")).groupBy("employee_id")
         self.counts.initialize(
             owned.agg(F.count("*").alias("count_before"), F.count("*").alias("count_after"))

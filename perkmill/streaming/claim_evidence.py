@@ -15,7 +15,8 @@ from perkmill.sources.scratch import materialize
 from perkmill.streaming.job import StreamJob, lowest
 
 # Times are handled in microseconds. Evidence counts for 30 days after a claim.
-EVIDENCE_SPAN = 30 * SECONDS_PER_DAY * 10**6
+DAY = SECONDS_PER_DAY * 10**6
+EVIDENCE_SPAN = 30 * DAY
 BLOCK_SPAN = SECONDS_PER_HOUR * 10**6
 
 
@@ -77,8 +78,7 @@ def _marks(events: DataFrame) -> DataFrame:
     """
     at = F.col("at")
     claims = events.where(present("change_id")).select("employee_id", "at", "change_id").distinct()
-    claimants = claims.select("employee_id").distinct()
-    uploads = lookup(events.where(present("activity_id")), claimants, "employee_id", "semi")
+    uploads = materialize(_after_a_claim(events.where(present("activity_id")), claims))
     tiles = uploads.groupBy("employee_id", "activity_id", at - F.pmod(at, EVIDENCE_SPAN)).agg(
         F.min(at).alias("first"), F.max(at).alias("last")
     )
@@ -92,6 +92,15 @@ def _marks(events: DataFrame) -> DataFrame:
     return marks.unionByName(moments, allowMissingColumns=True).fillna({"step": 0})
 
 
+def _after_a_claim(uploads: DataFrame, claims: DataFrame) -> DataFrame:
+    """The uploads on days that one of the person's claims covers. Days also split a busy id."""
+    day = F.col("at") - F.pmod("at", DAY)
+    days_covered = F.sequence("day", F.col("day") + EVIDENCE_SPAN, F.lit(DAY))
+    claim_days = claims.select("employee_id", day.alias("day")).distinct()
+    covered = claim_days.withColumn("day", F.explode(days_covered)).distinct()
+    return lookup(uploads.withColumn("day", day), covered, ["employee_id", "day"], "semi")
+
+
 def _sweep(marks: DataFrame) -> DataFrame:
     """Walk each person's marks back in time, an hour per block, and read off each claim."""
     blocked = marks.withColumn("block", -F.floor(F.col("at") / BLOCK_SPAN))

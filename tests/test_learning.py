@@ -160,6 +160,17 @@ def test_the_range_of_a_cost_forecast_holds_nine_in_ten_held_out_outcomes(spark)
     assert 0.86 < np.mean([low <= sites[site][-1] <= high for site, low, high in others]) < 0.94
 
 
+def test_half_a_year_of_real_costs_is_forecast_better_than_by_assuming_no_change(spark):
+    sources = read_tables(spark, data_folder("sf0.1"), "employees", "activities", "hr_changes")
+    history = cost_history(*sources, monthly_runs(date(2024, 2, 1), POLICY.as_of), POLICY)
+    outcome = history.where("step = 11").selectExpr("site_id", "bonus + wellness AS actual")
+    held_out = project_costs(history.where("step <= 5"), months_ahead=6).join(outcome, "site_id")
+    columns = ("actual", "current_cost", "forecast_cost", "low_cost", "high_cost")
+    actual, unchanged, forecast, low, high = np.array(rows_of(held_out, *columns), dtype=float).T
+    assert abs(forecast - actual).sum() < abs(unchanged - actual).sum()
+    assert np.mean((low <= actual) & (actual <= high)) >= 0.8
+
+
 def test_every_site_gets_a_forecast_inside_its_range(spark, any_folder):
     result = queries.benefit_cost_forecast(spark, any_folder)
     ranges = rows_of(result, "low_cost", "forecast_cost", "high_cost")
