@@ -5,37 +5,62 @@ blocks, work inside each block in parallel, and stitch the blocks together from
 each. They expect a column `block` that never decreases along the ordering.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from perkmill.operators.histograms import histogram
 from perkmill.session import shuffle_partitions
 
 MAX_BLOCKS = 4_096
 
 
 def quantile_cuts(rows: DataFrame, value: Column, blocks: int | None = None) -> list[float]:
-    """Points that cut the rows into blocks of similar size, by default one per shuffle task."""
-    blocks = blocks or min(shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
-    if blocks < 2:
-        return []
+    """At least one point, to cut the rows into even blocks: by default one per shuffle task."""
+    blocks = max(2, blocks or min(shuffle_partitions(rows.sparkSession), MAX_BLOCKS))
     shares = [index / blocks for index in range(1, blocks)]
     quantiles = F.percentile_approx(value.cast("double"), shares, max(100, 4 * blocks))
-    return sorted(set(rows.agg(quantiles).first()[0] or []))
+    return sorted(set(rows.agg(quantiles).first()[0] or [0.0]))
 
 
 def with_block(rows: DataFrame, value: Column, cuts: Sequence[float]) -> DataFrame:
     """Add `block`: the number of cuts at or below the non-null value."""
-    if not cuts:
-        return rows.withColumn("block", F.lit(0))
     splits = [float("-inf"), *cuts, float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="block")
     placed = bucketizer.transform(rows.withColumn("_position", value.cast("double")))
     return placed.withColumn("block", F.col("block").cast("int")).drop("_position")
 
 
+def exact_percentiles(rows: DataFrame, value: str, percents: Sequence[int]) -> list:
+    """For each percentage, the smallest value that at least so many of the rows do not exceed.
+
+    The sizes of the blocks, at most `MAX_BLOCKS` of them, tell which block holds each answer. Only
+    those blocks are put in order. Values must not be null; without rows there are no answers.
+    """
+    blocked = with_block(rows.select(value), F.col(value), quantile_cuts(rows, F.col(value)))
+    sizes = dict(sorted(blocked.groupBy("block").count().collect()))
+    if not sizes:
+        return []
+    blocks, before = list(sizes), list(accumulate(sizes.values(), initial=0))
+
+    def place(percent: int) -> tuple[int, int]:
+        rank = (percent * before[-1] + 99) // 100
+        index = bisect_left(before, rank) - 1
+        return blocks[index], rank - before[index]
+
+    places = [place(percent) for percent in percents]
+    needed = blocked.where(F.col("block").isin([block for block, _ in places]))
+    answers = (
+        F.min(F.when((F.col("block") == block) & (F.col("rows_up_to") >= rank), F.col(value)))
+        for block, rank in places
+    )
+    return list(histogram(needed, ["block"], value).agg(*answers).first())
+
+
 def with_neighbour(
     rows: DataFrame, keys: Sequence[str], order: str, value: Column, name: str, *, ahead: bool
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perkmill.functions import rules
 from perkmill.functions.money import MONEY_TOTAL, total
-from perkmill.operators.blocks import quantile_cuts, with_block, with_running
+from perkmill.operators.blocks import exact_percentiles
 from perkmill.operators.hierarchy import totals_below
 from perkmill.operators.shares import with_share
 from perkmill.plans.common import with_typed_count
@@ -53,23 +53,14 @@ def bonus_by_decile(employees: DataFrame, policy: Policy) -> DataFrame:
     """Take-up and money per exact decile of the positive salaries; equal ones share a decile."""
     salary = F.col("gross_salary")
     paid = employees.where(salary > 0)
-    salaries = paid.groupBy("gross_salary").agg(
-        F.count("*").alias("people"),
-        F.count_if(rules.earns_bonus(policy)).alias("eligible"),
-        F.sum(rules.paid_bonus(policy)).alias("bonus"),
-    )
-    blocked = with_block(salaries, salary, quantile_cuts(paid, salary))
-    decile = F.expr("1 + 10 * (running_people - people) div total_people").cast("int")
-    deciles = (
-        with_running(blocked, [], salary, sums=["people"])
-        .groupBy(decile.alias("decile"))
-        .agg(
-            total("people").alias("employee_count"),
-            F.min(salary).alias("min_salary"),
-            F.max(salary).alias("max_salary"),
-            total("eligible").alias("eligible_count"),
-            total("bonus", MONEY_TOTAL).alias("bonus_total"),
-        )
+    borders = exact_percentiles(paid, "gross_salary", range(10, 100, 10))
+    decile = sum(((salary > border).cast("int") for border in borders), F.lit(1))
+    deciles = paid.groupBy(decile.alias("decile")).agg(
+        F.count("*").alias("employee_count"),
+        F.min(salary).alias("min_salary"),
+        F.max(salary).alias("max_salary"),
+        F.count_if(rules.earns_bonus(policy)).alias("eligible_count"),
+        total(rules.paid_bonus(policy), MONEY_TOTAL).alias("bonus_total"),
     )
     return with_share(deciles, "bonus_total", "bonus_share")
 

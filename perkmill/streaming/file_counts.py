@@ -12,7 +12,7 @@ from perkmill.session import side_by_side
 from perkmill.sources.csv_feeds import read_delivery
 from perkmill.sources.csv_files import read_chunks
 from perkmill.sources.incremental import BatchLog, TotalsTable
-from perkmill.streaming.job import StreamJob
+from perkmill.streaming.job import StreamJob, file_watcher
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -35,8 +35,8 @@ class FileCounts(StreamJob):
 
     def watch(self, *folders: str) -> list[DataFrame]:
         """The paths of arriving files. How a file is best read depends on its size."""
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE)
-        return [reader.load(folder, recursiveFileLookup=True).select("path") for folder in folders]
+        reader = file_watcher(self.spark, _FILE).format("binaryFile")
+        return [reader.load(folder).select("path") for folder in folders]
 
     def apply(self, batch: DataFrame, label: str) -> None:
         # Only names are fetched, from the listing that Spark already holds for this batch.

@@ -1,18 +1,21 @@
 """What all streaming jobs share: a folder, a checkpoint and exactly-once batches."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from perkmill.policy import Policy
 from perkmill.session import settings
 from perkmill.sources.incremental import BatchLog
 from perkmill.sources.scratch import scratch_space
 
+log = logging.getLogger(__name__)
+
 # A stream copies the session's settings when it starts, so these apply to it alone.
 STREAM_SETTINGS = {
     # The default encoding has no statistics, so time filters could not skip old files.
@@ -45,7 +48,7 @@ class StreamJob(ABC):
     def watch(self, *folders: str) -> list[DataFrame]:
         """The job's sources as streams of the Parquet files that arrive below one folder each."""
         return [
-            self.spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+            file_watcher(self.spark, schema).parquet(folder)
             for folder, schema in zip(folders, self.sources, strict=True)
         ]
 
@@ -79,14 +82,23 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Work off whatever has arrived since the last batch, then stop."""
-        self.start(*streams, availableNow=True).awaitTermination()
+        query = self.start(*streams, availableNow=True)
+        query.awaitTermination()
+        operators = (state for batch in query.recentProgress for state in batch.stateOperators)
+        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
+            log.warning("At least %d rows came too far out of order to be counted", dropped)
+
+
+def file_watcher(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would ignore those dated over a week back."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
-def append_from_state(log: BatchLog, rows: DataFrame, label: str) -> DataFrame:
+def append_from_state(table: BatchLog, rows: DataFrame, label: str) -> DataFrame:
     """`append` for the output of a stateful operator, whose state only advances if it is read."""
-    if label in log.labels():
+    if label in table.labels():
         rows.write.format("noop").mode("append").save()
-    return log.append(rows, label)
+    return table.append(rows, label)
 
 
 def lowest(batch: DataFrame, column: str) -> Column:
@@ -96,16 +108,16 @@ def lowest(batch: DataFrame, column: str) -> Column:
 
 
 def append_unseen(
-    log: BatchLog, batch: DataFrame, label: str, keys: Sequence[str], position: str
+    table: BatchLog, batch: DataFrame, label: str, keys: Sequence[str], position: str
 ) -> DataFrame:
-    """Append one copy of each row whose keys the log lacks, and return these rows as stored.
+    """Append one copy of each row whose keys the table lacks, and return these rows as stored.
 
     Copies collapse before the shuffle, however many there are. `position` is the key that grows as
     the stream goes on: stored files that end before the batch begins are skipped, yet a straggler
     of any age is still recognised.
     """
     new = batch.dropDuplicates(list(keys))
-    if log.labels():
-        candidates = log.read().where(F.col(position) >= lowest(batch, position)).select(*keys)
+    if table.labels():
+        candidates = table.read().where(F.col(position) >= lowest(batch, position)).select(*keys)
         new = new.join(candidates, list(keys), "anti")
-    return log.append(new, label)
+    return table.append(new, label)

@@ -1,10 +1,16 @@
-"""Every exact query against its SQL, on the shared tables, on odd ones and on empty ones."""
+"""Every exact query against its SQL, on the shared tables, on odd ones and on empty ones.
+
+While they run, no query and none of its stored steps may pair all rows or leave the JVM.
+"""
+
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from perkmill.catalog import named_queries
 from tests.sql_pairs import SQL_OF
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, executed_plan
 
 # These have no exact result; their own tests hold them to their bounds and accuracy.
 ESTIMATED = {
@@ -18,6 +24,22 @@ ESTIMATED = {
     "employee_activity_segments",
     "wellness_forecast",
 }
+SLOW_PATHS = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
+
+
+def without_slow_paths(rows):
+    assert not SLOW_PATHS.findall(executed_plan(rows))
+    return rows
+
+
+@pytest.fixture(scope="module", autouse=True)
+def _checked_writes():
+    plain = DataFrameWriter.__init__
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(
+            DataFrameWriter, "__init__", lambda self, rows: plain(self, without_slow_paths(rows))
+        )
+        yield
 
 
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
@@ -26,10 +48,16 @@ def test_query_matches_its_sql(spark, odd_folder, empty_folder, with_its_sibling
     folders = {"shared": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}
 
     def compare(query, tables):
-        assert_matches_sql(query(spark, folders[tables]), SQL_OF[query], folders[tables])
+        result = without_slow_paths(query(spark, folders[tables]))
+        assert_matches_sql(result, SQL_OF[query], folders[tables])
 
     with_its_siblings(compare)
 
 
+@pytest.mark.parametrize("name", sorted(ESTIMATED))
+def test_estimates_take_no_slow_path_either(spark, odd_folder, with_its_siblings, name):
+    with_its_siblings(lambda name: without_slow_paths(named_queries()[name](spark, odd_folder)))
+
+
 def test_every_exact_query_has_sql():
     assert {name for name, query in named_queries().items() if query not in SQL_OF} == ESTIMATED

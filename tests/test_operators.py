@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from perkmill.operators import histograms
-from perkmill.operators.blocks import quantile_cuts, with_block, with_neighbour, with_running
+from perkmill.operators.blocks import (
+    exact_percentiles,
+    quantile_cuts,
+    with_block,
+    with_neighbour,
+    with_running,
+)
 from perkmill.operators.components import connected_components
 from perkmill.operators.expand import IN_PLACE, expand_rows
 from perkmill.operators.hierarchy import totals_below
@@ -139,6 +145,16 @@ def test_order_statistics(ordered_rows):
         assert figures == [values[(len(values) - 1) // 2], values[14], values[-15], None]
 
 
+@pytest.mark.parametrize("values", [[7], [*range(-300, 700), *[42] * 501]])
+def test_exact_percentiles(spark, values):
+    percents = [1, 10, 33, 50, 57, 99, 100]
+    expected = [
+        min(v for v in values if 100 * sum(other <= v for other in values) >= percent * len(values))
+        for percent in percents
+    ]
+    assert exact_percentiles(frame(spark, "value int", zip(values)), "value", percents) == expected
+
+
 def test_rows_expand_to_any_count(spark):
     counts = [None, -1, 0, 1, IN_PLACE, IN_PLACE + 1, 1000]
     result = expand_rows(frame(spark, "n int", zip(counts)), F.col("n"), "no", chunk=100)

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from perkmill.catalog import named_queries
@@ -13,7 +12,6 @@ from perkmill.session import settings
 from tests.support import data_folder, executed_plan
 
 QUERIES = named_queries()
-SLOW_PATHS = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
 # A large cluster in miniature: nothing fits a broadcast, and a few kilobytes count as skew.
 AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -29,26 +27,6 @@ def plan_of(spark, name):
         return executed_plan(QUERIES[name](spark, data_folder("sf0.001")))
 
 
-@pytest.fixture(scope="module")
-def checked_writes():
-    """Fail any write, including those of intermediate steps, whose plan takes a slow path."""
-    plain = DataFrameWriter.__init__
-
-    def checked(writer, rows):
-        assert not SLOW_PATHS.findall(executed_plan(rows))
-        plain(writer, rows)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "__init__", checked)
-        yield
-
-
-@pytest.mark.parametrize("name", [n for n in QUERIES if ".steps." not in QUERIES[n].__module__])
-def test_no_step_pairs_all_rows_or_leaves_the_jvm(spark, checked_writes, with_its_siblings, name):
-    result = with_its_siblings(lambda name: QUERIES[name](spark, data_folder("sf0.001")))
-    assert not SLOW_PATHS.findall(executed_plan(result))
-
-
 def test_payroll_counts_two_columns_of_the_log_before_it_joins(spark):
     plan = plan_of(spark, "payroll")
     assert "ReadSchema: struct<employee_id:bigint,activity_type:string>" in plan

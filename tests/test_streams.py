@@ -1,6 +1,7 @@
 """Streams that are stopped, restarted and fed in other batches and orders."""
 
 import logging
+import os
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date, timedelta
@@ -151,24 +152,27 @@ def test_late_uploads_are_stored_whole_and_once(spark, tmp_path, feed):
     ]
 
 
-def test_a_sitting_spans_batches_and_ends_after_exactly_ten_minutes(spark, tmp_path, feed):
+def test_a_sitting_spans_batches_and_ends_after_exactly_ten_minutes(spark, tmp_path, feed, caplog):
     job = UploadBursts(spark, str(tmp_path / "job"), TWO_ARE_ENOUGH)
     feed(job, ("a", 0))
     feed(job, ("b", 9), ("alone", 19), ("c", 300), ("d", 300))
     first = (1, utc(2024, 6, 1, 12), utc(2024, 6, 1, 12, 9), 2, 0)
     assert rows_of(job.result()) == [first]
+    feed(job, ("hours out of order", 100))
+    assert "1 rows came too far out of order" in caplog.text
     job.end()
     assert rows_of(job.result()) == [first, (1, utc(2024, 6, 1, 17), utc(2024, 6, 1, 17), 2, 0)]
     with pytest.raises(ValueError, match="has ended"):
         feed(job, ("e", 301))
 
 
-def test_files_are_taken_in_as_they_arrive_whatever_their_names(spark, tmp_path):
+def test_files_are_taken_in_as_they_arrive_whatever_their_name_or_age(spark, tmp_path):
     job = FileCounts(spark, str(tmp_path / "job"), TWO_ARE_ENOUGH)
     inbox = write_file(tmp_path / "inbox", "a [1] 5%.csv", "ID salarié,Type d'activité", "X,Yoga")
     job.catch_up(*job.watch(inbox))
     write_file(tmp_path / "inbox", "{b}*.csv", "Type d'activité,ID salarié", "Yoga,x", ",y")
     write_file(tmp_path / "inbox", "{b}long.csv", "Type d'activité,ID salarié", "Yoga,x,")
+    os.utime(tmp_path / "inbox" / "{b}*.csv", (1e9, 1e9))
     job.catch_up(*job.watch(inbox))
     assert rows_of(job.result()) == [("x", 2, 2, True), ("y", 0, 1, False)]
     assert rows_of(job.refused.read(), "file_name", "verdict") == [("{b}long.csv", "long_record")]
