@@ -1,8 +1,8 @@
 """Ordered computations over groups too large for one task.
 
 A window sorts a whole group in a single task. These operators cut the ordering into consecutive
-blocks, work inside each block in parallel, and stitch the blocks together from one or two rows
-each. They expect a column `block` that never decreases along the ordering.
+blocks, work inside each block in parallel, and stitch the blocks together from one row each. The
+column `block` never decreases along the ordering.
 """
 
 from bisect import bisect_left
@@ -61,30 +61,6 @@ def exact_percentiles(rows: DataFrame, value: str, percents: Sequence[int]) -> l
     return list(histogram(needed, ["block"], value).agg(*answers).first())
 
 
-def with_neighbour(
-    rows: DataFrame, keys: Sequence[str], order: str, value: Column, name: str, *, ahead: bool
-) -> DataFrame:
-    """Add the value in the key's previous row, or in its next one if `ahead`; null at the ends.
-
-    The order must be unique within a key. Rows inside a block find their neighbour there. The
-    first and last rows of all of a key's blocks then meet in one small window of their own.
-    """
-    step = -1 if ahead else 1
-    inside = Window.partitionBy(*keys, "block").orderBy(order)
-    cut_off = F.lag(order, step).over(inside).isNull()
-    on_edge = cut_off | F.lag(order, -step).over(inside).isNull()
-    local = rows.withColumns(
-        {
-            name: F.lag(value, step).over(inside),
-            "_cut_off": cut_off,
-            "_lane": F.when(~on_edge, F.col("block")),
-        }
-    )
-    across = F.lag(value, step).over(Window.partitionBy(*keys, "_lane").orderBy(order))
-    stitched = F.when(F.col("_cut_off"), across).otherwise(F.col(name))
-    return local.withColumn(name, stitched).drop("_cut_off", "_lane")
-
-
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from perkmill.operators.blocks import quantile_cuts, with_block, with_neighbour
+from perkmill.operators.blocks import quantile_cuts, with_block
 from perkmill.operators.joins import lookup
 from perkmill.operators.versions import latest
 
@@ -27,22 +27,36 @@ def last_changes(hr_changes: DataFrame, *within: str) -> DataFrame:
     return latest(hr_changes.select(*keys, "change_id", "op", *PAY_VALUES), keys, "change_id")
 
 
-def record_versions(hr_changes: DataFrame) -> DataFrame:
+def record_versions(hr_changes: DataFrame, blocks: int | None = None) -> DataFrame:
     """One dated row per version of each record. Changes that change nothing open no version.
 
-    An id's changes are compared block by block, so one id may hold any share of the log.
+    One id may hold any share of the log, so the log is cut into blocks and each is worked on alone.
+    That leaves two things open: whether a block's first change is one, and when its last version
+    ends. To settle them, only the first two and the last of each block meet in a window per id.
     """
-    position, person = F.col("change_id"), ["employee_id"]
-    changes = with_block(
-        hr_changes.dropDuplicates(["change_id"]), position, quantile_cuts(hr_changes, position)
+    position, record = F.col("change_id"), F.when(~is_delete(), F.struct(*HR_VALUES))
+    cuts = quantile_cuts(hr_changes, position, blocks)
+
+    def turning_points(changes: DataFrame, among: WindowSpec, in_doubt: Column) -> DataFrame:
+        repeats = (F.row_number().over(among) > 1) & F.lag(record).over(among).eqNullSafe(record)
+        return (
+            changes.withColumn("repeats", in_doubt & repeats)
+            .where(~F.col("repeats"))
+            .withColumn("valid_to", F.coalesce("valid_to", F.lead("changed_at").over(among)))
+        )
+
+    changes = with_block(hr_changes.dropDuplicates(["change_id"]), position, cuts)
+    inside = Window.partitionBy("employee_id", "block").orderBy(position)
+    undated = changes.withColumn("valid_to", F.lit(None).cast("timestamp"))
+    is_settled = (F.col("place") > 2) & F.col("valid_to").isNotNull()
+    per_block = (
+        turning_points(undated, inside, in_doubt=F.lit(True))
+        .withColumn("place", F.row_number().over(inside))
+        .withColumn("settled_in", F.when(is_settled, F.col("block")))
     )
-    record = F.when(~is_delete(), F.struct(*HR_VALUES))
-    compared = with_neighbour(changes, person, "change_id", record, "before", ahead=False)
-    turning_points = compared.where(~record.eqNullSafe(F.col("before"))).drop("before")
-    dated = with_neighbour(
-        turning_points, person, "change_id", F.col("changed_at"), "valid_to", ahead=True
-    )
-    return dated.where(~is_delete()).select(
+    across = Window.partitionBy("employee_id", "settled_in").orderBy(position)
+    versions = turning_points(per_block, across, in_doubt=F.col("place") == 1)
+    return versions.where(~is_delete()).select(
         "change_id",
         "employee_id",
         *HR_VALUES,

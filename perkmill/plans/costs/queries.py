@@ -15,9 +15,11 @@ from perkmill.sources.workspace import Workspace
 
 
 def qualified_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the first cost model and return it."""
+    """Publish the first cost model, which later SQL in the session can read by this name."""
     qualified = models.qualify(read_table(spark, data_dir, "employees"), YEAR_END_POLICY)
-    return publish(qualified, Workspace(spark, "cost_models").table(build.QUALIFIED))
+    stored = publish(qualified, Workspace(spark, "cost_models").table(build.QUALIFIED))
+    stored.createOrReplaceTempView(build.QUALIFIED)
+    return stored
 
 
 def cost_report(spark: SparkSession, data_dir: str) -> DataFrame:

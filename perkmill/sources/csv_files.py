@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 
 from perkmill.functions.csv_syntax import Dialect, decode, has_open_quote, split_records
 from perkmill.operators.joins import lookup
+from perkmill.session import heap_per_task
 from perkmill.sources.scratch import materialize
 
-WHOLE_FILE_BYTES = 32 * 2**20
+# Parsing a file whole takes about ten times its size, and may fill a third of a task's memory.
+HEAP_PER_BYTE = 32
+LARGEST_WHOLE_FILE = 64 * 2**20
 LINES_PER_CHUNK = 2_000
 
+# Spark reads Parquet thousands of rows at a time, but never more than one row group.
+_FEW_CHUNKS_AT_A_TIME = {"parquet.block.row.count.limit": "16"}
 _COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
 # A file may come in parts that each repeat its header: `delivery=<file name>/part=<n>/<any name>`.
 _PART_SUFFIX = r"(/delivery=[^/]+)/part=[^/]+/[^/]+$"
@@ -33,13 +38,15 @@ def read_chunks(
     spark: SparkSession,
     paths: Sequence[str],
     dialect: Dialect,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    whole_file_bytes: int | None = None,
 ) -> DataFrame:
     """The chunks of the files at or below the paths.
 
-    A file of up to `whole_file_bytes` is one chunk. A larger or compressed one is read as lines,
-    in parallel splits, and cut into many.
+    A file of up to `whole_file_bytes`, by default what a task has the memory for, is one chunk. A
+    larger or compressed one is read as lines, in parallel splits, and cut into many.
     """
+    if whole_file_bytes is None:
+        whole_file_bytes = min(heap_per_task(spark) // HEAP_PER_BYTE, LARGEST_WHOLE_FILE)
     unpatterned = [re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path) for path in paths]
     path = F.col("_metadata.file_path")
     is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~path.rlike(_COMPRESSED)
@@ -93,7 +100,8 @@ def _cut_between_records(lines: DataFrame) -> DataFrame:
         .withColumns({"is_broken": is_broken, "chunk_no": chunk_no, "starts_file": starts_file})
         .withColumn("value", F.concat("value", F.lit("\n")))
         .groupBy("path", "split", "is_broken", "chunk_no")
-        .agg(*_joined_by("line_no"))
+        .agg(*_joined_by("line_no")),
+        **_FEW_CHUNKS_AT_A_TIME,
     )
     mended = texts.where("is_broken").groupBy("path", "chunk_no").agg(*_joined_by("split"))
     return texts.where(~F.col("is_broken")).select(mended.columns).union(materialize(mended))

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perkmill.session import is_local
 from perkmill.sources.filesystem import temporary_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -32,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="perkmill-"))
     return context.getCheckpointDir()
@@ -63,7 +64,7 @@ def on_leaving_scratch_space(clean_up: Callable[[], object]) -> None:
         space.on_leaving.callback(clean_up)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     """Compute rows once into shared Parquet and read them back.
 
     This cuts the lineage as `checkpoint` does, and it also tells the planner the true size, so
@@ -71,5 +72,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{working_folder(spark)}/step_{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.options(**write_options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -2,26 +2,21 @@
 
 import random
 from collections import defaultdict
-from itertools import pairwise, product
+from itertools import groupby, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from perkmill.operators import histograms
-from perkmill.operators.blocks import (
-    exact_percentiles,
-    quantile_cuts,
-    with_block,
-    with_neighbour,
-    with_running,
-)
+from perkmill.operators.blocks import exact_percentiles, quantile_cuts, with_block, with_running
 from perkmill.operators.components import connected_components
 from perkmill.operators.expand import IN_PLACE, expand_rows
 from perkmill.operators.hierarchy import totals_below
 from perkmill.operators.joins import lookup
 from perkmill.operators.routing import distances_from
 from perkmill.operators.sampling import draw_keys
-from tests.support import frame, rows_of
+from perkmill.plans.changes.history import record_versions
+from tests.support import frame, rows_of, table
 
 
 def awkward_links(seed):
@@ -110,14 +105,22 @@ def ordered_rows(spark):
     return rows, with_block(plain, F.col("at"), quantile_cuts(plain, F.col("at"), 40))
 
 
-@pytest.mark.parametrize("ahead", [False, True])
-def test_neighbours_are_found_across_blocks(ordered_rows, ahead):
-    rows, blocked = ordered_rows
-    expected, last = {}, {}
-    for key, at, value in reversed(rows) if ahead else rows:
-        expected[at], last[key] = last.get(key), value
-    result = with_neighbour(blocked, ["key"], "at", F.col("value"), "other", ahead=ahead)
-    assert dict(rows_of(result, "at", "other")) == expected
+@pytest.mark.parametrize("blocks", [2, 40, 150])
+def test_record_versions_are_found_across_blocks(spark, blocks):
+    rng, modes_or_delete = random.Random(1), ["Bus", "Bus", "Vélo", "d"]
+    log = [(no, rng.choice([1, 1, 1, 2]), rng.choice(modes_or_delete)) for no in range(400)]
+    expected = []
+    for person in (1, 2):
+        own = [change for change in log if change[1] == person]
+        turns = [next(run) for _, run in groupby(own, key=lambda change: change[2])]
+        for (no, _, mode), (end, *_) in pairwise([*turns, (None,)]):
+            expected += [] if mode == "d" else [(no, end)]
+    columns = ("change_id", "employee_id", "commute_mode", "op")
+    rows = [dict(zip(columns, (*change, change[2]), strict=True)) for change in log * 2]
+    changed_at = F.timestamp_seconds("change_id")
+    changes = table(spark, "hr_changes", rows).withColumn("changed_at", changed_at)
+    versions = record_versions(changes, blocks).select("change_id", F.unix_seconds("valid_to"))
+    assert rows_of(versions) == sorted(expected)
 
 
 def test_running_figures_carry_across_blocks(ordered_rows):
