@@ -120,7 +120,8 @@ def judge_files(chunks: DataFrame, feed: Feed) -> DataFrame:
     The row also has the file's layout and its data, short, long and malformed records.
     """
     bad_numbers = [~is_number(F.col(field.name)) for field in feed.fields if field.numeric]
-    files = _records(chunks, feed).groupBy("file_id", "file_name", "header").agg(
+    records = _records(chunks, feed)
+    files = records.groupBy("file_id", "file_name", "header").agg(
         F.max("is_garbled").alias("is_garbled"),
         F.count("record").alias("data_records"),
         F.count_if(F.col("extra_fields") < 0).alias("short_records"),

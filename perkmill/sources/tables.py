@@ -46,8 +46,12 @@ class CatalogTable:
 
     def replace(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
-        ready = materialize(rows) if spark.catalog.tableExists(self.name) else rows
-        ready.write.mode("overwrite").options(**self._location(spark)).saveAsTable(self.name)
+        location = self._location(spark)
+        if spark.catalog.tableExists(self.name):
+            rows = materialize(rows)
+        elif location:
+            require_replaceable(spark, location["path"])
+        rows.write.mode("overwrite").options(**location).saveAsTable(self.name)
 
     def _location(self, spark: SparkSession) -> dict[str, str]:
         """The table's default folder in the session catalog, stated outright.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from perkmill.policy import Policy
-from perkmill.session import settings
+from perkmill.session import is_local, settings, shuffle_partitions
 from perkmill.sources.incremental import BatchLog
 from perkmill.sources.scratch import scratch_space
 
@@ -71,7 +71,7 @@ class StreamJob(ABC):
             with scratch_space(self.spark):
                 self.apply(batch, str(batch_id))
 
-        with settings(self.spark, STREAM_SETTINGS):
+        with settings(self.spark, STREAM_SETTINGS | _state_partitions(self.spark)):
             writer = (
                 self.prepare(*streams)
                 .writeStream.outputMode(self.output_mode)
@@ -121,3 +121,10 @@ def append_unseen(
         candidates = table.read().where(F.col(position) >= lowest(batch, position)).select(*keys)
         new = new.join(candidates, list(keys), "anti")
     return table.append(new, label)
+
+
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Spark never merges the partitions of a stream's state, so one machine gets one per core."""
+    cores = spark.sparkContext.defaultParallelism
+    too_many = is_local(spark) and shuffle_partitions(spark) > cores
+    return {"spark.sql.shuffle.partitions": str(cores)} if too_many else {}

@@ -1,5 +1,7 @@
 """The commands, chained the way a team would run them."""
 
+from pathlib import Path
+
 import pytest
 
 from perkmill.catalog import named_queries
@@ -141,11 +143,13 @@ def test_a_query_shows_its_rows_and_leaves_no_working_files(spark, run, capsys):
     assert list_names(spark, working) == before
 
 
-def test_every_query_is_listed_with_its_purpose(run, capsys):
+def test_every_query_is_listed_and_documented_with_its_purpose(run, capsys):
     assert run("list") == 0
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(named_queries())
-    assert all(line.endswith(".") for line in lines)
+    documented = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    for name, purpose in (line.split(maxsplit=1) for line in lines):
+        assert f"| `{name}` | {purpose} |" in documented
 
 
 def test_mistakes_end_in_a_message_and_a_status(run, caplog):

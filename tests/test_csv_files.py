@@ -156,3 +156,16 @@ def test_a_second_export_replaces_the_first_and_payroll_can_load_it(spark, tmp_p
     loaded = loads.load_activity_files(spark, str(tmp_path)).rows
     columns = ("activity_id", "activity_date", "calories_kcal")
     assert rows_of(loaded, *columns) == rows_of(activities, *columns)
+
+
+def test_any_text_survives_an_export(spark, tmp_path):
+    rng, characters = random.Random(1), "\"'\\,# \t\r\n\0\x1a\x85\N{BYTE ORDER MARK}a"
+    columns = ("activity_id", "activity_type", "description")
+    rows = [
+        {name: "".join(rng.choices(characters, k=rng.randint(1, 4))) for name in columns}
+        for _ in range(5000)
+    ]
+    activities = table(spark, "activities", rows)
+    export.export_activities(activities, str(tmp_path))
+    read_back = export.read_export(spark, str(tmp_path))
+    assert rows_of(read_back, *columns) == rows_of(activities, *columns)

@@ -85,6 +85,10 @@ def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError, match=r"notes\.txt"):
         ParquetTable(folder).replace(spark.range(1))
     assert (tmp_path / "notes.txt").exists()
+    workspace = Workspace(spark, "test")
+    spark.range(1).write.parquet(workspace.folder("tables/payroll/backup"))
+    with pytest.raises(FileExistsError, match="backup"):
+        workspace.table("payroll").replace(spark.range(1))
 
 
 def test_table_names_and_credentials():
