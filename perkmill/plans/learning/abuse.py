@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from perkmill.functions import rules
 from perkmill.functions.dates import upload_lag, utc_day
 from perkmill.functions.flags import labels_where, present
-from perkmill.functions.money import total
+from perkmill.functions.money import MONEY_TOTAL, amount_if, money, total
 from perkmill.functions.text import has_text
 from perkmill.operators.joins import lookup, with_counts
-from perkmill.plans.changes.history import is_delete
+from perkmill.periods import days_in
+from perkmill.plans.changes.history import is_delete, last_changes
 from perkmill.plans.common import BACKDATED_DAYS, MINUTES_PER_DAY, in_window
 from perkmill.policy import COMMUTE_SPORTS, Policy
 from perkmill.sources.scratch import materialize
@@ -21,15 +22,18 @@ from perkmill.sources.scratch import materialize
 # The points that each sign adds at full strength; together they make 100.
 POINTS = {
     "qualifies_by_repeats": 20,
-    "bulk_upload": 15,
+    "more_than_one_person": 15,
+    "bulk_upload": 10,
     "backdated": 10,
     "impossible_activities": 10,
     "no_sport_declared": 5,
-    "distance_lowered": 20,
+    "distance_lowered": 15,
     "conflicting_claims": 10,
-    "commute_never_logged": 10,
+    "commute_never_logged": 5,
 }
 FASTEST_KM_PER_MINUTE = 1.2
+# Nobody keeps up more than this all year; such an account is shared or fed by a script.
+MOST_ACTIVITIES_PER_DAY = 2
 
 
 def abuse_scores(
@@ -41,7 +45,8 @@ def abuse_scores(
 ) -> DataFrame:
     """Each staff id with a `score` from 0 to 100, its `rank` and the `signs` behind it.
 
-    Signs only count against a benefit that the person claims. Equal scores share a rank.
+    Signs only count against a benefit that the person claims, in the HR extract or in their last
+    pending change. `at_stake` is what those claims cost. Equal scores share a rank.
     """
     people = _evidence(employees, activities, hr_changes, declared_sports, policy)
     strengths = {
@@ -49,16 +54,19 @@ def abuse_scores(
     }
     score = F.round(sum(POINTS[name] * strength for name, strength in strengths.items()))
     marked = labels_where({name: strength >= 0.5 for name, strength in strengths.items()})
+    claims_days = rules.earns_days("rows", policy)
+    at_stake = F.col("bonus") + amount_if(claims_days, money(policy.days_cost))
     scored = materialize(
         people.select(
             "employee_id",
             "claims_bonus",
-            rules.earns_days("rows", policy).alias("claims_days"),
+            claims_days.alias("claims_days"),
+            at_stake.cast(MONEY_TOTAL).alias("at_stake"),
             F.array_join(marked, ",").alias("signs"),
             score.cast("int").alias("score"),
         )
     )
-    return lookup(scored, _ranks(scored), "score")
+    return lookup(scored, materialize(_ranks(scored)), "score")
 
 
 def _ranks(scored: DataFrame) -> DataFrame:
@@ -76,6 +84,7 @@ def _ranks(scored: DataFrame) -> DataFrame:
 def _signs(policy: Policy) -> dict[str, Column]:
     """The strength of each sign, from 0 to 1."""
     days, bonus = rules.earns_days("rows", policy), F.col("claims_bonus")
+    window_days = days_in(policy.window_start, policy.as_of)
 
     def share(rows: str) -> Column:
         """Full strength once such rows make half of the log."""
@@ -84,12 +93,13 @@ def _signs(policy: Policy) -> dict[str, Column]:
 
     return {
         "qualifies_by_repeats": days & ~rules.earns_days("activities", policy),
+        "more_than_one_person": F.col("activities") > MOST_ACTIVITIES_PER_DAY * window_days,
         "bulk_upload": share("busiest_day"),
         "backdated": share("backdated"),
         "impossible_activities": share("impossible"),
         "no_sport_declared": days & (F.col("sports_declared") == 0),
-        "distance_lowered": F.col("lowered_at_addresses") > 0,
-        "conflicting_claims": bonus & ~F.col("always_claims"),
+        "distance_lowered": bonus & (F.col("lowered_at_addresses") > 0),
+        "conflicting_claims": F.col("rows_conflict"),
         "commute_never_logged": bonus & (F.col("commute_sports") == 0),
     }
 
@@ -109,16 +119,8 @@ def _evidence(
         | ~minutes.between(1, MINUTES_PER_DAY)
         | (F.col("distance_km") > minutes * FASTEST_KM_PER_MINUTE)
     )
-    people = (
-        employees.where(present(key))
-        .groupBy(key)
-        .agg(
-            F.max(rules.earns_bonus(policy)).alias("claims_bonus"),
-            F.min(rules.earns_bonus(policy)).alias("always_claims"),
-        )
-    )
     people = with_counts(
-        people,
+        _bonus_claims(employees, hr_changes, policy),
         recent,
         key,
         rows=F.count("*"),
@@ -135,6 +137,24 @@ def _evidence(
     return with_counts(people, lowered, key, lowered_at_addresses=F.count("*"))
 
 
+def _bonus_claims(employees: DataFrame, hr_changes: DataFrame, policy: Policy) -> DataFrame:
+    """Per staff id, whether it claims the bonus now or will, and the higher of the two amounts."""
+    earns, paid = rules.earns_bonus(policy), rules.paid_bonus(policy)
+    staff = employees.where(present("employee_id")).groupBy("employee_id")
+    extracted = staff.agg(
+        F.max(earns).alias("earns_now"),
+        (F.max(earns) != F.min(earns)).alias("rows_conflict"),
+        total(paid, MONEY_TOTAL).alias("paid_now"),
+    )
+    pending = last_changes(hr_changes).where(~is_delete())
+    return extracted.join(pending, "employee_id", "left").select(
+        "employee_id",
+        "rows_conflict",
+        (F.col("earns_now") | earns).alias("claims_bonus"),
+        F.greatest("paid_now", paid).alias("bonus"),
+    )
+
+
 def _lowered_distances(employees: DataFrame, hr_changes: DataFrame, policy: Policy) -> DataFrame:
     """The addresses from which someone's commute was over its cap at first, and later within it."""
     records = employees.unionByName(hr_changes.where(~is_delete()), allowMissingColumns=True)

@@ -187,28 +187,32 @@ def test_planted_abuse_is_ranked_first_and_named(spark):
             for id_, at in zip(ids, days, strict=True)
         ]
 
-    honest, repeater, mover, idle = range(4)
-    walker = {"commute_mode": "Marche/running", "home_address": "1 rue A"}
+    honest, repeater, mover, idle, terminal = range(5)
+    walker = {"commute_mode": "Marche/running", "home_address": "A", "gross_salary": Decimal(100)}
     staff = [
         {"employee_id": honest, "commute_km": 2.0, **walker},
         {"employee_id": repeater},
         {"employee_id": mover, "commute_km": 30.0, **walker},
         {"employee_id": idle},
+        {"employee_id": terminal},
     ]
     lowered = {"change_id": 1, "employee_id": mover, "op": "u", "commute_km": 14.0, **walker}
     logged = sessions(honest, range(30), 7) + sessions(repeater, [1] * 20, 0)
+    for visitor in range(3):
+        logged += sessions(terminal, [f"{visitor}/{day}" for day in range(300)], 1)
     scores = abuse_scores(
         table(spark, "employees", staff),
         table(spark, "activities", logged),
         table(spark, "hr_changes", [lowered]),
-        table(spark, "declared_sports", [(honest, "Marche")]),
+        table(spark, "declared_sports", [(honest, "Marche"), (terminal, "Marche")]),
         POLICY,
     )
-    assert rows_of(scores, "rank", "employee_id", "signs") == [
-        (1, repeater, "qualifies_by_repeats,bulk_upload,no_sport_declared"),
-        (2, mover, "distance_lowered"),
-        (3, honest, ""),
-        (4, idle, ""),
+    assert rows_of(scores, "rank", "employee_id", "at_stake", "signs") == [
+        (1, repeater, 1250, "qualifies_by_repeats,bulk_upload,no_sport_declared"),
+        (2, mover, 5, "distance_lowered,commute_never_logged"),
+        (3, terminal, 1250, "more_than_one_person"),
+        (4, honest, 1255, ""),
+        (5, idle, 0, ""),
     ]
 
 
