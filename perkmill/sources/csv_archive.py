@@ -3,7 +3,7 @@
 A file's header is its record with the lowest number.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkmill.functions.csv_syntax import Dialect, decode
@@ -76,19 +76,13 @@ def _part_size(archive: DataFrame) -> int:
 
 def _in_parts(archive: DataFrame, size: int) -> DataFrame:
     """Add `part`, shared by up to `size` records, and repeat the header in each later part."""
-
-    def part(record_no: Column) -> Column:
-        return F.floor(record_no / size)
-
-    own_part = part(F.col("record_no"))
+    part = F.floor(F.col("record_no") / size).alias("part")
+    records = archive.select("file_name", part, "record_no", "raw_record")
+    first = F.min_by(F.struct("record_no", "raw_record"), "record_no").alias("first")
     headers = (
-        archive.groupBy("file_name")
-        .agg(
-            F.min("record_no").alias("record_no"),
-            F.min_by("raw_record", "record_no").alias("raw_record"),
-            F.sequence(part(F.min("record_no")), part(F.max("record_no"))).alias("part"),
-        )
-        .withColumn("part", F.explode("part"))
-        .where(F.col("part") > own_part)
+        records.groupBy("file_name", "part")
+        .agg(first)
+        .withColumn("header", F.min("first").over(Window.partitionBy("file_name")))
+        .where("first.record_no > header.record_no")
     )
-    return archive.withColumn("part", own_part).select(headers.columns).union(headers)
+    return records.union(headers.select("file_name", "part", "header.*"))

@@ -137,10 +137,10 @@ def test_a_file_restored_in_parts_is_still_judged_as_one(spark, tmp_path):
     ]
 
 
-def test_a_long_archived_file_is_read_in_bounded_chunks(spark):
-    rows = [("x.csv", 1, "a 1"), *(("x.csv", no, str(no)) for no in range(2, 7000))]
+def test_a_long_archived_file_with_gaps_is_read_in_few_bounded_chunks(spark):
+    rows = [("x.csv", 1, "a 1"), *(("x.csv", no, str(no)) for no in [*range(2, 7000), 10**15])]
     chunks = archived_chunks(table(spark, "activity_csv_records", rows), COMMA_UTF8)
-    assert chunks.agg(F.max(F.size("records"))).first()[0] == 2000
+    assert rows_of(chunks.agg(F.count("*"), F.max(F.size("records")))) == [(5, 2000)]
     assert rows_of(read_delivery(chunks, feed()).rows, "a") == sorted(row[2:] for row in rows[1:])
 
 
