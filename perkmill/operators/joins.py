@@ -1,6 +1,6 @@
 """Many-to-one joins whose many side may have a hot key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +32,23 @@ def with_counts(rows: DataFrame, events: DataFrame, key: str, /, **counts: Colum
 
     The events are aggregated before the join, so a busy key costs one row per input partition.
     """
-    counted = events.groupBy(key).agg(*(count.alias(name) for name, count in counts.items()))
-    return lookup(rows, counted, key).withColumns(
-        {name: F.coalesce(name, F.lit(0)) for name in counts}
-    )
+    return _zero_filled(lookup(rows, _counted(events, key, counts), key), counts)
+
+
+def counts_per_key(keys: DataFrame, events: DataFrame, key: str, /, **counts: Column) -> DataFrame:
+    """`with_counts` for one row per key. None is hot then, so neither side is shuffled again."""
+    return _zero_filled(keys.join(_counted(events, key, counts), key, "left"), counts)
 
 
 def with_membership(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a never-null flag that says whether the row's key occurs among the members."""
     marked = members.select(key).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, marked, key).withColumn(flag, F.col(flag).isNotNull())
+
+
+def _counted(events: DataFrame, key: str, counts: Mapping[str, Column]) -> DataFrame:
+    return events.groupBy(key).agg(*(count.alias(name) for name, count in counts.items()))
+
+
+def _zero_filled(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    return rows.withColumns({name: F.coalesce(name, F.lit(0)) for name in names})

@@ -9,7 +9,7 @@ from perkmill.functions.dates import utc_day
 from perkmill.functions.flags import present
 from perkmill.functions.money import MONEY_TOTAL, rate, round_cents
 from perkmill.functions.rules import earns_bonus, paid_bonus
-from perkmill.operators.joins import with_counts
+from perkmill.operators.joins import counts_per_key
 from perkmill.periods import days_in
 from perkmill.plans.changes.history import is_delete, last_changes, record_spans
 from perkmill.policy import Policy
@@ -57,7 +57,7 @@ def adjustments(employees: DataFrame, hr_changes: DataFrame, policy: Policy) ->
         is_delete().alias("has_left"),
         F.coalesce(F.when(~is_delete(), paid_bonus(policy)), F.lit(0)).alias("new"),
     )
-    compared = with_counts(
+    compared = counts_per_key(
         pending, employees, "employee_id", hr_rows=F.count("*"), old=F.sum(paid_bonus(policy))
     )
     old, new = F.col("old"), F.col("new")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions.flags import present
-from perkmill.operators.joins import with_counts
+from perkmill.operators.joins import counts_per_key, with_counts
 from perkmill.operators.versions import latest
 from perkmill.policy import Policy
 
@@ -46,3 +46,9 @@ def with_window_count(
 ) -> DataFrame:
     """Add the cost models' count: the id's activities in the window, whatever their type."""
     return with_counts(rows, in_window(activities, policy), "employee_id", **{name: F.count("*")})
+
+
+def staff_window_counts(employees: DataFrame, activities: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct staff id with the cost models' count, as `recent`."""
+    counted = in_window(activities, policy)
+    return counts_per_key(staff_ids(employees), counted, "employee_id", recent=F.count("*"))

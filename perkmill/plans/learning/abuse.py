@@ -12,7 +12,7 @@ from perkmill.functions.dates import upload_lag, utc_day
 from perkmill.functions.flags import labels_where, present
 from perkmill.functions.money import MONEY_TOTAL, amount_if, money, total
 from perkmill.functions.text import has_text
-from perkmill.operators.joins import lookup, with_counts
+from perkmill.operators.joins import lookup, counts_per_key
 from perkmill.periods import days_in
 from perkmill.plans.changes.history import is_delete, last_changes
 from perkmill.plans.common import BACKDATED_DAYS, MINUTES_PER_DAY, in_window
@@ -119,7 +119,7 @@ def _evidence(
         | ~minutes.between(1, MINUTES_PER_DAY)
         | (F.col("distance_km") > minutes * FASTEST_KM_PER_MINUTE)
     )
-    people = with_counts(
+    people = counts_per_key(
         _bonus_claims(employees, hr_changes, policy),
         recent,
         key,
@@ -130,11 +130,11 @@ def _evidence(
         commute_sports=F.count_if(F.col("activity_type").isin(*COMMUTE_SPORTS)),
     )
     upload_days = recent.groupBy(key, utc_day("uploaded_at")).count()
-    people = with_counts(people, upload_days, key, busiest_day=F.max("count"))
+    people = counts_per_key(people, upload_days, key, busiest_day=F.max("count"))
     named = F.count_if(has_text(F.col("declared_sport")))
-    people = with_counts(people, declared_sports, key, sports_declared=named)
+    people = counts_per_key(people, declared_sports, key, sports_declared=named)
     lowered = _lowered_distances(employees, hr_changes, policy)
-    return with_counts(people, lowered, key, lowered_at_addresses=F.count("*"))
+    return counts_per_key(people, lowered, key, lowered_at_addresses=F.count("*"))
 
 
 def _bonus_claims(employees: DataFrame, hr_changes: DataFrame, policy: Policy) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions.rules import earns_days
-from perkmill.operators.joins import with_counts
+from perkmill.operators.joins import counts_per_key
 from perkmill.plans.common import dated_in_year, staff_ids
 from perkmill.policy import Policy
 from perkmill.sources.scratch import materialize
@@ -31,7 +31,7 @@ def reach_forecast(
         return F.count_if(in_quarter & known_at_midyear(of_year))
 
     people = materialize(
-        with_counts(
+        counts_per_key(
             staff_ids(employees),
             activities.where(day.between(date(year - 1, 1, 1), date(year, 12, 31))),
             "employee_id",

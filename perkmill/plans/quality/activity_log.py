@@ -75,20 +75,19 @@ def row_ids(activities: DataFrame) -> DataFrame:
 def orphans(activities: DataFrame, employees: DataFrame, policy: Policy) -> DataFrame:
     """The ids, null among them, whose activities every report drops because HR lacks them."""
     would_qualify = all_of(present("employee_id"), earns_days(F.count("activity_type"), policy))
-    unknown = (
-        activities.groupBy("employee_id")
-        .agg(
-            F.count("*").alias("activity_rows"),
-            F.min("activity_date").alias("first_date"),
-            F.max("activity_date").alias("last_date"),
-            would_qualify.alias("would_qualify"),
-        )
-        .transform(with_membership, employees, "employee_id", "is_known")
-        .where(~F.col("is_known"))
-        .drop("is_known")
+    logged = activities.groupBy("employee_id").agg(
+        F.count("*").alias("activity_rows"),
+        F.min("activity_date").alias("first_date"),
+        F.max("activity_date").alias("last_date"),
+        would_qualify.alias("would_qualify"),
+    )
+    ids = F.posexplode(F.array("employee_id", "former_id")).alias("is_former", "employee_id")
+    mentioned = employees.select(ids).groupBy("employee_id").agg(F.min("is_former").alias("former"))
+    return (
+        logged.join(mentioned, "employee_id", "left")
+        .where("former IS NULL OR former = 1")
+        .select(*logged.columns, present("former").alias("is_former_id"))
     )
-    former_ids = employees.select(F.col("former_id").alias("employee_id"))
-    return with_membership(unknown, former_ids, "employee_id", "is_former_id")
 
 
 def duration_outliers(activities: DataFrame, spreads: int = 6) -> DataFrame:

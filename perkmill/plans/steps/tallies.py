@@ -8,7 +8,7 @@ from perkmill.functions.money import MONEY_TOTAL, total
 from perkmill.operators.expand import expand_rows
 from perkmill.operators.joins import lookup, with_membership
 from perkmill.operators.sampling import draw_keys
-from perkmill.plans.common import in_window, staff_ids, with_typed_count, with_window_count
+from perkmill.plans.common import in_window, staff_window_counts, with_typed_count
 from perkmill.plans.costs import build, models
 from perkmill.plans.payroll.notice import summarize
 from perkmill.plans.payroll.queries import payroll
@@ -119,7 +119,7 @@ def questionnaire_takers(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_activity_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """List one numbered row for each activity that a person still needs for the wellness days."""
     employees, activities = read_tables(spark, data_dir, "employees", "activities")
-    counted = with_window_count(staff_ids(employees), activities, POLICY, "recent")
+    counted = staff_window_counts(employees, activities, POLICY)
     return expand_rows(counted, POLICY.min_activities - F.col("recent"), "slot_no").drop("recent")
 
 

@@ -7,7 +7,7 @@ from perkmill.functions.money import MONEY_TOTAL, money, ratio, total
 from perkmill.functions.rules import earns_days
 from perkmill.operators.components import connected_components
 from perkmill.operators.joins import with_counts
-from perkmill.plans.common import in_window, staff_ids, with_typed_count, with_window_count
+from perkmill.plans.common import in_window, staff_ids, staff_window_counts, with_typed_count
 from perkmill.policy import Policy
 from perkmill.sources.frames import literal_rows
 from perkmill.sources.scratch import materialize
@@ -21,7 +21,7 @@ def threshold_curve(
     People are first counted per number of activities, all beyond `highest` together.
     """
     levels = (
-        with_window_count(staff_ids(employees), activities, policy, "recent")
+        staff_window_counts(employees, activities, policy)
         .groupBy(F.least("recent", F.lit(highest + 1)).alias("level"))
         .agg(F.count("*").alias("people"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from perkmill.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from perkmill.functions.flags import present
+from perkmill.functions.money import total
 from perkmill.functions.rules import has_bonus_label
 from perkmill.operators.blocks import with_running
 from perkmill.operators.joins import lookup
@@ -87,9 +88,13 @@ def _marks(events: DataFrame) -> DataFrame:
         "employee_id",
         F.explode(F.create_map(F.lit(1), "last", F.lit(-1), "stop")).alias("step", "at"),
     )
-    moments = uploads.select("employee_id", "at", at.alias("upload")).distinct()
-    marks = claims.unionByName(steps, allowMissingColumns=True)
-    return marks.unionByName(moments, allowMissingColumns=True).fillna({"step": 0})
+    moments = uploads.select("employee_id", "at", at.alias("upload"))
+    return (
+        claims.unionByName(steps, allowMissingColumns=True)
+        .unionByName(moments, allowMissingColumns=True)
+        .groupBy("employee_id", "at", "change_id")
+        .agg(total("step").alias("step"), F.min("upload").alias("upload"))
+    )
 
 
 def _after_a_claim(uploads: DataFrame, claims: DataFrame) -> DataFrame:

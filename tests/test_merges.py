@@ -44,6 +44,9 @@ def test_a_late_older_change_neither_overwrites_nor_revives(spark, tmp_path, rew
     staff.merge(hr_changes(spark, (20, 1, "u"), (21, 2, "d")), "newer")
     staff.merge(hr_changes(spark, (10, 1, "d"), (11, 2, "u"), (12, 4, "c")), "older")
     staff.merge(hr_changes(spark, (20, 1, "u"), (21, 2, "d")), "newer-again")
+    for folder in staff.superseded():
+        for file in Path(folder).glob("*.parquet"):
+            file.write_bytes(b"no longer readable")
     assert rows_of(staff.read(), "employee_id", "gross_salary", "last_change_id") == [
         (None, None, None),
         (1, 20, 20),

@@ -128,6 +128,21 @@ def test_a_notice_goes_out_when_it_falls_due_and_never_again(spark, tmp_path, fe
     assert rows_of(job.outbox.read_batch("1")) == rows_of(job.result()) == [notice]
 
 
+def test_a_job_that_keeps_running_follows_each_arrival(spark, tmp_path):
+    job, inbox = BonusState(spark, str(tmp_path / "job"), YEAR_END_POLICY), tmp_path / "inbox"
+    inbox.mkdir()
+    running = job.start(*job.watch(str(inbox)), processingTime="100 milliseconds")
+    try:
+        for change_id, op, expected in ((1, "c", [(7, 1)]), (3, "d", []), (2, "u", [])):
+            change = {"change_id": change_id, "employee_id": 7, "op": op}
+            table(spark, "hr_changes", [change]).write.parquet(str(tmp_path / op))
+            (tmp_path / op).rename(inbox / op)
+            running.processAllAvailable()
+            assert rows_of(job.result(), "employee_id", "last_change_id") == expected
+    finally:
+        running.stop()
+
+
 def test_the_budget_is_checked_after_each_batch(spark, tmp_path, feed, caplog):
     job = SiteCosts(spark, str(tmp_path / "job"), TWO_ARE_ENOUGH)
     employees = table(spark, "employees", [{"employee_id": 1, "site_id": 7}])
