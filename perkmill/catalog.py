@@ -1,4 +1,4 @@
-"""The named queries: functions of a session and a data folder."""
+"""The named queries: functions of a session, a data folder and, where it matters, a policy."""
 
 import inspect
 from collections.abc import Callable
@@ -6,7 +6,9 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-Query = Callable[[SparkSession, str], DataFrame]
+from perkmill.policy import Policy
+
+Query = Callable[..., DataFrame]
 
 MODULES = (
     "plans.payroll.queries",
@@ -36,6 +38,13 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def run_query(name: str, spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
+    """Run a named query under a policy, if it is one whose result depends on that."""
+    query = named_queries()[name]
+    takes_policy = "policy" in inspect.signature(query).parameters
+    return query(spark, data_dir, policy) if takes_policy else query(spark, data_dir)
+
+
 def _is_query(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
     return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmill.catalog import named_queries
+from perkmill.catalog import named_queries, run_query
 from perkmill.cli.options import POLICY, Option, choice, folder, month, option, policy_of, table
 from perkmill.plans.changes.archive import ActivityArchive
 from perkmill.plans.changes.merges import ActivityTable, MonthlyCounts, StaffTable
@@ -282,10 +282,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     option("name", "see `perkmill list`", choices=named_queries(), metavar="NAME"),
     folder("--data", "holds each raw table as <table>.parquet"),
     OUTPUT,
+    *POLICY,
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
-    _put_out(named_queries()[args.name](spark, args.data), args)
+    _put_out(run_query(args.name, spark, args.data, policy_of(args)), args)
 
 
 def _put_out(rows: DataFrame, args: Namespace) -> None:

@@ -24,6 +24,11 @@ def days_in(first_day: date, last_day: date) -> int:
     return (last_day - first_day).days + 1
 
 
+def runs_between(first_day: date, last_day: date) -> list[datetime]:
+    """The payroll runs that fall on one of these days."""
+    return [run for run in monthly_runs(first_day, last_day) if first_day <= run.date() <= last_day]
+
+
 def monthly_runs(first_month: date, last_month: date) -> list[datetime]:
     """The instant of the payroll run in each month from the first to the last."""
     count = (last_month.year - first_month.year) * 12 + last_month.month - first_month.month + 1

@@ -1,4 +1,4 @@
-"""The change jobs, run on a data folder under the year-end policy."""
+"""The change jobs, run on a data folder."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from perkmill.plans.changes import bonuses, history
 from perkmill.plans.changes.archive import ActivityArchive, month_totals
 from perkmill.plans.changes.merges import ActivityTable, MonthlyCounts, StaffTable
-from perkmill.policy import YEAR_END_POLICY, YEAR_START
+from perkmill.policy import YEAR_END_POLICY, Policy
 from perkmill.sources.dataset import read_table, read_tables
 from perkmill.sources.workspace import Workspace
 
@@ -63,16 +63,20 @@ def hr_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.record_versions(read_table(spark, data_dir, "hr_changes"))
 
 
-def bonus_prorated(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_prorated(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Prorate the year's bonus by day for people whose record changed."""
     employees, changes = read_tables(spark, data_dir, "employees", "hr_changes")
-    return bonuses.prorated(employees, changes, YEAR_START, YEAR_END_POLICY.as_of, YEAR_END_POLICY)
+    return bonuses.prorated(employees, changes, policy.year_start, policy.as_of, policy)
 
 
-def bonus_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_adjustments(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """List the payroll corrections that the pending HR changes cause."""
     employees, changes = read_tables(spark, data_dir, "employees", "hr_changes")
-    return bonuses.adjustments(employees, changes, YEAR_END_POLICY)
+    return bonuses.adjustments(employees, changes, policy)
 
 
 def _periods(column: str, cuts: Sequence[datetime]) -> list[Column]:

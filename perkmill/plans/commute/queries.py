@@ -1,34 +1,44 @@
-"""The commute audits, run on a data folder under the year-end policy."""
+"""The commute audits, run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from perkmill.plans.commute import decisions, distances, shifts
-from perkmill.policy import YEAR_END_POLICY
+from perkmill.policy import YEAR_END_POLICY, Policy
 from perkmill.sources.dataset import read_table, read_tables
 
 
-def commute_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def commute_label_audit(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """List every spelling of the commute mode and how each rule set treats it."""
-    return decisions.label_audit(read_table(spark, data_dir, "employees"), YEAR_END_POLICY)
+    return decisions.label_audit(read_table(spark, data_dir, "employees"), policy)
 
 
-def bonus_decision_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_decision_reasons(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Explain each bonus decision."""
-    return decisions.decision_reasons(read_table(spark, data_dir, "employees"), YEAR_END_POLICY)
+    return decisions.decision_reasons(read_table(spark, data_dir, "employees"), policy)
 
 
-def distance_cap_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_cap_curve(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show how headcount and cost change if a distance cap is moved."""
-    return decisions.cap_curve(read_table(spark, data_dir, "employees"), YEAR_END_POLICY)
+    return decisions.cap_curve(read_table(spark, data_dir, "employees"), policy)
 
 
-def commute_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def commute_distance_check(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Locate each claimant's home by postcode and compare the distance to work with the cap."""
     tables = read_tables(spark, data_dir, "employees", "postcodes", "sites")
-    return distances.straight_line_check(*tables, YEAR_END_POLICY)
+    return distances.straight_line_check(*tables, policy)
 
 
-def commute_mode_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def commute_mode_shifts(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Count the moves into and out of active commuting that the HR changes bring."""
     employees, changes = read_tables(spark, data_dir, "employees", "hr_changes")
-    return shifts.mode_shifts(employees, changes, YEAR_END_POLICY)
+    return shifts.mode_shifts(employees, changes, policy)

@@ -1,4 +1,4 @@
-"""The cost jobs, run on a data folder under the year-end policy."""
+"""The cost jobs, run on a data folder."""
 
 from collections.abc import Callable
 from functools import partial
@@ -8,60 +8,74 @@ from pyspark.sql import DataFrame, SparkSession
 from perkmill.plans.costs import build, models, scenarios
 from perkmill.plans.costs.benefit_mix import benefit_mix
 from perkmill.plans.costs.burn import budget_burn
-from perkmill.policy import YEAR_END_POLICY, YEAR_START
+from perkmill.policy import YEAR_END_POLICY, Policy
 from perkmill.sources.dataset import read_table, read_tables
 from perkmill.sources.tables import Table, publish
 from perkmill.sources.workspace import Workspace
 
 
-def qualified_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+def qualified_employees(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Publish the first cost model, which later SQL in the session can read by this name."""
-    qualified = models.qualify(read_table(spark, data_dir, "employees"), YEAR_END_POLICY)
+    qualified = models.qualify(read_table(spark, data_dir, "employees"), policy)
     stored = publish(qualified, Workspace(spark, "cost_models").table(build.QUALIFIED))
     stored.createOrReplaceTempView(build.QUALIFIED)
     return stored
 
 
-def cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_report(spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY) -> DataFrame:
     """Publish both cost models and return the second."""
     sources = read_tables(spark, data_dir, "employees", "activities")
-    return build.build_models(*sources, *_targets(spark), YEAR_END_POLICY)[build.COSTS]
+    return build.build_models(*sources, *_targets(spark), policy)[build.COSTS]
 
 
-def cost_models_build_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_models_build_and_check(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Publish both cost models and return the outcome of their five checks."""
     sources = read_tables(spark, data_dir, "employees", "activities")
-    return build.build_and_check(*sources, *_targets(spark), YEAR_END_POLICY).checks
+    return build.build_and_check(*sources, *_targets(spark), policy).checks
 
 
-def cost_report_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_report_by_policy(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Compute the cost report under every stored policy."""
     employees, activities = read_tables(spark, data_dir, "employees", "activities")
-    qualified = models.qualify(employees, YEAR_END_POLICY)
-    return _per_policy(spark, data_dir, scenarios.cost_reports, qualified, activities)
+    qualified = models.qualify(employees, policy)
+    return _per_policy(spark, data_dir, policy, scenarios.cost_reports, qualified, activities)
 
 
-def policy_budget_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_budget_totals(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Compare the stored policies by company-wide cost against budget."""
     employees, activities = read_tables(spark, data_dir, "employees", "activities")
-    return _per_policy(spark, data_dir, scenarios.budget_totals, employees, activities)
+    return _per_policy(spark, data_dir, policy, scenarios.budget_totals, employees, activities)
 
 
-def bonus_ceiling_for_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_ceiling_for_budget(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Find the bonus ceiling that each stored policy's budget allows."""
     employees = read_table(spark, data_dir, "employees")
-    return _per_policy(spark, data_dir, scenarios.bonus_ceilings, employees)
+    return _per_policy(spark, data_dir, policy, scenarios.bonus_ceilings, employees)
 
 
-def cost_by_benefit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_by_benefit_mix(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Cross-tabulate the business units by who gets which benefits."""
-    return benefit_mix(*read_tables(spark, data_dir, "employees", "activities"), YEAR_END_POLICY)
+    return benefit_mix(*read_tables(spark, data_dir, "employees", "activities"), policy)
 
 
-def budget_burn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_burn_by_month(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show what the benefits have cost by each month's end, and when the budget runs out."""
     sources = read_tables(spark, data_dir, "employees", "hr_changes", "activities")
-    return budget_burn(*sources, YEAR_START, YEAR_END_POLICY)
+    return budget_burn(*sources, policy.year_start, policy)
 
 
 def _targets(spark: SparkSession) -> tuple[Table, Table]:
@@ -70,7 +84,7 @@ def _targets(spark: SparkSession) -> tuple[Table, Table]:
 
 
 def _per_policy(
-    spark: SparkSession, data_dir: str, report: Callable[..., DataFrame], *sources: DataFrame
+    spark: SparkSession, data_dir: str, base: Policy, report: Callable, *sources: DataFrame
 ) -> DataFrame:
     policies = read_table(spark, data_dir, "benefit_policies")
-    return scenarios.under_each_policy(partial(report, *sources), policies, YEAR_END_POLICY)
+    return scenarios.under_each_policy(partial(report, *sources), policies, base)

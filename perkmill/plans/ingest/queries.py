@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perkmill.functions.csv_syntax import COMMA_UTF8, SEMICOLON_LATIN1
 from perkmill.plans.ingest import export, inspection, loads
 from perkmill.plans.ingest.sport_catalog import sport_catalog
-from perkmill.policy import YEAR_END_POLICY
+from perkmill.policy import YEAR_END_POLICY, Policy
 from perkmill.sources.csv_archive import archived_chunks, archived_headers, restore_files
 from perkmill.sources.dataset import read_table, table_path
 from perkmill.sources.tables import ParquetTable, publish
@@ -29,9 +29,11 @@ def feed_headers(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return archived_headers(read_table(spark, data_dir, f"{feed}_csv_records"), DIALECTS[feed])
 
 
-def hr_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def hr_files_load(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Load the HR files into one typed raw table."""
-    delivery = loads.load_hr_files(spark, restored_folder(spark, data_dir, "hr"), YEAR_END_POLICY)
+    delivery = loads.load_hr_files(spark, restored_folder(spark, data_dir, "hr"), policy)
     return publish(delivery.rows, Workspace(spark, "hr_load").table("raw_hr"))
 
 
@@ -62,10 +64,12 @@ def file_header_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, per_feed)
 
 
-def hr_file_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+def hr_file_acceptance(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Judge every HR file before a payroll run."""
     chunks = archived_chunks(read_table(spark, data_dir, "hr_csv_records"), DIALECTS["hr"])
-    return inspection.hr_acceptance(chunks, YEAR_END_POLICY)
+    return inspection.hr_acceptance(chunks, policy)
 
 
 def activities_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

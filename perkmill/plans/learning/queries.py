@@ -1,17 +1,16 @@
-"""The models, trained and applied on a data folder under the year-end policy."""
+"""The models, trained and applied on a data folder."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmill.periods import monthly_runs
 from perkmill.plans.learning.abuse import abuse_scores
 from perkmill.plans.learning.calories import calorie_lines
 from perkmill.plans.learning.cost_outlook import cost_history, project_costs
 from perkmill.plans.learning.segments import segment_people
 from perkmill.plans.learning.sport_naming import impute_sports
 from perkmill.plans.learning.year_end import reach_forecast
-from perkmill.policy import YEAR_END_POLICY, YEAR_START
+from perkmill.policy import YEAR_END_POLICY, Policy
 from perkmill.sources.dataset import read_table, read_tables
 
 # The last three months of uploads are held out, so that the sport model's accuracy can be read off.
@@ -33,20 +32,26 @@ def employee_activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_people(read_table(spark, data_dir, "activities"))
 
 
-def wellness_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def wellness_forecast(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Predict at mid-year who will reach the threshold by December."""
     employees, activities = read_tables(spark, data_dir, "employees", "activities")
-    return reach_forecast(employees, activities, YEAR_START.year, YEAR_END_POLICY)
+    return reach_forecast(employees, activities, policy.last_full_year, policy)
 
 
-def benefit_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def benefit_cost_forecast(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Forecast each site's cost a year after the last payroll run, with a range."""
     sources = read_tables(spark, data_dir, "employees", "activities", "hr_changes")
-    runs = monthly_runs(YEAR_START, YEAR_END_POLICY.as_of)
-    return project_costs(cost_history(*sources, runs, YEAR_END_POLICY))
+    runs = policy.year_runs
+    return project_costs(cost_history(*sources, runs, policy))
 
 
-def benefit_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def benefit_abuse_scores(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Rank employees by the signs that their activities or commute claims are made up."""
     names = ("employees", "activities", "hr_changes", "declared_sports")
-    return abuse_scores(*read_tables(spark, data_dir, *names), YEAR_END_POLICY)
+    return abuse_scores(*read_tables(spark, data_dir, *names), policy)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from perkmill.plans.participation import estimates, habits, monthly
-from perkmill.policy import SCHEME_START, YEAR_END_POLICY, YEAR_START
+from perkmill.policy import SCHEME_START, YEAR_END_POLICY, Policy
 from perkmill.sources.dataset import read_table, read_tables
 from perkmill.sources.tables import publish
 from perkmill.sources.workspace import Workspace
@@ -29,10 +29,12 @@ def weekly_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.streaks(read_table(spark, data_dir, "activities"))
 
 
-def participation_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def participation_cohorts(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Follow each starting month's cohort over the life of the scheme."""
     activities = read_table(spark, data_dir, "activities")
-    return habits.cohorts(activities, SCHEME_START, YEAR_END_POLICY.as_of)
+    return habits.cohorts(activities, SCHEME_START, policy.as_of)
 
 
 def declared_vs_practised(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,16 +48,20 @@ def approx_active_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.active_people(read_table(spark, data_dir, "activities"))
 
 
-def approx_trailing_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_trailing_participants(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Store daily summaries, and estimate each day's recent participants from them."""
     summaries = estimates.daily_summaries(read_table(spark, data_dir, "activities"))
     stored = publish(summaries, Workspace(spark, "participants").table("daily_participants"))
-    return estimates.trailing_participants(stored, YEAR_START, YEAR_END_POLICY.as_of)
+    return estimates.trailing_participants(stored, policy.year_start, policy.as_of)
 
 
-def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_salary_quantiles(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Compare the salaries of bonus earners and others in each business unit."""
-    return estimates.salary_quantiles(read_table(spark, data_dir, "employees"), YEAR_END_POLICY)
+    return estimates.salary_quantiles(read_table(spark, data_dir, "employees"), policy)
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,13 @@
-"""The payroll jobs, run on a data folder under the year-end policy."""
+"""The payroll jobs, run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from perkmill.functions.rules import bonus_columns
-from perkmill.periods import monthly_runs
 from perkmill.plans.ingest.loads import load_hr_files, load_payroll_files
 from perkmill.plans.ingest.queries import restored_folder
 from perkmill.plans.payroll import benefits, controls, dashboards, notice, runs
 from perkmill.plans.payroll.catch_up import catch_up, payrolls_at
-from perkmill.policy import YEAR_END_POLICY, YEAR_START
+from perkmill.policy import YEAR_END_POLICY, Policy
 from perkmill.session import side_by_side
 from perkmill.sources.dataset import read_table, read_tables, table_path
 from perkmill.sources.scratch import materialize
@@ -16,101 +15,126 @@ from perkmill.sources.tables import ParquetTable
 from perkmill.sources.workspace import Workspace
 
 
-def payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+def payroll(spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY) -> DataFrame:
     """Decide both benefits and the new salary of every employee, without storing anything."""
     employees, activities = read_tables(spark, data_dir, "employees", "activities")
-    return benefits.payroll(employees, activities, YEAR_END_POLICY)
+    return benefits.payroll(employees, activities, policy)
 
 
-def payroll_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def payroll_monthly_run(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Run payroll from the delivered CSV files and return the stored table."""
     hr_folder, activity_folder = _delivered(spark, data_dir)
     target = Workspace(spark, "monthly_run").table("payroll")
-    run = runs.run_monthly_payroll(spark, hr_folder, activity_folder, target, YEAR_END_POLICY)
+    run = runs.run_monthly_payroll(spark, hr_folder, activity_folder, target, policy)
     return run.payroll
 
 
-def payroll_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def payroll_table_refresh(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Run payroll from the raw tables and return the stored table."""
     return runs.refresh_payroll(
         spark,
         employees=ParquetTable(table_path(data_dir, "employees")),
         activities=ParquetTable(table_path(data_dir, "activities")),
         target=Workspace(spark, "refresh").table("payroll"),
-        policy=YEAR_END_POLICY,
+        policy=policy,
     )
 
 
 def payroll_run_summary(
-    spark: SparkSession, data_dir: str, sender: notice.Sender | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = YEAR_END_POLICY,
+    sender: notice.Sender | None = None,
 ) -> DataFrame:
     """Work out the figures and text of the payroll notice, and hand it to the sender."""
     employees = read_table(spark, data_dir, "employees")
-    summary = materialize(notice.summarize(employees.withColumns(bonus_columns(YEAR_END_POLICY))))
+    summary = materialize(notice.summarize(employees.withColumns(bonus_columns(policy))))
     notice.announce(summary, sender)
     return summary
 
 
-def payroll_schedule_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def payroll_schedule_catch_up(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Work off the year's twelve monthly runs and return the run log."""
     workspace = Workspace(spark, "catch_up")
     return catch_up(
         *read_tables(spark, data_dir, "employees", "hr_changes", "activities"),
-        first_month=YEAR_START,
-        last_month=YEAR_END_POLICY.as_of,
+        first_month=policy.year_runs[0].date(),
+        last_month=policy.year_runs[-1].date(),
         target=workspace.table("payroll"),
         log_folder=workspace.folder("run_log"),
-        policy=YEAR_END_POLICY,
+        policy=policy,
     )
 
 
-def payroll_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def payroll_run_changes(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """List everyone whose outcome differs between the last two monthly runs."""
-    last_two = monthly_runs(YEAR_START, YEAR_END_POLICY.as_of)[-2:]
+    last_two = policy.year_runs[-2:]
     sources = read_tables(spark, data_dir, "employees", "hr_changes", "activities")
-    payrolls = payrolls_at(*sources, last_two, YEAR_END_POLICY)
+    payrolls = payrolls_at(*sources, last_two, policy)
     return controls.changes_between(*(payrolls.where(payrolls.run_at == run) for run in last_two))
 
 
-def payroll_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def payroll_double_payments(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Find who gets the bonus more than once from the delivered HR files."""
-    hr = load_hr_files(spark, restored_folder(spark, data_dir, "hr"), YEAR_END_POLICY)
-    return controls.double_payments(hr.rows, YEAR_END_POLICY)
+    hr = load_hr_files(spark, restored_folder(spark, data_dir, "hr"), policy)
+    return controls.double_payments(hr.rows, policy)
 
 
-def payroll_near_missed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def payroll_near_missed_ids(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Find whose delivered activities go uncounted over padding or leading zeros in an id."""
     hr_folder, activity_folder = _delivered(spark, data_dir)
-    hr, activities = load_payroll_files(spark, hr_folder, activity_folder, YEAR_END_POLICY)
-    return controls.near_missed_ids(hr.rows, activities.rows, YEAR_END_POLICY)
+    hr, activities = load_payroll_files(spark, hr_folder, activity_folder, policy)
+    return controls.near_missed_ids(hr.rows, activities.rows, policy)
 
 
-def benefits_by_stated_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def benefits_by_stated_rules(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Decide both benefits by the written policy, for the last full calendar year."""
     employees, activities = read_tables(spark, data_dir, "employees", "activities")
-    return benefits.benefits_as_written(employees, activities, YEAR_END_POLICY, YEAR_START.year)
+    return benefits.benefits_as_written(employees, activities, policy, policy.last_full_year)
 
 
-def rule_set_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_set_disagreements(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """List the employees on whom payroll and the cost report disagree."""
     employees, activities = read_tables(spark, data_dir, "employees", "activities")
-    return benefits.disagreements(employees, activities, YEAR_END_POLICY)
+    return benefits.disagreements(employees, activities, policy)
 
 
-def payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def payroll_rollup(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Total payroll by area, site and business unit."""
     tables = read_tables(spark, data_dir, "employees", "activities", "sites")
-    return dashboards.rollup_by_place(*tables, YEAR_END_POLICY)
+    return dashboards.rollup_by_place(*tables, policy)
 
 
-def bonus_by_salary_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_by_salary_decile(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show which salary deciles the bonus favours."""
-    return dashboards.bonus_by_decile(read_table(spark, data_dir, "employees"), YEAR_END_POLICY)
+    return dashboards.bonus_by_decile(read_table(spark, data_dir, "employees"), policy)
 
 
-def manager_bonus_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def manager_bonus_rollup(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Charge the bonuses up the reporting lines."""
-    return dashboards.bonus_by_manager(read_table(spark, data_dir, "employees"), YEAR_END_POLICY)
+    return dashboards.bonus_by_manager(read_table(spark, data_dir, "employees"), policy)
 
 
 def _delivered(spark: SparkSession, data_dir: str) -> list[str]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.plans.quality import activity_log, profiles, staff
-from perkmill.policy import YEAR_END_POLICY
+from perkmill.policy import YEAR_END_POLICY, Policy
 from perkmill.sources.dataset import read_table, read_tables
 from perkmill.sources.workspace import Workspace
 
@@ -21,9 +21,11 @@ def repeated_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.repeated_ids(read_table(spark, data_dir, "employees"))
 
 
-def hr_unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+def hr_unit_slips(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Find salaries with a digit too many and distances in metres, and their effect on bonuses."""
-    return staff.unit_slips(read_table(spark, data_dir, "employees"), YEAR_END_POLICY)
+    return staff.unit_slips(read_table(spark, data_dir, "employees"), policy)
 
 
 def employee_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +52,12 @@ def activity_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_log.row_ids(read_table(spark, data_dir, "activities"))
 
 
-def orphan_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_activities(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show the activities whose employee HR does not know."""
     activities, employees = read_tables(spark, data_dir, "activities", "employees")
-    return activity_log.orphans(activities, employees, YEAR_END_POLICY)
+    return activity_log.orphans(activities, employees, policy)
 
 
 def activity_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

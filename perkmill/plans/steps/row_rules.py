@@ -11,7 +11,7 @@ from perkmill.functions.money import COST, amount_if, format_euros, round_cents,
 from perkmill.functions.text import normalize_key, normalize_text
 from perkmill.plans.common import in_window
 from perkmill.plans.wellness.entitlement import CREDIT_LIFE_DAYS
-from perkmill.policy import YEAR_END_POLICY as POLICY
+from perkmill.policy import YEAR_END_POLICY, Policy
 from perkmill.sources.dataset import read_table
 
 
@@ -31,32 +31,40 @@ def normalized_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _staff(spark, data_dir, "commute_mode", normalized=normalize_text(F.col("commute_mode")))
 
 
-def active_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_modes(spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY) -> DataFrame:
     """Show whether each commute mode contains one of payroll's keywords."""
-    return _staff(spark, data_dir, "commute_mode", is_active=rules.cap_km(POLICY.caps).isNotNull())
+    return _staff(spark, data_dir, "commute_mode", is_active=rules.cap_km(policy.caps).isNotNull())
 
 
-def distances_within_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def distances_within_cap(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show each commute's cap and whether the declared distance is within it."""
-    cap = rules.cap_km(POLICY.caps)
+    cap = rules.cap_km(policy.caps)
     return _staff(spark, data_dir, "commute_km", cap_km=cap, within_cap=rules.within_cap(cap))
 
 
-def bonus_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_decisions(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show payroll's bonus decision beside the mode and distance behind it."""
-    eligible = rules.earns_bonus(POLICY)
+    eligible = rules.earns_bonus(policy)
     return _staff(spark, data_dir, "commute_mode", "commute_km", bonus_eligible=eligible)
 
 
-def commute_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def commute_statuses(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show the status that the cost models give each row's own commute label."""
-    status = rules.commute_status(rules.has_valid_label(POLICY))
+    status = rules.commute_status(rules.has_valid_label(policy))
     return _staff(spark, data_dir, "commute_mode", commute_status=status)
 
 
-def label_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_decisions(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show whether each row has an id, a valid label and a bonus label, all at once."""
-    holds = present("employee_id"), rules.has_valid_label(POLICY), rules.has_bonus_label(POLICY)
+    holds = present("employee_id"), rules.has_valid_label(policy), rules.has_bonus_label(policy)
     return _staff(spark, data_dir, "commute_mode", bonus_eligible=all_of(*holds))
 
 
@@ -65,21 +73,27 @@ def exact_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _staff(spark, data_dir, gross_salary=to_money(F.col("gross_salary")))
 
 
-def salary_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_shares(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show the unrounded bonus and new salary that each salary would bring."""
-    share = rules.salary_share(POLICY)
+    share = rules.salary_share(policy)
     return _staff(spark, data_dir, share=share, raised=(F.col("gross_salary") + share).cast(COST))
 
 
-def granted_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def granted_shares(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show the unrounded bonus of those who earn it, and zero for the others."""
-    bonus = amount_if(rules.earns_bonus(POLICY), rules.salary_share(POLICY))
+    bonus = amount_if(rules.earns_bonus(policy), rules.salary_share(policy))
     return _staff(spark, data_dir, bonus=bonus)
 
 
-def rounded_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def rounded_shares(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show each salary's bonus before and after rounding to cents."""
-    share = rules.salary_share(POLICY)
+    share = rules.salary_share(policy)
     return _staff(spark, data_dir, share=share, rounded=round_cents(share))
 
 
@@ -88,9 +102,11 @@ def salary_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _staff(spark, data_dir, salary_text=format_euros(F.col("gross_salary")))
 
 
-def window_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_starts(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show, for each activity, where the counting window of a report on its day would start."""
-    start = F.add_months("activity_date", -POLICY.window_months)
+    start = F.add_months("activity_date", -policy.window_months)
     return _activities(spark, data_dir, window_start=start)
 
 
@@ -111,9 +127,11 @@ def upload_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.distinct().withColumn("upload_id", upload_id)
 
 
-def activities_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def activities_in_window(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """List the activities that the cost report counts."""
-    counted = in_window(read_table(spark, data_dir, "activities"), POLICY)
+    counted = in_window(read_table(spark, data_dir, "activities"), policy)
     return counted.select("activity_id", "employee_id", "activity_date")
 
 

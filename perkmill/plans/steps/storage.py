@@ -13,7 +13,7 @@ from perkmill.plans.ingest.queries import (
     restored_folder,
     sport_catalog_or_default,
 )
-from perkmill.policy import YEAR_END_POLICY
+from perkmill.policy import YEAR_END_POLICY, Policy
 from perkmill.sources.csv_export import read_csv, write_csv
 from perkmill.sources.csv_feeds import Feed, raw_headers, with_layout
 from perkmill.sources.dataset import read_table, table_path
@@ -43,10 +43,12 @@ def raw_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_table(table_path(data_dir, "employees")).read(spark)
 
 
-def qualified_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def qualified_by_status(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Publish the qualified model and count its rows by status, in SQL that reads it by name."""
     model = Workspace(spark, "steps").table(QUALIFIED)
-    model.replace(qualify(read_table(spark, data_dir, "employees"), YEAR_END_POLICY))
+    model.replace(qualify(read_table(spark, data_dir, "employees"), policy))
     return spark.sql(
         "SELECT commute_status, bonus_eligible, count(*) AS model_rows "
         "FROM IDENTIFIER(:model) GROUP BY ALL",
@@ -101,9 +103,11 @@ def hr_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def defaulted_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def defaulted_distances(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """List the HR records that get the default distance because their file has no such column."""
-    loaded = load_hr_files(spark, restored_folder(spark, data_dir, "hr"), YEAR_END_POLICY).rows
+    loaded = load_hr_files(spark, restored_folder(spark, data_dir, "hr"), policy).rows
     return loaded.where("km_defaulted").select("file_name", "employee_id", "commute_km")
 
 

@@ -13,8 +13,7 @@ from perkmill.plans.costs import build, models
 from perkmill.plans.payroll.notice import summarize
 from perkmill.plans.payroll.queries import payroll
 from perkmill.plans.quality.staff import AUDIT_SEED, AUDIT_SIZE
-from perkmill.policy import YEAR_END_POLICY as POLICY
-from perkmill.policy import Policy
+from perkmill.policy import YEAR_END_POLICY, Policy
 from perkmill.sources.dataset import read_table, read_tables
 
 
@@ -24,9 +23,11 @@ def typed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_id.agg(F.count("activity_type").alias("typed_count"))
 
 
-def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_counts(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Count each id's activity rows in the window, as the cost report does."""
-    per_id = in_window(read_table(spark, data_dir, "activities"), POLICY).groupBy("employee_id")
+    per_id = in_window(read_table(spark, data_dir, "activities"), policy).groupBy("employee_id")
     return per_id.agg(F.count("*").alias("recent_count"))
 
 
@@ -42,31 +43,41 @@ def filled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_typed_count(employees.select("employee_id"), activities, "typed_count")
 
 
-def counts_at_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def counts_at_threshold(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show whether each id in the log, known to HR or not, reaches the threshold."""
-    reached = rules.earns_days("typed_count", POLICY)
+    reached = rules.earns_days("typed_count", policy)
     return typed_counts(spark, data_dir).withColumn("reached", reached)
 
 
-def payroll_wellness(spark: SparkSession, data_dir: str) -> DataFrame:
+def payroll_wellness(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show payroll's decision on the wellness days, from activities of any date."""
-    eligible = rules.earns_days("typed_count", POLICY)
+    eligible = rules.earns_days("typed_count", policy)
     return filled_counts(spark, data_dir).withColumn("wellness_eligible", eligible)
 
 
-def cost_wellness(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_wellness(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show the cost report's decision on the wellness days, from the last twelve months."""
-    costs = unstored_cost_report(spark, data_dir)
+    costs = unstored_cost_report(spark, data_dir, policy)
     return costs.select("employee_id", "activity_count_12m", "wellness_eligible")
 
 
-def partner_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_statuses(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show each HR row with the commute status of every row that has its id."""
-    qualified = models.qualify(read_table(spark, data_dir, "employees"), POLICY)
+    qualified = models.qualify(read_table(spark, data_dir, "employees"), policy)
     return qualified.select("employee_id", "commute_mode", "commute_status")
 
 
-def unstored_cost_report(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
+def unstored_cost_report(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Compute the cost report under the caller's policy, without storing anything."""
     employees, activities = read_tables(spark, data_dir, "employees", "activities")
     return models.cost_report(models.qualify(employees, policy), activities, policy)
@@ -87,21 +98,27 @@ def activity_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activities").agg(F.count("*").alias("row_count"))
 
 
-def paid_bonus_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def paid_bonus_count(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Count the bonuses above zero."""
-    paid = F.count_if(rules.paid_bonus(POLICY) > 0)
+    paid = F.count_if(rules.paid_bonus(policy) > 0)
     return read_table(spark, data_dir, "employees").agg(paid.alias("bonus_count"))
 
 
-def paid_bonus_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def paid_bonus_total(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Sum the rounded bonuses."""
-    paid = total(rules.paid_bonus(POLICY), MONEY_TOTAL)
+    paid = total(rules.paid_bonus(policy), MONEY_TOTAL)
     return read_table(spark, data_dir, "employees").agg(paid.alias("bonus_total"))
 
 
-def payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def payroll_summary(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Summarize payroll as its notice would, without sending anything."""
-    return summarize(payroll(spark, data_dir))
+    return summarize(payroll(spark, data_dir, policy))
 
 
 def drawn_staff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,42 +133,52 @@ def questionnaire_takers(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_membership(employees.select("employee_id"), answers, "employee_id", "has_answered")
 
 
-def open_activity_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_activity_slots(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """List one numbered row for each activity that a person still needs for the wellness days."""
     employees, activities = read_tables(spark, data_dir, "employees", "activities")
-    counted = staff_window_counts(employees, activities, POLICY)
-    return expand_rows(counted, POLICY.min_activities - F.col("recent"), "slot_no").drop("recent")
+    counted = staff_window_counts(employees, activities, policy)
+    return expand_rows(counted, policy.min_activities - F.col("recent"), "slot_no").drop("recent")
 
 
-def missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_ids(spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY) -> DataFrame:
     """List the rows of the qualified model that have no id."""
-    return _violations(spark, data_dir, "id_not_null")
+    return _violations(spark, data_dir, policy, "id_not_null")
 
 
-def repeated_model_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_model_ids(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """List the ids that repeat in the qualified model."""
-    return _violations(spark, data_dir, "id_unique")
+    return _violations(spark, data_dir, policy, "id_unique")
 
 
-def unpaid_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpaid_salaries(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """List the rows of the qualified model whose salary is not above zero."""
-    return _violations(spark, data_dir, "salary_positive")
+    return _violations(spark, data_dir, policy, "salary_positive")
 
 
-def budget_overrun(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_overrun(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Give the total of the cost report if it exceeds the budget, and no row otherwise."""
-    (check,) = build.declared_checks(POLICY)[build.COSTS]
-    return check.violations(unstored_cost_report(spark, data_dir))
+    (check,) = build.declared_checks(policy)[build.COSTS]
+    return check.violations(unstored_cost_report(spark, data_dir, policy))
 
 
-def dry_run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def dry_run_checks(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Run the declared checks on both cost models without storing them."""
     employees, activities = read_tables(spark, data_dir, "employees", "activities")
-    qualified = models.qualify(employees, POLICY)
-    costs = models.cost_report(qualified, activities, POLICY)
-    return build.check_models({build.QUALIFIED: qualified, build.COSTS: costs}, POLICY)
+    qualified = models.qualify(employees, policy)
+    costs = models.cost_report(qualified, activities, policy)
+    return build.check_models({build.QUALIFIED: qualified, build.COSTS: costs}, policy)
 
 
-def _violations(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _violations(spark: SparkSession, data_dir: str, policy: Policy, name: str) -> DataFrame:
     (check,) = (check for check in build.STAFF_CHECKS if check.name == name)
-    return check.violations(models.qualify(read_table(spark, data_dir, "employees"), POLICY))
+    return check.violations(models.qualify(read_table(spark, data_dir, "employees"), policy))

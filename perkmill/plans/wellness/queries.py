@@ -1,42 +1,54 @@
-"""The wellness reports, run on a data folder under the year-end policy."""
+"""The wellness reports, run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmill.periods import monthly_runs
+from perkmill.periods import runs_between
 from perkmill.plans.wellness import counting, entitlement
-from perkmill.policy import SCHEME_START, YEAR_END_POLICY
+from perkmill.policy import SCHEME_START, YEAR_END_POLICY, Policy
 from perkmill.sources.dataset import read_tables
 
 
-def wellness_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def wellness_progress(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Tell each employee what they still need, or since and until when they qualify."""
-    return entitlement.progress(*_sources(spark, data_dir), YEAR_END_POLICY)
+    return entitlement.progress(*_sources(spark, data_dir), policy)
 
 
-def wellness_day_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+def wellness_day_grants(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Expand each earned benefit into day credits for the leave system."""
-    return entitlement.day_grants(*_sources(spark, data_dir), YEAR_END_POLICY)
+    return entitlement.day_grants(*_sources(spark, data_dir), policy)
 
 
-def wellness_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def wellness_status_changes(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Replay every monthly run of the scheme and list who gains or loses the days."""
-    run_dates = [run.date() for run in monthly_runs(SCHEME_START, YEAR_END_POLICY.as_of)]
-    return entitlement.status_changes(*_sources(spark, data_dir), run_dates, YEAR_END_POLICY)
+    run_dates = [run.date() for run in runs_between(SCHEME_START, policy.as_of)]
+    return entitlement.status_changes(*_sources(spark, data_dir), run_dates, policy)
 
 
-def wellness_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def wellness_threshold_curve(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Show how beneficiaries and cost change with the threshold."""
-    return counting.threshold_curve(*_sources(spark, data_dir), YEAR_END_POLICY)
+    return counting.threshold_curve(*_sources(spark, data_dir), policy)
 
 
-def wellness_inflated_by_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def wellness_inflated_by_repeats(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Find who qualifies only through repeated uploads."""
-    return counting.inflated_by_repeats(*_sources(spark, data_dir), YEAR_END_POLICY)
+    return counting.inflated_by_repeats(*_sources(spark, data_dir), policy)
 
 
-def rehire_wellness(spark: SparkSession, data_dir: str) -> DataFrame:
+def rehire_wellness(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Find who qualifies once the ids that they held before a rehire are pooled."""
-    return counting.pooled_across_rehires(*_sources(spark, data_dir), YEAR_END_POLICY)
+    return counting.pooled_across_rehires(*_sources(spark, data_dir), policy)
 
 
 def _sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:

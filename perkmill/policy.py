@@ -2,12 +2,12 @@
 
 import tomllib
 from dataclasses import dataclass, field, fields
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from typing import Self
 
-from perkmill.periods import add_months, today
+from perkmill.periods import add_months, runs_between, today
 
 
 @dataclass(frozen=True)
@@ -83,6 +83,21 @@ class Policy:
         """The first day whose activities the cost models count."""
         return add_months(self.as_of, -self.window_months)
 
+    @property
+    def year_start(self) -> date:
+        """The first day of the year that ends on the reporting day."""
+        return add_months(self.as_of + timedelta(days=1), -12)
+
+    @property
+    def year_runs(self) -> list[datetime]:
+        """The twelve payroll runs of that year."""
+        return runs_between(self.year_start, self.as_of)
+
+    @property
+    def last_full_year(self) -> int:
+        """The last calendar year that is over at the end of the reporting day."""
+        return self.year_start.year
+
     @property
     def days_cost(self) -> Decimal:
         """The price of one person's wellness days."""
@@ -102,7 +117,6 @@ class Policy:
         return cls(**{name: tuple(v) if isinstance(v, list) else v for name, v in values.items()})
 
 
-# The named queries all report on the scheme year that closed on this day.
+# Unless they are given a policy, the named queries report on the year that closed on this day.
 YEAR_END_POLICY = Policy(as_of=date(2025, 1, 31))
-YEAR_START = date(2024, 2, 1)
 SCHEME_START = date(2023, 1, 1)

@@ -1,8 +1,8 @@
-"""The streaming jobs, each fed the whole of a data folder's logs, under the year-end policy."""
+"""The streaming jobs, each fed the whole of a data folder's logs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmill.policy import YEAR_END_POLICY
+from perkmill.policy import YEAR_END_POLICY, Policy
 from perkmill.sources.dataset import read_table
 from perkmill.sources.workspace import Workspace
 from perkmill.streaming.alerts import WellnessAlerts
@@ -22,61 +22,80 @@ TIME_COLUMNS = {
 }
 
 
-def stream_activity_change_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_activity_change_ingest(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Ingest the tracker's change stream into a typed log."""
-    return _replayed(_new(spark, ChangeIngest), data_dir, "activity_changes").result()
+    return _replayed(_new(spark, ChangeIngest, policy), data_dir, "activity_changes").result()
 
 
-def stream_bonus_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bonus_state(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Keep each changed employee's bonus current from the HR change stream."""
-    return _replayed(_new(spark, BonusState), data_dir, "hr_changes").result()
+    return _replayed(_new(spark, BonusState, policy), data_dir, "hr_changes").result()
 
 
-def stream_wellness_with_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_wellness_with_retractions(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Keep eligibility right while activities are added, deleted or moved."""
-    job = _new(spark, RetractingCounts)
+    job = _new(spark, RetractingCounts, policy)
     job.initialize(read_table(spark, data_dir, "activities"))
     return _replayed(job, data_dir, "activity_changes").result()
 
 
-def stream_activity_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_activity_file_counts(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Keep each person's count current as activity files arrive."""
-    job = _new(spark, FileCounts)
+    job = _new(spark, FileCounts, policy)
     replay_files(job, read_table(spark, data_dir, "activity_csv_records"))
     return job.result()
 
 
-def stream_live_site_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_site_costs(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Keep each site's cost current as activities arrive, and watch the budget."""
-    job = _new(spark, SiteCosts)
+    job = _new(spark, SiteCosts, policy)
     job.initialize(read_table(spark, data_dir, "employees"))
     return _replayed(job, data_dir, "activities").result()
 
 
-def stream_wellness_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_wellness_alerts(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Put out one notice when a person reaches the threshold in a calendar year."""
-    return _replayed(_new(spark, WellnessAlerts), data_dir, "activities").result()
+    return _replayed(_new(spark, WellnessAlerts, policy), data_dir, "activities").result()
 
 
-def stream_weekly_sport_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_sport_totals(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Keep weekly totals per sport, counting late uploads apart."""
-    return _replayed(_new(spark, WeeklyTotals), data_dir, "activities").result()
+    return _replayed(_new(spark, WeeklyTotals, policy), data_dir, "activities").result()
 
 
-def stream_upload_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_bursts(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Spot sittings in which an account uploads enough for the wellness days."""
-    job = _replayed(_new(spark, UploadBursts), data_dir, "activities")
+    job = _replayed(_new(spark, UploadBursts, policy), data_dir, "activities")
     job.end()
     return job.result()
 
 
-def stream_commute_claim_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_commute_claim_evidence(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
     """Match claims of an active commute with the activities that follow them."""
-    return _replayed(_new(spark, ClaimEvidence), data_dir, "hr_changes", "activities").result()
+    job = _new(spark, ClaimEvidence, policy)
+    return _replayed(job, data_dir, "hr_changes", "activities").result()
 
 
-def _new[Job: StreamJob](spark: SparkSession, kind: type[Job]) -> Job:
-    return kind(spark, Workspace(spark, "stream").root, YEAR_END_POLICY)
+def _new[Job: StreamJob](spark: SparkSession, kind: type[Job], policy: Policy) -> Job:
+    return kind(spark, Workspace(spark, "stream").root, policy)
 
 
 def _replayed[Job: StreamJob](job: Job, data_dir: str, *tables: str) -> Job:

@@ -143,6 +143,15 @@ def test_a_query_shows_its_rows_and_leaves_no_working_files(spark, run, capsys):
     assert list_names(spark, working) == before
 
 
+def test_a_query_follows_the_policy_options(run, stored):
+    options = "--as-of 2024-06-10 --threshold 3 --target {out}/changes"
+    assert run(f"query wellness_status_changes --data {{data}} {options}") == 0
+    gains = stored("changes").where("status_change = 'gained'")
+    extremes = gains.selectExpr("string(max(run_date))", "min(activity_count)")
+    assert rows_of(extremes) == [("2024-05-15", 3)]
+    assert run(f"query weekly_streaks --data {{data}} {options}") == 0
+
+
 def test_every_query_is_listed_and_documented_with_its_purpose(run, capsys):
     assert run("list") == 0
     lines = capsys.readouterr().out.splitlines()

@@ -16,6 +16,21 @@ def test_the_window_of_a_leap_day_starts_on_the_28th():
     assert Policy(as_of=date(2024, 2, 29)).window_start == date(2023, 2, 28)
 
 
+@pytest.mark.parametrize(
+    ("as_of", "year_start", "last_full_year"),
+    [
+        (date(2025, 1, 31), date(2024, 2, 1), 2024),
+        (date(2024, 12, 31), date(2024, 1, 1), 2024),
+        (date(2024, 12, 14), date(2023, 12, 15), 2023),
+        (date(2025, 2, 28), date(2024, 3, 1), 2024),
+    ],
+)
+def test_the_year_up_to_the_reporting_day_has_twelve_runs(as_of, year_start, last_full_year):
+    policy = Policy(as_of=as_of)
+    assert (policy.year_start, policy.last_full_year) == (year_start, last_full_year)
+    assert len(policy.year_runs) == 12
+
+
 def test_a_file_overrides_only_what_it_names(tmp_path):
     path = tmp_path / "policy.toml"
     path.write_text(
