@@ -47,7 +47,7 @@ def working_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[None]:
+def scratch_space(spark: SparkSession) -> Iterator[str]:
     """Gather the working files of a block in a new folder, which is removed when it ends.
 
     DataFrames made inside the block may read those files, so store them before leaving it.
@@ -55,7 +55,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
     with ExitStack() as on_leaving:
         folder = on_leaving.enter_context(temporary_folder(spark, working_folder(spark)))
         on_leaving.callback(_current.reset, _current.set(_Space(folder, on_leaving)))
-        yield
+        yield folder
 
 
 def on_leaving_scratch_space(clean_up: Callable[[], object]) -> None:

@@ -1,7 +1,7 @@
 """Replaying stored logs through a streaming job, to backfill its tables.
 
 The log is cut into consecutive parts. Each part is moved into a watched folder, and the job is
-started from its checkpoint to work it off.
+started from its checkpoint to work it off. Afterwards the job can go on with a live folder.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from perkmill.operators.blocks import quantile_cuts
 from perkmill.sources.csv_archive import restore_files
 from perkmill.sources.filesystem import exists, make_folder, move
-from perkmill.sources.workspace import Workspace
+from perkmill.sources.scratch import scratch_space
 from perkmill.streaming.job import StreamJob
 
 BATCHES = 3
@@ -22,28 +22,28 @@ BATCHES = 3
 
 def replay_logs(job: StreamJob, *logs: tuple[DataFrame, str], batches: int = BATCHES) -> None:
     """Feed one log per source of the job, each given with its time column, in time order."""
-    workspace = Workspace(job.spark, "replay")
     times = reduce(DataFrame.union, (rows.select(F.col(time).alias("at")) for rows, time in logs))
     cuts = quantile_cuts(times, F.col("at"), batches)
-    folders = [workspace.folder(f"log-{number}") for number in range(len(logs))]
-    for (rows, time), schema, folder in zip(logs, job.sources, folders, strict=True):
-        batch_no = _batch_no(F.col(time), cuts).alias("subfolder")
-        parts = rows.select(*StructType.fromDDL(schema).names, batch_no)
-        parts.write.partitionBy("subfolder").parquet(f"{folder}/waiting")
-    _deliver(job, folders, batches)
+    with scratch_space(job.spark) as scratch:
+        folders = [f"{scratch}/log-{number}" for number in range(len(logs))]
+        for (rows, time), schema, folder in zip(logs, job.sources, folders, strict=True):
+            batch_no = _batch_no(F.col(time), cuts).alias("subfolder")
+            parts = rows.select(*StructType.fromDDL(schema).names, batch_no)
+            parts.write.partitionBy("subfolder").parquet(f"{folder}/waiting")
+        _deliver(job, folders, len(cuts) + 1)
 
 
 def replay_files(job: StreamJob, archive: DataFrame, batches: int = BATCHES) -> None:
     """Feed the CSV files of an archive table, each file whole."""
-    folder = Workspace(job.spark, "replay").root
     ticket = F.crc32(F.col("file_name").cast("binary"))
     cuts = quantile_cuts(archive.select("file_name").distinct(), ticket, batches)
-    restore_files(archive, f"{folder}/waiting", subfolder=_batch_no(ticket, cuts))
-    _deliver(job, [folder], batches)
+    with scratch_space(job.spark) as folder:
+        restore_files(archive, f"{folder}/waiting", subfolder=_batch_no(ticket, cuts))
+        _deliver(job, [folder], len(cuts) + 1)
 
 
 def _batch_no(position: Column, cuts: Sequence[float]) -> Column:
-    return sum(((position.cast("double") > cut).cast("int") for cut in cuts), F.lit(0))
+    return sum((position.cast("double") > cut).cast("int") for cut in cuts)
 
 
 def _deliver(job: StreamJob, folders: Sequence[str], batches: int) -> None:

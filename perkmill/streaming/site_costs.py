@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.functions import rules
@@ -52,7 +52,7 @@ class SiteCosts(StreamJob):
         staff = self.staff.append(
             postings.agg(F.count("*").alias("hr_rows"), F.sum(bonus).alias("bonus_cost")), label
         )
-        free_days = F.when(rules.earns_days(F.lit(0), self.policy), F.col("hr_rows"))
+        free_days = F.when(self._days_for_all(), F.col("hr_rows"))
         self.sites.initialize(
             staff.groupBy("site_id").agg(
                 total("hr_rows").alias("employee_count"),
@@ -66,10 +66,11 @@ class SiteCosts(StreamJob):
         return counted.groupBy("employee_id").agg(F.count("*").alias("rows"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        earned = rules.earns_days("rows", self.policy) & ~rules.earns_days(F.lit(0), self.policy)
-        new = batch.where(earned).join(self.earners.read(), "employee_id", "anti")
+        earned = batch.where(rules.earns_days("rows", self.policy))
+        new = earned.join(self.earners.read(), "employee_id", "anti")
         gains = (
             self.staff.read()
+            .where(~self._days_for_all())
             .join(append_from_state(self.earners, new, label), "employee_id", "semi")
             .groupBy("site_id")
             .agg(F.sum("hr_rows").alias("wellness_count"))
@@ -84,6 +85,10 @@ class SiteCosts(StreamJob):
         cost = F.col("bonus_cost").cast("decimal(37,8)") + days
         return self.sites.read().withColumn("total_cost", cost)
 
+    def _days_for_all(self) -> Column:
+        """Whether the threshold is zero, so that everyone has the days from the start."""
+        return rules.earns_days(F.lit(0), self.policy)
+
     def _check_budget(self, label: str) -> None:
         cost = total("total_cost", COST_TOTAL)
         check = self.result().agg(

@@ -128,6 +128,14 @@ def test_a_notice_goes_out_when_it_falls_due_and_never_again(spark, tmp_path, fe
     assert rows_of(job.outbox.read_batch("1")) == rows_of(job.result()) == [notice]
 
 
+def test_a_backfilled_job_goes_on_with_a_live_folder(spark, tmp_path, feed):
+    job = WellnessAlerts(spark, str(tmp_path / "job"), TWO_ARE_ENOUGH)
+    earlier = ("a", 1, date(2024, 5, 1), *[None] * 5, utc(2024, 5, 1))
+    replay_logs(job, (table(spark, "activities", [earlier]), "uploaded_at"))
+    feed(job, ("b", 0))
+    assert rows_of(job.result(), "activity_id") == [("b",)]
+
+
 def test_a_job_that_keeps_running_follows_each_arrival(spark, tmp_path):
     job, inbox = BonusState(spark, str(tmp_path / "job"), YEAR_END_POLICY), tmp_path / "inbox"
     inbox.mkdir()
@@ -157,6 +165,13 @@ def test_the_budget_is_checked_after_each_batch(spark, tmp_path, feed, caplog):
         SiteCosts(spark, str(tmp_path / "job"), next_day).initialize(employees)
 
 
+def test_with_a_threshold_of_zero_everyone_has_the_days_once(spark, tmp_path, feed):
+    job = SiteCosts(spark, str(tmp_path / "job"), replace(YEAR_END_POLICY, min_activities=0))
+    job.initialize(table(spark, "employees", [{"employee_id": 1}, {"employee_id": 2}]))
+    feed(job, ("a", 0))
+    assert rows_of(job.result(), "employee_count", "wellness_count") == [(2, 2)]
+
+
 def test_late_uploads_are_stored_whole_and_once(spark, tmp_path, feed):
     job = WeeklyTotals(spark, str(tmp_path / "job"), YEAR_END_POLICY)
     feed(job, ("just in time", 0), day=date(2024, 5, 13))
