@@ -1,19 +1,21 @@
 """Grouping people by what sport they do and for how long."""
 
 import math
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions.flags import present
+from perkmill.session import side_by_side
 from perkmill.sources.scratch import materialize
 
 # The activity type behind each share.
 SHARES = {"run_share": "Course à pied", "bike_share": "Vélo", "walk_share": "Marche"}
 LONGEST_MINUTES = 360
-PEOPLE_PER_TASK = 25_000
+PEOPLE_PER_TASK = 50_000
 FEWEST_TASKS = 4
 MOST_TASKS = 20_000
 
@@ -31,11 +33,12 @@ def sport_profiles(activities: DataFrame) -> DataFrame:
     )
 
 
-def segment_people(activities: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """The sport profiles with a k-means `segment`.
+def segment_people(activities: DataFrame, segments: int = 5, attempts: int = 3) -> DataFrame:
+    """The sport profiles with a k-means `segment`, from the best of a few seeded attempts.
 
-    The seeding samples partition by partition. Laying the people out by their id alone makes the
-    result the same whatever the order of the log or the size of the cluster.
+    About one attempt in six settles on clearly looser segments. The seeding samples partition by
+    partition, so laying the people out by their id alone makes the result the same whatever the
+    order of the log or the size of the cluster.
     """
     profiles = materialize(sport_profiles(activities))
     people = profiles.count()
@@ -43,6 +46,25 @@ def segment_people(activities: DataFrame, segments: int = 5, seed: int = 0) -> D
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES, "mean_hours")))
     tasks = min(max(math.ceil(people / PEOPLE_PER_TASK), FEWEST_TASKS), MOST_TASKS)
-    laid_out = points.repartition(tasks, "employee_id").sortWithinPartitions("employee_id")
+    laid_out = (
+        points.repartition(tasks, "employee_id")
+        .sortWithinPartitions("employee_id")
+        .select("features")
+        .persist()
+    )
+    try:
+        fits = [partial(_fit, laid_out, segments, seed) for seed in range(attempts)]
+        best = min(side_by_side(activities.sparkSession, *fits), key=_shortcomings)
+    finally:
+        laid_out.unpersist()
+    return best.transform(points).drop("features")
+
+
+def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     kmeans = KMeans(k=segments, seed=seed, initSteps=4, maxIter=100, predictionCol="segment")
-    return kmeans.fit(laid_out).transform(points).drop("features")
+    return kmeans.fit(points)
+
+
+def _shortcomings(model: KMeansModel) -> tuple[int, float]:
+    """Fewest unused segments first, then the tightest fit, ignoring floating-point noise."""
+    return model.summary.clusterSizes.count(0), float(f"{model.summary.trainingCost:.6e}")

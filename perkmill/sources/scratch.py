@@ -1,7 +1,7 @@
 """Working storage in the shared folder that the cluster names in `spark.checkpoint.dir`.
 
-Whatever a job reads more than once is written there, so it outlives any executor. Everything of
-one Spark application lies under `perkmill/<application id>`.
+A job's intermediate results are written there, so they outlive any executor. Everything of one
+Spark application lies under `perkmill/<application id>`.
 """
 
 import tempfile
