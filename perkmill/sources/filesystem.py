@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # Names that Spark's file writers leave at the top of an output folder.
 _WRITER_OUTPUT = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging-.*)")
@@ -36,6 +37,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def path_below(spark: SparkSession, folder: str, address: Column) -> Column:
+    """The plain path, from a folder down, of a file whose address one of Spark's readers gave."""
+    system, located = _locate(spark, folder)
+    depth = system.makeQualified(located).depth()
+    below = F.regexp_replace(address, rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/?", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, located = _locate(spark, folder)
