@@ -41,13 +41,17 @@ def per_text(
 
 
 def per_value(kernel: Callable[[pa.Array], pa.Array], value: Column, returns: str) -> Column:
-    """A column computed from Arrow batches of another."""
+    """A column computed from Arrow batches of another, once however often it is used.
+
+    Spark copies a Python function into each other one that reads its result, unless it is declared
+    nondeterministic. The kernels are deterministic all the same.
+    """
     _bound_batches(SparkSession.active())
 
     def apply(values: pa.Array) -> pa.Array:
         return kernel(values)
 
-    return F.arrow_udf(apply, returns)(value)
+    return F.arrow_udf(apply, returns).asNondeterministic()(value)
 
 
 def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from perkmill.llm.arrays import bounds_of, lists
 from perkmill.llm.byte_pairs import BytePairCodec, halves
-from perkmill.llm.tasks import BATCH_BYTES, fingerprint, per_text, per_value, utf8
+from perkmill.llm.tasks import MIB, fingerprint, per_text, per_value, utf8
 
 _IDS = "array<int>"
+# Enough text for most words to repeat, at some tens of megabytes of working memory.
+_SLICE_BYTES = 3 * MIB
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec, leaf_bytes: int = 32_768) -> DataFrame:
@@ -29,7 +31,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, leaf_bytes: int = 32
         raise ValueError("leaf_bytes must be positive")
     rows, text = docs.select("doc_id", "text"), F.col("text")
     is_long = F.length(utf8(text)) > leaf_bytes
-    ids = per_text(codec.encode, text, _IDS, BATCH_BYTES)
+    ids = per_text(codec.encode, text, _IDS, _SLICE_BYTES)
     short = rows.where(~is_long).select("doc_id", ids.alias("ids"))
     return short.union(_encode_by_halves(rows.where(is_long), codec, leaf_bytes))
 
@@ -52,7 +54,7 @@ def _encode_by_halves(rows: DataFrame, codec: BytePairCodec, leaf_bytes: int) ->
         .groupBy(*row, "place", "leaf")
         .agg(F.count("*").alias("copies"))
     )
-    tokens = per_text(codec.encode_marked, F.col("leaf"), _IDS, BATCH_BYTES)
+    tokens = per_text(codec.encode_marked, F.col("leaf"), _IDS, _SLICE_BYTES)
     ids = per_value(partial(_concatenate, codec), F.col("leaves.tokens"), _IDS)
     return (
         leaves.select(*row, "copies", F.struct("place", tokens.alias("tokens")).alias("leaf"))
