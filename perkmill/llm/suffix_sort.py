@@ -61,7 +61,8 @@ class Suffixes:
         """Sort within the bounds of each non-empty group.
 
         Neighbours in the result are then compared byte by byte, which proves both the order and
-        the shared lengths. Had a hash collision misled the sort, it is redone without hashes.
+        the shared lengths. Had a hash collision made the merge misplace or lose a suffix, the sort
+        is redone without hashes.
         """
         for extension in (self._hashed_extension, self._bytewise_extension):
             order = self._mergesort(groups, extension)
@@ -69,7 +70,7 @@ class Suffixes:
             shared = self._bytewise_extension(previous, order)
             misplaced = self._difference(previous, order, shared) > 0
             shared[groups[:-1]], misplaced[groups[:-1]] = -1, False
-            if not misplaced.any():
+            if not misplaced.any() and np.bincount(order, minlength=len(order)).all():
                 break
         return SuffixArray(np.argsort(order), shared)
 
