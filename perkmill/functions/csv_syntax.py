@@ -1,4 +1,8 @@
-"""Cutting CSV text into records and fields."""
+"""Cutting CSV text into records and fields.
+
+A quote opens a field only at the field's start, and the first one that is not doubled must end it.
+Any other quote, such as the inch mark of `VTT 26"`, is an ordinary character.
+"""
 
 import re
 from dataclasses import dataclass
@@ -6,10 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A record ends at a line break outside quotes. A last quote that never closes joins nothing, and a
-# byte order mark is not part of the first record.
-_RECORD = r'\G(?:\A\x{FEFF})?+((?:"[^"]*"|[^"\r\n]+|\r(?!\n)|")*+)(?:\r?\n|\z)'
-_INSIDE_QUOTES = '(?:[^"]+|"")*+'
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
 
 
 @dataclass(frozen=True)
@@ -31,9 +32,11 @@ def decode(raw: Column, dialect: Dialect) -> Column:
     return F.decode(raw.cast("binary"), dialect.encoding)
 
 
-def split_records(text: Column) -> Column:
-    """The records of a text, without their line ends; empty lines give empty records."""
-    return F.regexp_extract_all(text, F.lit(_RECORD))
+def split_records(text: Column, dialect: Dialect) -> Column:
+    """The records of a text whose every line is ended, without their line ends."""
+    separator = re.escape(dialect.separator)
+    field = rf'(?>"{_INSIDE_QUOTES}"(?={separator}|\r?\n)|(?:[^{separator}\r\n]++|\r(?!\n))*+)'
+    return F.regexp_extract_all(text, F.lit(rf"\G({field}(?:{separator}{field})*+)\r?\n"))
 
 
 def split_fields(record: Column, dialect: Dialect) -> Column:
@@ -50,13 +53,15 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def has_open_quote(text: Column) -> Column:
-    """Whether text holds an odd number of quotes."""
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+def leaves_quote_open(record: Column, dialect: Dialect) -> Column:
+    """Whether the start of a record ends inside a quoted field."""
+    separator = re.escape(dialect.separator)
+    last_field = rf'"{_INSIDE_QUOTES}"?\z'
+    whole_field = rf'(?:"{_INSIDE_QUOTES}"|(?!{last_field})[^{separator}]*+){separator}'
+    return record.contains('"') & record.rlike(rf'\A(?:{whole_field})*+"{_INSIDE_QUOTES}\z')
 
 
-def has_stray_quote(record: Column, dialect: Dialect) -> Column:
-    """Whether a quote never closes, or has joined lines outside a quoted field."""
-    other = f"[^{re.escape(dialect.separator)}]"
-    unquoted_part = F.regexp_replace(record, f'"(?<!{other}"){_INSIDE_QUOTES}"(?!{other})', "")
-    return has_open_quote(record) | (record.contains("\n") & unquoted_part.contains("\n"))
+def ends_record(line: Column, dialect: Dialect) -> Column:
+    """Whether a line that began inside a quoted field would close it and leave no other open."""
+    closes = line.rlike(rf'\A{_INSIDE_QUOTES}"(?:{re.escape(dialect.separator)}|\z)')
+    return line.contains('"') & closes & ~leaves_quote_open(F.concat(F.lit('"'), line), dialect)

@@ -38,6 +38,11 @@ def normalize_key(key: Column) -> Column:
     return F.lower(key.cast("string"))
 
 
+def numeric_key(key: Column) -> Column:
+    """`normalize_key`, but digits with spaces around them stand for their value, however long."""
+    return F.regexp_replace(normalize_key(key), r"^ *+(?:0(?=[0-9]))*+([0-9]++) *+\z", "$1")
+
+
 def loose_key(key: Column) -> Column:
     """A text id without its padding and leading zeros."""
     return F.regexp_replace(strip_space(key), "^0+(?=.)", "")

@@ -3,19 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.functions.csv_syntax import Dialect
 from perkmill.functions.headers import ascii_name, unicode_name
-from perkmill.plans.ingest.feeds import hr_feed
-from perkmill.policy import Policy
-from perkmill.sources.csv_feeds import judge_files, raw_headers
+from perkmill.sources.csv_feeds import Delivery, raw_headers
 
 
-def cleaned_headers(headers: DataFrame, dialect: Dialect) -> DataFrame:
+def cleaned_headers(headers: DataFrame) -> DataFrame:
     """Each column of each file under both naming rules; `clash` marks equal payroll names."""
     name = F.get("names", "index")
     namesakes = F.size("names") - F.size(F.array_remove("names", name))
     return (
-        headers.withColumn("fields", raw_headers(dialect))
+        headers.withColumn("fields", raw_headers())
         .withColumn("names", F.transform("fields", ascii_name))
         .select("file_name", "names", F.posexplode("fields").alias("index", "raw_header"))
         .select(
@@ -29,9 +26,9 @@ def cleaned_headers(headers: DataFrame, dialect: Dialect) -> DataFrame:
     )
 
 
-def hr_acceptance(chunks: DataFrame, policy: Policy) -> DataFrame:
+def hr_acceptance(hr: Delivery) -> DataFrame:
     """What a payroll run would make of each HR file, with the counts behind the verdict."""
-    return judge_files(chunks, hr_feed(policy)).select(
+    return hr.files.select(
         "file_name",
         "data_records",
         "short_records",

@@ -1,52 +1,78 @@
 """Typed rows out of folders of delivered files."""
 
 import logging
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.functions.parsing import parse_date, parse_integer, parse_money, parse_number
-from perkmill.functions.text import normalize_key
+from perkmill.functions.text import normalize_key, numeric_key
 from perkmill.plans.ingest.feeds import ACTIVITY_FEED, ROSTER_FEED, SPORT_FEED, hr_feed
 from perkmill.policy import Policy
 from perkmill.session import side_by_side
 from perkmill.sources.csv_feeds import Delivery, Feed, read_delivery
-from perkmill.sources.csv_files import read_chunks
+from perkmill.sources.csv_files import read_files
 from perkmill.sources.filesystem import require_path
 from perkmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
-def read_folder(spark: SparkSession, folder: str, feed: Feed) -> Delivery:
+@dataclass(frozen=True)
+class Reading:
+    """How to take the values in delivered files.
+
+    Attributes:
+        missing_values: Further words that stand for a missing value.
+        numeric_ids: Whether ids made of digits match by value, so that `007 ` is `7`.
+    """
+
+    missing_values: tuple[str, ...] = ()
+    numeric_ids: bool = False
+
+    def employee_id(self) -> Column:
+        """A record's id in the form in which it is matched."""
+        key = numeric_key if self.numeric_ids else normalize_key
+        return key(F.col("employee_id")).alias("employee_id")
+
+
+def read_folder(
+    spark: SparkSession, folder: str, feed: Feed, reading: Reading = Reading()
+) -> Delivery:
     """A feed's fields, as text, from the files in a folder. A missing folder is an error."""
     require_path(spark, folder)
-    return read_delivery(read_chunks(spark, [folder], feed.dialect), feed)
+    feed = replace(feed, missing_values=(*feed.missing_values, *reading.missing_values))
+    return read_delivery(read_files(spark, [folder], feed.dialect), feed)
 
 
-def load_hr_files(spark: SparkSession, folder: str, policy: Policy) -> Delivery:
+def load_hr_files(
+    spark: SparkSession, folder: str, policy: Policy, reading: Reading = Reading()
+) -> Delivery:
     """HR records of the accepted files. `km_defaulted` marks files without a distance column."""
-    delivery = read_folder(spark, folder, hr_feed(policy))
-    rows = delivery.rows.select(
-        "file_name",
-        normalize_key(F.col("employee_id")).alias("employee_id"),
+    delivery = read_folder(spark, folder, hr_feed(policy), reading)
+    return replace(delivery, rows=delivery.rows.select("file_name", *typed_hr_fields(reading)))
+
+
+def typed_hr_fields(reading: Reading) -> list[Column | str]:
+    """The fields of a record of the HR feed, as their types."""
+    return [
+        reading.employee_id(),
         parse_money(F.col("gross_salary")).alias("gross_salary"),
         "home_address",
         "commute_mode",
         parse_number(F.col("commute_km")).alias("commute_km"),
         F.col("position.commute_km").isNull().alias("km_defaulted"),
-    )
-    return replace(delivery, rows=rows)
+    ]
 
 
-def load_activity_files(spark: SparkSession, folder: str) -> Delivery:
+def load_activity_files(spark: SparkSession, folder: str, reading: Reading = Reading()) -> Delivery:
     """Activity records of the accepted files. A value that does not fit its type becomes null."""
-    delivery = read_folder(spark, folder, ACTIVITY_FEED)
+    delivery = read_folder(spark, folder, ACTIVITY_FEED, reading)
     rows = delivery.rows.select(
         "file_name",
         "activity_id",
-        normalize_key(F.col("employee_id")).alias("employee_id"),
+        reading.employee_id(),
         parse_date(F.col("activity_date")).alias("activity_date"),
         "activity_type",
         parse_integer(F.col("duration_min")).alias("duration_min"),
@@ -58,21 +84,27 @@ def load_activity_files(spark: SparkSession, folder: str) -> Delivery:
 
 
 def load_payroll_files(
-    spark: SparkSession, hr_folder: str, activity_folder: str, policy: Policy
+    spark: SparkSession,
+    hr_folder: str,
+    activity_folder: str,
+    policy: Policy,
+    reading: Reading = Reading(),
 ) -> list[Delivery]:
     """The HR and the activity files, loaded at the same time once both folders are found."""
     require_path(spark, hr_folder)
     require_path(spark, activity_folder)
     return side_by_side(
         spark,
-        lambda: load_hr_files(spark, hr_folder, policy),
-        lambda: load_activity_files(spark, activity_folder),
+        lambda: load_hr_files(spark, hr_folder, policy, reading),
+        lambda: load_activity_files(spark, activity_folder, reading),
     )
 
 
-def load_declared_sports(spark: SparkSession, folder: str) -> Delivery:
+def load_declared_sports(
+    spark: SparkSession, folder: str, reading: Reading = Reading()
+) -> Delivery:
     """Answers to the sport questionnaire, as written. Over-long records are skipped."""
-    delivery = read_folder(spark, folder, SPORT_FEED)
+    delivery = read_folder(spark, folder, SPORT_FEED, reading)
     rows = delivery.rows.select("file_name", "employee_id", "declared_sport")
     return replace(delivery, rows=rows)
 

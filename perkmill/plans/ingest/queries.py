@@ -9,7 +9,7 @@ from perkmill.functions.csv_syntax import COMMA_UTF8, SEMICOLON_LATIN1
 from perkmill.plans.ingest import export, inspection, loads
 from perkmill.plans.ingest.sport_catalog import sport_catalog
 from perkmill.policy import YEAR_END_POLICY, Policy
-from perkmill.sources.csv_archive import archived_chunks, archived_headers, restore_files
+from perkmill.sources.csv_archive import archived_headers, restore_files
 from perkmill.sources.dataset import read_table, table_path
 from perkmill.sources.tables import ParquetTable, publish
 from perkmill.sources.workspace import Workspace
@@ -56,10 +56,10 @@ def hr_roster_tolerant_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_header_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what both naming rules make of every column of every file."""
     per_feed = (
-        inspection.cleaned_headers(feed_headers(spark, data_dir, feed), dialect).select(
+        inspection.cleaned_headers(feed_headers(spark, data_dir, feed)).select(
             F.lit(feed).alias("feed"), "*"
         )
-        for feed, dialect in DIALECTS.items()
+        for feed in DIALECTS
     )
     return reduce(DataFrame.unionByName, per_feed)
 
@@ -68,8 +68,8 @@ def hr_file_acceptance(
     spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
 ) -> DataFrame:
     """Judge every HR file before a payroll run."""
-    chunks = archived_chunks(read_table(spark, data_dir, "hr_csv_records"), DIALECTS["hr"])
-    return inspection.hr_acceptance(chunks, policy)
+    delivery = loads.load_hr_files(spark, restored_folder(spark, data_dir, "hr"), policy)
+    return inspection.hr_acceptance(delivery)
 
 
 def activities_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from perkmill.sql_fragments import SPACE, stripped
 
+MISSING_WORDS = "'', 'NA', 'N/A', 'NULL', 'NaN'"
 _LATIN1 = """coalesce(array_to_string(list_transform(regexp_extract_all(hex(raw_record), '..'),
     lambda byte: chr(('0x' || byte)::INT)), ''), '')"""
 _DIALECTS = {"hr": (_LATIN1, ";"), "activity": ("raw_record", ","), "sport": (_LATIN1, ";")}
@@ -33,7 +34,7 @@ def _records(feed: str, naming: str = _ASCII) -> str:
 def _field(*names: str) -> str:
     position = ", ".join(f"list_position(names, '{name}')" for name in names)
     value = f"fields[least({position})]"
-    return f"(CASE WHEN {value} NOT IN ('', 'NA', 'N/A', 'NULL', 'NaN') THEN {value} END)"
+    return f"(CASE WHEN {value} NOT IN ({MISSING_WORDS}) THEN {value} END)"
 
 
 def _typed(text: str, pattern: str, as_type: str) -> str:

@@ -17,6 +17,7 @@ from perkmill.policy import YEAR_END_POLICY, Policy
 from perkmill.sources.csv_export import read_csv, write_csv
 from perkmill.sources.csv_feeds import Feed, raw_headers, with_layout
 from perkmill.sources.dataset import read_table, table_path
+from perkmill.sources.filesystem import qualified
 from perkmill.sources.tables import open_table, publish
 from perkmill.sources.workspace import Workspace
 
@@ -39,8 +40,10 @@ def roster_file_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the raw HR table the way a job opens a table named on the command line."""
-    return open_table(table_path(data_dir, "employees")).read(spark)
+    """Register the raw HR files in the catalog, and read the table by its name."""
+    name = Workspace(spark, "steps").table("employees").name
+    spark.catalog.createTable(name, qualified(spark, table_path(data_dir, "employees")), "parquet")
+    return open_table(name).read(spark)
 
 
 def qualified_by_status(
@@ -88,7 +91,7 @@ def unicode_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def hr_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which header of each HR file is renamed to which column; null if it has none."""
     sources = [
-        F.get(raw_headers(HR_FEED.dialect), F.col("position")[field.name] - 1).alias(field.name)
+        F.get(raw_headers(), F.col("position")[field.name] - 1).alias(field.name)
         for field in HR_FEED.fields
     ]
     return with_layout(feed_headers(spark, data_dir, "hr"), HR_FEED).select("file_name", *sources)

@@ -36,16 +36,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def heap_per_task(spark: SparkSession) -> int:
-    """About how many bytes each running task can count on. Executors of unstated size run eight."""
-    context = spark.sparkContext
-    if is_local(spark):
-        heap, tasks = "spark.driver.memory", context.defaultParallelism
-    else:
-        heap, tasks = "spark.executor.memory", int(spark.conf.get("spark.executor.cores", "8"))
-    return context._jsc.getConf().getSizeAsMb(heap, "1g") * 2**20 // tasks
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put back what was there."""

@@ -6,42 +6,21 @@ A file's header is its record with the lowest number.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkmill.functions.csv_syntax import Dialect, decode
+from perkmill.functions.csv_syntax import Dialect, decode, split_fields
 from perkmill.session import shuffle_partitions
-from perkmill.sources.csv_files import LINES_PER_CHUNK
+from perkmill.sources.csv_files import NAME_PART
 
-# Parts are worth a file of their own, yet small enough to be read whole.
+# Parts are worth a file of their own, yet small enough for one task to sort.
 FEWEST_PER_PART = 5_000
 MOST_PER_PART = 200_000
 
 
 def archived_headers(archive: DataFrame, dialect: Dialect) -> DataFrame:
-    """The `header` of each `file_name`."""
-    header = decode(F.min_by("raw_record", "record_no"), dialect)
+    """The fields of the `header` of each `file_name`."""
+    header = split_fields(decode(F.min_by("raw_record", "record_no"), dialect), dialect)
     return archive.groupBy("file_name").agg(header.alias("header"))
 
 
-def archived_chunks(archive: DataFrame, dialect: Dialect) -> DataFrame:
-    """The files as chunks, like those that `read_chunks` makes of real files."""
-    record = F.col("record")
-    parts = (
-        _in_parts(archive, LINES_PER_CHUNK)
-        .withColumn("record", decode(F.col("raw_record"), dialect))
-        .groupBy("file_name", "part")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("record_no", record)))["record"].alias("records"),
-            F.max(~F.is_valid_utf8(record)).alias("is_garbled"),
-        )
-    )
-    return parts.select(
-        F.col("file_name").alias("file_id"),
-        "file_name",
-        F.get("records", 0).alias("header"),
-        F.slice("records", 2, LINES_PER_CHUNK).alias("records"),
-        "is_garbled",
-    )
-
-
 def restore_files(
     archive: DataFrame,
     folder: str,
@@ -51,17 +30,21 @@ def restore_files(
     """Write the files back into a new folder, in their own encoding.
 
     A large file is written by several tasks, in parts that each start with its header and that
-    `read_chunks` reads as one file. `subfolder`, an expression of the file name, optionally sorts
+    `read_files` reads as one file. Their folder is named by a digest, and the file's name, which
+    may be any text, is one more part. `subfolder`, an expression of the file name, optionally sorts
     the files into folders called `subfolder=<value>`.
     """
     layout = {} if subfolder is None else {"subfolder": subfolder}
-    layout |= {"delivery": F.url_encode("file_name"), "part": F.col("part")}
+    layout |= {"delivery": F.left(F.sha2("file_name", 256), F.lit(32)), "part": F.col("part")}
+    # A last carriage return is read as part of the line end, so one in the data gets another.
+    text = F.col("raw_record").cast("string")
+    line = F.when(text.endswith("\r"), F.concat(text, F.lit("\r"))).otherwise(text)
     (
         _in_parts(archive, records_per_part or _part_size(archive))
         .withColumns(layout)
         .repartition(*layout)
         .sortWithinPartitions(*layout, "record_no")
-        .select(*layout, F.col("raw_record").cast("string"))
+        .select(*layout, line.alias("line"))
         .write.partitionBy(*layout)
         .option("maxRecordsPerFile", 0)
         .text(folder, compression="none", lineSep="\n")
@@ -69,20 +52,27 @@ def restore_files(
 
 
 def _part_size(archive: DataFrame) -> int:
-    """Records per part, such that each task of the session gets a few parts to read."""
+    """Records per part, such that each task of the session gets a few parts to write."""
     even_share = archive.count() // (4 * shuffle_partitions(archive.sparkSession))
     return min(max(even_share, FEWEST_PER_PART), MOST_PER_PART)
 
 
 def _in_parts(archive: DataFrame, size: int) -> DataFrame:
-    """Add `part`, shared by up to `size` records, and repeat the header in each later part."""
-    part = F.floor(F.col("record_no") / size).alias("part")
-    records = archive.select("file_name", part, "record_no", "raw_record")
+    """Add `part`, shared by up to `size` records; a header for each later one; and the names."""
+    part = F.floor(F.col("record_no") / size).cast("string").alias("part")
+    records = archive.select("file_name", part, "record_no", F.col("raw_record").cast("string"))
     first = F.min_by(F.struct("record_no", "raw_record"), "record_no").alias("first")
-    headers = (
+    parts = (
         records.groupBy("file_name", "part")
         .agg(first)
         .withColumn("header", F.min("first").over(Window.partitionBy("file_name")))
-        .where("first.record_no > header.record_no")
     )
-    return records.union(headers.select("file_name", "part", "header.*"))
+    is_later = F.col("first.record_no") > F.col("header.record_no")
+    return records.union(
+        parts.select(
+            "file_name",
+            F.when(is_later, F.col("part")).otherwise(NAME_PART),
+            "header.record_no",
+            F.when(is_later, F.col("header.raw_record")).otherwise(F.hex("file_name")),
+        )
+    )

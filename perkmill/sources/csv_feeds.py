@@ -1,7 +1,7 @@
-"""Reading chunks of CSV records by each file's own header, and judging each file.
+"""Reading CSV records by each file's own header, and judging each file.
 
-The chunks are read twice: once for the verdicts, which come to one row per file, and once for the
-fields of the accepted files. Neither pass shuffles a record.
+Verdicts and rows both come from the fields that `read_files` has cut. Each record is joined to the
+layout of its file: one small stored row per file, which Spark broadcasts while it is small enough.
 """
 
 import logging
@@ -13,10 +13,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.functions.csv_syntax import Dialect, has_stray_quote, split_fields, unquote
-from perkmill.functions.evaluation import once
-from perkmill.functions.flags import labels_where, present
+from perkmill.functions.csv_syntax import Dialect, unquote
+from perkmill.functions.flags import labels_where
+from perkmill.functions.money import total
 from perkmill.functions.parsing import is_number
+from perkmill.sources.csv_files import CsvFiles
 from perkmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 ACCEPTED = "accepted"
 # Field contents that stand for a missing value, quoted or not.
 MISSING_VALUES = ("", "NA", "N/A", "NULL", "NaN")
+MAX_LOGGED_WARNINGS = 100
+_LISTS = ("columns_found", "missing_columns", "defaulted")
 
 # Groups of columns, each of which may read the ones before. They take hundreds of calls to the JVM
 # to build, and are needed for every pass and batch, so the functions that build them are cached.
@@ -54,13 +57,15 @@ class Feed:
     """One kind of delivered file.
 
     A file is refused for doubled headers or a malformed record, unless the feed is `tolerant`.
-    Then the first of equal headers counts and malformed records are skipped.
+    Then the first of equal headers counts and malformed records are skipped. A field that reads as
+    one of the `missing_values` is null.
     """
 
     dialect: Dialect
     clean_header: Callable[[Column], Column]
     fields: tuple[Field, ...]
     tolerant: bool = False
+    missing_values: tuple[str, ...] = MISSING_VALUES
 
 
 @dataclass(frozen=True)
@@ -69,12 +74,19 @@ class Delivery:
 
     Attributes:
         rows: The data records of the accepted files.
-        files: One row per file, as `judge_files` describes it.
+        files: One row per file with its `verdict`: `accepted`, or the first reason to refuse it.
+            The row also has the file's layout and its data, short, long and malformed records.
     """
 
     rows: DataFrame
     files: DataFrame
 
+    def verdicts(self) -> DataFrame:
+        """Every file with its verdict and the facts behind it, in columns that fit any table."""
+        lists = (F.array_join(name, ",").alias(name) for name in _LISTS)
+        counts = "data_records", "malformed_records"
+        return self.files.select("file_name", "verdict", *counts, *lists)
+
     def refused(self) -> DataFrame:
         """The files that contribute nothing, with the reason and the columns found."""
         refused = self.files.where(F.col("verdict") != ACCEPTED)
@@ -95,14 +107,17 @@ class Delivery:
         return self.files.select("file_name", F.explode(F.array_compact(texts)).alias("warning"))
 
     def log_warnings(self) -> None:
-        """Write the warnings to the log, holding one partition of them at a time."""
-        for file_name, warning in self.warnings().toLocalIterator():
+        """Log the first warnings and count the rest. All of them are rows of `warnings`."""
+        first = self.warnings().orderBy("file_name").take(MAX_LOGGED_WARNINGS)
+        for file_name, warning in first:
             log.warning("%s %s", file_name, warning)
+        if len(first) == MAX_LOGGED_WARNINGS:
+            log.warning("These are the first of %d warnings", self.warnings().count())
 
 
-def raw_headers(dialect: Dialect) -> Column:
+def raw_headers() -> Column:
     """The unquoted fields of a row's `header`."""
-    return F.transform(split_fields(F.col("header"), dialect), unquote)
+    return F.transform("header", unquote)
 
 
 def with_layout(files: DataFrame, feed: Feed) -> DataFrame:
@@ -114,23 +129,46 @@ def with_layout(files: DataFrame, feed: Feed) -> DataFrame:
     return _add(files, _layout(feed))
 
 
-def judge_files(chunks: DataFrame, feed: Feed) -> DataFrame:
-    """One row per file with its `verdict`: `accepted`, or the first reason to refuse it.
+def read_delivery(files: CsvFiles, feed: Feed) -> Delivery:
+    """Judge the files, log what is wrong with them, and return the accepted records.
 
-    The row also has the file's layout and its data, short, long and malformed records.
+    The rows have `file_id`, `file_name`, `position` and each field as text, null where missing.
     """
+    sources = materialize(with_layout(files.sources, feed))
+    layouts = sources.select("source", "file_id", "file_name", "position", "width")
+    records = _add(files.records.join(layouts, "source"), _parsing(feed))
+    judged = materialize(_judge(sources, records, feed))
+    rows = records.join(judged.where(F.col("verdict") != ACCEPTED), "file_id", "anti")
+    if feed.tolerant:
+        rows = rows.where(~F.col("malformed"))
+    names = [field.name for field in feed.fields]
+    delivery = Delivery(rows.select("file_id", "file_name", "position", *names), judged)
+    delivery.log_warnings()
+    return delivery
+
+
+def _judge(sources: DataFrame, records: DataFrame, feed: Feed) -> DataFrame:
     bad_numbers = [~is_number(F.col(field.name)) for field in feed.fields if field.numeric]
-    records = _records(chunks, feed)
-    files = records.groupBy("file_id", "file_name", "header").agg(
-        F.max("is_garbled").alias("is_garbled"),
-        F.count("record").alias("data_records"),
-        F.count_if(F.col("extra_fields") < 0).alias("short_records"),
-        F.count_if(F.col("extra_fields") > 0).alias("long_records"),
-        F.count_if("malformed").alias("malformed_records"),
-        F.count_if(reduce(or_, bad_numbers, F.lit(False))).alias("bad_number_records"),
+    kinds = {
+        "data_records": F.lit(True),
+        "short_records": F.col("extra_fields") < 0,
+        "long_records": F.col("extra_fields") > 0,
+        "malformed_records": F.col("malformed"),
+        "garbled_records": F.col("is_garbled"),
+        "bad_number_records": reduce(or_, bad_numbers, F.lit(False)),
+    }
+    counts = records.groupBy("source").agg(*(F.count_if(kinds[name]).alias(name) for name in kinds))
+    files = (
+        sources.join(counts, "source", "left")
+        .groupBy("file_id", "file_name", "is_hidden", "header", "width", "position", *_LISTS)
+        .agg(*(total(name).alias(name) for name in kinds))
     )
-    verdict = F.when(F.col("is_garbled"), "bad_encoding").when(
-        F.size("missing_columns") > 0, "missing_column"
+    is_garbled = (F.col("garbled_records") > 0) | ~F.is_valid_utf8(F.array_join("header", " "))
+    verdict = (
+        F.when(F.col("is_hidden"), "hidden_name")
+        .when(F.col("header").isNull(), "empty")
+        .when(is_garbled, "bad_encoding")
+        .when(F.size("missing_columns") > 0, "missing_column")
     )
     if not feed.tolerant:
         verdict = (
@@ -139,31 +177,7 @@ def judge_files(chunks: DataFrame, feed: Feed) -> DataFrame:
             .when(F.col("malformed_records") > 0, "stray_quote")
         )
     verdict = verdict.when(F.col("bad_number_records") > 0, "bad_number").otherwise(ACCEPTED)
-    return with_layout(files, feed).withColumn("verdict", verdict)
-
-
-def read_delivery(chunks: DataFrame, feed: Feed) -> Delivery:
-    """Judge the files, log what is wrong with them, and return the accepted records.
-
-    The rows have `file_id`, `file_name`, `position` and each field as text, null where missing.
-    """
-    files = materialize(judge_files(chunks, feed))
-    refused = files.where(F.col("verdict") != ACCEPTED).select("file_id")
-    records = _records(chunks.join(refused, "file_id", "anti"), feed).where(present("record"))
-    if feed.tolerant:
-        records = records.where(~F.col("malformed"))
-    names = [field.name for field in feed.fields]
-    delivery = Delivery(records.select("file_id", "file_name", "position", *names), files)
-    delivery.log_warnings()
-    return delivery
-
-
-def _records(chunks: DataFrame, feed: Feed) -> DataFrame:
-    """Each `record` with the feed's fields, its `extra_fields` and whether it is `malformed`.
-
-    The record is null for an empty line, and for a chunk without any.
-    """
-    return _add(chunks, _layout(feed) + _parsing(feed))
+    return files.withColumn("verdict", verdict)
 
 
 def _add(rows: DataFrame, steps: _Steps) -> DataFrame:
@@ -186,7 +200,7 @@ def _layout(feed: Feed) -> _Steps:
         if field.default is not None
     }
     return (
-        {"columns_found": F.transform(raw_headers(feed.dialect), feed.clean_header)},
+        {"columns_found": F.transform(raw_headers(), feed.clean_header)},
         {"position": F.struct(*map(position, feed.fields)), "width": F.size("columns_found")},
         {
             "missing_columns": labels_where(missing).cast("array<string>"),
@@ -203,16 +217,11 @@ def _parsing(feed: Feed) -> _Steps:
         return text if field.default is None else F.nvl2(position, text, F.lit(field.default))
 
     def unless_missing(text: Column) -> Column:
-        return F.when(~text.isin(*MISSING_VALUES), text)
+        return F.when(~text.isin(*feed.missing_values), text)
 
-    record = F.col("record")
     extra_fields = F.array_size("fields") - F.col("width")
-    malformed = (extra_fields > 0) | has_stray_quote(record, feed.dialect)
     return (
-        {"record": F.explode_outer("records")},
-        {"record": F.when(record != "", record)},
-        {"fields": once(split_fields(record, feed.dialect))},
-        {"extra_fields": extra_fields, "malformed": malformed},
+        {"extra_fields": extra_fields, "malformed": (extra_fields > 0) | F.col("is_open")},
         {field.name: cell(field) for field in feed.fields},
         {field.name: unless_missing(F.col(field.name)) for field in feed.fields},
     )

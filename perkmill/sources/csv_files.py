@@ -1,140 +1,217 @@
-"""CSV files as chunks: runs of whole records, each with the header of its file.
+"""The records of CSV files, each file with its own header.
 
 Spark's CSV reader applies one header to all files, cannot tell a short record from one with empty
 fields, and gives a whole file to one task as soon as a field may hold a line break. Deliveries
-need all three otherwise. A chunk carries all that it takes to parse its records, so that work
-needs neither a shuffle nor a join.
-
-Chunks have the columns `file_id`, `file_name`, `header`, `records` and `is_garbled`, which marks
-bytes that are not in the feed's encoding.
+need all three otherwise. So files of every size are read as lines, in parallel splits, and each
+line is cut into fields once, where it lies. Only headers and the lines of records with line breaks
+are shuffled.
 """
 
-import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perkmill.functions.csv_syntax import Dialect, decode, has_open_quote, split_records
-from perkmill.operators.joins import lookup
-from perkmill.session import heap_per_task
+from perkmill.functions import csv_syntax
+from perkmill.functions.csv_syntax import Dialect
+from perkmill.sources.filesystem import hidden_paths, input_paths, literal_path, plain_path
 from perkmill.sources.scratch import materialize
 
-# Parsing a file whole takes about ten times its size, and may fill a third of a task's memory.
-HEAP_PER_BYTE = 32
-LARGEST_WHOLE_FILE = 64 * 2**20
-LINES_PER_CHUNK = 2_000
-
-# Spark reads Parquet thousands of rows at a time, but never more than one row group.
-_FEW_CHUNKS_AT_A_TIME = {"parquet.block.row.count.limit": "16"}
-_COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
-# A file may come in parts that each repeat its header: `delivery=<file name>/part=<n>/<any name>`.
-_PART_SUFFIX = r"(/delivery=[^/]+)/part=[^/]+/[^/]+$"
-# Spark writes an empty folder name as this placeholder.
-_DELIVERY_PREFIX = "^delivery=(__HIVE_DEFAULT_PARTITION__$)?"
-
-
-def read_chunks(
-    spark: SparkSession,
-    paths: Sequence[str],
-    dialect: Dialect,
-    whole_file_bytes: int | None = None,
-) -> DataFrame:
-    """The chunks of the files at or below the paths.
-
-    A file of up to `whole_file_bytes`, by default what a task has the memory for, is one chunk. A
-    larger or compressed one is read as lines, in parallel splits, and cut into many.
+# A file may come as a folder of parts that each repeat its header: `delivery=<any>/part=<n>/<any>`.
+# The part of this name holds the file's own name instead, in hexadecimal.
+NAME_PART = "name"
+_PART = r"^(?s)(.*/delivery=[^/]+)/part=([^/]+)/[^/]+\z"
+_BLOCK_BITS = 10
+# In place of a line number: the quote was opened in an earlier block.
+_EARLIER = -1
+
+
+class CsvFiles(NamedTuple):
+    """Files cut into records. A `source` is one file, or one part of one.
+
+    Attributes:
+        sources: `source`, `file_id`, `file_name`, `is_hidden`, and the fields of the `header`,
+            which is null if nothing could be read.
+        records: `source`, the still quoted `fields` of each non-empty data record, whether it
+            `is_garbled` by bytes of another encoding, and whether it `is_open` at its end.
     """
-    if whole_file_bytes is None:
-        whole_file_bytes = min(heap_per_task(spark) // HEAP_PER_BYTE, LARGEST_WHOLE_FILE)
-    unpatterned = [re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path) for path in paths]
-    path = F.col("_metadata.file_path")
-    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~path.rlike(_COMPRESSED)
-    files = spark.read.text(unpatterned, wholetext=True, recursiveFileLookup=True).where(is_small)
-    chunks = _chunks(
-        files.select(path.alias("path"), F.lit(True).alias("starts_file"), "value"), dialect
+
+    sources: DataFrame
+    records: DataFrame
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], dialect: Dialect) -> CsvFiles:
+    """Read the files at or below the paths. Those that Spark passes over are still listed."""
+    text = spark.read.text([*map(literal_path, paths)], lineSep="\n", recursiveFileLookup=True)
+    lines = materialize(_cut_lines(text, dialect))
+    gathered = materialize(_lines_to_gather(lines))
+    mended = materialize(_join_lines(lines.join(gathered, "line_no"), dialect))
+    headers = mended.where("is_header").select("source", F.col("fields").alias("header"))
+    columns = ["source", "fields", "is_garbled", "is_open"]
+    whole = lines.join(gathered, "line_no", "anti").select(columns)
+    records = whole.union(mended.where(~F.col("is_header")).select(columns))
+    return CsvFiles(
+        _sources(input_paths(text), hidden_paths(spark, paths), headers),
+        records.where((F.size("fields") > 1) | (F.get("fields", 0) != "")),
     )
-    lines = spark.read.text(unpatterned, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    if not lines.isEmpty():
-        split = F.col("_metadata.file_block_start")
-        texts = _cut_between_records(lines.withColumns({"path": path, "split": split}))
-        headers = materialize(_chunks(texts.where("starts_file"), dialect).select("path", "header"))
-        chunks = chunks.unionByName(lookup(_chunks(texts, dialect).drop("header"), headers, "path"))
-    return _with_file(chunks).select("file_id", "file_name", "header", "records", "is_garbled")
-
-
-def _chunks(texts: DataFrame, dialect: Dialect) -> DataFrame:
-    """Undecoded texts as chunks. Only a text that `starts_file` knows its header."""
-    starts, text = F.col("starts_file"), F.col("text")
+
+
+def file_of(path: Column) -> Column:
+    """The path that all parts of a file share."""
+    return F.regexp_replace(path, _PART, "$1")
+
+
+def part_of(path: Column) -> Column:
+    """Which part of its file a path is; empty for a file that comes whole."""
+    return F.regexp_extract(path, _PART, 2)
+
+
+def _cut_lines(text: DataFrame, dialect: Dialect) -> DataFrame:
+    """Each line as if it were a record. Lines are numbered consecutively within their `split`."""
+    line = F.col("line")
+    has_return = line.endswith("\r")
+    bare = F.when(has_return, F.left(line, F.length(line) - 1)).otherwise(line)
     return (
-        texts.withColumn("text", decode(F.col("value"), dialect))
-        .withColumn("records", split_records(text))
+        text.withColumn("line", csv_syntax.decode(F.col("value"), dialect))
+        .withColumns({"line": bare, "line_end": F.when(has_return, "\r\n").otherwise("\n")})
         .select(
-            "path",
-            F.when(starts, F.get("records", 0)).alias("header"),
-            F.slice("records", F.when(starts, 2).otherwise(1), F.size("records")).alias("records"),
-            (~F.is_valid_utf8(text)).alias("is_garbled"),
+            _source(F.col("_metadata.file_path")),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("line_no"),
+            "line_end",
+            *_as_record(line, dialect),
+            csv_syntax.ends_record(line, dialect).alias("ends_record"),
         )
     )
 
 
-def _cut_between_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of large files into texts of whole records.
+def _as_record(text: Column, dialect: Dialect) -> list[Column]:
+    return [
+        csv_syntax.split_fields(text, dialect).alias("fields"),
+        (~F.is_valid_utf8(text)).alias("is_garbled"),
+        csv_syntax.leaves_quote_open(text, dialect).alias("is_open"),
+    ]
+
+
+def _source(address: Column) -> Column:
+    """A short key for a file's address, which Spark writes with or without an empty host."""
+    return F.xxhash64(F.replace(address, F.lit(":///"), F.lit(":/"))).alias("source")
 
-    A record with line breaks runs from one line with an odd number of quotes to the next. Counting
-    such lines per split tells every split how it starts, so each is handled by its own task. These
-    broken records are numbered through the file, which brings their lines together across splits.
+
+def _lines_to_gather(lines: DataFrame) -> DataFrame:
+    """The `line_no` of each header and each line of a longer record, with the record's `opener`.
+
+    Only the few lines that could open or close a quote matter. Each block of lines sums up what
+    they do to either state in which it might start, and one row per block then settles those
+    states along each file. A quote that never closes joins nothing.
     """
-    lines = lines.withColumn("odd", has_open_quote(F.col("value")).cast("bigint"))
-    in_split = Window.partitionBy("path", "split").orderBy("line_no")
-    odd_so_far = F.col("odd_before") + F.sum("odd").over(
-        in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    may_turn = F.col("is_open") | F.col("ends_record")
+    turn = F.when(may_turn, F.struct("line_no", "is_open", "ends_record"))
+    blocks = lines.groupBy("source", "split", F.shiftright("line_no", _BLOCK_BITS)).agg(
+        F.min("line_no").alias("first"),
+        F.max("line_no").alias("last"),
+        F.sort_array(F.collect_list(turn)).alias("turns"),
     )
-    closed_by = odd_so_far + odd_so_far % 2
-    is_broken = ((odd_so_far % 2 == 1) | (F.col("odd") == 1)) & (closed_by <= F.col("odd_in_file"))
-    chunk_no = F.floor(F.when(is_broken, closed_by).otherwise(F.col("line_no")) / LINES_PER_CHUNK)
-    starts_file = F.col("first_split") & (F.row_number().over(in_split) == 1)
-    texts = materialize(
-        lines.withColumn("line_no", F.monotonically_increasing_id())
-        .join(_splits(lines), ["path", "split"])
-        .withColumns({"is_broken": is_broken, "chunk_no": chunk_no, "starts_file": starts_file})
-        .withColumn("value", F.concat("value", F.lit("\n")))
-        .groupBy("path", "split", "is_broken", "chunk_no")
-        .agg(*_joined_by("line_no")),
-        **_FEW_CHUNKS_AT_A_TIME,
+    blocks = materialize(blocks.select("source", "split", "first", "last", "turns"))
+    first, walked = F.col("first"), F.col("walked")
+    runs = F.filter(
+        F.array_append(walked["runs"], _run(walked["opener"], F.col("last"))),
+        lambda run: run["opener"].isNotNull() & ~run["opener"].eqNullSafe(F.col("unclosed")),
     )
-    mended = texts.where("is_broken").groupBy("path", "chunk_no").agg(*_joined_by("split"))
-    return texts.where(~F.col("is_broken")).select(mended.columns).union(materialize(mended))
+    lone_header = F.col("starts_file") & ~F.array_contains("runs.opener", first)
+    with_header = F.when(lone_header, F.array_append("runs", _run(first, first)))
+    since = F.when(F.col("opener").between(first, F.col("last")), F.col("opener")).otherwise(first)
+    return (
+        blocks.join(_block_starts(blocks), "first")
+        .withColumn("walked", _walk(F.col("carried")))
+        .withColumn("runs", runs)
+        .select("first", "last", "starts_file", F.inline(with_header.otherwise(F.col("runs"))))
+        .select(
+            F.explode(F.sequence(since, "until")).alias("line_no"),
+            "opener",
+            (F.col("starts_file") & (F.col("opener") == first)).alias("starts_file"),
+        )
+    )
+
+
+def _run(opener: Column, until: Column) -> Column:
+    return F.struct(opener.alias("opener"), until.alias("until"))
+
+
+def _walk(opener: Column) -> Column:
+    """Follow a block's `turns`: the `runs` of lines that close, and the `opener` left open."""
+
+    def step(state: Column, turn: Column) -> Column:
+        opener, runs = state["opener"], state["runs"]
+        closes = opener.isNotNull() & turn["ends_record"]
+        still_open = F.when(~closes, F.coalesce(opener, F.when(turn["is_open"], turn["line_no"])))
+        closed = F.when(closes, F.array_append(runs, _run(opener, turn["line_no"]))).otherwise(runs)
+        return F.struct(still_open.alias("opener"), closed.alias("runs"))
+
+    state = "struct<opener: bigint, runs: array<struct<opener: bigint, until: bigint>>>"
+    return F.aggregate("turns", F.struct(opener, F.array()).cast(state), step)
 
 
-def _splits(lines: DataFrame) -> DataFrame:
-    """One row per split, with the odd lines before it and in its whole file."""
-    file = Window.partitionBy("path")
-    so_far = file.orderBy("split")
+def _block_starts(blocks: DataFrame) -> DataFrame:
+    """For each block, the opener `carried` into it and the one that its file leaves `unclosed`.
+
+    A block either keeps the state, flips it or sets it. So the state after it is the last one set,
+    flipped once for each flipping block since.
+    """
+    in_file = Window.partitionBy("source").orderBy("split", "first")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opens, stays_open = F.isnotnull("if_closed"), F.isnotnull("if_open")
+    flips = F.count_if(opens & ~stays_open).over(in_file)
+    last_set = F.last(F.when(opens == stays_open, opens.cast("int") + F.col("flips")), True)
+    ends_open = (F.zeroifnull(last_set.over(in_file)) + F.col("flips")) % 2 == 1
+    starts_open = F.lag("ends_open", default=False).over(in_file)
+    reopened = F.nullif("if_open", F.lit(_EARLIER))
+    left_open = F.when(starts_open, reopened).otherwise(F.col("if_closed"))
     return (
-        lines.groupBy("path", "split")
-        .agg(F.sum("odd").alias("odd"))
+        blocks.withColumns(
+            {"if_closed": _walk(F.lit(None))["opener"], "if_open": _walk(F.lit(_EARLIER))["opener"]}
+        )
+        .withColumn("flips", flips)
+        .withColumn("ends_open", ends_open)
+        .withColumn("opener", left_open)
+        .withColumn("opener", F.when(F.col("ends_open"), F.last("opener", True).over(in_file)))
         .select(
-            "path",
-            "split",
-            (F.row_number().over(so_far) == 1).alias("first_split"),
-            (F.sum("odd").over(so_far) - F.col("odd")).alias("odd_before"),
-            F.sum("odd").over(file).alias("odd_in_file"),
+            "first",
+            F.lag("opener").over(in_file).alias("carried"),
+            F.last("opener").over(whole_file).alias("unclosed"),
+            (F.row_number().over(in_file) == 1).alias("starts_file"),
         )
     )
 
 
-def _joined_by(order: str) -> list[Column]:
-    """Aggregates that make one text of the lines of a chunk."""
-    in_order = F.sort_array(F.collect_list(F.struct(order, "value")))["value"]
-    return [F.max("starts_file").alias("starts_file"), F.array_join(in_order, "").alias("value")]
+def _join_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """The records of gathered lines. Those that only a stray quote gathered fall apart again."""
+    text = F.concat(F.array_join("fields", dialect.separator), "line_end").alias("text")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", text)))
+    records = csv_syntax.split_records(F.col("text"), dialect)
+    is_header = F.col("starts_file") & (F.col("place") == 0)
+    return (
+        lines.groupBy("source", "opener", "starts_file")
+        .agg(F.array_join(in_order["text"], "").alias("text"))
+        .select("source", "starts_file", F.posexplode(records).alias("place", "record"))
+        .select("source", is_header.alias("is_header"), *_as_record(F.col("record"), dialect))
+    )
 
 
-def _with_file(chunks: DataFrame) -> DataFrame:
-    """Add `file_id` and `file_name`, which all parts of a delivery share."""
-    file_id = F.regexp_replace("path", _PART_SUFFIX, "$1")
-    name = F.url_decode(F.replace(F.substring_index(file_id, "/", -1), F.lit("+"), F.lit("%2B")))
-    # The name of a delivery folder is escaped twice: by `restore_files` and by Spark's writer.
-    delivered_name = F.url_decode(F.url_decode(F.regexp_replace(name, _DELIVERY_PREFIX, "")))
-    file_name = F.when(file_id == F.col("path"), name).otherwise(delivered_name)
-    return chunks.withColumns({"file_id": file_id, "file_name": file_name})
+def _sources(visible: DataFrame, hidden: DataFrame, headers: DataFrame) -> DataFrame:
+    path, is_hidden = F.col("path"), F.isnull("source")
+    listed = (
+        visible.select(_source(path), plain_path(path).alias("path"))
+        .join(hidden.select(plain_path(path).alias("path")), "path", "full")
+        .withColumns({"file_id": file_of(path), "is_name": part_of(path) == NAME_PART})
+    )
+    given_name = F.when(F.col("is_name"), F.unhex(F.get("header", 0)).cast("string"))
+    own_name = F.substring_index("file_id", "/", -1)
+    name = F.coalesce(F.max(given_name).over(Window.partitionBy("file_id")), own_name)
+    return (
+        listed.join(headers, "source", "left")
+        .withColumns({"file_name": name, "is_hidden": is_hidden})
+        .where(~F.col("is_name"))
+        .select("source", "file_id", "file_name", "is_hidden", "header")
+    )

@@ -2,14 +2,16 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that Spark's file writers leave at the top of an output folder.
 _WRITER_OUTPUT = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging-.*)")
+# What those writers keep beside the data: markers, checksums and unfinished work.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,12 +39,56 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
-def path_below(spark: SparkSession, folder: str, address: Column) -> Column:
-    """The plain path, from a folder down, of a file whose address one of Spark's readers gave."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
+def plain_path(address: Column) -> Column:
+    """The path of a file whose URL one of Spark's readers gave."""
+    without_empty_host = F.replace(address, F.lit(":///"), F.lit(":/"))
+    return F.url_decode(F.replace(without_empty_host, F.lit("+"), F.lit("%2B")))
+
+
+def path_below(spark: SparkSession, folder: str, path: Column) -> Column:
+    """What follows a folder in the full path of something inside it."""
     system, located = _locate(spark, folder)
     depth = system.makeQualified(located).depth()
-    below = F.regexp_replace(address, rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/?", "")
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/?", "")
+
+
+def input_paths(rows: DataFrame) -> DataFrame:
+    """The URL, as `path`, of each file that Spark listed for a scan, empty ones included."""
+    spark = rows.sparkSession
+    wrap = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
+    return _paths(spark, wrap(rows._jdf.inputFiles()))
+
+
+def hidden_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The URL, as `path`, of whatever below the paths starts with `_` or `.` and is not Spark's."""
+    found = []
+    for path in paths:
+        system, located = _locate(spark, path)
+        level = literal_path(path)
+        while system.isDirectory(located) and system.globStatus(_locate(spark, f"{level}/*")[1]):
+            for status in system.globStatus(_locate(spark, f"{level}/[._]*")[1]):
+                if not _BOOKKEEPING.fullmatch(status.getPath().getName()):
+                    found.append(status.getPath().toUri().toString())
+            level += "/*"
+    return _paths(spark, found)
+
+
+def _paths(spark: SparkSession, addresses) -> DataFrame:
+    """A listing as a table, made inside the JVM where it already lies."""
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = spark._jsparkSession.createDataset(addresses, encoder)
+    return DataFrame(listing.toDF(), spark).toDF("path")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -53,15 +99,20 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def temporary_folder(
+    spark: SparkSession, parent: str, *, keep_on_error: bool = False
+) -> Iterator[str]:
     """Make a folder with a new random name below `parent`, and remove just that one afterwards."""
     folder = f"{parent}/scratch_{uuid.uuid4().hex}"
     make_folder(spark, folder)
     system, made_here = _locate(spark, folder)
+    keep = keep_on_error
     try:
         yield folder
+        keep = False
     finally:
-        system.delete(made_here, True)
+        if not keep:
+            system.delete(made_here, True)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -10,17 +10,20 @@ from perkmill.plans.ingest.feeds import ACTIVITY_FEED
 from perkmill.policy import Policy
 from perkmill.session import side_by_side
 from perkmill.sources.csv_feeds import read_delivery
-from perkmill.sources.csv_files import read_chunks
+from perkmill.sources.csv_files import NAME_PART, file_of, part_of, read_files
 from perkmill.sources.incremental import BatchLog, TotalsTable
 from perkmill.streaming.job import StreamJob, file_watcher
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
+FILES_PER_BATCH = 2_000
 
 
 class FileCounts(StreamJob):
     """Each person's typed activities and wellness flag, from activity files as they arrive.
 
-    A file must appear in the folder complete, and the parts of a large one all together.
+    A file must appear in the folder complete, and the parts of a large one all together. A backlog
+    is worked off `FILES_PER_BATCH` files at a time. Spark does not notice empty files, nor names
+    that start with `_` or `.`, under which a file can be uploaded; `inspect` reports those.
     """
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy) -> None:
@@ -34,17 +37,18 @@ class FileCounts(StreamJob):
         self.refused = BatchLog(spark, f"{folder}/refused", refused)
 
     def watch(self, *folders: str) -> list[DataFrame]:
-        """The paths of arriving files. How a file is best read depends on its size."""
+        """The path of each arriving file. One in parts arrives with the part that names it."""
         reader = file_watcher(self.spark, _FILE).format("binaryFile")
-        return [reader.load(folder).select("path") for folder in folders]
+        reader, path = reader.option("maxFilesPerTrigger", FILES_PER_BATCH), F.col("path")
+        announces = part_of(path).isin("", NAME_PART)
+        return [reader.load(folder).where(announces).select(file_of(path)) for folder in folders]
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        # Only names are fetched, from the listing that Spark already holds for this batch.
-        paths = [arrival.path for arrival in batch.collect()]
+        paths = [path for (path,) in batch.collect()]
         if not paths:
             return
-        chunks = read_chunks(batch.sparkSession, paths, ACTIVITY_FEED.dialect)
-        delivery = read_delivery(chunks, ACTIVITY_FEED)
+        files = read_files(batch.sparkSession, paths, ACTIVITY_FEED.dialect)
+        delivery = read_delivery(files, ACTIVITY_FEED)
         counts = (
             delivery.rows.where(present("employee_id"))
             .groupBy(normalize_key(F.col("employee_id")).alias("employee_id"))

@@ -3,22 +3,26 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from perkmill.sources.dataset import table_path
 from perkmill.sources.schemas import TABLES
 
 
 def data_folder(scale: str) -> str:
     """The folder of the shared test tables at one scale, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -82,11 +86,9 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(table_path(folder, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -107,6 +109,38 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def metered() -> Iterator[Counter]:
+    """Count the rows that each kind of plan node puts out or shuffles, over all writes of a block.
+
+    Each query is run once more for that. `Write` is the number of rows written.
+    """
+    totals, plain = Counter(), DataFrameWriter.__init__
+
+    def add_up(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return add_up(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return add_up(node.plan())
+        name = node.nodeName().strip()
+        counted = "shuffleRecordsWritten" if name == "Exchange" else "numOutputRows"
+        metric = node.metrics().get(counted)
+        totals[name] += metric.get().value() if metric.isDefined() else 0
+        for index in range(node.children().size()):
+            add_up(node.children().apply(index))
+
+    def measure_and_write(writer, rows):
+        execution = rows.select("*")._jdf.queryExecution()
+        totals["Write"] += execution.toRdd().count()
+        add_up(execution.executedPlan())
+        plain(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", measure_and_write)
+        yield totals
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split(", tz=")[0]) for field in table.schema]
 

@@ -1,4 +1,4 @@
-"""Real files, read whole and cut up by split. Their content is made up for the tests."""
+"""Real files, read in one split and in many. Their content is made up for the tests."""
 
 import csv
 import gzip
@@ -7,21 +7,21 @@ import logging
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from perkmill.functions.csv_syntax import COMMA_UTF8, SEMICOLON_LATIN1
 from perkmill.functions.headers import ascii_name
-from perkmill.plans.ingest import export, loads
+from perkmill.plans.ingest import export, loads, queries
 from perkmill.policy import YEAR_END_POLICY
 from perkmill.session import settings
-from perkmill.sources.csv_archive import archived_chunks, restore_files
+from perkmill.sources.csv_archive import restore_files
 from perkmill.sources.csv_feeds import MISSING_VALUES, Feed, Field, read_delivery
-from perkmill.sources.csv_files import read_chunks
+from perkmill.sources.csv_files import read_files
 from perkmill.sources.dataset import read_table
-from tests.support import executed_plan, rows_of, table, write_file
+from tests.odd_tables import write_tables
+from tests.support import metered, rows_of, table, write_file
 
 HR_HEADER = "ID salarié;Salaire brut;Moyen de déplacement"
-WHOLE_OR_SPLIT = pytest.mark.parametrize("limit", [2**20, 0], ids=["whole", "split"])
+WHOLE_OR_SPLIT = pytest.mark.parametrize("limit", [2**20, 9_973], ids=["whole", "split"])
 
 
 def feed(dialect=COMMA_UTF8, **rules):
@@ -30,9 +30,9 @@ def feed(dialect=COMMA_UTF8, **rules):
 
 
 def deliver(spark, folder, feed, limit=2**20):
-    """Read a folder. With a limit of 0 every file counts as large, and is cut into many splits."""
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9973"}):
-        return read_delivery(read_chunks(spark, [str(folder)], feed.dialect, limit), feed)
+    """Read a folder in splits of at most `limit` bytes."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(limit)}):
+        return read_delivery(read_files(spark, [str(folder)], feed.dialect), feed)
 
 
 @WHOLE_OR_SPLIT
@@ -66,6 +66,10 @@ def test_each_file_is_judged_and_read_by_its_own_header(spark, tmp_path, limit):
     write_file(tmp_path, "cut off.csv", "a 1,b", '1,"2', "3,4")
     write_file(tmp_path, "inches.csv", "a 1", '5" disk', '8" disk')
     write_file(tmp_path, "latin.csv", "a 1", "é", encoding="latin-1")
+    write_file(tmp_path, "nothing.csv")
+    write_file(tmp_path / "deeper", "_hidden é.csv", "a 1", "9")
+    write_file(tmp_path, "_SUCCESS")
+    write_file(tmp_path, "marks.csv", '\N{BYTE ORDER MARK}"a\n1"', "\N{BYTE ORDER MARK}2")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b'a 1,b\n7,"x\ny"\n8,"Le" "Clos" 2'))
     delivery = deliver(spark, tmp_path, feed(), limit)
     assert dict(rows_of(delivery.refused(), "file_name", "verdict")) == {
@@ -73,19 +77,49 @@ def test_each_file_is_judged_and_read_by_its_own_header(spark, tmp_path, limit):
         "doubled.csv": "header_clash",
         "long.csv": "long_record",
         "cut off.csv": "stray_quote",
-        "inches.csv": "stray_quote",
+        "nothing.csv": "empty",
+        "_hidden é.csv": "hidden_name",
         "latin.csv": "bad_encoding",
     }
-    assert delivery.files.count() == 10
+    assert delivery.files.count() == 13
     assert rows_of(delivery.rows, "a", "b", "c", "file_name") == [
         ("1", "2", "3", "plain.csv"),
         ("4", None, None, "plain.csv"),
+        ('5" disk', None, None, "inches.csv"),
         ("6", None, "5", "été 100%+[1].csv"),
         ("7", "x\ny", None, "packed.csv.gz"),
         ("8", '"Le" "Clos" 2', None, "packed.csv.gz"),
+        ('8" disk', None, None, "inches.csv"),
+        ("\N{BYTE ORDER MARK}2", None, None, "marks.csv"),
     ]
 
 
+@WHOLE_OR_SPLIT
+def test_inch_marks_far_apart_cost_no_record(spark, tmp_path, limit):
+    sports = ['VTT 26"', *["Yoga"] * 5_000, 'VTT 29"']
+    write_file(tmp_path, "x.csv", "a 1,b", *(f"{n},{sport}" for n, sport in enumerate(sports)))
+    rows = rows_of(deliver(spark, tmp_path, feed(), limit).rows, "a", "b")
+    assert rows == sorted((str(number), sport) for number, sport in enumerate(sports))
+
+
+def test_a_quote_that_opens_by_mistake_gives_its_lines_back(spark, tmp_path):
+    write_file(tmp_path, "x.csv", "a 1,b", '1,"Le Clos', "2,plain", '3,"x', 'y"', "4,end")
+    delivery = deliver(spark, tmp_path, feed(tolerant=True))
+    assert rows_of(delivery.rows, "a", "b") == [("2", "plain"), ("3", "x\ny"), ("4", "end")]
+    assert rows_of(delivery.files, "data_records", "malformed_records") == [(4, 1)]
+
+
+def test_even_nonsense_reads_the_same_in_any_splits(spark, tmp_path):
+    rng = random.Random(1)
+    for name in "abc":
+        pieces = ['"', ",", "\n", "\r\n", "x", "\N{BYTE ORDER MARK}"]
+        noise = "".join(rng.choices(pieces, [2, 3, 3, 1, 6, 1], k=500))
+        write_file(tmp_path, name, "a 1,b,c,d,e,f", noise)
+    whole, split = (deliver(spark, tmp_path, feed(tolerant=True), limit) for limit in (2**20, 47))
+    assert rows_of(whole.verdicts()) == rows_of(split.verdicts())
+    assert rows_of(whole.rows, *"abc") == rows_of(split.rows, *"abc") != []
+
+
 def test_a_tolerant_feed_skips_malformed_records_and_says_so(spark, tmp_path, caplog):
     write_file(tmp_path, "x.csv", "a 1,b,B", "1,first,second", "2,,,", "3", '4,"open')
     with caplog.at_level(logging.WARNING):
@@ -110,12 +144,15 @@ def test_a_missing_folder_is_an_error_and_an_empty_one_has_no_rows(spark, tmp_pa
     assert loads.load_activity_files(spark, str(tmp_path)).rows.isEmpty()
 
 
-def test_records_are_split_once_and_never_shuffled(spark, tmp_path):
-    write_file(tmp_path, "x.csv", "a 1,b", "1,2")
-    rows = deliver(spark, tmp_path, feed()).rows.where("a IS NOT NULL AND b != c")
-    plan = executed_plan(rows)
-    assert "Exchange hashpartitioning" not in plan
-    assert plan.count("regexp_extract_all(concat(record#") == 1
+def test_ordinary_lines_of_a_many_split_file_are_read_once_and_never_shuffled(spark, tmp_path):
+    lines = [f'{n},"two\nlines"' if n % 500 == 0 else f'{n},"a, b"' for n in range(20_000)]
+    write_file(tmp_path, "x.csv", "a 1,b", *lines)
+    with metered() as totals:
+        rows = deliver(spark, tmp_path, feed(), 9_973).rows
+        rows.write.format("noop").mode("append").save()
+    assert rows.count() == 20_000
+    assert totals["Scan text"] == 20_041
+    assert totals["Exchange"] < 300
 
 
 def test_a_file_restored_in_parts_is_still_judged_as_one(spark, tmp_path):
@@ -124,11 +161,10 @@ def test_a_file_restored_in_parts_is_still_judged_as_one(spark, tmp_path):
     rows = [(name, no, record) for name in files for no, record in enumerate(files[name], 3)]
     archive, folder = table(spark, "activity_csv_records", rows[::-1]), tmp_path / "restored"
     restore_files(archive, str(folder), records_per_part=10)
-    parts = [path.read_text() for path in folder.glob("delivery=good.csv/*/part-*")]
-    assert len(parts) == 3
+    parts = [path.read_text() for path in folder.glob("delivery=*/part=[0-9]*/part-*")]
+    assert len(parts) == 7
     assert all(part.startswith("a 1,b\n") for part in parts)
-    (small,) = folder.glob("delivery=small.csv/*/part-*")
-    assert small.read_text() == "\n".join(good[:3]) + "\n"
+    assert "\n".join(good[:3]) + "\n" in parts
     verdicts = deliver(spark, folder, feed()).files
     assert rows_of(verdicts, "file_name", "data_records", "verdict") == [
         ("bad.csv", 26, "long_record"),
@@ -137,11 +173,14 @@ def test_a_file_restored_in_parts_is_still_judged_as_one(spark, tmp_path):
     ]
 
 
-def test_a_long_archived_file_with_gaps_is_read_in_few_bounded_chunks(spark):
-    rows = [("x.csv", 1, "a 1"), *(("x.csv", no, str(no)) for no in [*range(2, 7000), 10**15])]
-    chunks = archived_chunks(table(spark, "activity_csv_records", rows), COMMA_UTF8)
-    assert rows_of(chunks.agg(F.count("*"), F.max(F.size("records")))) == [(5, 2000)]
-    assert rows_of(read_delivery(chunks, feed()).rows, "a") == sorted(row[2:] for row in rows[1:])
+def test_the_acceptance_check_predicts_the_load_under_any_file_name(spark, tmp_path):
+    header = f"{HR_HEADER};distance_domicile_travail_km".encode("latin-1")
+    records = {"é🚴" * 100: b"1;10;velo;3", "return.csv": b"2;10;velo;3\r"}
+    rows = [(name, *one) for name in records for one in ((1, header), (10**15, records[name]))]
+    folder = write_tables(tmp_path, {"hr_csv_records": rows})
+    verdicts = rows_of(queries.hr_file_acceptance(spark, folder), "file_name", "verdict")
+    assert verdicts == [("return.csv", "bad_number"), ("é🚴" * 100, "accepted")]
+    assert rows_of(queries.hr_files_load(spark, folder), "file_name") == [("é🚴" * 100,)]
 
 
 def test_a_second_export_replaces_the_first_and_payroll_can_load_it(spark, tmp_path, odd_folder):
