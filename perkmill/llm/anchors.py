@@ -1,8 +1,8 @@
 """Anchors: the few places in a text whose suffixes have to be sorted to find all long repeats.
 
-A window is any `length` bytes of one text. Its anchor is the leftmost of its substrings of a quarter
-of that length with the lowest hash (winnowing; Schleimer et al., 2003). Equal windows have the same
-anchor at the same offset. Neighbouring windows mostly share an anchor; together they are a context.
+A window is any `length` bytes of one text. Among its substrings of a quarter of that length, its
+anchor is the leftmost with the lowest hash (winnowing; Schleimer et al., 2003). Equal windows have
+the same anchor at the same offset. Neighbouring windows that share an anchor make up a context.
 """
 
 from collections.abc import Iterator

@@ -55,7 +55,7 @@ class BytePairCodec:
             for number, content in enumerate(special)
         }
         self._special = regex.compile(r"(\L<tokens>)", tokens=list(special)) if special else None
-        plain = {number: token.translate(alphabet).encode("latin-1") for token, number in ids.items()}
+        plain = {ids[token]: token.translate(alphabet).encode("latin-1") for token in ids}
         decoded = plain | {number: content.encode() for content, number in special.items()}
         marked = plain | {number: self._stand_ins[content] for content, number in special.items()}
         marked |= {self._size + 255 - b: bytes([b]) for b in range(_FIRST_PRIVATE_BYTE, 256)}
@@ -108,7 +108,8 @@ class BytePairCodec:
         """Drop the breaks from the tokens of whole marked texts."""
         flat = tokens.flatten().to_numpy()
         real = np.flatnonzero(flat < self._size)
-        return lists(flat[real], np.searchsorted(real, bounds_of(tokens.value_lengths().to_numpy())))
+        bounds = bounds_of(tokens.value_lengths().to_numpy())
+        return lists(flat[real], np.searchsorted(real, bounds))
 
     def concatenate(self, parts: Sequence[np.ndarray]) -> np.ndarray:
         """The tokens of a marked text from those of its parts, joined up a binary tree."""

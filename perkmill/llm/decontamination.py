@@ -86,7 +86,8 @@ def _with_matches(
         stored(docs.select(digest, F.explode(matches(shard)).alias("match")).distinct())
         for shard in range(shards)
     )
-    found = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_list("match").alias("all"))
+    per_digest = reduce(DataFrame.union, hits).groupBy("digest")
+    found = per_digest.agg(F.collect_list("match").alias("all"))
     return lookup(docs.select(row.alias("row"), digest), found, "digest").select(
         "row", F.coalesce("all", F.array().cast(_MATCHES)).alias("matches")
     )
@@ -123,7 +124,7 @@ class _Partition:
 
 
 class ItemIndex:
-    """Benchmark items, partitioned by their shingles' width and by the power of two of their count."""
+    """Benchmark items, partitioned by shingle width and by the power of two of their size."""
 
     def __init__(self, items: pa.Table, width: int, percent: int) -> None:
         self._ids, self._texts = items["item_id"].combine_chunks(), items["text"].combine_chunks()

@@ -18,6 +18,7 @@ from perkmill.operators.joins import lookup, with_membership
 RANGE_BYTES = (MIB // 16, 2 * MIB, 64 * MIB)
 
 _NODE = ["archive", "offset"]
+_REPORT = ("archive", "finding", "offset", "length", "target_uri", "primary_root", "replica_root")
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,8 @@ def build_trees(records: DataFrame, range_bytes: Sequence[int] = RANGE_BYTES) ->
     if not widths or min(widths) < 1 or any(b % a for a, b in zip(widths, widths[1:])):
         raise ValueError("Each range must be a positive multiple of the one before")
     digest = F.coalesce("digest", F.lit(b"")).alias("digest")
-    placed = records.dropna(subset=_NODE).select(*_NODE, "file_size", "length", digest, "target_uri")
+    described = ("file_size", "length", digest, "target_uri")
+    placed = records.dropna(subset=_NODE).select(*_NODE, *described)
     leaves = nodes = stored(placed.distinct())
     levels, file_size = [], F.max("file_size")
     for width in widths:
@@ -103,7 +105,7 @@ def audit(primary: MerkleTrees, replica: MerkleTrees) -> DataFrame:
         lookup(findings, roots, "archive")
         .unionByName(whole.withColumn("finding", of_archive), allowMissingColumns=True)
         .withColumns({"primary_root": F.lower(F.hex(ours)), "replica_root": F.lower(F.hex(theirs))})
-        .select("archive", "finding", "offset", "length", "target_uri", "primary_root", "replica_root")
+        .select(*_REPORT)
     )
 
 
@@ -130,11 +132,9 @@ def _below(rows: DataFrame, parents: DataFrame, width: int | None) -> DataFrame:
 
 
 def _record_findings(primary: DataFrame, replica: DataFrame) -> DataFrame:
-    same = [*_NODE, "digest"]
-    lost, gained = primary.join(replica, same, "left_anti"), replica.join(primary, same, "left_anti")
-    lost, gained = (
-        rows.withColumn("content", F.struct("archive", "digest")) for rows in (lost, gained)
-    )
+    same, content = [*_NODE, "digest"], F.struct("archive", "digest")
+    lost = primary.join(replica, same, "left_anti").withColumn("content", content)
+    gained = replica.join(primary, same, "left_anti").withColumn("content", content)
     lost, gained = (
         with_membership(lost, gained, "content", "moved"),
         with_membership(gained, lost, "content", "moved"),

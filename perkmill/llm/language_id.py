@@ -67,7 +67,7 @@ class LanguageTagger:
                 parameter += _LEARNING_RATE * gradient / np.sqrt(square)
 
     def gradients(self, chains: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of the labels' log likelihood, by weights and by transitions: seen less expected counts."""
+        """Of the log likelihood, by weights and by transitions: seen less expected counts."""
         features = list(self._features(chains.vocabulary))
         probabilities, expected = self._infer(chains, features)
         surprise = np.zeros((len(chains.vocabulary), len(self.languages)))

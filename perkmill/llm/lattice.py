@@ -33,7 +33,7 @@ class PieceModel:
     """
 
     def __init__(self, scores: dict[bytes, float]) -> None:
-        """Normalise log scores. Bytes that are no piece become the rarest, so any word has a path."""
+        """Normalise log scores. Any byte that is no piece becomes one, as rare as the rarest."""
         rarest = min(scores.values(), default=0.0)
         scores = {bytes([byte]): rarest for byte in range(256)} | {b" " + END: rarest} | scores
         self.spellings = list(scores)
@@ -57,7 +57,8 @@ class PieceModel:
             lattice = self._lattice(words[part])
             before = self._forward(lattice)
             after = self._backward(lattice, np.log(counts[part]) - before[lattice.bounds[1:] - 1])
-            through = before[lattice.sources] + self.weights[lattice.pieces] + after[lattice.targets]
+            around = before[lattice.sources] + after[lattice.targets]
+            through = around + self.weights[lattice.pieces]
             uses += np.bincount(lattice.pieces, np.exp(through), len(uses))
         return uses
 

@@ -136,7 +136,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
     Near copies share many bands, so of the buckets with the same members only one is kept.
     """
-    placed = nodes.where(F.col("n_shingles") > 0).select("node", F.explode("buckets").alias("bucket"))
+    worded = nodes.where(F.col("n_shingles") > 0)
+    placed = worded.select("node", F.explode("buckets").alias("bucket"))
     roll = F.struct(F.min("node"), F.bit_xor(F.xxhash64("node")))
     shared = (
         placed.groupBy("bucket")

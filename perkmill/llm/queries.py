@@ -35,7 +35,9 @@ CRAWL_RULES = (
 )
 
 
-def lattice_scores(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
+def lattice_scores(
+    spark: SparkSession, data_dir: str, vocabularies: str | None = None
+) -> DataFrame:
     """How likely each document is, under a model of the six in seven that are not held out."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _held_out(7)
     pieces = load_pieces(vocabulary_path(PIECE_FILE, vocabularies))

@@ -58,7 +58,7 @@ def fast_similarity_sketches(hashes: np.ndarray, bounds: np.ndarray, size: int)
 
 
 def sketch_texts(similarity: Similarity, texts: pa.Array) -> pa.Array:
-    """A `SKETCH` of each text: its set's size, a bucket per band, and a parity bitmap of the set."""
+    """A `SKETCH` of each text: its set's size, a bucket per band, and the set's parity bitmap."""
     hashes, _, bounds = tally(*shingle_hashes(split_words(texts), similarity.shingle_words))
     size, rows = similarity.bands * similarity.band_size, np.arange(len(bounds))
     coordinates = mix(fast_similarity_sketches(hashes, bounds, size) ^ mix(np.arange(size)))

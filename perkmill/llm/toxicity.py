@@ -165,4 +165,5 @@ def _cue_rows(cues: pd.Index, texts: pa.Array) -> SparseRows:
 
 def _cue_lists(cues: pd.Index, texts: pa.Array) -> pa.Array:
     features, values, bounds = _cue_rows(cues, texts)
-    return lists(structs(feature=features.astype(np.int32), value=values.astype(np.float32)), bounds)
+    cells = structs(feature=features.astype(np.int32), value=values.astype(np.float32))
+    return lists(cells, bounds)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perkmill.llm.tasks import stored
 from perkmill.operators.blocks import with_running
-from perkmill.sources.filesystem import path_below
+from perkmill.sources.filesystem import path_below, plain_path
 
 # Every record opens with these bytes, followed by the minor version.
 RECORD_MARK = "WARC/1."
@@ -31,7 +31,7 @@ def hash_records(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.options(**options)
         .text(folder)
         .select(
-            path_below(spark, folder, F.col("_metadata.file_path")).alias("archive"),
+            path_below(spark, folder, plain_path(F.col("_metadata.file_path"))).alias("archive"),
             "_metadata.file_size",
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
