@@ -24,8 +24,8 @@ def rate(share: Decimal) -> Column:
 
 
 def to_money(value: Column) -> Column:
-    """A number or text as an amount. Anything unreadable fails the job, in ANSI mode or not."""
-    amount = value.try_cast(MONEY)
+    """A number or text in whole cents, ties to even. Anything unreadable fails the job."""
+    amount = F.bround(value.try_cast("decimal(38,20)"), 2).try_cast(MONEY)
     complaint = F.concat(F.lit("Not an amount of money: "), value.cast("string"))
     return F.when(value.isNotNull() & amount.isNull(), F.raise_error(complaint)).otherwise(amount)
 

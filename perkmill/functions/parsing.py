@@ -12,6 +12,11 @@ _NUMBER = r"^-?[0-9]{1,15}(\.[0-9]+)?\z"
 _INTEGER = r"^-?[0-9]{1,9}\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _JSON_SPACE = " \t\r\n"
+# Spark's parser gives up on a number of 1,000 characters. This finds the next one outside strings.
+_LONG_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|[-+.eE0-9]{1,999}+(?![-+.eE0-9]))*+)'
+    r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -47,17 +52,23 @@ def parse_date(text: Column) -> Column:
 def json_object(text: Column, members: Iterable[str]) -> Column:
     """A struct of the named members as variants; null unless text is one complete JSON object.
 
-    Spark stops reading after the first JSON value. Parsing the text as the first of two array
-    items makes it notice whatever trails the object.
+    Spark stops reading after the first JSON value. So the text is parsed as the first item of an
+    array, and the second must arrive too: the text's own digest, which it cannot supply itself.
+    A number too long to be read counts as null.
     """
+    members, seal = list(members), F.md5(text)
 
-    def first_of_two(items: Column) -> Column:
-        return F.when(F.size(items) == 2, F.get(items, 0))
+    def first_if_sealed(items: Column) -> Column:
+        second = F.try_variant_get(F.get(items, 1)[members[0]], "$", "string")
+        return F.when(second == seal, F.get(items, 0))
 
     schema = "array<struct<" + ", ".join(f"{name}: variant" for name in members) + ">>"
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), schema, _STRICT_JSON)
+    is_long = F.octet_length(text) >= 1_000
+    readable = F.when(is_long, F.regexp_replace(text, _LONG_NUMBER, "$1null")).otherwise(text)
+    wrapped = F.concat(F.lit("["), readable, F.lit(f',{{"{members[0]}":"'), seal, F.lit('"}]'))
+    items = F.from_json(wrapped, schema, _STRICT_JSON)
     closes = F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
-    return F.when(closes, F.get(F.transform(F.array(items), first_of_two), 0))
+    return F.when(closes, F.get(F.transform(F.array(items), first_if_sealed), 0))
 
 
 def json_text(member: Column) -> Column:

@@ -10,6 +10,7 @@ from perkmill.functions.ids import stable_uuid
 from perkmill.functions.money import COST, amount_if, format_euros, round_cents, to_money
 from perkmill.functions.text import normalize_key, normalize_text
 from perkmill.plans.common import in_window
+from perkmill.plans.steps import storage
 from perkmill.plans.wellness.entitlement import CREDIT_LIFE_DAYS
 from perkmill.policy import YEAR_END_POLICY, Policy
 from perkmill.sources.dataset import read_table
@@ -22,8 +23,9 @@ def staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each staff id as the text by which payroll matches it."""
-    return _staff(spark, data_dir, join_key=normalize_key(F.col("employee_id")))
+    """Show each delivered staff id as the text by which payroll matches it."""
+    key = normalize_key(F.col("employee_id")).alias("join_key")
+    return storage.hr_file_fields(spark, data_dir).select("employee_id", key)
 
 
 def normalized_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +71,9 @@ def label_decisions(
 
 
 def exact_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each salary as an exact amount, failing on any that is no number."""
-    return _staff(spark, data_dir, gross_salary=to_money(F.col("gross_salary")))
+    """Read the text of each delivered salary as an exact amount."""
+    salary = to_money(F.col("gross_salary")).alias("gross_salary")
+    return storage.hr_file_fields(spark, data_dir).select("employee_id", salary)
 
 
 def salary_shares(

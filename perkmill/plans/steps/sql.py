@@ -4,6 +4,7 @@ from perkmill.plans.costs.sql import COST_REPORT, QUALIFIED_EMPLOYEES
 from perkmill.plans.ingest.sql import (
     CLEANED_HEADERS,
     HR_FILE_ACCEPTANCE,
+    HR_FILE_FIELDS,
     LOADED_HR_FILES,
     SPORT_CATALOG,
 )
@@ -66,7 +67,7 @@ SELECT file_name, employee_id, commute_km FROM ({LOADED_HR_FILES}) WHERE km_defa
 """
 
 STAGED_COLUMNS = _staff("home_address, commute_mode, gross_salary AS gross_salary_raw")
-JOIN_KEYS = _staff("lower(employee_id::VARCHAR) AS join_key")
+JOIN_KEYS = f"SELECT employee_id, lower(employee_id) AS join_key FROM ({HR_FILE_FIELDS})"
 NORMALIZED_MODES = _staff(f"commute_mode, lower({stripped('commute_mode')}) AS normalized")
 ACTIVE_MODES = _staff(f"commute_mode, {CAP_KM} IS NOT NULL AS is_active")
 DISTANCES_WITHIN_CAP = _staff(f"commute_km, {CAP_KM} AS cap_km, {EARNS_BONUS} AS within_cap")
@@ -75,7 +76,10 @@ COMMUTE_STATUSES = _staff(f"commute_mode, {COMMUTE_STATUS} AS commute_status")
 LABEL_DECISIONS = _staff(
     f"commute_mode, employee_id IS NOT NULL AND {HAS_BONUS_LABEL} AS bonus_eligible"
 )
-EXACT_SALARIES = _staff("gross_salary::DECIMAL(18,2) AS gross_salary")
+EXACT_SALARIES = f"""
+SELECT employee_id, round_even(gross_salary::DECIMAL(38,20), 2)::DECIMAL(18,2) AS gross_salary
+FROM ({HR_FILE_FIELDS})
+"""
 SALARY_SHARES = _staff(
     f"{SALARY_SHARE}::DECIMAL(28,8) AS share, (gross_salary + share)::DECIMAL(28,8) AS raised"
 )

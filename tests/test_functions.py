@@ -89,6 +89,13 @@ def test_money_of_any_length_rounds_half_to_even(spark, texts):
     assert evaluate(spark, parsing.parse_money, "string", texts) == expected
 
 
+def test_tables_and_files_round_alike(spark):
+    texts, cents = ["30000.125", "30000.135", "-0.005"], ["30000.12", "30000.14", "0"]
+    assert evaluate(spark, money.to_money, "double", map(float, texts)) == [*map(Decimal, cents)]
+    for read in (money.to_money, parsing.parse_money):
+        assert evaluate(spark, read, "string", texts) == [*map(Decimal, cents)]
+
+
 def test_a_quarter_of_the_equator(spark):
     ends = frame(spark, "latitude double, longitude double", [(0.0, 0.0), (0.0, 90.0)])
     start, end = F.min(geo.position()), F.max(geo.position())
@@ -111,6 +118,7 @@ def parsed(spark, payloads, *columns):
 def test_only_one_complete_json_object_is_a_payload(spark):
     good = ["{}", ' {"a": {"b": [1]}}\r\n', '{"a": 1, "a": 2}']
     bad = [None, "", "null", "7", "[{}]", '{"a": 1', "{} x", "{}{}", "{},{}", "{'a': 1}", "{}}"]
+    bad += ['{"duration_min":5},{}] junk }', '{"a": 0%s}' % ("1" * 1_200)]
     statuses = parsed(spark, good + bad, "status")
     assert statuses == [("parsed",)] * len(good) + [("rejected",)] * len(bad)
 
@@ -120,9 +128,11 @@ def test_a_member_of_the_wrong_type_spoils_only_itself(spark):
         '{"duration_min": "45", "distance_km": 7, "activity_type": "V\\u00e9lo"}',
         '{"duration_min": 45, "distance_km": "7", "activity_type": 5}',
         '{"duration_min": 2147483648, "distance_km": 1e999, "activity_type": ""}',
+        '{"activity_type": "\\"%s", "distance_km": -%s, "duration_min": 5}' % (("9" * 1_200,) * 2),
     ]
     assert parsed(spark, payloads, "duration_min", "distance_km", "activity_type") == [
         (None, 7.0, "Vélo"),
         (45, None, None),
         (None, None, ""),
+        (5, None, '"' + "9" * 1_200),
     ]
