@@ -1,39 +1,49 @@
-"""Shortest distances in a network, from many origins at once."""
+"""Shortest routes in a network, from many origins at once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perkmill.operators.joins import lookup
 from perkmill.sources.scratch import materialize
 
+_PLACE = ["origin", "node"]
 
-def distances_from(origins: DataFrame, edges: DataFrame, within_km: float) -> DataFrame:
-    """The shortest `km` from each `origin` to every `node` that lies within reach of it.
 
-    Each pass extends only the routes that the pass before it shortened.
+def shortest_routes(trips: DataFrame, edges: DataFrame) -> DataFrame:
+    """The least `length` of each distinct trip that has a route, however long.
+
+    Trips from one origin share a search. Each pass extends only the routes that the pass before it
+    shortened, and once all of an origin's trips have a route, only those that could still beat one.
 
     Args:
-        origins: `origin` and a `node` at which it starts; an origin may have several.
-        edges: `node`, `neighbour` and `km`, usable both ways. Negative lengths are ignored.
-        within_km: How far to search.
+        trips: The node that is its `origin`, and the `node` at which it ends.
+        edges: `node`, `neighbour` and the whole-number `length` of going that way. Negative and
+            null lengths are ignored.
     """
-    edges = edges.where(F.col("km") >= 0).select("node", "neighbour", "km")
+    length, is_new = F.col("length"), F.col("is_new")
     steps = materialize(
-        edges.union(edges.select("neighbour", "node", "km")).withColumnRenamed("km", "step_km")
+        edges.where(length >= 0).groupBy("node", "neighbour").agg(F.min(length).alias("step"))
     )
-    best = origins.select("origin", "node", F.lit(0.0).alias("km"), F.lit(True).alias("is_new"))
+    known = trips.select(*_PLACE, F.lit(True).alias("is_goal"), F.lit(None).alias("length"))
+    offers = trips.selectExpr("origin", "origin AS node", "0L AS offer")
+    shortest = F.least(F.min(length), F.min("offer"))
     while True:
-        extended = (
-            best.where("is_new")
-            .join(steps, "node")
-            .select("origin", "neighbour", (F.col("km") + F.col("step_km")).alias("km"), "is_new")
-            .where(F.col("km") <= within_km)
+        known = materialize(
+            known.unionByName(offers, allowMissingColumns=True)
+            .groupBy(*_PLACE)
+            .agg(
+                F.max("is_goal").alias("is_goal"),
+                shortest.alias("length"),
+                (~shortest.eqNullSafe(F.min(length))).alias("is_new"),
+            )
         )
-        known = F.min(F.when(~F.col("is_new"), F.col("km")))
-        best = materialize(
-            best.withColumn("is_new", F.lit(False))
-            .union(extended)
-            .groupBy("origin", "node")
-            .agg(F.min("km").alias("km"), (~F.min("km").eqNullSafe(known)).alias("is_new"))
+        goals = known.where("is_goal")
+        if known.where(is_new).isEmpty():
+            return goals.where(length.isNotNull()).select(*_PLACE, length)
+        horizon = F.when(F.count(length) == F.count("*"), F.max(length)).alias("horizon")
+        offers = (
+            lookup(known.where(is_new), goals.groupBy("origin").agg(horizon), "origin")
+            .where(F.col("horizon").isNull() | (length < F.col("horizon")))
+            .join(steps, "node")
+            .selectExpr("origin", "neighbour AS node", "length + step AS offer")
         )
-        if best.where("is_new").isEmpty():
-            return best.drop("is_new")

@@ -6,21 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions import rules
-from perkmill.functions.flags import present
+from perkmill.functions.flags import all_of, present
 from perkmill.functions.geo import great_circle_km, position, postcode_of
-from perkmill.operators.joins import lookup, with_membership
-from perkmill.operators.routing import distances_from
+from perkmill.operators.joins import lookup
+from perkmill.operators.routing import shortest_routes
 from perkmill.policy import Policy
+from perkmill.sources.scratch import materialize
+
+# The group of modes that uses footpaths. All others ride.
+ON_FOOT = "foot"
 
 
 class RouteMap(NamedTuple):
     """A network of footpaths and cycle routes.
 
     Attributes:
-        paths: `junction`, `next_junction`, `km` and the `mode_group` that may use the path, in
-            both directions. A path open to several groups has a row for each.
-        homes: One `junction` per `postcode`.
-        gates: The `junction` of each entrance of a `site_id`.
+        paths: `from_junction`, `to_junction`, `length_m`, `foot_allowed`, `wheels_allowed` and
+            `one_way`, which binds only riders. A null flag counts as false.
+        homes: One `junction_id` per `postcode`.
+        gates: One `junction_id` per `site_id`.
     """
 
     paths: DataFrame
@@ -46,46 +50,50 @@ def straight_line_check(
     )
 
 
-def route_check(
-    employees: DataFrame, route_map: RouteMap, policy: Policy, slack_km: float = 2.0
-) -> DataFrame:
-    """Compare each active commute with the shortest route that its mode may take to work.
+def route_check(employees: DataFrame, route_map: RouteMap, policy: Policy) -> DataFrame:
+    """Hold each active commute's cap against the shortest route that its mode may take to work.
 
-    Routes are searched once per site, not per person, and only as far as the longest cap: beyond
-    it `route_km` is null and the verdict `no_route_within_cap`. As a postcode only places a home
-    roughly, a claim is `understated` only if it falls more than `slack_km` short.
+    The verdict is `unlocated` if the home's postcode or the site has no junction, `no_route`,
+    `over_cap` or `within_cap`. Routes are searched backwards from each site, not per person.
     """
 
-    def node(junction: str) -> Column:
-        return F.struct("mode_group", F.col(junction).alias("junction"))
+    def node(on_foot: Column, junction: str) -> Column:
+        return F.struct(on_foot.alias("on_foot"), F.col(junction).alias("junction"))
 
-    groups = F.explode(F.lit([cap.group for cap in policy.caps]))
-    origins = route_map.gates.withColumn("mode_group", groups).select(
-        F.col("site_id").alias("origin"), node("junction").alias("node")
-    )
-    edges = route_map.paths.select(
-        node("junction").alias("node"), node("next_junction").alias("neighbour"), "km"
+    def backwards(on_foot: bool, allowed: Column, start: str, end: str) -> Column:
+        here, before = node(F.lit(on_foot), end), node(F.lit(on_foot), start)
+        return F.when(allowed, F.struct(here.alias("node"), before.alias("neighbour")))
+
+    ends = "from_junction", "to_junction"
+    walk, ride = F.col("foot_allowed"), F.col("wheels_allowed")
+    ways = F.array(
+        backwards(True, walk, *ends),
+        backwards(True, walk, *ends[::-1]),
+        backwards(False, ride, *ends),
+        backwards(False, ride & ~all_of(F.col("one_way")), *ends[::-1]),
     )
-    routes = distances_from(origins, edges, max(cap.km for cap in policy.caps)).select(
-        F.col("origin").alias("site_id"), "node.*", F.col("km").alias("route_km")
+    length = F.col("length_m").alias("length")
+    edges = route_map.paths.select(F.inline(F.array_compact(ways)), length)
+    homes = route_map.homes.select("postcode", F.col("junction_id").alias("home"))
+    gates = route_map.gates.select("site_id", F.col("junction_id").alias("gate"))
+    on_foot, is_located = F.col("mode_group") == ON_FOOT, present("home", "gate")
+    claim = ["employee_id", "site_id", "commute_km", "cap_km", "postcode"]
+    claims = materialize(
+        lookup(lookup(_claims(employees, policy), homes, "postcode"), gates, "site_id").select(
+            *claim,
+            F.when(is_located, node(on_foot, "gate")).alias("origin"),
+            node(on_foot, "home").alias("node"),
+        )
     )
-    located = lookup(_claims(employees, policy), route_map.homes, "postcode")
-    routed = lookup(located, routes, ["site_id", "mode_group", "junction"])
+    routes, route_m = shortest_routes(claims.where(present("origin")), edges), F.col("length")
     verdict = (
-        F.when(F.col("junction").isNull() | ~F.col("has_gate"), "unlocated")
-        .when(F.col("route_km").isNull(), "no_route_within_cap")
-        .otherwise(_verdict(F.col("route_km"), slack_km))
-    )
-    return with_membership(routed, route_map.gates, "site_id", "has_gate").select(
-        "employee_id",
-        "site_id",
-        "mode_group",
-        "commute_km",
-        "cap_km",
-        "postcode",
-        "route_km",
-        verdict.alias("verdict"),
+        F.when(F.col("origin").isNull(), "unlocated")
+        .when(route_m.isNull(), "no_route")
+        .when(route_m > 1_000 * F.col("cap_km"), "over_cap")
+        .otherwise("within_cap")
     )
+    routed = lookup(claims, routes, ["origin", "node"])
+    return routed.select(*claim, route_m.alias("route_m"), verdict.alias("verdict"))
 
 
 def _claims(employees: DataFrame, policy: Policy) -> DataFrame:
@@ -97,9 +105,9 @@ def _claims(employees: DataFrame, policy: Policy) -> DataFrame:
     return employees.withColumns(claim).where(present("cap_km"))
 
 
-def _verdict(measured: Column, slack_km: float = 0.0) -> Column:
+def _verdict(measured: Column) -> Column:
     return (
         F.when(measured > F.col("cap_km"), "over_cap")
-        .when(F.col("commute_km") + slack_km < measured, "understated")
+        .when(F.col("commute_km") < measured, "understated")
         .otherwise("plausible")
     )

@@ -36,6 +36,15 @@ def commute_distance_check(
     return distances.straight_line_check(*tables, policy)
 
 
+def commute_route_distance(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
+    """Hold each claimant's cap against the shortest walking or cycling route to work."""
+    network = read_tables(spark, data_dir, "paths", "postcode_junctions", "site_junctions")
+    employees = read_table(spark, data_dir, "employees")
+    return distances.route_check(employees, distances.RouteMap(*network), policy)
+
+
 def commute_mode_shifts(
     spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
 ) -> DataFrame:

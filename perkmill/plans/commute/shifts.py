@@ -1,12 +1,11 @@
 """Whether people change how they get to work."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkmill.functions.money import MONEY_TOTAL, total
 from perkmill.functions.rules import mode_group, paid_bonus
 from perkmill.functions.text import fold_accents, has_text
-from perkmill.operators.joins import lookup
 from perkmill.plans.changes.history import is_delete, last_changes
 from perkmill.policy import STATED_CAPS, Policy
 
@@ -15,8 +14,9 @@ def mode_shifts(employees: DataFrame, hr_changes: DataFrame, policy: Policy) ->
     """How many HR rows go from each kind of commute to each other once the changes are applied.
 
     The kinds are `foot` and `wheels` in any spelling, `other`, `unknown`, and `left` for a deleted
-    record. `bonus_change` is what payroll then pays these rows more, or less. New hires have no
-    earlier commute and are not counted.
+    record. `bonus_change` is what payroll then pays these rows more, or less. A change leaves one
+    row of a repeated id, so its new bonus counts once, under the first of its kinds by name. New
+    hires have no earlier commute and are not counted.
     """
     mode = F.col("commute_mode")
     inactive = F.when(has_text(mode), "other").otherwise("unknown")
@@ -33,11 +33,13 @@ def mode_shifts(employees: DataFrame, hr_changes: DataFrame, policy: Policy) ->
         F.when(is_delete(), "left").otherwise(F.col("kind")).alias("new_kind"),
         F.when(is_delete(), 0).otherwise(F.col("bonus")).alias("new_bonus"),
     )
+    per_kind = before.groupBy("employee_id", "kind").agg(
+        F.count("*").alias("hr_rows"), F.sum("bonus").alias("bonus")
+    )
+    lives_on = F.col("kind") == F.min("kind").over(Window.partitionBy("employee_id"))
     return (
-        lookup(before, after, "employee_id")
+        per_kind.join(after, "employee_id", "left")
+        .withColumn("change", F.col("new_bonus") * lives_on.cast("int") - F.col("bonus"))
         .groupBy(F.col("kind").alias("from_mode"), F.coalesce("new_kind", "kind").alias("to_mode"))
-        .agg(
-            F.count("*").alias("hr_rows"),
-            total(F.col("new_bonus") - F.col("bonus"), MONEY_TOTAL).alias("bonus_change"),
-        )
+        .agg(total("hr_rows").alias("hr_rows"), total("change", MONEY_TOTAL).alias("bonus_change"))
     )

@@ -38,4 +38,10 @@ TABLES = {
     ),
     "sites": f"site_id bigint, site_name string, area string, {_POSITION}",
     "postcodes": f"postcode string, town string, {_POSITION}",
+    "paths": (
+        "path_id bigint, from_junction bigint, to_junction bigint, length_m int, "
+        "foot_allowed boolean, wheels_allowed boolean, one_way boolean"
+    ),
+    "postcode_junctions": "postcode string, junction_id bigint",
+    "site_junctions": "site_id bigint, junction_id bigint",
 }

@@ -49,7 +49,8 @@ INSTANTS = [
     *(utc(2024, 12, 15, 9), utc(2025, 1, 1), utc(2025, 1, 15, 9), utc(2025, 2, 1)),
 ]
 BAD_PAYLOADS = [None, "", "timeout", "null", "7", "[]", '[{"duration_min":1}]', '{"a":1', "{} x"]
-FILE_NAMES = ["a.csv", "été 100%+.csv", "_hidden", "sub/dir=1:x", "007", "", "g.csv", "h.csv"]
+BAD_PAYLOADS += ['{"duration_min":5},{}] junk }', '{"duration_min":5},{"activity_date":""}']
+FILE_NAMES = ["я" * 200, "été 100%+.csv", "_hidden", "sub/dir=1:x", "007", "", "g.csv", "h.csv"]
 
 
 def write_tables(folder: Path, tables: dict[str, list]) -> str:
@@ -94,12 +95,24 @@ def odd_tables(seed: int) -> dict[str, list]:
             ("03000", "Loin", -48.0, -170.0),
             ("04000", "Nulle part", INF, 2.0),
         ],
+        "paths": _paths(random.Random(seed)),
+        "postcode_junctions": [("01000", 1), ("02000", 7), ("03000", 12), ("04000", 99)],
+        "site_junctions": [(1, 1), (2, 5), (3, 99)],
     }
     for rows in tables.values():
         rng.shuffle(rows)
     return tables
 
 
+def _paths(rng):
+    lengths = [None, -1, 0, 5_000, 10_000, 15_000, 15_001, 2**31 - 1]
+    flags = [True, True, False, None]
+    return [
+        (number, *rng.choices(range(14), k=2), rng.choice(lengths), *rng.choices(flags, k=3))
+        for number in range(60)
+    ]
+
+
 def _with_copies(rng, rows):
     return rows + rng.choices(rows, k=len(rows) // 8)
 

@@ -11,6 +11,7 @@ from perkmill.plans.costs import sql as costs_sql
 from perkmill.plans.ingest import sql as ingest_sql
 from perkmill.plans.payroll import sql as payroll_sql
 from perkmill.sources.filesystem import list_names
+from perkmill.sources.schemas import TABLES
 from perkmill.sources.scratch import shared_folder
 from tests.support import assert_matches_sql, data_folder, frame, rows_of
 
@@ -104,7 +105,7 @@ def test_an_export_feeds_the_file_stream(run, stored):
 def test_routes_follow_the_paths_open_to_each_mode(spark, run, stored, tmp_path):
     claims = [
         (1, "01000", "marche/running", 12.0),
-        (2, "01000", "marche/running", 4.0),
+        (2, "03000", "marche/running", 4.0),
         (3, "01000", "velo", 4.0),
         (4, "02000", "marche/running", 4.0),
         (5, "02000", "velo", 4.0),
@@ -115,22 +116,28 @@ def test_routes_follow_the_paths_open_to_each_mode(spark, run, stored, tmp_path)
     tables = {
         "staff": (f"{staff}, site_id int", [(*claim, 1) for claim in claims]),
         "paths": (
-            "junction string, next_junction string, km double, mode_group string",
-            [("a", "gate", 12.0, "foot"), ("a", "b", 6.0, "foot"), ("gate", "a", 5.0, "wheels")],
+            TABLES["paths"],
+            [
+                (1, 1, 0, 15_000, True, False, True),
+                (2, 1, 2, 1, True, True, True),
+                (3, 1, 0, 400_000, None, True, None),
+                (4, 0, 1, 10, False, True, True),
+                (5, 2, 0, -1, True, True, False),
+            ],
         ),
-        "homes": ("postcode string, junction string", [("01000", "a"), ("02000", "b")]),
-        "gates": ("site_id int, junction string", [(1, "gate")]),
+        "homes": (TABLES["postcode_junctions"], [("01000", 1), ("02000", 2), ("03000", 0)]),
+        "gates": (TABLES["site_junctions"], [(1, 0)]),
     }
     for name, (schema, rows) in tables.items():
         frame(spark, schema, rows).write.parquet(str(tmp_path / name))
     network = "--paths {out}/paths --homes {out}/homes --gates {out}/gates"
     assert run(f"routes --employees {{out}}/staff {network} --target {{out}}/checked") == 0
-    assert rows_of(stored("checked"), "employee_id", "route_km", "verdict") == [
-        (1, 12, "plausible"),
-        (2, 12, "understated"),
-        (3, 5, "plausible"),
-        (4, 18, "over_cap"),
-        (5, None, "no_route_within_cap"),
+    assert rows_of(stored("checked"), "employee_id", "route_m", "verdict") == [
+        (1, 15_000, "within_cap"),
+        (2, 0, "within_cap"),
+        (3, 400_000, "over_cap"),
+        (4, 15_001, "over_cap"),
+        (5, None, "no_route"),
         (6, None, "unlocated"),
     ]
 
