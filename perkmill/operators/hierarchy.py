@@ -3,17 +3,21 @@
 Listing every node with each of its ancestors would square a long chain. Instead, the nodes with
 a single parent form a forest whose subtree totals come from pointer doubling: one row per node,
 and a number of passes logarithmic in the depth. That is exact except on loops and above a node
-with several parents, where the same member can arrive by more than one route. Only this tangled
-part gets explicit shortest routes, and its nodes carry their plain subtrees as one weight.
+with several parents, where the same member can arrive by more than one route. The nodes of this
+tangled part carry their plain subtrees as one weight, and its unbranched chains shrink to single
+long links. Only the junctions that remain get explicit shortest routes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions.flags import present
+from perkmill.operators.blocks import with_running
 from perkmill.operators.joins import lookup
 from perkmill.sources.scratch import materialize
 
+_CHAIN_BLOCK_BITS = 16
+
 
 def totals_below(links: DataFrame, weights: DataFrame) -> DataFrame:
     """Sum up the other nodes that reach each node through any number of links.
@@ -26,17 +30,18 @@ def totals_below(links: DataFrame, weights: DataFrame) -> DataFrame:
         One row per `node` with something below it: `children` one link away, all `members`, the
         `depth` of the longest among their shortest routes, and their summed `weight`.
     """
-    links = materialize(links.where(F.col("node") != F.col("parent")).distinct())
+    links = links.where(F.col("node") != F.col("parent")).select("node", "parent")
+    links = materialize(links.distinct())
     nodes = _sum_subtrees(_single_nodes(links, weights))
     tangled = nodes.where("tangled")
-    routes = _shortest_routes(lookup(links, tangled.select("node"), "node", "semi"))
-    bundles = _bundles(nodes)
-    routed = lookup(routes, bundles, "node").select(*_passed_up(F.col("links")))
-    totals = (
-        _merge(bundles.unionByName(routed))
-        .join(tangled.select("node", "children", "own_weight"), "node")
-        .unionByName(nodes.where(~F.col("tangled")), allowMissingColumns=True)
-    )
+    totals = nodes.where(~F.col("tangled"))
+    if not tangled.isEmpty():
+        tangle = materialize(lookup(links, tangled.select("node"), "node", "semi"))
+        totals = (
+            _sum_tangle(tangle, _bundles(nodes))
+            .join(tangled.select("node", "children", "own_weight"), "node")
+            .unionByName(totals, allowMissingColumns=True)
+        )
     return totals.where(F.col("children") > 0).select(
         "node",
         "children",
@@ -115,19 +120,105 @@ def _bundles(nodes: DataFrame) -> DataFrame:
     return _merge(alone.unionByName(subtrees.join(tangled, "node", "semi")))
 
 
-def _shortest_routes(links: DataFrame) -> DataFrame:
-    """The fewest `links` from each `node` to every `parent` above it, doubling the length."""
-    routes, stride = materialize(links.withColumn("links", F.lit(1))), 1
-    while not (longest := routes.where(F.col("links") == stride)).isEmpty():
+def _sum_tangle(links: DataFrame, bundles: DataFrame) -> DataFrame:
+    """The `size`, `weight` and `height` of all that reaches each tangled node, itself included."""
+    rank, height = F.col("rank"), F.col("height")
+    placed = materialize(_place_on_chains(links).join(bundles, "node"))
+    own, on_chains = placed.where(rank == 0).drop("foot", "rank"), placed.where(rank > 0)
+    long_links = materialize(
+        lookup(links, placed, "node")
+        .join(own.select(F.col("node").alias("parent")), "parent", "semi")
+        .select(F.col("foot").alias("node"), "parent", (rank + 1).alias("links"))
+    )
+    on_chains = lookup(on_chains, long_links.withColumnRenamed("node", "foot"), "foot")
+    loaded = _merge(own.unionByName(on_chains.select(*_passed_up(F.col("links") - rank))))
+    loaded = loaded.join(own.select("node", height.alias("own_height")), "node")
+    stays = own.select("node", F.col("node").alias("parent"), F.lit(0).alias("links"))
+    routes = materialize(lookup(_shortest_routes(long_links).union(stays), loaded, "node"))
+    at_junctions = _merge(routes.select(*_passed_up(F.col("links"))))
+    return at_junctions.unionByName(_sum_chains(on_chains, routes))
+
+
+def _place_on_chains(links: DataFrame) -> DataFrame:
+    """Each node's `rank` above the junction that is the `foot` of its chain; zero for a junction.
+
+    A node lies on a chain if the only link below it and the only link above it branch at neither
+    end. Each looks twice as far down with every pass. On a bare loop the lowest id is the foot.
+    """
+    sole_parents = links.groupBy("node").count().where(F.col("count") == 1).select("node")
+    sole_children = links.groupBy("parent").count().where(F.col("count") == 1).select("parent")
+    plain = lookup(lookup(links, sole_parents, "node", "semi"), sole_children, "parent", "semi")
+    inner = plain.toDF("below", "node").join(plain, "node", "semi")
+    nodes = links.select(F.explode(F.array("node", "parent")).alias("node")).distinct()
+
+    def foot(is_inner: Column, node: Column, rank: Column) -> Column:
+        return F.struct(is_inner.alias("is_inner"), node.alias("foot"), rank.alias("rank"))
+
+    itself = foot(present("below"), F.col("node"), F.lit(0).cast("bigint"))
+    nodes = materialize(nodes.join(inner, "node", "left").withColumn("best", itself))
+    stride, further = 1, F.col("further")
+    longest = nodes.where("best.is_inner").count()
+    while stride <= longest and not nodes.where("best.is_inner").isEmpty():
+        offer = foot(further["is_inner"], further["foot"], further["rank"] + stride)
+        best = F.least("best", F.when(further.isNotNull(), offer))
+        nodes = materialize(
+            lookup(nodes, nodes.toDF("below", "onward", "further"), "below").select(
+                "node", F.col("onward").alias("below"), best.alias("best")
+            )
+        )
+        stride *= 2
+    return nodes.select("node", "best.foot", "best.rank")
+
+
+def _sum_chains(on_chains: DataFrame, routes: DataFrame) -> DataFrame:
+    """A node of a chain gets all that reaches the foot, and the chain up to itself.
+
+    If the junction above the chain, its `parent`, leads back to the foot, then the whole chain has
+    reached the foot already, and its upper part comes the long way round.
+    """
+    rank, is_top = F.col("rank"), F.col("node") == F.col("top")
+    chains = on_chains.where(rank == 1).select("foot", F.col("parent").alias("top"))
+    off_chain = F.when(is_top, F.col("own_height")).otherwise(F.col("height")) + F.col("links")
+    feet = (
+        lookup(routes.withColumnRenamed("parent", "foot"), chains, "foot", "inner")
+        .groupBy("foot")
+        .agg(
+            F.sum("size").alias("foot_size"),
+            F.sum("weight").alias("foot_weight"),
+            F.max(off_chain).alias("foot_height"),
+            F.max(F.when(is_top, F.col("links"))).alias("way_back"),
+        )
+    )
+    block = F.shiftright(rank, _CHAIN_BLOCK_BITS)
+    placed = materialize(on_chains.withColumns({"block": block, "depth": rank - F.col("height")}))
+    lower = with_running(placed, ["foot"], rank, ["size", "weight"], ["depth"])
+    upper = with_running(placed.withColumn("block", -block), ["foot"], -rank, [], ["depth"])
+    upper = upper.select("foot", (rank - 1).alias("rank"), F.col("running_depth").alias("upper"))
+
+    def summed(name: str) -> Column:
+        on_chain = F.when(F.col("way_back").isNull(), F.col(f"running_{name}")).otherwise(0)
+        return (F.col(f"foot_{name}") + on_chain).alias(name)
+
+    way_round = F.col("links") - F.col("upper") + F.col("way_back")
+    height = rank + F.greatest("foot_height", -F.col("running_depth"), way_round)
+    return lookup(lower.join(upper, ["foot", "rank"], "left"), feet, "foot").select(
+        "node", summed("size"), summed("weight"), height.alias("height")
+    )
+
+
+def _shortest_routes(long_links: DataFrame) -> DataFrame:
+    """The fewest `links` from each `node` to every other `parent` above it, doubling the hops."""
+    routes, stride = materialize(long_links.withColumn("hops", F.lit(1))), 1
+    while not (longest := routes.where(F.col("hops") == stride)).isEmpty():
         extended = (
-            longest.select("node", F.col("parent").alias("via"))
+            longest.select("node", F.col("parent").alias("via"), F.col("links").alias("before"))
             .join(routes.withColumnRenamed("node", "via"), "via")
-            .where(F.col("node") != F.col("parent"))
-            .select("node", "parent", (F.col("links") + stride).alias("links"))
+            .select("node", "parent", F.col("links") + F.col("before"), F.col("hops") + stride)
         )
-        known = routes.unionByName(extended).groupBy("node", "parent")
-        routes, stride = materialize(known.agg(F.min("links").alias("links"))), stride * 2
-    return routes
+        known = routes.union(extended).where(F.col("node") != F.col("parent"))
+        best = known.groupBy("node", "parent").agg(F.min(F.struct("links", "hops")).alias("best"))
+        routes, stride = materialize(best.select("node", "parent", "best.*")), stride * 2
+    return routes.drop("hops")
 
 
 def _passed_up(links: Column) -> list[Column | str]:

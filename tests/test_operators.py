@@ -13,10 +13,10 @@ from perkmill.operators.components import connected_components
 from perkmill.operators.expand import IN_PLACE, expand_rows
 from perkmill.operators.hierarchy import totals_below
 from perkmill.operators.joins import lookup
-from perkmill.operators.routing import distances_from
+from perkmill.operators.routing import shortest_routes
 from perkmill.operators.sampling import draw_keys
 from perkmill.plans.changes.history import record_versions
-from tests.support import frame, rows_of, table
+from tests.support import frame, metered, rows_of, table
 
 
 def awkward_links(seed):
@@ -78,23 +78,50 @@ def test_totals_below(spark, with_its_siblings, seed):
     with_its_siblings(check)
 
 
-def test_distances_from(spark):
-    rng, nodes, reach = random.Random(1), range(30), 14
-    edges = [(rng.choice(nodes), rng.choice(nodes), float(rng.randrange(-1, 9))) for _ in range(60)]
-    km = {(a, b): 0.0 if a == b else float("inf") for a, b in product(nodes, nodes)}
-    for a, b, length in edges:
-        if length >= 0:
-            km[a, b] = km[b, a] = min(km[a, b], length)
+def test_chains_on_loops_and_between_forks(spark):
+    rng, links, fresh = random.Random(1), [], iter(range(100, 10**6))
+    tangle = [(rng.randrange(2, 9), rng.randrange(2, 12)) for _ in range(16)]
+    for low, high in [(0, 0), (1, 1), (1, 1), *tangle]:
+        chain = [low, *(next(fresh) for _ in range(rng.randrange(1, 12))), high]
+        links += pairwise(chain)
+        links += pairwise([*(next(fresh) for _ in range(rng.randrange(15))), rng.choice(chain)])
+    children = defaultdict(set)
+    for node, parent in links:
+        children[parent].add(node)
+    teams = {parent: hops_from(parent, children) for parent in sorted(children)}
+    result = totals_below(
+        frame(spark, "node bigint, parent bigint", links),
+        frame(spark, "node bigint, weight bigint", {(node, node) for node, _ in links}),
+    )
+    assert rows_of(result, "node", "members", "depth", "weight") == [
+        (node, len(team) - 1, max(team.values()), sum(team) - node) for node, team in teams.items()
+    ]
+
+
+def test_a_long_chain_above_one_fork_stores_a_few_rows_per_pass(spark):
+    links = frame(spark, "node bigint, parent bigint", [*pairwise(range(1_001)), (0, 2)])
+    with metered() as totals:
+        result = totals_below(links, frame(spark, "node bigint, weight bigint", []))
+    top = rows_of(result, "node", "members", "depth")[-2:]
+    assert top == [(999, 999, 998), (1_000, 1_000, 999)]
+    assert totals["Write"] < 30_000
+
+
+def test_shortest_routes(spark):
+    rng, nodes = random.Random(1), range(30)
+    edges = [(rng.choice(nodes), rng.choice(nodes), rng.randrange(-1, 9)) for _ in range(75)]
+    length = {(a, b): 0 if a == b else float("inf") for a, b in product(nodes, nodes)}
+    for a, b, step in edges:
+        if step >= 0:
+            length[a, b] = min(length[a, b], step)
     for via, a, b in product(nodes, nodes, nodes):
-        km[a, b] = min(km[a, b], km[a, via] + km[via, b])
-    gates = {"east": [0], "west": [1, 2]}
-    shortest = [(o, n, min(km[gate, n] for gate in gates[o])) for o, n in product(gates, nodes)]
-    result = distances_from(
-        frame(spark, "origin string, node int", [(o, gate) for o in gates for gate in gates[o]]),
-        frame(spark, "node int, neighbour int, km double", edges),
-        reach,
+        length[a, b] = min(length[a, b], length[a, via] + length[via, b])
+    trips = [*product([0, 1], nodes), *((origin, rng.choice(nodes)) for origin in nodes)]
+    result = shortest_routes(
+        frame(spark, "origin int, node int", trips),
+        frame(spark, "node int, neighbour int, length int", edges),
     )
-    assert rows_of(result) == [route for route in shortest if route[2] <= reach]
+    assert rows_of(result) == [(*t, length[t]) for t in sorted(set(trips)) if length[t] < 999]
 
 
 @pytest.fixture
