@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perkmill.functions.dates import utc_day
 from perkmill.functions.flags import present
 from perkmill.functions.money import MONEY_TOTAL, money, ratio, total
 from perkmill.periods import days_in
 from perkmill.plans.changes.bonuses import bonus_for_days, paid_spans
+from perkmill.plans.changes.history import is_delete
 from perkmill.plans.wellness.entitlement import progress
 from perkmill.policy import Policy
 from perkmill.sources.frames import literal_rows
@@ -24,14 +26,17 @@ def budget_burn(
     """What both benefits have cost by the end of each month of the year up to the reporting day.
 
     The bonus accrues day by day as in `prorated`, and wellness days on the day they are earned.
-    Both are totalled by their dates first, so only those totals are repeated for each month.
+    Both cover the same people: those in the extract and those whom the change log brings in.
+    They are totalled by their dates first, so only those totals are repeated for each month.
     """
     salaries = (
         paid_spans(employees, hr_changes, first_day, policy.as_of, policy)
         .groupBy("first_step", "last_step")
         .agg(F.sum("salary").alias("salaries"))
     )
-    earners = progress(employees, activities, policy).where(present("earned_on"))
+    hired = hr_changes.where(~is_delete() & (utc_day("changed_at") <= policy.as_of))
+    staff = employees.select("employee_id").union(hired.select("employee_id"))
+    earners = progress(staff, activities, policy).where(present("earned_on"))
     nobody = literal_rows(employees.sparkSession, [(first_day, 0)], "earned_on date, count bigint")
     grants = earners.groupBy("earned_on").count().union(nobody)
 

@@ -1,8 +1,8 @@
 """The results of the cost jobs in DuckDB SQL."""
 
 from perkmill.plans.changes.sql import PAID_DAYS
-from perkmill.plans.wellness.sql import WELLNESS_PROGRESS
 from perkmill.sql_fragments import (
+    CHANGED_UTC,
     COMMUTE_STATUS,
     COUNTED_EMPLOYEES,
     HAS_BONUS_LABEL,
@@ -116,7 +116,12 @@ GROUP BY business_unit
 
 BUDGET_BURN = f"""
 WITH daily AS (SELECT on_day, sum(gross_salary) AS salaries FROM ({PAID_DAYS}) GROUP BY on_day),
-earners AS ({WELLNESS_PROGRESS}),
+staff AS (
+    SELECT employee_id FROM employees
+    UNION SELECT employee_id FROM hr_changes WHERE op <> 'd' AND {CHANGED_UTC} < '2025-02-01'),
+earners AS (
+    SELECT list(activity_date ORDER BY activity_date)[15] AS earned_on
+    FROM activities SEMI JOIN staff USING (employee_id) WHERE {IN_WINDOW} GROUP BY employee_id),
 months AS (SELECT (DATE '2024-02-01' + to_months(i::INT))::DATE AS first FROM range(12) numbers(i)),
 sums AS (
     SELECT first, (SELECT count(*) FROM earners WHERE earned_on <= last_day(first)) AS people,

@@ -12,7 +12,7 @@ from perkmill.functions.dates import upload_lag, utc_day
 from perkmill.functions.flags import labels_where, present
 from perkmill.functions.money import MONEY_TOTAL, amount_if, money, total
 from perkmill.functions.text import has_text
-from perkmill.operators.joins import lookup, counts_per_key
+from perkmill.operators.joins import counts_per_key, lookup
 from perkmill.periods import days_in
 from perkmill.plans.changes.history import is_delete, last_changes
 from perkmill.plans.common import BACKDATED_DAYS, MINUTES_PER_DAY, in_window
@@ -45,8 +45,9 @@ def abuse_scores(
 ) -> DataFrame:
     """Each staff id with a `score` from 0 to 100, its `rank` and the `signs` behind it.
 
-    Signs only count against a benefit that the person claims, in the HR extract or in their last
-    pending change. `at_stake` is what those claims cost. Equal scores share a rank.
+    The staff are those who will be paid: the extract with the pending changes applied, so with
+    joiners and without leavers. Signs only count against a benefit that the person then claims, and
+    `at_stake` is what those claims cost. Equal scores share a rank.
     """
     people = _evidence(employees, activities, hr_changes, declared_sports, policy)
     strengths = {
@@ -138,20 +139,18 @@ def _evidence(
 
 
 def _bonus_claims(employees: DataFrame, hr_changes: DataFrame, policy: Policy) -> DataFrame:
-    """Per staff id, whether it claims the bonus now or will, and the higher of the two amounts."""
-    earns, paid = rules.earns_bonus(policy), rules.paid_bonus(policy)
-    staff = employees.where(present("employee_id")).groupBy("employee_id")
-    extracted = staff.agg(
-        F.max(earns).alias("earns_now"),
-        (F.max(earns) != F.min(earns)).alias("rows_conflict"),
-        total(paid, MONEY_TOTAL).alias("paid_now"),
-    )
-    pending = last_changes(hr_changes).where(~is_delete())
-    return extracted.join(pending, "employee_id", "left").select(
-        "employee_id",
-        "rows_conflict",
-        (F.col("earns_now") | earns).alias("claims_bonus"),
-        F.greatest("paid_now", paid).alias("bonus"),
+    """Per staff id once the changes are applied, whether it claims the bonus, and how much."""
+    earns, changed = rules.earns_bonus(policy), last_changes(hr_changes)
+    untouched = lookup(employees, changed.select("employee_id"), "employee_id", "anti")
+    return (
+        untouched.where(present("employee_id"))
+        .unionByName(changed.where(~is_delete()), allowMissingColumns=True)
+        .groupBy("employee_id")
+        .agg(
+            F.max(earns).alias("claims_bonus"),
+            (F.max(earns) != F.min(earns)).alias("rows_conflict"),
+            total(rules.paid_bonus(policy), MONEY_TOTAL).alias("bonus"),
+        )
     )
 
 

@@ -28,24 +28,51 @@ def cost_history(
     """The yearly `bonus` and `wellness` cost of each site's staff as it stood at each `step`.
 
     Hires, departures, raises and new commutes come from the change log. A person belongs to the
-    lowest site of their HR rows; those known only from the log have none and form the null site.
+    lowest site of their HR rows. The log names no site, so the cost of people known only from it
+    is shared out by the sites' headcount in the extract; `hires` says how much of a cost that is.
     """
-    sites = employees.groupBy("employee_id").agg(F.min("site_id").alias("site_id"))
+    site = F.struct(F.min("site_id").alias("id")).alias("site")
+    sites = employees.groupBy("employee_id").agg(site)
     counts = trailing_counts(activities, [run.date() for run in runs], policy)
     staff = lookup(staff_at(employees, hr_changes, runs), sites, "employee_id")
+    steps = F.explode(F.sequence(F.lit(0), F.lit(len(runs) - 1)))
     in_force = F.col("step").between(F.col("first_step"), F.col("last_step"))
     has_days = rules.earns_days(F.coalesce(F.get("counts", "step"), F.lit(0)), policy)
     days_cost = amount_if(in_force & has_days, money(policy.days_cost))
-    return (
+    is_hire = F.col("site").isNull() & F.col("employee_id").isNotNull()
+    costs = (
         lookup(staff, counts, "employee_id")
         .withColumn("paid", rules.paid_bonus(policy))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(len(runs) - 1))))
-        .groupBy("site_id", "step")
+        .withColumn("step", steps)
+        .groupBy(F.col("site.id").alias("site_id"), is_hire.alias("is_hire"), "step")
         .agg(
             total(amount_if(in_force, F.col("paid")), MONEY_TOTAL).alias("bonus"),
             total(days_cost, MONEY_TOTAL).alias("wellness"),
         )
     )
+    headcounts = sites.groupBy(F.col("site.id").alias("site_id")).count()
+    return _share_hires(costs, headcounts.withColumn("step", steps))
+
+
+def _share_hires(costs: DataFrame, headcounts: DataFrame) -> DataFrame:
+    """Fold each step's row of hires into its rows of sites. Without any site it stays, as null."""
+    step, is_hire = Window.partitionBy("step"), F.coalesce("is_hire", F.lit(False))
+    everyone = F.sum("count").over(step)
+    share = F.col("count") / everyone
+    kinds = ("bonus", "wellness")
+    shared = {
+        f"new_{kind}": F.sum(F.when(is_hire, F.col(kind))).over(step) * share for kind in kinds
+    }
+    return (
+        costs.unionByName(headcounts, allowMissingColumns=True)
+        .withColumns(shared | {"stays": ~is_hire | everyone.isNull()})
+        .where("stays")
+        .groupBy("site_id", "step")
+        .agg(
+            *(total(F.coalesce(kind, f"new_{kind}"), MONEY_TOTAL).alias(kind) for kind in kinds),
+            total(F.col("new_bonus") + F.col("new_wellness"), MONEY_TOTAL).alias("hires"),
+        )
+    )
 
 
 def project_costs(history: DataFrame, months_ahead: int = 12) -> DataFrame:
@@ -79,5 +106,6 @@ def project_costs(history: DataFrame, months_ahead: int = 12) -> DataFrame:
             (bonus + wellness).cast(MONEY_TOTAL).alias("forecast_cost"),
             low.cast(MONEY_TOTAL).alias("low_cost"),
             (bonus + wellness + margin).cast(MONEY_TOTAL).alias("high_cost"),
+            projected(F.col("hires")).alias("of_which_hires"),
         )
     )

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perkmill.periods import monthly_runs
+from perkmill.plans.changes.sql import MERGED_STAFF
 from perkmill.plans.learning import queries
 from perkmill.plans.learning.abuse import abuse_scores
 from perkmill.plans.learning.cost_outlook import cost_history, project_costs
@@ -155,7 +156,8 @@ def test_the_range_of_a_cost_forecast_holds_nine_in_ten_held_out_outcomes(spark)
     sites[0] = list(range(0, 2400, 100))
     past = [(site, step, costs[step], 0) for site, costs in enumerate(sites) for step in range(12)]
     history = frame(spark, "site_id int, step int, bonus bigint, wellness bigint", past)
-    steady, *others = rows_of(project_costs(history), "site_id", "low_cost", "high_cost")
+    forecast = project_costs(history.withColumn("hires", F.lit(0)))
+    steady, *others = rows_of(forecast, "site_id", "low_cost", "high_cost")
     assert steady == (0, 2300, 2300)
     assert 0.86 < np.mean([low <= sites[site][-1] <= high for site, low, high in others]) < 0.94
 
@@ -179,6 +181,20 @@ def test_every_site_gets_a_forecast_inside_its_range(spark, any_folder):
     assert set(tuples(run_sql(sites, any_folder))) <= set(rows_of(result, "site_id"))
 
 
+def test_hires_are_shared_out_by_headcount_and_not_put_with_people_without_a_site(spark):
+    staff = [{"employee_id": n, "site_id": site} for n, site in enumerate([7, 7, 7, None])]
+    hire = (1, 9, "c", utc(2024, 3, 1), Decimal(8_000), None, "velo", 1.0)
+    sources = {"employees": staff, "activities": [], "hr_changes": [hire]}
+    runs = monthly_runs(date(2024, 2, 1), date(2024, 3, 1))
+    history = cost_history(*(table(spark, *source) for source in sources.items()), runs, POLICY)
+    assert rows_of(history, "site_id", "step", "bonus", "hires") == [
+        (None, 0, 0, 0),
+        (None, 1, 100, 100),
+        (7, 0, 0, 0),
+        (7, 1, 300, 300),
+    ]
+
+
 def test_planted_abuse_is_ranked_first_and_named(spark):
     def sessions(person, ids, days_apart):
         days = (utc(2024, 3, 1) + timedelta(days_apart * n) for n in range(len(ids)))
@@ -187,7 +203,7 @@ def test_planted_abuse_is_ranked_first_and_named(spark):
             for id_, at in zip(ids, days, strict=True)
         ]
 
-    honest, repeater, mover, idle, terminal = range(5)
+    honest, repeater, mover, idle, terminal, joiner, leaver = range(7)
     walker = {"commute_mode": "Marche/running", "home_address": "A", "gross_salary": Decimal(100)}
     staff = [
         {"employee_id": honest, "commute_km": 2.0, **walker},
@@ -195,15 +211,18 @@ def test_planted_abuse_is_ranked_first_and_named(spark):
         {"employee_id": mover, "commute_km": 30.0, **walker},
         {"employee_id": idle},
         {"employee_id": terminal},
+        {"employee_id": leaver, "commute_km": 2.0, **walker},
     ]
     lowered = {"change_id": 1, "employee_id": mover, "op": "u", "commute_km": 14.0, **walker}
+    hired = {"change_id": 2, "employee_id": joiner, "op": "c", "commute_km": 1.0, **walker}
+    left = {"change_id": 3, "employee_id": leaver, "op": "d"}
     logged = sessions(honest, range(30), 7) + sessions(repeater, [1] * 20, 0)
     for visitor in range(3):
         logged += sessions(terminal, [f"{visitor}/{day}" for day in range(300)], 1)
     scores = abuse_scores(
         table(spark, "employees", staff),
         table(spark, "activities", logged),
-        table(spark, "hr_changes", [lowered]),
+        table(spark, "hr_changes", [lowered, hired, left]),
         table(spark, "declared_sports", [(honest, "Marche"), (terminal, "Marche")]),
         POLICY,
     )
@@ -211,14 +230,16 @@ def test_planted_abuse_is_ranked_first_and_named(spark):
         (1, repeater, 1250, "qualifies_by_repeats,bulk_upload,no_sport_declared"),
         (2, mover, 5, "distance_lowered,commute_never_logged"),
         (3, terminal, 1250, "more_than_one_person"),
-        (4, honest, 1255, ""),
-        (5, idle, 0, ""),
+        (4, joiner, 5, "commute_never_logged"),
+        (5, honest, 1255, ""),
+        (6, idle, 0, ""),
     ]
 
 
 def test_everyone_is_ranked_by_score(spark, any_folder):
     ranked = queries.benefit_abuse_scores(spark, any_folder)
     result = rows_of(ranked, "employee_id", "score", "rank")
-    assert [row[:1] for row in result] == sorted(tuples(run_sql(STAFF_IDS, any_folder)))
+    paid = f"SELECT DISTINCT employee_id FROM ({MERGED_STAFF}) WHERE employee_id IS NOT NULL"
+    assert [row[:1] for row in result] == sorted(tuples(run_sql(paid, any_folder)))
     scores = np.array([score for _, score, _ in result])
     assert all(0 <= score <= 100 and rank == 1 + sum(scores > score) for _, score, rank in result)
