@@ -1,4 +1,8 @@
-"""Data-quality checks, declared per table and column."""
+"""Data-quality checks, declared per table and column.
+
+`copies` says how many equal rows each row stands for, so that a table need not be expanded just to
+be checked.
+"""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -21,7 +25,7 @@ class Check(ABC):
     column: str
 
     @abstractmethod
-    def violations(self, rows: DataFrame) -> DataFrame:
+    def violations(self, rows: DataFrame, copies: Column | int = 1) -> DataFrame:
         """What breaks the assertion; no rows means that it holds."""
 
 
@@ -29,10 +33,10 @@ class ScanCheck(Check):
     """A check that an aggregate can answer, so that all those of a table share one scan."""
 
     @abstractmethod
-    def failures(self) -> Column:
+    def failures(self, copies: Column | int) -> Column:
         """Aggregate: the number of violations."""
 
-    def measured(self) -> Column:
+    def measured(self, copies: Column | int) -> Column:
         """Aggregate: the figure that the check compares with a limit, if it has one."""
         return F.lit(None)
 
@@ -44,11 +48,11 @@ class RowCheck(ScanCheck):
     def fails(self) -> Column:
         """Whether the row breaks the assertion."""
 
-    def violations(self, rows: DataFrame) -> DataFrame:
+    def violations(self, rows: DataFrame, copies: Column | int = 1) -> DataFrame:
         return rows.where(self.fails())
 
-    def failures(self) -> Column:
-        return F.count_if(self.fails())
+    def failures(self, copies: Column | int) -> Column:
+        return total(F.when(self.fails(), copies))
 
 
 class NotNull(RowCheck):
@@ -74,30 +78,34 @@ class MaxTotal(ScanCheck):
 
     limit: Decimal
 
-    def measured(self) -> Column:
-        return total(self.column, COST_TOTAL)
+    def measured(self, copies: Column | int) -> Column:
+        # Narrow enough that the product keeps all its decimals.
+        return total(F.col(self.column) * F.lit(copies).cast("decimal(9,0)"), COST_TOTAL)
 
-    def failures(self) -> Column:
-        return (self.measured() > self.limit).cast("bigint")
+    def failures(self, copies: Column | int) -> Column:
+        return (self.measured(copies) > self.limit).cast("bigint")
 
-    def violations(self, rows: DataFrame) -> DataFrame:
-        return rows.agg(self.measured().alias(self.column)).where(F.col(self.column) > self.limit)
+    def violations(self, rows: DataFrame, copies: Column | int = 1) -> DataFrame:
+        measured = rows.agg(self.measured(copies).alias(self.column))
+        return measured.where(F.col(self.column) > self.limit)
 
 
 class Unique(Check):
     """No non-null value repeats. Each repeated value is one violation."""
 
-    def violations(self, rows: DataFrame) -> DataFrame:
+    def violations(self, rows: DataFrame, copies: Column | int = 1) -> DataFrame:
         return (
             rows.where(present(self.column))
             .groupBy(self.column)
-            .agg(F.count("*").alias("occurrences"))
+            .agg(total(F.lit(copies)).alias("occurrences"))
             .where(F.col("occurrences") > 1)
         )
 
 
 def run_checks(
-    tables: Mapping[str, DataFrame], declared: Mapping[str, Sequence[Check]]
+    tables: Mapping[str, DataFrame],
+    declared: Mapping[str, Sequence[Check]],
+    copies: Column | int = 1,
 ) -> DataFrame:
     """One row per declared check: `check_name`, `failures`, `passed` and `measured`."""
     parts = []
@@ -105,10 +113,11 @@ def run_checks(
         shared = []
         for check in checks:
             if isinstance(check, ScanCheck):
-                shared.append(_outcome(check, check.failures(), check.measured()))
+                shared.append(_outcome(check, check.failures(copies), check.measured(copies)))
             else:
                 alone = _outcome(check, F.count("*"), F.lit(None))
-                parts.append(check.violations(tables[table]).agg(F.array(alone).alias("outcomes")))
+                violations = check.violations(tables[table], copies)
+                parts.append(violations.agg(F.array(alone).alias("outcomes")))
         if shared:
             parts.append(tables[table].agg(F.array(*shared).alias("outcomes")))
     if not parts:

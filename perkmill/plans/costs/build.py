@@ -3,11 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.operators.checks import Check, GreaterThan, MaxTotal, NotNull, Unique, run_checks
-from perkmill.plans.costs.models import cost_report, qualify
+from perkmill.plans.costs.models import cost_report, qualify, qualify_counted
 from perkmill.policy import Policy
 from perkmill.sources.scratch import materialize
 from perkmill.sources.tables import Table, publish
@@ -54,9 +54,20 @@ def build_models(
     return {QUALIFIED: qualified, COSTS: costs}
 
 
-def check_models(models: dict[str, DataFrame], policy: Policy) -> DataFrame:
+def check_models(
+    models: dict[str, DataFrame], policy: Policy, copies: Column | int = 1
+) -> DataFrame:
     """One row per declared check. The budget check also gives the `total_cost`."""
-    return run_checks(models, declared_checks(policy)).withColumnRenamed("measured", "total_cost")
+    outcomes = run_checks(models, declared_checks(policy), copies)
+    return outcomes.withColumnRenamed("measured", "total_cost")
+
+
+def counted_models(
+    employees: DataFrame, activities: DataFrame, policy: Policy
+) -> dict[str, DataFrame]:
+    """Both models for a dry run: unstored, with `copies` in place of an id's k * k rows."""
+    qualified = qualify_counted(employees, policy)
+    return {QUALIFIED: qualified, COSTS: cost_report(qualified, activities, policy, "copies")}
 
 
 def build_and_check(

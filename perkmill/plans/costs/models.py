@@ -21,6 +21,23 @@ def qualify(employees: DataFrame, policy: Policy) -> DataFrame:
     times has k * k rows, and a null id has no status. Rows are not paired up for this: it is
     enough to count the valid rows of each repeated id and to repeat each row accordingly.
     """
+    counted, repeated = _count_ids(employees, policy)
+    expand = repeat_rows if repeated.where(F.col("id_rows") > IN_PLACE).isEmpty() else expand_rows
+    turns = expand(counted, F.col("id_rows"), "turn")
+    return _staged(turns, F.col("turn") <= F.col("valid_rows"), policy)
+
+
+def qualify_counted(employees: DataFrame, policy: Policy) -> DataFrame:
+    """`qualify` in at most two rows per HR row, one per status, with their number of `copies`."""
+    counted, _ = _count_ids(employees, policy)
+    valid = F.col("valid_rows")
+    by_status = F.create_map(F.lit(True), valid, F.lit(False), F.col("id_rows") - valid)
+    statuses = counted.select("*", F.explode(by_status).alias("is_valid", "copies"))
+    return _staged(statuses.where(F.col("copies") > 0), F.col("is_valid"), policy, "copies")
+
+
+def _count_ids(employees: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The HR rows with their id's `id_rows` and `valid_rows`, and those counts for repeated ids."""
     required = ["employee_id", "gross_salary", "home_address", "commute_mode"]
     employees = conform_employees(employees, required, policy).select(*required)
     is_valid = rules.has_valid_label(policy)
@@ -30,31 +47,35 @@ def qualify(employees: DataFrame, policy: Policy) -> DataFrame:
         .agg(F.count("*").alias("id_rows"), F.count_if(is_valid).alias("valid_rows"))
         .where(F.col("id_rows") > 1)
     )
-    expand = repeat_rows if repeated.where(F.col("id_rows") > IN_PLACE).isEmpty() else expand_rows
-    counted = lookup(employees, repeated, "employee_id")
-    status = rules.commute_status(F.coalesce(F.col("turn") <= F.col("valid_rows"), is_valid))
-    return (
-        expand(counted, F.coalesce("id_rows", F.lit(1)), "turn")
-        .select(
-            "employee_id",
-            F.col("gross_salary").alias("gross_salary_raw"),
-            "home_address",
-            "commute_mode",
-            to_money(F.col("gross_salary")).alias("gross_salary"),
-            F.when(F.col("employee_id").isNotNull(), status).alias("commute_status"),
-        )
-        .withColumn(
-            "bonus_eligible",
-            all_of(rules.has_bonus_label(policy), F.col("commute_status") == rules.VALID),
-        )
+    alone = {
+        "id_rows": F.coalesce("id_rows", F.lit(1)),
+        "valid_rows": F.coalesce("valid_rows", is_valid.cast("bigint")),
+    }
+    return lookup(employees, repeated, "employee_id").withColumns(alone), repeated
+
+
+def _staged(rows: DataFrame, is_valid: Column, policy: Policy, *keep: str) -> DataFrame:
+    status = F.when(F.col("employee_id").isNotNull(), rules.commute_status(is_valid))
+    return rows.select(
+        *keep,
+        "employee_id",
+        F.col("gross_salary").alias("gross_salary_raw"),
+        "home_address",
+        "commute_mode",
+        to_money(F.col("gross_salary")).alias("gross_salary"),
+        status.alias("commute_status"),
+        all_of(rules.has_bonus_label(policy), status == rules.VALID).alias("bonus_eligible"),
     )
 
 
-def cost_report(qualified: DataFrame, activities: DataFrame, policy: Policy) -> DataFrame:
+def cost_report(
+    qualified: DataFrame, activities: DataFrame, policy: Policy, *keep: str
+) -> DataFrame:
     """Each qualified row with its activities in the policy's window and its unrounded costs."""
     activities = conform_activities(activities, ["employee_id", "activity_date"])
     return price(
         with_window_count(qualified, activities, policy, "activity_count_12m"),
+        *keep,
         bonus_rate=rate(policy.bonus_rate),
         min_activities=F.lit(policy.min_activities),
         days_cost=money(policy.days_cost),

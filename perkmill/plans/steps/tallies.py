@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from perkmill.functions import rules
 from perkmill.functions.money import MONEY_TOTAL, total
+from perkmill.operators.checks import Check
 from perkmill.operators.expand import expand_rows
 from perkmill.operators.joins import lookup, with_membership
 from perkmill.operators.sampling import draw_keys
@@ -151,7 +152,8 @@ def repeated_model_ids(
     spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
 ) -> DataFrame:
     """List the ids that repeat in the qualified model."""
-    return _violations(spark, data_dir, policy, "id_unique")
+    counted = models.qualify_counted(read_table(spark, data_dir, "employees"), policy)
+    return _staff_check("id_unique").violations(counted, F.col("copies"))
 
 
 def unpaid_salaries(
@@ -166,19 +168,22 @@ def budget_overrun(
 ) -> DataFrame:
     """Give the total of the cost report if it exceeds the budget, and no row otherwise."""
     (check,) = build.declared_checks(policy)[build.COSTS]
-    return check.violations(unstored_cost_report(spark, data_dir, policy))
+    counted = build.counted_models(*read_tables(spark, data_dir, "employees", "activities"), policy)
+    return check.violations(counted[build.COSTS], F.col("copies"))
 
 
 def dry_run_checks(
     spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
 ) -> DataFrame:
     """Run the declared checks on both cost models without storing them."""
-    employees, activities = read_tables(spark, data_dir, "employees", "activities")
-    qualified = models.qualify(employees, policy)
-    costs = models.cost_report(qualified, activities, policy)
-    return build.check_models({build.QUALIFIED: qualified, build.COSTS: costs}, policy)
+    counted = build.counted_models(*read_tables(spark, data_dir, "employees", "activities"), policy)
+    return build.check_models(counted, policy, F.col("copies"))
 
 
 def _violations(spark: SparkSession, data_dir: str, policy: Policy, name: str) -> DataFrame:
-    (check,) = (check for check in build.STAFF_CHECKS if check.name == name)
-    return check.violations(models.qualify(read_table(spark, data_dir, "employees"), policy))
+    qualified = models.qualify(read_table(spark, data_dir, "employees"), policy)
+    return _staff_check(name).violations(qualified)
+
+
+def _staff_check(name: str) -> Check:
+    return next(check for check in build.STAFF_CHECKS if check.name == name)
