@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions.flags import present
-from perkmill.operators.joins import counts_per_key, with_counts
+from perkmill.functions.text import sport_name
+from perkmill.operators.joins import counts_per_key, lookup, with_counts
 from perkmill.operators.versions import latest
 from perkmill.policy import Policy
+from perkmill.sources.scratch import materialize
 
 MINUTES_PER_DAY = 1_440
 # An activity uploaded more than this many days after its date counts as backdated.
@@ -36,6 +38,18 @@ def current_activities(activities: DataFrame, *values: str) -> DataFrame:
     return latest(needed, ["activity_id"], "uploaded_at")
 
 
+def sport_spellings(activities: DataFrame) -> DataFrame:
+    """The `sport` of each distinct `activity_type`. That is costly, so it is not done per row."""
+    spellings = activities.select("activity_type").distinct()
+    return materialize(spellings.withColumn("sport", sport_name(F.col("activity_type"))))
+
+
+def current_with_sport(activities: DataFrame, *values: str) -> DataFrame:
+    """`current_activities` with the one spelling of each activity's `sport`."""
+    current = current_activities(activities, "activity_type", *values)
+    return lookup(current, sport_spellings(activities), "activity_type").drop("activity_type")
+
+
 def with_typed_count(rows: DataFrame, activities: DataFrame, name: str) -> DataFrame:
     """Add payroll's count: the id's activities that have a type, whatever their date."""
     return with_counts(rows, activities, "employee_id", **{name: F.count("activity_type")})

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.functions.flags import all_of, finite, present
-from perkmill.functions.text import sport_name
 from perkmill.operators.joins import lookup
-from perkmill.plans.common import current_activities
+from perkmill.plans.common import current_with_sport
 from perkmill.sources.scratch import materialize
 
 # Counter-examples assumed for every clue, so that a rare one counts for less than a common one.
@@ -54,11 +53,8 @@ def predict_sports(activities: DataFrame, clues: DataFrame, *keep: str) -> DataF
 def impute_sports(activities: DataFrame, train_before: datetime) -> DataFrame:
     """Train on the typed activities uploaded before an instant, and predict all the others."""
     evidence = ("description", "duration_min", "distance_km", "calories_kcal")
-    current = materialize(
-        current_activities(activities, "activity_type", *evidence)
-        .withColumn("known_sport", sport_name(F.col("activity_type")))
-        .drop("activity_type")
-    )
+    current = current_with_sport(activities, *evidence)
+    current = materialize(current.withColumnRenamed("sport", "known_sport"))
     teaches = all_of(present("known_sport"), F.col("uploaded_at") < train_before)
     clues = materialize(learn_clues(current.where(teaches)))
     return predict_sports(current.where(~teaches), clues, "known_sport")

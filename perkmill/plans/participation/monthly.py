@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from perkmill.functions.dates import month_start, upload_lag, utc_instant
 from perkmill.functions.flags import present
 from perkmill.functions.money import total
-from perkmill.functions.text import sport_name
 from perkmill.operators.histograms import histogram, percentile
 from perkmill.periods import RUN_DAY, RUN_HOUR
-from perkmill.plans.common import MINUTES_PER_DAY, current_activities
+from perkmill.plans.common import MINUTES_PER_DAY, current_activities, current_with_sport
 
 _MEASURED = ("employee_id", "activity_date", "duration_min")
 
@@ -18,9 +17,8 @@ def activity_by_sport(activities: DataFrame) -> DataFrame:
     """Current activities, people and minutes per month and sport, with spellings merged."""
     plausible = F.col("duration_min").between(1, MINUTES_PER_DAY)
     months = (
-        current_activities(activities, *_MEASURED, "activity_type")
+        current_with_sport(activities, *_MEASURED)
         .where(present("activity_date"))
-        .withColumn("sport", sport_name(F.col("activity_type")))
         .groupBy(month_start("activity_date").alias("activity_month"), "sport")
         .agg(
             F.count("*").alias("activity_count"),

@@ -42,16 +42,19 @@ def quarantine_activities(activities: DataFrame, employees: DataFrame, folder: s
 
 
 def latest_versions(activities: DataFrame) -> DataFrame:
-    """Each activity's latest upload, with how many versions and raw rows stand behind it."""
-    uploads = activities.groupBy(*activities.columns).agg(F.count("*").alias("copies"))
-    return latest(
-        uploads,
-        ["activity_id"],
-        "uploaded_at",
-        first_uploaded_at=F.min("uploaded_at"),
-        versions=F.count("*"),
-        raw_rows=F.sum("copies"),
-    ).drop("copies")
+    """Each activity's latest upload, with how many versions and raw rows stand behind it.
+
+    The wide rows are shuffled once. Versions are counted on two narrow columns, which end up
+    partitioned alike, so the join moves nothing.
+    """
+    uploads = F.count_distinct("uploaded_at").alias("versions")
+    versions = activities.groupBy("activity_id").agg(uploads)
+    extras = {"first_uploaded_at": F.min("uploaded_at"), "raw_rows": F.count("*")}
+    return (
+        latest(activities, ["activity_id"], "uploaded_at", **extras)
+        .join(versions, "activity_id", "left")
+        .select(*activities.columns, "first_uploaded_at", "versions", "raw_rows")
+    )
 
 
 def row_ids(activities: DataFrame) -> DataFrame:
