@@ -2,15 +2,15 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.functions.money import total
 from perkmill.plans.common import current_activities
 from perkmill.sources import schemas
-from perkmill.sources.filesystem import exists, require_replaceable
+from perkmill.sources.filesystem import exists, require_replaceable, temporary_folder
 from perkmill.sources.frames import literal_rows
-from perkmill.sources.incremental import BatchLog
+from perkmill.sources.incremental import BatchLog, KeyedTable
 from perkmill.sources.scratch import materialize
 from perkmill.sources.tables import ParquetTable
 
@@ -23,7 +23,8 @@ class ActivityArchive:
 
     Several folders cannot be replaced in one step. So a load first stages the new content of the
     months it affects, then replaces them, then records that it is done. If it stops in between,
-    the next load replaces them again from what was staged.
+    the next load replaces them again from what was staged. A load that ends removes its own stage.
+    An index of each activity's month spares a load from reading the other months' ids.
 
     Attributes:
         loads: For each finished load, the months it rewrote and their number of rows.
@@ -33,19 +34,25 @@ class ActivityArchive:
         self.spark = spark
         self.months_folder = f"{folder}/months"
         self.loads = BatchLog(spark, f"{folder}/loads", "month_label string, rows bigint")
-        self._staged = BatchLog(spark, f"{folder}/staged", f"{_SCHEMA}, stays boolean")
+        self._stages = f"{folder}/stages"
+        self._begun = BatchLog(spark, f"{folder}/begun", "stage string")
+        located = "activity_id string, month_label string"
+        self._index = KeyedTable(spark, f"{folder}/index", located, "activity_id", indexed=True)
 
     def load(self, uploads: DataFrame, label: str) -> None:
         """Take in new, late or corrected uploads. An older upload never displaces a newer one."""
-        for unfinished in sorted(set(self._staged.labels()) - set(self.loads.labels())):
+        for unfinished in sorted(set(self._begun.labels()) - set(self.loads.labels())):
             self._publish(unfinished)
         if label in self.loads.labels():
             return
         month = F.coalesce(F.date_format("activity_date", "yyyy-MM"), F.lit(UNDATED))
         incoming = current_activities(uploads).withColumn("month_label", month)
         if exists(self.spark, self.months_folder):
-            self._staged.append(self._affected_months(incoming), label)
-            self._publish(label)
+            self._index.initialize(self.read())
+            with temporary_folder(self.spark, self._stages, keep_on_error=True) as stage:
+                self._affected_months(materialize(incoming)).write.parquet(f"{stage}/rows")
+                self._begun.append(literal_rows(self.spark, [(stage,)], "stage string"), label)
+                self._publish(label)
         else:
             self._replace_months(incoming)
             sizes = self.read().groupBy("month_label").agg(F.count("*").alias("rows"))
@@ -64,29 +71,34 @@ class ActivityArchive:
 
     def _affected_months(self, incoming: DataFrame) -> DataFrame:
         """Every row of the months that gain or lose one; those displaced do not `stay`."""
-        stored = self.read()
+        stored = self._months_of(self._index.read_keys(incoming), F.col("month_label"))
         known = stored.select("activity_id", F.struct("uploaded_at", "month_label").alias("before"))
         newer = materialize(
             incoming.join(known, "activity_id", "left").where(
                 F.col("before").isNull() | (F.col("uploaded_at") > F.col("before.uploaded_at"))
             )
         )
-        # One label per calendar month; as constants, they let the scan skip all other folders.
-        touched = newer.select(F.explode(F.array("month_label", "before.month_label"))).distinct()
-        months = [month for (month,) in touched.collect() if month is not None]
+        touched = F.explode(F.array("month_label", "before.month_label"))
         displaced = newer.where("before IS NOT NULL").select(
             "activity_id", F.lit(False).alias("stays")
         )
         return (
-            stored.where(F.col("month_label").isin(months))
+            self._months_of(newer, touched)
             .join(displaced, "activity_id", "left")
-            .unionByName(newer.drop("before"), allowMissingColumns=True)
+            .unionByName(newer.drop("before").withColumn("is_new", F.lit(True)), True)
             .fillna({"stays": True})
         )
 
+    def _months_of(self, rows: DataFrame, label: Column) -> DataFrame:
+        """One label per calendar month; as constants, they let the scan skip all other folders."""
+        months = [month for (month,) in rows.select(label).distinct().collect() if month]
+        return self.read().where(F.col("month_label").isin(months))
+
     def _publish(self, label: str) -> None:
-        staged = self._staged.read_batch(label)
-        self._replace_months(staged.where("stays").drop("stays"))
+        staged = self.spark.read.parquet(f"{self._begun.read_batch(label).first().stage}/rows")
+        self._replace_months(staged.where("stays").drop("stays", "is_new"))
+        version = {"last_change_id": F.unix_micros("uploaded_at"), "is_deleted": F.lit(False)}
+        self._index.upsert(staged.where("is_new").withColumns(version), label)
         sizes = staged.groupBy("month_label").agg(F.count_if("stays").alias("rows"))
         nothing = literal_rows(self.spark, [], schemas.UPLOAD)
         for emptied in sizes.where(F.col("rows") == 0).collect():

@@ -11,18 +11,23 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perkmill.functions.flags import present
 from perkmill.operators.joins import lookup
 from perkmill.operators.versions import latest
+from perkmill.session import shuffle_partitions
 from perkmill.sources.filesystem import exists, list_names
 from perkmill.sources.frames import literal_rows
 
 _PART_NAME = re.compile(r"(\d{8})-(full|batch)-([\w.-]+)")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_KEY_HASH = "_key_hash"
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+# A batch with more keys than this scans the table instead of looking each one up.
+MAX_LOOKUPS = 512
 
 
 class _Part(NamedTuple):
@@ -79,7 +84,11 @@ class BatchLog:
         name = f"{max((int(match[1]) for match in begun), default=0) + 1:08d}-{kind}-{label}"
         if not _PART_NAME.fullmatch(name):
             raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-', not {label!r}")
-        self._conform(rows).write.option(_MARK_SUCCESS, "true").parquet(f"{self.folder}/{name}")
+        writer = self._writer(self._conform(rows))
+        writer.option(_MARK_SUCCESS, "true").parquet(f"{self.folder}/{name}")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
 
 class MergedTable(BatchLog, ABC):
@@ -87,10 +96,19 @@ class MergedTable(BatchLog, ABC):
 
     An upsert normally writes only its own rows, and readers merge them with the last full copy.
     Every `rewrite_every`-th upsert writes a new full copy instead, which keeps reads short.
+
+    A table with a `key` is stored in the order of that column's hash and in small pages. Parquet's
+    page index then lets `read_matching` read one page per key and part, however large the table is.
     """
 
     rewrite_every = 16
 
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: str | None = None
+    ) -> None:
+        super().__init__(spark, folder, schema)
+        self.key, self._is_indexed = key, key is not None
+
     @abstractmethod
     def _merge(self, full: DataFrame, batches: DataFrame) -> DataFrame:
         """The full copy with later batches applied."""
@@ -115,6 +133,19 @@ class MergedTable(BatchLog, ABC):
         full, batches = self._live_parts()
         return self._merge(self._scan(full), self._scan(batches)) if batches else self._scan(full)
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows, not yet merged, whose `key` occurs among some other rows."""
+        parts, keys = sum(self._live_parts(), []), keys.select(self.key).distinct()
+        rows = self._scan(parts)
+        if parts and self._is_indexed:
+            key_hash = F.xxhash64(F.col(self.key).cast(rows.schema[self.key].dataType))
+            hashes = [row[0] for row in keys.select(key_hash).take(MAX_LOOKUPS + 1)]
+            if len(hashes) <= MAX_LOOKUPS:
+                reader = self.spark.read.schema(f"{self.schema}, {_KEY_HASH} bigint")
+                pages = reader.parquet(*(part.path for part in parts)).where(_any_of(hashes))
+                rows = pages.drop(_KEY_HASH)
+        return lookup(rows, keys, self.key, "semi")
+
     def superseded(self) -> list[str]:
         """The subfolders before the last full copy, whose Parquet files are no longer read.
 
@@ -123,6 +154,15 @@ class MergedTable(BatchLog, ABC):
         full, batches = self._live_parts()
         return [part.path for part in self._parts() if part not in full + batches]
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self._is_indexed:
+            return rows.write
+        ranges = shuffle_partitions(self.spark)
+        own_range = F.least(F.floor((F.col(_KEY_HASH) / 2.0**64 + 0.5) * ranges), F.lit(ranges - 1))
+        hashed = rows.withColumn(_KEY_HASH, F.xxhash64(self.key))
+        dealt = hashed.repartitionById(ranges, own_range.cast("int"))
+        return dealt.sortWithinPartitions(_KEY_HASH).write.options(**_SMALL_PAGES)
+
     def _live_parts(self) -> tuple[list[_Part], list[_Part]]:
         """The last full copy, if there is one, and the batches since."""
         parts = self._parts()
@@ -130,6 +170,13 @@ class MergedTable(BatchLog, ABC):
         return parts[:after][-1:], parts[after:]
 
 
+class GrowingTable(MergedTable):
+    """Rows that are only ever added to, and are looked up by their key."""
+
+    def _merge(self, full: DataFrame, batches: DataFrame) -> DataFrame:
+        return full.unionByName(batches)
+
+
 class TotalsTable(MergedTable):
     """Figures per key that each batch adds to. `folds` names other ways to combine a column."""
 
@@ -156,12 +203,14 @@ class KeyedTable(MergedTable):
 
     A batch has the table's columns, `last_change_id` and `is_deleted`. Deletes are remembered, so
     a late older change neither overwrites nor revives a row. Starting rows may repeat a key; its
-    first change replaces them all.
+    first change replaces them all. Ordering costs a shuffle, so only an `indexed` table has it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str) -> None:
-        super().__init__(spark, folder, f"{schema}, last_change_id bigint, is_deleted boolean")
-        self.key = key
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: str, *, indexed: bool = False
+    ) -> None:
+        super().__init__(spark, folder, f"{schema}, last_change_id bigint, is_deleted boolean", key)
+        self._is_indexed = indexed
 
     def initialize(self, rows: DataFrame) -> None:
         untouched = {"last_change_id": F.lit(None), "is_deleted": F.lit(False)}
@@ -172,9 +221,7 @@ class KeyedTable(MergedTable):
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """One row for each of these distinct keys that the table knows, deleted ones included."""
-        full, batches = self._live_parts()
-        versions = lookup(self._scan(full + batches), keys.select(self.key), self.key, "semi")
-        nulls_lowest = versions.withColumn("_version", F.struct("last_change_id"))
+        nulls_lowest = self.read_matching(keys).withColumn("_version", F.struct("last_change_id"))
         return latest(nulls_lowest, [self.key], "_version").drop("_version")
 
     def _merge(self, full: DataFrame, batches: DataFrame) -> DataFrame:
@@ -182,3 +229,11 @@ class KeyedTable(MergedTable):
         rivals = lookup(full.where(present("last_change_id")), touched, self.key, "semi")
         winners = latest(batches.unionByName(rivals), [self.key], "last_change_id")
         return lookup(full, touched, self.key, "anti").unionByName(winners)
+
+
+def _any_of(hashes: Sequence[int]) -> str:
+    """A balanced tree of comparisons: for a long `IN`, Parquet skips only by its two ends."""
+    if len(hashes) <= 1:
+        return f"{_KEY_HASH} = {hashes[0]}" if hashes else "false"
+    middle = len(hashes) // 2
+    return f"({_any_of(hashes[:middle])} OR {_any_of(hashes[middle:])})"

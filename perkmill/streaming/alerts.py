@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from perkmill.functions.flags import present
 from perkmill.policy import Policy
-from perkmill.sources.incremental import BatchLog
+from perkmill.sources.incremental import BatchLog, GrowingTable
+from perkmill.sources.scratch import materialize
 from perkmill.streaming.job import StreamJob
 
 _GROUP = ["employee_id", "activity_year"]
@@ -26,7 +27,8 @@ class WellnessAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy) -> None:
         super().__init__(spark, folder, policy)
-        self.counted = BatchLog(spark, f"{folder}/counted", f"{_NOTICE}, place int")
+        placed = f"{_NOTICE}, place int"
+        self.counted = GrowingTable(spark, f"{folder}/counted", placed, "employee_id")
         self.outbox = BatchLog(spark, f"{folder}/outbox", _NOTICE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -39,19 +41,19 @@ class WellnessAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         threshold = self.policy.min_activities
-        earlier = self.counted.read().join(batch.select(_GROUP).distinct(), _GROUP, "semi")
+        earlier = self.counted.read_matching(batch)
         in_order = Window.partitionBy(_GROUP).orderBy(
             F.asc_nulls_last("earlier_place"), "reached_at", "activity_id"
         )
-        newly_counted = (
+        newly_counted = materialize(
             earlier.unionByName(batch, allowMissingColumns=True)
             .groupBy(*_GROUP, "activity_id")
             .agg(F.min("reached_at").alias("reached_at"), F.min("place").alias("earlier_place"))
             .withColumn("place", F.row_number().over(in_order))
             .where((F.col("place") <= threshold) & F.col("earlier_place").isNull())
         )
-        stored = self.counted.append(newly_counted, label)
-        self.outbox.append(stored.where(F.col("place") == threshold), label)
+        self.outbox.append(newly_counted.where(F.col("place") == threshold), label)
+        self.counted.upsert(newly_counted, label)
 
     def result(self) -> DataFrame:
         return self.outbox.read()

@@ -1,75 +1,109 @@
 """Accounts that upload enough activities for the wellness days in a single sitting."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perkmill.functions.dates import upload_lag
-from perkmill.functions.flags import present
+from perkmill.functions.flags import all_of, present
 from perkmill.functions.rules import earns_days
 from perkmill.plans.common import BACKDATED_DAYS
 from perkmill.policy import Policy
 from perkmill.sources.incremental import BatchLog
-from perkmill.streaming.job import StreamJob, append_from_state
+from perkmill.sources.scratch import materialize
+from perkmill.streaming.job import StreamJob
+
+log = logging.getLogger(__name__)
 
-# Spark joins sessions that touch, but a pause of exactly ten minutes ends a sitting.
-LONGEST_PAUSE = "9 minutes 59.999999 seconds"
-# How far an upload may trail the newest one and still be sure to join its sitting.
-LATENESS = "1 hour"
+# In microseconds: the pause that ends a sitting, and how far an upload may trail the newest one of
+# the earlier batches and still be sure to find its sitting open.
+PAUSE = 10 * 60 * 10**6
+LATENESS = 6 * PAUSE
 _END = "end"
-# A session in Spark's state. Both counts are called `count` there, so they are named by position.
-_STATE = (
-    "struct<session_window: struct<start: timestamp, end: timestamp>, employee_id: bigint, "
-    "upload_count: bigint, backdated_count: bigint>"
+_SITTING = (
+    "employee_id bigint, started_at timestamp, ended_at timestamp, upload_count bigint, "
+    "backdated_count bigint"
 )
 
 
 class UploadBursts(StreamJob):
     """Large sittings in a stream of uploads in time order, each stored once it is over.
 
-    Sittings are session windows. Each input partition merges its own rows into sessions before
-    the shuffle, so a shared terminal sends a few sessions to its task and not all its rows.
+    A batch is first summed into ten-minute slots, within which all of an account's uploads are one
+    sitting. So a shared terminal sends at most one row per slot to the task that joins them up.
+
+    Attributes:
+        open_sittings: For each batch, the sittings that could still grow after it.
+        late_rows: The uploads that came too far out of order to be counted.
     """
 
     sources = ("employee_id bigint, activity_date date, uploaded_at timestamp",)
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy) -> None:
         super().__init__(spark, folder, policy)
-        schema = (
-            "employee_id bigint, started_at timestamp, ended_at timestamp, upload_count bigint, "
-            "backdated_count bigint"
-        )
-        self.sittings = BatchLog(spark, f"{folder}/sittings", schema)
+        self.sittings = BatchLog(spark, f"{folder}/sittings", _SITTING)
+        self.open_sittings = BatchLog(spark, f"{folder}/open_sittings", _SITTING)
+        self.late_rows = BatchLog(spark, f"{folder}/late_rows", self.sources[0])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if _END in self.sittings.labels():
             raise ValueError("This stream has ended; its open sittings are already reported")
-        return (
-            stream.where(present("employee_id"))
-            .withWatermark("uploaded_at", LATENESS)
-            .groupBy(F.session_window("uploaded_at", LONGEST_PAUSE), "employee_id")
-            .agg(
-                F.count("*").alias("upload_count"),
-                F.count_if(upload_lag() > BACKDATED_DAYS).alias("backdated_count"),
-            )
-        )
+        return stream.where(present("employee_id"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        append_from_state(self.sittings, self._bursts(batch), label)
+        if label in self.open_sittings.labels():
+            return
+        earlier = self._still_open()
+        is_late = all_of(F.unix_micros("uploaded_at") < _newest(earlier) - LATENESS)
+        if not batch.where(is_late).isEmpty():
+            late = self.late_rows.append(batch.where(is_late), label).count()
+            log.warning("%d rows came too far out of order; see %s", late, self.late_rows.folder)
+        merged = materialize(_joined_up(earlier.union(_slots(batch.where(~is_late)))))
+        is_over = F.unix_micros("ended_at") + PAUSE <= _newest(merged) - LATENESS
+        self._report(merged.where(is_over), label)
+        self.open_sittings.append(merged.where(~is_over), label)
 
     def end(self) -> None:
-        """Once no more uploads will come, report the sittings that are still open in the state."""
-        if self.sittings.labels():
-            state = self.spark.read.format("statestore").load(self.checkpoint)
-            sessions = state.select(F.col("value").cast(_STATE)).select("value.*")
-            self.sittings.append(self._bursts(sessions), _END)
+        """Once no more uploads will come, report the sittings that are still open."""
+        self._report(self._still_open(), _END)
 
     def result(self) -> DataFrame:
         return self.sittings.read()
 
-    def _bursts(self, sessions: DataFrame) -> DataFrame:
-        return sessions.where(earns_days("upload_count", self.policy)).withColumns(
-            {
-                "started_at": F.col("session_window.start"),
-                "ended_at": F.col("session_window.end") - F.expr(f"INTERVAL {LONGEST_PAUSE}"),
-            }
+    def _still_open(self) -> DataFrame:
+        return self.open_sittings.read_batch(next(reversed(self.open_sittings.labels()), _END))
+
+    def _report(self, sittings: DataFrame, label: str) -> None:
+        self.sittings.append(sittings.where(earns_days("upload_count", self.policy)), label)
+
+
+def _newest(sittings: DataFrame) -> Column:
+    return F.lit(sittings.agg(F.max(F.unix_micros("ended_at"))).first()[0]).cast("bigint")
+
+
+def _slots(uploads: DataFrame) -> DataFrame:
+    at = F.unix_micros("uploaded_at")
+    slots = uploads.groupBy("employee_id", (at - F.pmod(at, PAUSE)).alias("slot")).agg(
+        F.min("uploaded_at"),
+        F.max("uploaded_at"),
+        F.count("*"),
+        F.count_if(upload_lag() > BACKDATED_DAYS),
+    )
+    return slots.drop("slot")
+
+
+def _joined_up(pieces: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("employee_id").orderBy("started_at")
+    reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("started_at") - F.unix_micros(reach)
+    return (
+        pieces.withColumn("after_pause", pause >= PAUSE)
+        .withColumn("sitting", F.count_if("after_pause").over(in_order))
+        .groupBy("employee_id", "sitting")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            *(F.sum(name).alias(name) for name in ("upload_count", "backdated_count")),
         )
+    )

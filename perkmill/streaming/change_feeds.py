@@ -14,6 +14,8 @@ from perkmill.sources.incremental import BatchLog, KeyedTable, TotalsTable
 from perkmill.sources.scratch import materialize
 from perkmill.streaming.job import StreamJob, append_unseen
 
+OWNER = "activity_id string, employee_id bigint"
+
 
 class ChangeIngest(StreamJob):
     """The tracker's JSON changes as a typed log, each once, with bad messages set aside."""
@@ -72,9 +74,8 @@ class RetractingCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy) -> None:
         super().__init__(spark, folder, policy)
-        owner = "activity_id string, employee_id bigint"
         counts = "employee_id bigint, count_before bigint, count_after bigint"
-        self.owners = KeyedTable(spark, f"{folder}/owners", owner, "activity_id")
+        self.owners = KeyedTable(spark, f"{folder}/owners", OWNER, "activity_id", indexed=True)
         self.counts = TotalsTable(spark, f"{folder}/counts", counts, ["employee_id"])
 
     def initialize(self, activities: DataFrame) -> None:
@@ -87,7 +88,8 @@ class RetractingCounts(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         changes = materialize(deciding_changes(batch, "activity_id"))
-        self.counts.upsert(self._moves(changes), label)
+        moves = owner_moves(self.owners, changes).withColumnRenamed("move", "count_after")
+        self.counts.upsert(moves.withColumn("count_before", F.lit(0)), label)
         self.owners.upsert(changes, label)
 
     def result(self) -> DataFrame:
@@ -96,18 +98,19 @@ class RetractingCounts(StreamJob):
         changed = self.counts.read().where("count_before != count_after")
         return changed.withColumn("status_change", status)
 
-    def _moves(self, changes: DataFrame) -> DataFrame:
-        """What each person gains or loses by the changes that are newer than what is stored."""
-        owner = F.when(~F.col("is_deleted"), F.col("employee_id"))
-        stored = self.owners.read_keys(changes).select(
-            "activity_id", owner.alias("old_owner"), F.col("last_change_id").alias("old_change_id")
-        )
-        return (
-            changes.join(stored, "activity_id", "left")
-            .where("old_change_id IS NULL OR old_change_id < last_change_id")
-            .select(F.explode(F.create_map(F.lit(-1), "old_owner", F.lit(1), owner)))
-            .toDF("move", "employee_id")
-            .where(present("employee_id"))
-            .groupBy("employee_id")
-            .agg(F.lit(0).alias("count_before"), F.sum("move").alias("count_after"))
-        )
+
+def owner_moves(owners: KeyedTable, changes: DataFrame) -> DataFrame:
+    """The activities, as `move`, that each person gains by changes newer than what is stored."""
+    owner = F.when(~F.col("is_deleted"), F.col("employee_id"))
+    stored = owners.read_keys(changes).select(
+        "activity_id", owner.alias("old_owner"), F.col("last_change_id").alias("old_change_id")
+    )
+    return (
+        changes.join(stored, "activity_id", "left")
+        .where("old_change_id IS NULL OR old_change_id < last_change_id")
+        .select(F.explode(F.create_map(F.lit(-1), "old_owner", F.lit(1), owner)))
+        .toDF("move", "employee_id")
+        .where(present("employee_id"))
+        .groupBy("employee_id")
+        .agg(F.sum("move").alias("move"))
+    )

@@ -11,7 +11,7 @@ from perkmill.operators.blocks import with_running
 from perkmill.operators.joins import lookup
 from perkmill.plans.changes.history import is_delete
 from perkmill.policy import COMMUTE_SPORTS, Policy
-from perkmill.sources.incremental import BatchLog, TotalsTable
+from perkmill.sources.incremental import GrowingTable, TotalsTable
 from perkmill.sources.scratch import materialize
 from perkmill.streaming.job import StreamJob, lowest
 
@@ -24,9 +24,9 @@ BLOCK_SPAN = SECONDS_PER_HOUR * 10**6
 class ClaimEvidence(StreamJob):
     """Each claim in the HR stream, with the activities from the upload stream that back it.
 
-    A batch reopens the claims of the 30 days before its earliest event and reads the stored events
-    only that far back. So every claim always has its current answer, even while it is still open,
-    and one stream may run ahead of the other.
+    A batch reopens only the claims of its own people, from the 30 days before its earliest event,
+    and reads just their stored events. So every claim always has its current answer, even while it
+    is still open, and one stream may run ahead of the other.
     """
 
     sources = (
@@ -42,7 +42,7 @@ class ClaimEvidence(StreamJob):
             "change_id bigint, employee_id bigint, changed_at timestamp, evidence_count bigint, "
             "first_evidence_at timestamp"
         )
-        self.events = BatchLog(spark, f"{folder}/events", events)
+        self.events = GrowingTable(spark, f"{folder}/events", events, "employee_id")
         self.claims = TotalsTable(
             spark,
             f"{folder}/claims",
@@ -61,9 +61,10 @@ class ClaimEvidence(StreamJob):
         return claims.unionByName(evidence, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        horizon = lowest(self.events.append(batch, label), "at") - EVIDENCE_SPAN
-        marks = materialize(_marks(self.events.read().where(F.col("at") > horizon)))
-        self.claims.upsert(_sweep(marks), label)
+        self.events.upsert(batch, label)
+        is_recent = F.col("at") > lowest(batch, "at") - EVIDENCE_SPAN
+        events = materialize(self.events.read_matching(batch).where(is_recent))
+        self.claims.upsert(_sweep(materialize(_marks(events))), label)
 
     def result(self) -> DataFrame:
         return self.claims.read()

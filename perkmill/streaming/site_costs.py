@@ -10,8 +10,9 @@ from perkmill.functions.flags import present
 from perkmill.functions.money import COST_TOTAL, MONEY_TOTAL, amount_if, money, total
 from perkmill.plans.common import in_window
 from perkmill.policy import Policy
-from perkmill.sources.incremental import BatchLog, TotalsTable
-from perkmill.streaming.job import StreamJob, append_from_state
+from perkmill.sources.incremental import BatchLog, GrowingTable, TotalsTable
+from perkmill.sources.scratch import materialize
+from perkmill.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +38,8 @@ class SiteCosts(StreamJob):
             "site_id bigint, employee_count bigint, wellness_count bigint, bonus_cost decimal(38,8)"
         )
         checks = "batch string, total_cost decimal(38,8), over_budget boolean"
-        self.staff = BatchLog(spark, f"{folder}/staff", staff)
-        self.earners = BatchLog(spark, f"{folder}/earners", "employee_id bigint")
+        self.staff = GrowingTable(spark, f"{folder}/staff", staff, "employee_id")
+        self.earners = GrowingTable(spark, f"{folder}/earners", "employee_id bigint", "employee_id")
         self.sites = TotalsTable(spark, f"{folder}/sites", sites, ["site_id"])
         self.budget_checks = BatchLog(spark, f"{folder}/budget_checks", checks)
 
@@ -49,12 +50,14 @@ class SiteCosts(StreamJob):
             raise ValueError(f"This job was started under another reporting day: {other.pop()}")
         bonus = amount_if(rules.has_bonus_label(self.policy), rules.salary_share(self.policy))
         postings = employees.where(present("employee_id")).groupBy("employee_id", "site_id")
-        staff = self.staff.append(
+        self.staff.upsert(
             postings.agg(F.count("*").alias("hr_rows"), F.sum(bonus).alias("bonus_cost")), label
         )
         free_days = F.when(self._days_for_all(), F.col("hr_rows"))
         self.sites.initialize(
-            staff.groupBy("site_id").agg(
+            self.staff.read()
+            .groupBy("site_id")
+            .agg(
                 total("hr_rows").alias("employee_count"),
                 total(free_days).alias("wellness_count"),
                 total("bonus_cost", COST_TOTAL).alias("bonus_cost"),
@@ -66,17 +69,18 @@ class SiteCosts(StreamJob):
         return counted.groupBy("employee_id").agg(F.count("*").alias("rows"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        earned = batch.where(rules.earns_days("rows", self.policy))
-        new = earned.join(self.earners.read(), "employee_id", "anti")
+        # Spark's state only advances if the batch is read, so that happens even on a replay.
+        earned = materialize(batch.where(rules.earns_days("rows", self.policy)))
+        new = materialize(earned.join(self.earners.read_matching(earned), "employee_id", "anti"))
         gains = (
-            self.staff.read()
+            self.staff.read_matching(new)
             .where(~self._days_for_all())
-            .join(append_from_state(self.earners, new, label), "employee_id", "semi")
             .groupBy("site_id")
             .agg(F.sum("hr_rows").alias("wellness_count"))
             .withColumns({"employee_count": F.lit(0), "bonus_cost": F.lit(0)})
         )
         self.sites.upsert(gains, label)
+        self.earners.upsert(new, label)
         self._check_budget(label)
 
     def result(self) -> DataFrame:

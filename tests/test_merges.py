@@ -127,6 +127,7 @@ def test_a_load_moves_activities_and_rewrites_only_their_months(spark, archive):
     on_disk = spark.read.parquet(archive.months_folder)
     assert rows_of(on_disk, "month_label", "activity_id") == ARCHIVED
     assert set(january.iterdir()) == before
+    assert not any((january.parents[1] / "stages").iterdir())
     assert rows_of(archive.loads.read_batch("second")) == [
         ("2024-02", 0),
         ("2024-03", 2),
