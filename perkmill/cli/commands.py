@@ -4,31 +4,49 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import UTC, date, datetime, time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from perkmill.catalog import named_queries, run_query
-from perkmill.cli.options import POLICY, Option, choice, folder, month, option, policy_of, table
+from perkmill.cli.options import (
+    POLICY,
+    READING,
+    Option,
+    choice,
+    folder,
+    month,
+    option,
+    policy_of,
+    reading_of,
+    table,
+)
 from perkmill.plans.changes.archive import ActivityArchive
+from perkmill.plans.changes.erasure import ID_COLUMNS, erase_leavers
 from perkmill.plans.changes.merges import ActivityTable, MonthlyCounts, StaffTable
 from perkmill.plans.commute.distances import RouteMap, route_check
 from perkmill.plans.costs.build import build_and_check
 from perkmill.plans.ingest import loads
 from perkmill.plans.ingest.export import export_activities
+from perkmill.plans.participation import mart
 from perkmill.plans.payroll.catch_up import catch_up
 from perkmill.plans.payroll.controls import changes_between
-from perkmill.plans.payroll.notice import webhook_sender
+from perkmill.plans.payroll.notice import Sender, webhook_sender
 from perkmill.plans.payroll.runs import refresh_payroll, run_monthly_payroll
+from perkmill.plans.payroll.subsidiaries import PUBLISHED, run_subsidiaries
 from perkmill.plans.quality.activity_log import quarantine_activities
 from perkmill.plans.quality.staff import quarantine_staff
 from perkmill.sources.csv_archive import restore_files
+from perkmill.sources.csv_feeds import Delivery
 from perkmill.sources.incremental import MergedTable
+from perkmill.sources.tables import open_table
 from perkmill.streaming.alerts import WellnessAlerts
 from perkmill.streaming.bursts import UploadBursts
 from perkmill.streaming.change_feeds import BonusState, ChangeIngest, RetractingCounts
 from perkmill.streaming.claim_evidence import ClaimEvidence
 from perkmill.streaming.file_counts import FileCounts
+from perkmill.streaming.live_payroll import LivePayroll
 from perkmill.streaming.site_costs import SiteCosts
 from perkmill.streaming.weekly_totals import WeeklyTotals
 
@@ -59,18 +77,31 @@ STREAMS = {
     "weekly-totals": WeeklyTotals,
     "bursts": UploadBursts,
     "claim-evidence": ClaimEvidence,
+    "payroll": LivePayroll,
 }
-LOADERS = {
-    "hr": lambda spark, args: loads.load_hr_files(spark, args.folder, policy_of(args)),
-    "activities": lambda spark, args: loads.load_activity_files(spark, args.folder),
-    "sports": lambda spark, args: loads.load_declared_sports(spark, args.folder),
+# The tables that a streaming job starts from, in order.
+STARTING_TABLES = {
+    "site-costs": ("employees",),
+    "retractions": ("activities",),
+    "payroll": ("employees", "activities"),
 }
 
 EMPLOYEES = table("--employees", "raw HR table")
 ACTIVITIES = table("--activities", "raw activity log")
 TARGET = table("--target", "table to replace")
 OUTPUT = table("--target", "table to replace; without it some rows are shown", required=False)
-DELIVERY = (choice("feed", "kind of file", LOADERS), folder("--folder", "the CSV files"))
+HR_CHANGES = table("--hr-changes", "HR change log")
+DELIVERY = (
+    choice("feed", "kind of file", ("hr", "activities", "sports")),
+    folder("--folder", "the CSV files"),
+    table("--verdicts", "table to replace with each file's verdict", required=False),
+    *READING,
+)
+PAYROLL_FILES = (
+    folder("--hr-folder", "semicolon Latin-1 HR files"),
+    folder("--activity-folder", "comma UTF-8 activity files"),
+    *READING,
+)
 BATCH = option("--batch", "its number; one that is in already is skipped", type=int, required=True)
 
 
@@ -86,15 +117,13 @@ def command(name: str, *options: Option) -> Callable[[Run], Run]:
 
 @command(
     "payroll",
-    folder("--hr-folder", "semicolon Latin-1 HR files"),
-    folder("--activity-folder", "comma UTF-8 activity files"),
+    *PAYROLL_FILES,
     TARGET,
     option("--strict", "fail before any write if a file is refused", action="store_true"),
     *POLICY,
 )
 def _payroll(spark: SparkSession, args: Namespace) -> None:
     """Run payroll from CSV files; the notice goes to PERKMILL_WEBHOOK_URL."""
-    webhook = os.environ.get("PERKMILL_WEBHOOK_URL")
     run_monthly_payroll(
         spark,
         args.hr_folder,
@@ -102,20 +131,44 @@ def _payroll(spark: SparkSession, args: Namespace) -> None:
         args.target,
         policy_of(args),
         strict=args.strict,
-        sender=webhook_sender(webhook) if webhook else None,
+        reading=reading_of(args),
+        sender=_sender(),
     )
 
 
+@command(
+    "subsidiaries",
+    *PAYROLL_FILES,
+    TARGET,
+    folder("--run-folder", "where the journal and the files' verdicts are kept"),
+    *POLICY,
+)
+def _subsidiaries(spark: SparkSession, args: Namespace) -> None:
+    """Run payroll for each HR file on its own; fail if any run was not published."""
+    runs = run_subsidiaries(
+        spark,
+        args.hr_folder,
+        args.activity_folder,
+        args.target,
+        policy_of(args),
+        run_folder=args.run_folder,
+        reading=reading_of(args),
+        sender=_sender(),
+    )
+    if failed := runs.where(runs.status != PUBLISHED).count():
+        raise ChecksFailedError(f"{failed} runs failed; those subsidiaries keep their earlier rows")
+
+
 @command("refresh", EMPLOYEES, ACTIVITIES, TARGET, *POLICY)
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run payroll from raw tables."""
-    refresh_payroll(spark, args.employees, args.activities, args.target, policy_of(args))
+    refresh_payroll(spark, args.employees, args.activities, args.target, policy_of(args), _sender())
 
 
 @command(
     "catch-up",
     EMPLOYEES,
-    table("--hr-changes", "HR change log"),
+    HR_CHANGES,
     ACTIVITIES,
     month("--first-month", "month of the first run"),
     month("--last-month", "month of the last run"),
@@ -132,6 +185,7 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
         target=args.target,
         log_folder=args.run_log,
         policy=policy_of(args),
+        sender=_sender(),
     )
 
 
@@ -159,7 +213,7 @@ def _costs(spark: SparkSession, args: Namespace) -> None:
 @command("inspect", *DELIVERY, *POLICY)
 def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Judge a folder of CSV files without loading it; fail if any would be refused."""
-    refused = LOADERS[args.feed](spark, args).refused().count()
+    refused = _delivery(spark, args).refused().count()
     if refused:
         raise ChecksFailedError(f"{refused} files would be refused")
 
@@ -167,7 +221,7 @@ def _inspect(spark: SparkSession, args: Namespace) -> None:
 @command("load", *DELIVERY, TARGET, *POLICY)
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of CSV files into a raw table."""
-    args.target.replace(LOADERS[args.feed](spark, args).rows)
+    args.target.replace(_delivery(spark, args).rows)
 
 
 @command("roster", folder("--folder", "the HR files"), OUTPUT)
@@ -199,9 +253,9 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 @command(
     "routes",
     EMPLOYEES,
-    table("--paths", "junction, next_junction, km and mode_group"),
-    table("--homes", "postcode and junction"),
-    table("--gates", "site_id and junction"),
+    table("--paths", "footpaths and cycle routes between junctions"),
+    table("--homes", "postcode and junction_id"),
+    table("--gates", "site_id and junction_id"),
     OUTPUT,
     *POLICY,
 )
@@ -253,12 +307,40 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     ActivityArchive(spark, args.folder).load(args.uploads.read(spark), f"load-{args.batch}")
 
 
+@command(
+    "mart",
+    ACTIVITIES,
+    EMPLOYEES,
+    HR_CHANGES,
+    option("--prefix", "what precedes each table's name, such as 'mart.' or 'out/'", required=True),
+)
+def _mart(spark: SparkSession, args: Namespace) -> None:
+    """Build the reporting tool's fact and dimension tables."""
+    targets = {name: open_table(args.prefix + name) for name in (mart.FACTS, *mart.DIMENSIONS)}
+    sources = (source.read(spark) for source in (args.activities, args.employees, args.hr_changes))
+    mart.build_mart(*sources, targets)
+
+
+@command(
+    "erase",
+    *(table("--" + name.replace("_", "-"), "stored table to erase in") for name in ID_COLUMNS),
+    option("--before", "erase those who left before it", type=date.fromisoformat, required=True),
+    folder("--journal", "where an unfinished erasure is recorded"),
+    OUTPUT,
+)
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase former staff from the stored tables, for good."""
+    tables = {name: getattr(args, name) for name in ID_COLUMNS}
+    cutoff = datetime.combine(args.before, time(), UTC)
+    _put_out(erase_leavers(spark, tables, cutoff, args.journal), args)
+
+
 @command(
     "stream",
     choice("job", "streaming job", STREAMS),
     folder("--folder", "where its checkpoint and tables are kept"),
     folder("--watch", "where files arrive, one folder per source", nargs="+"),
-    table("--start-from", "employees for site-costs, activities for retractions", required=False),
+    option("--start-from", "the tables that the job begins with", nargs="+", default=()),
     option("--every", "keep running, at an interval such as '1 minute'", metavar="INTERVAL"),
     OUTPUT,
     *POLICY,
@@ -266,10 +348,12 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Work off the files that have arrived for a streaming job, or keep doing so."""
     job = STREAMS[args.job](spark, args.folder, policy_of(args))
-    if isinstance(job, SiteCosts | RetractingCounts):
-        if not args.start_from:
-            raise ValueError(f"{args.job} needs --start-from")
-        job.initialize(args.start_from.read(spark))
+    if isinstance(job, LivePayroll):
+        job.sender, job.target = _sender(), args.target if args.every else None
+    if needed := STARTING_TABLES.get(args.job):
+        if len(args.start_from) != len(needed):
+            raise ValueError(f"{args.job} needs --start-from with {' and '.join(needed)}")
+        job.initialize(*(open_table(name).read(spark) for name in args.start_from))
     if args.every:
         job.start(*job.watch(*args.watch), processingTime=args.every).awaitTermination()
     else:
@@ -289,6 +373,22 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _put_out(run_query(args.name, spark, args.data, policy_of(args)), args)
 
 
+def _sender() -> Sender | None:
+    webhook = os.environ.get("PERKMILL_WEBHOOK_URL")
+    return webhook_sender(webhook) if webhook else None
+
+
+def _delivery(spark: SparkSession, args: Namespace) -> Delivery:
+    if args.feed == "hr":
+        delivery = loads.load_hr_files(spark, args.folder, policy_of(args), reading_of(args))
+    else:
+        load = loads.load_declared_sports if args.feed == "sports" else loads.load_activity_files
+        delivery = load(spark, args.folder, reading_of(args))
+    if args.verdicts:
+        args.verdicts.replace(delivery.verdicts())
+    return delivery
+
+
 def _put_out(rows: DataFrame, args: Namespace) -> None:
     if args.target:
         args.target.replace(rows)

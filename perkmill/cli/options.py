@@ -7,6 +7,7 @@ from datetime import date
 from decimal import Decimal, InvalidOperation
 from typing import NamedTuple
 
+from perkmill.plans.ingest.loads import Reading
 from perkmill.policy import Policy
 from perkmill.sources.tables import Table, open_table
 
@@ -50,6 +51,11 @@ def policy_of(args: argparse.Namespace) -> Policy:
     return replace(policy, **{name: value for name, value in given.items() if value is not None})
 
 
+def reading_of(args: argparse.Namespace) -> Reading:
+    """How the `READING` options say to take the values in files."""
+    return Reading(tuple(args.missing), args.numeric_ids)
+
+
 def _table(text: str) -> Table:
     try:
         return open_table(text)
@@ -76,3 +82,7 @@ _OVERRIDES = (
     option("--budget", "most that both benefits may cost", dest="budget", type=_number),
 )
 POLICY = (option("--policy", "TOML file of policy attributes", metavar="FILE"), *_OVERRIDES)
+READING = (
+    option("--missing", "further words for a missing value", nargs="+", default=(), metavar="WORD"),
+    option("--numeric-ids", "match ids made of digits by their value", action="store_true"),
+)

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from perkmill.plans.changes import bonuses, history
 from perkmill.plans.changes.archive import ActivityArchive, month_totals
+from perkmill.plans.changes.erasure import ID_COLUMNS, erase_leavers
 from perkmill.plans.changes.merges import ActivityTable, MonthlyCounts, StaffTable
 from perkmill.policy import YEAR_END_POLICY, Policy
 from perkmill.sources.dataset import read_table, read_tables
+from perkmill.sources.tables import ParquetTable
 from perkmill.sources.workspace import Workspace
 
 # The instants at which each job's log is cut into batches.
 HR_BATCH_CUTS = (datetime(2024, 8, 1, tzinfo=UTC),)
 COUNT_LOAD_CUTS = (datetime(2024, 12, 15, 9, tzinfo=UTC), datetime(2025, 1, 15, 9, tzinfo=UTC))
 ARCHIVE_LOAD_CUT = datetime(2025, 1, 1, tzinfo=UTC)
+# People who left before this instant are erased.
+ERASURE_CUTOFF = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def hr_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +83,15 @@ def bonus_adjustments(
     return bonuses.adjustments(employees, changes, policy)
 
 
+def leaver_data_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase former staff from stored copies of the five personal tables, and report on each."""
+    workspace = Workspace(spark, "erasure")
+    copies = {name: ParquetTable(workspace.folder(name)) for name in ID_COLUMNS}
+    for name, copy in copies.items():
+        copy.replace(read_table(spark, data_dir, name))
+    return erase_leavers(spark, copies, ERASURE_CUTOFF, workspace.folder("journal"))
+
+
 def _periods(column: str, cuts: Sequence[datetime]) -> list[Column]:
     """Filters that between them take every row once: before, between and from the cuts."""
     instant = F.col(column)

@@ -122,3 +122,25 @@ FROM {LAST_HR_CHANGES} LEFT JOIN (
     FROM employees GROUP BY employee_id) USING (employee_id)
 WHERE old_bonus <> new_bonus
 """
+
+
+def _erasure(table: str, goes: str, loses_link: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, count(*) AS rows_before, count(*) FILTER (goes) AS rows_deleted,
+        count(*) FILTER (loses_link AND NOT goes) AS rows_unlinked,
+        count(*) FILTER (NOT goes) AS rows_after,
+        count(DISTINCT employee_id) FILTER (NOT has_left) AS ids_after
+    FROM (
+        SELECT employee_id, has_left, {goes} AS goes, {loses_link} AS loses_link
+        FROM (SELECT *, coalesce(employee_id IN (FROM leavers), false) AS has_left FROM {table}))"""
+
+
+LEAVER_ERASURE = f"""
+WITH leavers AS (
+    SELECT employee_id FROM {LAST_HR_CHANGES} WHERE op = 'd' AND {CHANGED_UTC} < '2025-01-01')
+{_erasure("employees", "has_left", "manager_id IN (FROM leavers) OR former_id IN (FROM leavers)")}
+UNION ALL {_erasure("hr_changes", "has_left", "false")}
+UNION ALL {_erasure("declared_sports", "has_left", "false")}
+UNION ALL {_erasure("activities", "false", "has_left")}
+UNION ALL {_erasure("activity_changes", "false", "has_left")}
+"""

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmill.plans.participation import estimates, habits, monthly
+from perkmill.plans.participation import estimates, habits, mart, monthly
 from perkmill.policy import SCHEME_START, YEAR_END_POLICY, Policy
 from perkmill.sources.dataset import read_table, read_tables
+from perkmill.sources.workspace import Workspace
 from perkmill.sources.tables import publish
 from perkmill.sources.workspace import Workspace
 
@@ -67,3 +68,13 @@ def approx_salary_quantiles(
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the accounts that log an outsized share of a sport, such as shared terminals."""
     return estimates.heavy_accounts(read_table(spark, data_dir, "activities"))
+
+
+def activity_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the reporting tool's facts and dimensions, and return the facts joined to them."""
+    workspace = Workspace(spark, "mart")
+    targets = {name: workspace.table(name) for name in (mart.FACTS, *mart.DIMENSIONS)}
+    mart.build_mart(*read_tables(spark, data_dir, "activities", "employees", "hr_changes"), targets)
+    activity = ("activity_id", "employee_id", "activity_date", "duration_min", "sport")
+    hr_record = ("hr_change_id", "staff_status", "commute_mode")
+    return mart.read_mart(spark, targets).select(*activity, *hr_record)

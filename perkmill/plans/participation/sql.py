@@ -1,6 +1,12 @@
 """The results of the exact participation reports in DuckDB SQL."""
 
-from perkmill.sql_fragments import ACTIVITY_MONTH, CURRENT_ACTIVITIES, UPLOADED_UTC, sport
+from perkmill.sql_fragments import (
+    ACTIVITY_MONTH,
+    CHANGED_UTC,
+    CURRENT_ACTIVITIES,
+    UPLOADED_UTC,
+    sport,
+)
 
 MONTHLY_ACTIVITY_BY_SPORT = f"""
 WITH months AS (
@@ -89,3 +95,24 @@ SELECT sport, count(*) AS declarers, count(*) FILTER (list_contains(sports, spor
     count(sports) - practising AS other_only, count(*) - count(sports) AS inactive
 FROM declared LEFT JOIN practised USING (employee_id) GROUP BY sport
 """
+
+ACTIVITY_FACTS = f"""
+WITH in_force AS (
+    SELECT activity_id, max(change_id) AS hr_change_id
+    FROM {CURRENT_ACTIVITIES} JOIN hr_changes USING (employee_id)
+    WHERE {CHANGED_UTC}::DATE <= activity_date GROUP BY activity_id),
+extract AS (SELECT employee_id, min(commute_mode) AS commute_mode FROM employees GROUP BY ALL)
+SELECT a.activity_id, a.employee_id, activity_date, duration_min, {sport("activity_type")} AS sport,
+    hr_change_id,
+    CASE WHEN e.employee_id IS NULL AND logged.employee_id IS NULL THEN 'unknown'
+        WHEN activity_date IS NULL THEN 'undated' WHEN op = 'd' THEN 'left'
+        WHEN op IS NOT NULL OR e.employee_id IS NOT NULL THEN 'employed'
+        ELSE 'not_yet_hired' END AS staff_status,
+    CASE WHEN staff_status = 'employed' THEN if(op IS NULL, e.commute_mode, c.commute_mode) END
+        AS commute_mode
+FROM {CURRENT_ACTIVITIES} a LEFT JOIN in_force USING (activity_id)
+LEFT JOIN (SELECT DISTINCT change_id, op, commute_mode FROM hr_changes) c
+    ON change_id = hr_change_id
+LEFT JOIN extract e ON e.employee_id = a.employee_id
+LEFT JOIN (SELECT DISTINCT employee_id FROM hr_changes) logged ON logged.employee_id = a.employee_id
+"""

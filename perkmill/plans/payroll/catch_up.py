@@ -1,6 +1,5 @@
 """Working off monthly payroll runs that were missed, each on the data known at its time."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from itertools import batched
@@ -8,19 +7,18 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perkmill.functions.dates import iso_date, utc_day
 from perkmill.operators.joins import lookup
 from perkmill.periods import monthly_runs
 from perkmill.plans.changes.history import staff_at
 from perkmill.plans.payroll.benefits import pay
-from perkmill.plans.payroll.notice import bonus_figures
+from perkmill.plans.payroll.notice import Sender, bonus_figures, send, with_message
 from perkmill.policy import Policy
 from perkmill.sources.frames import literal_rows
 from perkmill.sources.incremental import BatchLog
 from perkmill.sources.scratch import materialize
 from perkmill.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 RUN_LOG_SCHEMA = (
     "run_at timestamp, employee_count bigint, wellness_count bigint, bonus_count bigint, "
     "bonus_total decimal(28,2)"
@@ -38,12 +36,14 @@ def catch_up(
     log_folder: str,
     policy: Policy,
     runs_per_step: int = 6,
+    sender: Sender | None = None,
 ) -> DataFrame:
     """Do the runs of these months that the run log lacks, and return the run log.
 
     The sources are read once for all pending runs. Each step then replaces the payroll table with
     that of its last run and logs its runs together, in that order, so a stop loses at most one
-    step. Filling a gap before an already logged run leaves the payroll table alone.
+    step. Filling a gap before an already logged run leaves the payroll table alone. Every run is
+    announced once it is logged.
     """
     spark = employees.sparkSession
     run_log = BatchLog(spark, log_folder, RUN_LOG_SCHEMA)
@@ -56,8 +56,10 @@ def catch_up(
     for runs in batched(pending, runs_per_step):
         if all(finished < runs[-1].timestamp() for finished in done):
             target.replace(payrolls.where(F.col("run_at") == runs[-1]).drop("run_at"))
-        run_log.append(_summaries(spark, payrolls, runs), f"{runs[0]:%Y-%m}_{runs[-1]:%Y-%m}")
-        log.info("Finished the payroll runs up to %s", runs[-1].date())
+        label = f"{runs[0]:%Y-%m}_{runs[-1]:%Y-%m}"
+        logged = run_log.append(_summaries(spark, payrolls, runs), label)
+        for notice in sorted(with_message(logged, iso_date(utc_day("run_at"))).collect()):
+            send(notice.message, sender)
     return run_log.read()
 
 

@@ -26,34 +26,43 @@ def bonus_figures() -> list[Column]:
 
 def summarize(payroll: DataFrame) -> DataFrame:
     """One row with the headcount, the bonuses paid, their total and the text of the notice."""
+    return with_message(payroll.agg(F.count("*").alias("employee_count"), *bonus_figures()))
+
+
+def with_message(figures: DataFrame, run_name: Column | None = None) -> DataFrame:
+    """Add the text of the notice to each row of a run's figures."""
+    run = F.lit("run") if run_name is None else F.concat(F.lit("run "), run_name)
     message = F.format_string(
-        "Payroll run finished: %s employees, %s bonuses granted, %s in total.",
+        "Payroll %s finished: %s employees, %s bonuses granted, %s in total.",
+        run,
         "employee_count",
         "bonus_count",
         "bonus_total_text",
     )
-    return (
-        payroll.agg(F.count("*").alias("employee_count"), *bonus_figures())
-        .withColumn("bonus_total_text", format_euros(F.col("bonus_total")))
-        .withColumn("message", message)
-    )
+    in_euros = figures.withColumn("bonus_total_text", format_euros(F.col("bonus_total")))
+    return in_euros.withColumn("message", message)
 
 
 def announce(summary: DataFrame, sender: Sender | None) -> Row:
-    """Compute the summary, hand `{"text": message}` to the sender and return the summary's row.
+    """Compute the summary, `send` its message and return its row."""
+    figures = summary.first()
+    send(figures.message, sender)
+    return figures
+
+
+def send(message: str, sender: Sender | None) -> None:
+    """Hand `{"text": message}` to the sender.
 
     Payroll is published by now, so a missing or failing sender only gives a warning.
     """
-    figures = summary.first()
-    log.info("%s", figures.message)
+    log.info("%s", message)
     if sender is None:
         log.warning("No sender is set; the payroll notice was not sent")
-        return figures
+        return
     try:
-        sender(json.dumps({"text": figures.message}, ensure_ascii=False))
+        sender(json.dumps({"text": message}, ensure_ascii=False))
     except Exception as error:
         log.warning("The payroll notice was not sent: %s", type(error).__name__)
-    return figures
 
 
 def webhook_sender(url: str, timeout_seconds: float = 10) -> Sender:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from perkmill.functions.rules import bonus_columns
-from perkmill.plans.ingest.loads import load_hr_files, load_payroll_files
+from perkmill.plans.ingest.loads import Reading, load_hr_files, load_payroll_files
 from perkmill.plans.ingest.queries import restored_folder
 from perkmill.plans.payroll import benefits, controls, dashboards, notice, runs
 from perkmill.plans.payroll.catch_up import catch_up, payrolls_at
+from perkmill.plans.payroll.subsidiaries import run_subsidiaries
 from perkmill.policy import YEAR_END_POLICY, Policy
 from perkmill.session import side_by_side
 from perkmill.sources.dataset import read_table, read_tables, table_path
@@ -14,6 +15,9 @@ from perkmill.sources.scratch import materialize
 from perkmill.sources.tables import ParquetTable
 from perkmill.sources.workspace import Workspace
 
+# The subsidiaries' systems have further words for a missing value, and pad their staff numbers.
+SUBSIDIARY_READING = Reading(("null", "nan", "None", "n/a", "#N/A"), numeric_ids=True)
+
 
 def payroll(spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY) -> DataFrame:
     """Decide both benefits and the new salary of every employee, without storing anything."""
@@ -31,6 +35,22 @@ def payroll_monthly_run(
     return run.payroll
 
 
+def payroll_subsidiary_runs(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
+    """Run payroll for each subsidiary's HR file on its own, and report how each run ended."""
+    workspace = Workspace(spark, "subsidiaries")
+    outcomes = run_subsidiaries(
+        spark,
+        *_delivered(spark, data_dir),
+        workspace.table("payroll"),
+        policy,
+        run_folder=workspace.folder("runs"),
+        reading=SUBSIDIARY_READING,
+    )
+    return outcomes.withColumnRenamed("subsidiary", "file_name")
+
+
 def payroll_table_refresh(
     spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.functions.money import total
-from perkmill.plans.ingest.loads import load_payroll_files
+from perkmill.plans.ingest.loads import Reading, load_payroll_files
 from perkmill.plans.payroll.benefits import payroll
 from perkmill.plans.payroll.notice import Sender, announce, summarize
 from perkmill.policy import Policy
@@ -48,13 +48,15 @@ def run_monthly_payroll(
     policy: Policy,
     *,
     strict: bool = False,
+    reading: Reading = Reading(),
     sender: Sender | None = None,
 ) -> PayrollRun:
     """Load both folders of CSV files, replace the payroll table and announce the result.
 
     A missing folder, or any refused file if `strict`, fails the run with the target untouched.
+    Empty files and hidden names count as refused.
     """
-    hr, activities = load_payroll_files(spark, hr_folder, activity_folder, policy)
+    hr, activities = load_payroll_files(spark, hr_folder, activity_folder, policy, reading)
     hr_tally, activity_tally = _tally(hr), _tally(activities)
     refused = hr_tally.refused + activity_tally.refused
     log.info(
@@ -64,7 +66,7 @@ def run_monthly_payroll(
         refused,
     )
     if strict and refused:
-        raise RefusedFilesError(f"{refused} files were refused; the warnings name each of them")
+        raise RefusedFilesError(f"{refused} files were refused; see the warnings")
     stored = publish(payroll(hr.rows, activities.rows, policy), target)
     summary = announce(summarize(stored), sender)
     log.info("Wrote %d rows to %s", summary.employee_count, target)
@@ -73,10 +75,17 @@ def run_monthly_payroll(
 
 
 def refresh_payroll(
-    spark: SparkSession, employees: Table, activities: Table, target: Table, policy: Policy
+    spark: SparkSession,
+    employees: Table,
+    activities: Table,
+    target: Table,
+    policy: Policy,
+    sender: Sender | None = None,
 ) -> DataFrame:
-    """Recompute payroll from two raw tables, replace the target and return it."""
-    return publish(payroll(employees.read(spark), activities.read(spark), policy), target)
+    """Recompute payroll from two raw tables, replace the target, announce it and return it."""
+    stored = publish(payroll(employees.read(spark), activities.read(spark), policy), target)
+    announce(summarize(stored), sender)
+    return stored
 
 
 def _tally(delivery: Delivery) -> Row:

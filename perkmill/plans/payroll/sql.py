@@ -1,6 +1,11 @@
 """The results of the payroll jobs in DuckDB SQL."""
 
-from perkmill.plans.ingest.sql import LOADED_ACTIVITY_FILES, LOADED_HR_FILES
+from perkmill.plans.ingest.sql import (
+    HR_FILE_ACCEPTANCE,
+    LOADED_ACTIVITY_FILES,
+    LOADED_HR_FILES,
+    MISSING_WORDS,
+)
 from perkmill.sql_fragments import (
     BONUS_COLUMNS,
     COUNTED_EMPLOYEES,
@@ -25,6 +30,28 @@ FROM ({LOADED_HR_FILES}) hr LEFT JOIN (
     GROUP BY employee_id) USING (employee_id)
 """
 
+_BY_VALUE = r"regexp_replace(employee_id, '^ *0*([0-9]+) *$', '\1')"
+
+SUBSIDIARY_RUNS = f"""
+WITH counts AS (
+    SELECT {_BY_VALUE} AS id, count(activity_type) AS typed FROM ({LOADED_ACTIVITY_FILES})
+    GROUP BY id),
+paid AS (
+    SELECT file_name, coalesce(typed, 0) AS typed, {PAID_BONUS} AS bonus
+    FROM ({LOADED_HR_FILES}) LEFT JOIN counts ON id = {_BY_VALUE}),
+runs AS (
+    SELECT file_name, CASE WHEN max(octet_length(raw_record)) = 0 THEN 'empty'
+        WHEN verdict = 'accepted' THEN 'published' ELSE 'refused' END AS status
+    FROM ({HR_FILE_ACCEPTANCE}) JOIN hr_csv_records USING (file_name) GROUP BY file_name, verdict)
+SELECT file_name, status, count(typed) AS employee_count,
+    coalesce(sum(typed), 0)::BIGINT AS activity_total,
+    count(*) FILTER (typed >= 15) AS wellness_count, count(*) FILTER (bonus > 0) AS bonus_count,
+    coalesce(sum(bonus), 0)::DECIMAL(28,2) AS bonus_total
+FROM runs LEFT JOIN paid USING (file_name) WHERE status = 'published' GROUP BY ALL
+UNION ALL BY NAME
+SELECT * FROM runs WHERE status <> 'published'
+""".replace(MISSING_WORDS, f"{MISSING_WORDS}, 'null', 'nan', 'None', 'n/a', '#N/A'")
+
 RUN_SUMMARY = f"""
 SELECT count(*) AS employee_count, count(*) FILTER (bonus > 0) AS bonus_count,
     coalesce(sum(bonus), 0)::DECIMAL(28,2) AS bonus_total,

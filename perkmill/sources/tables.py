@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampType
 
-from perkmill.sources.filesystem import exists, require_replaceable
+from perkmill.sources.filesystem import exists, list_names, require_replaceable
 from perkmill.sources.scratch import materialize
 
 DATABASE_PREFIX = "db:"
@@ -28,10 +28,14 @@ class Table(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
 
-    def replace(self, rows: DataFrame) -> None:
+    def create_if_absent(self, rows: DataFrame) -> None:
+        """Store these rows as the table, unless it exists."""
+
+    def replace(self, rows: DataFrame, *, stored: bool = False) -> None:
         """Make these the table's only rows, whatever it held and whatever its schema was.
 
-        Earlier rows give way only once the new ones have been computed in full.
+        Earlier rows give way only once the new ones have been computed in full. `stored` says that
+        they are, in files of their own, which saves a copy.
         """
 
 
@@ -44,11 +48,15 @@ class CatalogTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.name)
 
-    def replace(self, rows: DataFrame) -> None:
+    def create_if_absent(self, rows: DataFrame) -> None:
+        if not rows.sparkSession.catalog.tableExists(self.name):
+            self.replace(rows)
+
+    def replace(self, rows: DataFrame, *, stored: bool = False) -> None:
         spark = rows.sparkSession
         location = self._location(spark)
         if spark.catalog.tableExists(self.name):
-            rows = materialize(rows)
+            rows = rows if stored else materialize(rows)
         elif location:
             require_replaceable(spark, location["path"])
         rows.write.mode("overwrite").options(**location).saveAsTable(self.name)
@@ -75,9 +83,13 @@ class ParquetTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
-    def replace(self, rows: DataFrame) -> None:
+    def create_if_absent(self, rows: DataFrame) -> None:
+        if all(name[0] in "._" for name in list_names(rows.sparkSession, self.path)):
+            self.replace(rows)
+
+    def replace(self, rows: DataFrame, *, stored: bool = False) -> None:
         require_replaceable(rows.sparkSession, self.path)
-        ready = materialize(rows) if exists(rows.sparkSession, self.path) else rows
+        ready = rows if stored or not exists(rows.sparkSession, self.path) else materialize(rows)
         ready.write.mode("overwrite").parquet(self.path)
 
 
@@ -112,17 +124,20 @@ class JdbcTable:
             return whole
         return self._load(spark, partitionColumn=column, lowerBound=low, upperBound=high)
 
-    def replace(self, rows: DataFrame) -> None:
+    def create_if_absent(self, rows: DataFrame) -> None:
+        rows.write.format("jdbc").options(**self._options()).mode("ignore").save()
+
+    def replace(self, rows: DataFrame, *, stored: bool = False) -> None:
         """Drop, create and fill the table, then make sure that each row arrived once.
 
         An executor lost between its commit and its report has its partition inserted twice. The
         table is then filled again from scratch.
         """
-        ready = materialize(rows)
-        expected, stored = ready.count(), f"(SELECT COUNT(*) AS held FROM {self.name}) counted"
+        ready = rows if stored else materialize(rows)
+        expected, held = ready.count(), f"(SELECT COUNT(*) AS held FROM {self.name}) counted"
         for _attempt in range(3):
             ready.write.format("jdbc").options(**self._options()).mode("overwrite").save()
-            if self._load(rows.sparkSession, dbtable=stored).first()[0] == expected:
+            if self._load(rows.sparkSession, dbtable=held).first()[0] == expected:
                 return
         raise OSError(f"{self.name} does not hold the rows that were written to it")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from perkmill.policy import YEAR_END_POLICY, Policy
-from perkmill.sources.dataset import read_table
+from perkmill.sources.dataset import read_table, read_tables
 from perkmill.sources.workspace import Workspace
 from perkmill.streaming.alerts import WellnessAlerts
 from perkmill.streaming.bursts import UploadBursts
@@ -11,6 +11,7 @@ from perkmill.streaming.change_feeds import BonusState, ChangeIngest, Retracting
 from perkmill.streaming.claim_evidence import ClaimEvidence
 from perkmill.streaming.file_counts import FileCounts
 from perkmill.streaming.job import StreamJob
+from perkmill.streaming.live_payroll import LivePayroll
 from perkmill.streaming.replay import replay_files, replay_logs
 from perkmill.streaming.site_costs import SiteCosts
 from perkmill.streaming.weekly_totals import WeeklyTotals
@@ -94,6 +95,15 @@ def stream_commute_claim_evidence(
     return _replayed(job, data_dir, "hr_changes", "activities").result()
 
 
+def stream_payroll_table(
+    spark: SparkSession, data_dir: str, policy: Policy = YEAR_END_POLICY
+) -> DataFrame:
+    """Keep the whole payroll table current from the HR and activity change streams."""
+    job = _new(spark, LivePayroll, policy)
+    job.initialize(*read_tables(spark, data_dir, "employees", "activities"))
+    return _replayed(job, data_dir, "hr_changes", "activity_changes").result()
+
+
 def _new[Job: StreamJob](spark: SparkSession, kind: type[Job], policy: Policy) -> Job:
     return kind(spark, Workspace(spark, "stream").root, policy)
 

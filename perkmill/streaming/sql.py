@@ -1,5 +1,6 @@
 """The final results of the streaming jobs in DuckDB SQL, over the whole logs at once."""
 
+from perkmill.plans.changes.sql import MERGED_ACTIVITIES, MERGED_STAFF
 from perkmill.plans.ingest.sql import LOADED_ACTIVITY_FILES
 from perkmill.sql_fragments import (
     BONUS_COLUMNS,
@@ -89,3 +90,11 @@ LEFT JOIN activities a ON a.employee_id = c.employee_id
     AND uploaded_at >= changed_at AND uploaded_at < changed_at + INTERVAL 720 HOUR
 GROUP BY ALL
 """
+
+LIVE_PAYROLL = f"""
+SELECT staff.employee_id, gross_salary, coalesce(typed, 0) AS activity_count,
+    activity_count >= 15 AS wellness_eligible, {BONUS_COLUMNS}
+FROM ({MERGED_STAFF}) staff LEFT JOIN (
+    SELECT employee_id, count(activity_type) AS typed FROM ({MERGED_ACTIVITIES})
+    GROUP BY employee_id) USING (employee_id)
+"""

@@ -26,6 +26,7 @@ from perkmill.streaming import sql as streaming_sql
 SQL_OF = {
     payroll.payroll: payroll_sql.PAYROLL,
     payroll.payroll_monthly_run: payroll_sql.PAYROLL_FROM_FILES,
+    payroll.payroll_subsidiary_runs: payroll_sql.SUBSIDIARY_RUNS,
     payroll.payroll_table_refresh: payroll_sql.PAYROLL,
     payroll.payroll_run_summary: payroll_sql.RUN_SUMMARY,
     payroll.payroll_schedule_catch_up: payroll_sql.RUN_LOG,
@@ -69,6 +70,7 @@ SQL_OF = {
     commute.bonus_decision_reasons: commute_sql.DECISION_REASONS,
     commute.distance_cap_curve: commute_sql.DISTANCE_CAP_CURVE,
     commute.commute_distance_check: commute_sql.STRAIGHT_LINE_CHECK,
+    commute.commute_route_distance: commute_sql.ROUTE_CHECK,
     commute.commute_mode_shifts: commute_sql.MODE_SHIFTS,
     wellness.wellness_progress: wellness_sql.WELLNESS_PROGRESS,
     wellness.wellness_day_grants: wellness_sql.DAY_GRANTS,
@@ -82,6 +84,8 @@ SQL_OF = {
     participation.weekly_streaks: participation_sql.WEEKLY_STREAKS,
     participation.participation_cohorts: participation_sql.PARTICIPATION_COHORTS,
     participation.declared_vs_practised: participation_sql.DECLARED_AGAINST_LOGGED,
+    participation.activity_mart_build: participation_sql.ACTIVITY_FACTS,
+    changes.leaver_data_erasure: changes_sql.LEAVER_ERASURE,
     changes.hr_changes_merge: changes_sql.MERGED_STAFF,
     changes.activity_changes_merge: changes_sql.MERGED_ACTIVITIES,
     changes.activity_counts_incremental: changes_sql.MONTHLY_COUNTS,
@@ -91,6 +95,7 @@ SQL_OF = {
     changes.bonus_adjustments: changes_sql.BONUS_ADJUSTMENTS,
     learning.calorie_model_by_sport: learning_sql.CALORIE_LINES,
     streaming.stream_activity_change_ingest: changes_sql.PARSED_ACTIVITY_CHANGES,
+    streaming.stream_payroll_table: streaming_sql.LIVE_PAYROLL,
     streaming.stream_bonus_state: streaming_sql.BONUS_STATE,
     streaming.stream_wellness_with_retractions: streaming_sql.COUNTS_AFTER_RETRACTIONS,
     streaming.stream_activity_file_counts: streaming_sql.FILE_COUNTS,

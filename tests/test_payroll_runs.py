@@ -10,14 +10,16 @@ from unittest.mock import Mock
 
 import pytest
 
+from perkmill.plans.ingest.loads import Reading
 from perkmill.plans.payroll import sql
 from perkmill.plans.payroll.catch_up import catch_up
 from perkmill.plans.payroll.notice import announce, summarize, webhook_sender
-from perkmill.plans.payroll.runs import RefusedFilesError, run_monthly_payroll
+from perkmill.plans.payroll.runs import RefusedFilesError, refresh_payroll, run_monthly_payroll
+from perkmill.plans.payroll.subsidiaries import run_subsidiaries
 from perkmill.policy import YEAR_END_POLICY
 from perkmill.sources.dataset import read_tables
 from perkmill.sources.tables import ParquetTable
-from tests.support import Stop, assert_matches_sql, frame, rows_of, write_file
+from tests.support import Stop, assert_matches_sql, frame, rows_of, table, write_file
 
 POLICY = replace(YEAR_END_POLICY, bonus_rate=Decimal("0.1"), min_activities=2)
 
@@ -90,8 +92,10 @@ def test_catching_up_resumes_after_a_stop_and_ends_on_the_last_run(
             target=target,
             log_folder=str(tmp_path / "runs"),
             policy=YEAR_END_POLICY,
+            sender=sender,
         )
 
+    sender = Mock()
     with pytest.raises(Stop):
         run(Mock(replace=Mock(side_effect=[None, Stop])), date(2024, 3, 1))
     watched = Mock(wraps=target)
@@ -99,7 +103,68 @@ def test_catching_up_resumes_after_a_stop_and_ends_on_the_last_run(
     run(watched, date(2024, 2, 1))
     run_log = run(watched, date(2024, 2, 1))
     watched.replace.assert_called_once()
+    assert sender.call_count == 12
+    assert "Payroll run 2024-02-15 finished" in sender.call_args.args[0]
     assert_matches_sql(run_log, sql.RUN_LOG, odd_folder)
     figures = ("employee_count", "bonus_count", "bonus_total")
     last_run = rows_of(run_log, "run_at", *figures)[-1]
     assert rows_of(summarize(target.read(spark)), *figures) == [last_run[1:]]
+
+
+@pytest.mark.parametrize("name", ["rh.csv", "_rh.csv"])
+def test_an_empty_or_hidden_file_fails_a_strict_run_before_any_write(
+    spark, tmp_path, folders, name
+):
+    untouched, lines = Mock(), ["made up"] * name.startswith("_")
+    with pytest.raises(RefusedFilesError):
+        hr = write_file(tmp_path / "only", name, *lines)
+        run_monthly_payroll(spark, hr, folders[1], untouched, POLICY, strict=True)
+    untouched.replace.assert_not_called()
+
+
+def test_a_refresh_is_announced(spark, target):
+    rows, sender = {"employees": [{"employee_id": 1}], "activities": []}, Mock()
+    sources = [Mock(read=Mock(return_value=table(spark, *source))) for source in rows.items()]
+    refresh_payroll(spark, *sources, target, POLICY, sender)
+    assert "1 employees, 0 bonuses" in sender.call_args.args[0]
+
+
+def test_each_subsidiary_is_published_or_keeps_its_rows_even_across_a_stop(spark, tmp_path, target):
+    header = "ID salarié;Salaire brut;Moyen de déplacement"
+    logged = ("ID salarié,Type d'activité", '7,VTT 26"', "07,Yoga", "7,#N/A", "x07,Yoga")
+    activities, sender = write_file(tmp_path / "log", "a.csv", *logged), Mock()
+
+    def run(month, files, target=target):
+        for name, lines in files.items():
+            hr = write_file(tmp_path / month, name, *lines, encoding="latin-1")
+        options = {"reading": Reading(("#N/A",), numeric_ids=True), "sender": sender}
+        return run_subsidiaries(
+            spark, hr, activities, target, POLICY, run_folder=str(tmp_path / "runs"), **options
+        )
+
+    def lose_all_and_stop(rows, stored):
+        target.replace(rows.limit(0))
+        raise Stop
+
+    first = dict.fromkeys("abcde", (header, "007 ;1000;velo"))
+    with pytest.raises(Stop):
+        run("may", first, Mock(wraps=target, replace=lose_all_and_stop))
+    second = {"a": (header, "7;500;velo", "8;#N/A;velo"), "b": (), "c": ("x", "1"), "d": (header,)}
+    assert rows_of(run("june", second | {"_e": first["e"]})) == [
+        ("_e", "refused", *[None] * 5),
+        ("a", "published", 2, 2, 1, 1, 50),
+        ("b", "empty", *[None] * 5),
+        ("c", "refused", *[None] * 5),
+        ("d", "published", 0, 0, 0, 0, 0),
+    ]
+    assert rows_of(target.read(spark), "subsidiary", "employee_id", "bonus_amount") == [
+        *(("a", "7", 50), ("a", "8", None)),
+        *((name, "7", 100) for name in "bce"),
+    ]
+    verdicts = spark.read.parquet(str(tmp_path / "runs" / "verdicts")).where("feed = 'hr'")
+    assert rows_of(verdicts.where("verdict != 'accepted'"), "file_name", "verdict") == [
+        ("_e", "hidden_name"),
+        ("b", "empty"),
+        ("c", "missing_column"),
+    ]
+    assert sender.call_count == 2

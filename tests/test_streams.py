@@ -6,6 +6,7 @@ from contextlib import suppress
 from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,21 +14,23 @@ from pyspark.sql import functions as F
 
 from perkmill.plans.changes.sql import PARSED_ACTIVITY_CHANGES
 from perkmill.policy import YEAR_END_POLICY
-from perkmill.sources.dataset import read_table
+from perkmill.sources.dataset import read_table, read_tables
 from perkmill.sources.incremental import BatchLog
+from perkmill.sources.tables import ParquetTable
 from perkmill.streaming import sql
 from perkmill.streaming.alerts import WellnessAlerts
 from perkmill.streaming.bursts import UploadBursts
 from perkmill.streaming.change_feeds import BonusState, ChangeIngest, RetractingCounts
 from perkmill.streaming.claim_evidence import ClaimEvidence
 from perkmill.streaming.file_counts import FileCounts
+from perkmill.streaming.live_payroll import LivePayroll
 from perkmill.streaming.queries import TIME_COLUMNS
 from perkmill.streaming.replay import replay_files, replay_logs
 from perkmill.streaming.site_costs import SiteCosts
 from perkmill.streaming.weekly_totals import WeeklyTotals
-from tests.support import Stop, assert_matches_sql, rows_of, table, utc, write_file
+from tests.support import Stop, assert_matches_sql, metered, rows_of, table, utc, write_file
 
-# Each job's expected result, the logs it reads and the table it starts from.
+# Each job's expected result, the logs it reads and the tables it starts from.
 JOBS = {
     ChangeIngest: (PARSED_ACTIVITY_CHANGES, ["activity_changes"], None),
     BonusState: (sql.BONUS_STATE, ["hr_changes"], None),
@@ -38,6 +41,7 @@ JOBS = {
     ClaimEvidence: (sql.CLAIM_EVIDENCE, ["hr_changes", "activities"], None),
     WellnessAlerts: (sql.WELLNESS_ALERTS, ["activities"], None),
     UploadBursts: (sql.UPLOAD_BURSTS, ["activities"], None),
+    LivePayroll: (sql.LIVE_PAYROLL, ["hr_changes", "activity_changes"], "employees activities"),
 }
 NEED_TIME_ORDER = (WellnessAlerts, UploadBursts)
 
@@ -83,7 +87,7 @@ def test_stops_and_arrival_order_do_not_change_the_result(
         expected, logs, start = JOBS[kind]
         job = kind(spark, str(tmp_path / kind.__name__), YEAR_END_POLICY)
         if start:
-            job.initialize(read_table(spark, odd_folder, start))
+            job.initialize(*read_tables(spark, odd_folder, *start.split()))
         stops = stop_after_every_write(job)
         if logs:
             replay_logs(job, *(log(name, kind in NEED_TIME_ORDER) for name in logs), batches=2)
@@ -190,6 +194,7 @@ def test_a_sitting_spans_batches_and_ends_after_exactly_ten_minutes(spark, tmp_p
     assert rows_of(job.result()) == [first]
     feed(job, ("hours out of order", 100))
     assert "1 rows came too far out of order" in caplog.text
+    assert rows_of(job.late_rows.read()) == [(1, date(2024, 6, 1), utc(2024, 6, 1, 13, 40))]
     job.end()
     assert rows_of(job.result()) == [first, (1, utc(2024, 6, 1, 17), utc(2024, 6, 1, 17), 2, 0)]
     with pytest.raises(ValueError, match="has ended"):
@@ -206,3 +211,78 @@ def test_files_are_taken_in_as_they_arrive_whatever_their_name_or_age(spark, tmp
     job.catch_up(*job.watch(inbox))
     assert rows_of(job.result()) == [("x", 2, 2, True), ("y", 0, 1, False)]
     assert rows_of(job.refused.read(), "file_name", "verdict") == [("{b}long.csv", "long_record")]
+
+
+def test_a_backlog_of_files_is_worked_off_in_several_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("perkmill.streaming.file_counts.FILES_PER_BATCH", 2)
+    job = FileCounts(spark, str(tmp_path / "job"), TWO_ARE_ENOUGH)
+    for name in "abc":
+        inbox = write_file(tmp_path / "inbox", name, "ID salarié,Type d'activité", "1,Yoga")
+    job.catch_up(*job.watch(inbox))
+    assert (job.counts.labels(), rows_of(job.result())) == (["0", "1"], [("1", 3, 3, True)])
+
+
+def test_a_sitting_before_1970_is_reported(spark, tmp_path, feed):
+    job = UploadBursts(spark, str(tmp_path / "job"), YEAR_END_POLICY)
+    start = (utc(1969, 12, 31, 23, 30) - utc(2024, 6, 1, 12)) // timedelta(minutes=1)
+    feed(job, *(("a", start + minute) for minute in range(20)))
+    job.end()
+    sitting = (1, utc(1969, 12, 31, 23, 30), utc(1969, 12, 31, 23, 49), 20, 0)
+    assert rows_of(job.result()) == [sitting]
+
+
+def test_live_payroll_publishes_and_announces_each_batch(spark, tmp_path):
+    target, sender = ParquetTable(str(tmp_path / "payroll")), Mock(side_effect=[None, OSError])
+    job = LivePayroll(spark, str(tmp_path / "job"), TWO_ARE_ENOUGH, target, sender)
+    rider = {"gross_salary": Decimal(100), "commute_mode": "velo", "commute_km": 1.0}
+    owners = {"a": 1, "b": 1, "c": 2}
+    logged = [(name, owners[name], None, "Yoga", *[None] * 4, utc(2024, 1, 1)) for name in owners]
+    job.initialize(
+        table(spark, "employees", [{"employee_id": 1, **rider}] * 2),
+        table(spark, "activities", logged),
+    )
+
+    def after(label, hr_changes, activity_changes):
+        changes = table(spark, "activity_changes", activity_changes)
+        job.apply(job.prepare(table(spark, "hr_changes", hr_changes), changes), label)
+        return rows_of(target.read(spark), "employee_id", "activity_count", "wellness_eligible")
+
+    assert rows_of(target.read(spark), "activity_count", "new_salary") == [(2, 105)] * 2
+    hire = {"change_id": 5, "employee_id": 2, "op": "c", **rider}
+    moved, broken = (1, "a", 2, "u", None, '{"activity_type": ""}'), (2, "b", 2, "u", None, "{")
+    assert after("0", [hire], [moved, broken]) == [(1, 1, False), (1, 1, False), (2, 2, True)]
+    deletes = [{"change_id": number, "employee_id": number, "op": "d"} for number in (1, 2)]
+    assert after("1", deletes, [(3, "c", 2, "u", None, "{}")]) == [(2, 1, False)]
+    assert rows_of(job.rejected.read()) == [broken]
+    assert "3 employees, 3 bonuses granted, 15.00 €" in sender.call_args_list[0].args[0]
+    assert rows_of(job.totals.read()) == [(1, 1, 5)]
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [WellnessAlerts, RetractingCounts, SiteCosts, ClaimEvidence, LivePayroll],
+    ids=lambda kind: kind.__name__,
+)
+def test_a_small_batch_reads_a_few_pages_of_a_large_history(spark, tmp_path, kind):
+    def events(people):
+        at = "timestamp'2024-06-01 12:00Z'"
+        return spark.range(people).selectExpr(
+            *("id AS employee_id", "string(id) AS activity_id", f"id - {people} AS change_id"),
+            *(f"{at} AS uploaded_at", f"{at} AS changed_at", "date'2024-06-01' AS activity_date"),
+            *("'u' AS op", "'Vélo' AS activity_type", "'Marche/running' AS commute_mode"),
+            *("1 AS site_id", "1 AS gross_salary", "1.0 AS commute_km", "'{}' AS payload"),
+        )
+
+    def take_in(rows, label):
+        hr_changes = [rows.drop("activity_id")] * (len(job.sources) - 1)
+        job.apply(job.prepare(*hr_changes, rows), label)
+
+    history = events(100_000)
+    job = kind(spark, str(tmp_path), replace(YEAR_END_POLICY, min_activities=1))
+    if start := JOBS[kind][2]:
+        job.initialize(*[history] * len(start.split()))
+    if "activities" not in (start or ""):
+        take_in(history, "history")
+    with metered() as totals:
+        take_in(events(2), "small")
+    assert 0 < totals["Scan parquet"] < 10_000
