@@ -1,5 +1,6 @@
 """A unigram model of subword pieces that sums over all the ways to cut a word (Kudo, 2018)."""
 
+from collections.abc import Iterator
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -7,22 +8,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from perkmill.llm.arrays import owners, places, run_bounds, slices, unpack
+from perkmill.llm.arrays import owners, run_bounds, slices, unpack
 
 # The token that closes every text. No word can equal it, since it is white space.
 END = b"\n"
 
 _SLICE_BYTES = 1 << 16
-
-
-class _Lattice(NamedTuple):
-    """Edges between the byte positions of words; `steps` groups them by how deep they end."""
-
-    sources: np.ndarray
-    targets: np.ndarray
-    pieces: np.ndarray
-    steps: np.ndarray
-    bounds: np.ndarray
+# Edges are made for so many starting positions at a time, which bounds memory for any word.
+_STRETCH = 2 * _SLICE_BYTES
 
 
 class PieceModel:
@@ -47,55 +40,81 @@ class PieceModel:
 
     def log_probabilities(self, words: pa.Array) -> np.ndarray:
         """The natural log of each word's probability, summed over all its segmentations."""
-        lattices = (self._lattice(words[part]) for part in slices(words, _SLICE_BYTES))
-        return np.concatenate([self._forward(one)[one.bounds[1:] - 1] for one in lattices])
+        parts = slices(words, _SLICE_BYTES)
+        return np.concatenate([_Lattice(self, words[part]).totals for part in parts])
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used, for words seen so many times."""
-        uses = np.zeros(len(self.weights))
-        for part in slices(words, _SLICE_BYTES):
-            lattice = self._lattice(words[part])
-            before = self._forward(lattice)
-            after = self._backward(lattice, np.log(counts[part]) - before[lattice.bounds[1:] - 1])
-            around = before[lattice.sources] + after[lattice.targets]
-            through = around + self.weights[lattice.pieces]
-            uses += np.bincount(lattice.pieces, np.exp(through), len(uses))
-        return uses
+        parts = slices(words, _SLICE_BYTES)
+        return sum(_Lattice(self, words[part]).expected_uses(counts[part]) for part in parts)
 
-    def _lattice(self, words: pa.Array) -> _Lattice:
-        """Walk the trie of pieces from every position at once, one byte further in each pass."""
-        data, bounds = unpack(words)
-        data, bounds = np.insert(data, bounds[:-1], ord(" ")), bounds + np.arange(len(bounds))
-        word = owners(bounds)
-        room = bounds[1:][word] - np.arange(len(data))
-        at, state, found = np.arange(len(data)), np.zeros(len(data), np.int64), []
+    def matches(
+        self, data: np.ndarray, starts: np.ndarray, room: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Which of the starts begin a piece that fits their room, its length and its number.
+
+        The trie of pieces is walked from all starts at once, one byte further in each pass.
+        """
+        alive, state = np.arange(len(starts)), np.zeros(len(starts), np.int64)
         for length in count(1):
-            state = self._moves.get_indexer(state << 8 | data[at + length - 1]) + 1
+            state = self._moves.get_indexer(state << 8 | data[starts[alive] + length - 1]) + 1
             whole = np.flatnonzero(self._piece_at[state] >= 0)
-            found.append((at[whole], np.full(len(whole), length), self._piece_at[state[whole]]))
-            alive = np.flatnonzero((state > 0) & (room[at] > length))
-            if not len(alive):
-                break
-            at, state = at[alive], state[alive]
-        starts, lengths, pieces = map(np.concatenate, zip(*found))
-        depths = places(bounds)[starts] + lengths
-        order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-        sources = (starts + word[starts])[order]
-        steps, nodes = run_bounds(depths[order]), bounds + np.arange(len(bounds))
-        return _Lattice(sources, sources + lengths[order], pieces[order], steps, nodes)
-
-    def _forward(self, lattice: _Lattice) -> np.ndarray:
-        sources, targets, pieces, steps, bounds = lattice
-        total, weights = np.full(bounds[-1], -np.inf), self.weights[pieces]
-        total[bounds[:-1]] = 0.0
-        for low, high in pairwise(steps):
-            np.logaddexp.at(total, targets[low:high], total[sources[low:high]] + weights[low:high])
-        return total
-
-    def _backward(self, lattice: _Lattice, at_ends: np.ndarray) -> np.ndarray:
-        sources, targets, pieces, steps, bounds = lattice
-        total, weights = np.full(bounds[-1], -np.inf), self.weights[pieces]
-        total[bounds[1:] - 1] = at_ends
-        for high, low in pairwise(steps[::-1]):
-            np.logaddexp.at(total, sources[low:high], total[targets[low:high]] + weights[low:high])
-        return total
+            yield alive[whole], np.full(len(whole), length), self._piece_at[state[whole]]
+            goes_on = np.flatnonzero((state > 0) & (room[alive] > length))
+            if not len(goes_on):
+                return
+            alive, state = alive[goes_on], state[goes_on]
+
+
+class _Edges(NamedTuple):
+    """Pieces as edges between nodes; `steps` groups them by how deep in their word they start."""
+
+    sources: np.ndarray
+    targets: np.ndarray
+    pieces: np.ndarray
+    steps: np.ndarray
+
+
+class _Lattice:
+    """A node before and after each byte of some words, and their `totals` by forward recursion."""
+
+    def __init__(self, model: PieceModel, words: pa.Array) -> None:
+        data, bounds = unpack(words)
+        self._model, self._data = model, np.insert(data, bounds[:-1], ord(" "))
+        self._bounds = bounds + np.arange(len(bounds))
+        self._origins, self._at_hand = range(0, len(self._data), _STRETCH), {}
+        nodes = self._bounds + np.arange(len(bounds))
+        self._last_nodes = nodes[1:] - 1
+        self._forward = reached = np.full(nodes[-1], -np.inf)
+        reached[nodes[:-1]] = 0.0
+        for sources, targets, pieces, steps in map(self._edges, self._origins):
+            weights = model.weights[pieces]
+            for a, b in pairwise(steps):
+                np.logaddexp.at(reached, targets[a:b], reached[sources[a:b]] + weights[a:b])
+        self.totals = reached[self._last_nodes]
+
+    def expected_uses(self, counts: np.ndarray) -> np.ndarray:
+        """Each piece's share of all paths, by backward recursion, times the words' counts."""
+        ahead, uses = np.full(len(self._forward), -np.inf), np.zeros(len(self._model.weights))
+        ahead[self._last_nodes] = np.log(counts) - self.totals
+        for sources, targets, pieces, steps in map(self._edges, reversed(self._origins)):
+            weights = self._model.weights[pieces]
+            for b, a in pairwise(steps[::-1]):
+                np.logaddexp.at(ahead, sources[a:b], ahead[targets[a:b]] + weights[a:b])
+            through = self._forward[sources] + weights + ahead[targets]
+            uses += np.bincount(pieces, np.exp(through), len(uses))
+        return uses
+
+    def _edges(self, origin: int) -> _Edges:
+        """The edges that start in one stretch. The last stretch asked for is remembered."""
+        if origin not in self._at_hand:
+            word = owners(np.clip(self._bounds - origin, 0, _STRETCH))
+            starts = origin + np.arange(len(word))
+            found = self._model.matches(self._data, starts, self._bounds[word + 1] - starts)
+            which, lengths, pieces = map(np.concatenate, zip(*found))
+            depths = (starts - self._bounds[word])[which]
+            order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
+            sources, steps = (starts + word)[which[order]], run_bounds(depths[order])
+            edges = _Edges(sources, sources + lengths[order], pieces[order], steps)
+            self._at_hand = {origin: edges}
+        return self._at_hand[origin]

@@ -42,10 +42,12 @@ def test_the_forward_and_backward_sums_cover_every_segmentation():
     assert PIECES.expected_uses(binary(words), counts) == pytest.approx(uses)
 
 
-def test_a_very_long_word_does_not_underflow():
-    weight = dict(zip(PIECES.spellings, PIECES.weights))
-    (score,) = PIECES.log_probabilities(binary(["z" * 70_000]))
-    assert score == pytest.approx(weight[b" "] + 70_000 * weight[b"z"])
+def test_a_very_long_word_neither_underflows_nor_breaks_between_stretches():
+    # No piece reaches over a `z`, so each further repeat adds the same.
+    words = [binary(["zababa" * repeats]) for repeats in (1, 2, 30_001)]
+    for measure in (PIECES.log_probabilities, lambda word: PIECES.expected_uses(word, np.ones(1))):
+        once, twice, often = map(measure, words)
+        assert often == pytest.approx(once + 30_000 * (twice - once), rel=1e-4, abs=1e-4)
 
 
 @pytest.mark.parametrize("frequent_words", [0, 50])
