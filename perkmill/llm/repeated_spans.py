@@ -92,10 +92,14 @@ def _distinct_texts(rows: DataFrame, length: int) -> DataFrame:
 
 
 def _shared_contexts(rows: DataFrame, texts: DataFrame, length: int, limit: int) -> DataFrame:
-    """Fetch the bytes around those anchors that occur more than once."""
+    """Fetch the bytes around those anchors that occur more than once.
+
+    Copies that share their id too are all fetched, so all copies count towards a crowd.
+    """
     holder = F.struct("doc_id", "digest").alias("holder")
+    anchors = texts.select("text_no", "copies", F.inline("anchors"))
     wanted = stored(
-        _shared(texts.select("text_no", F.inline("anchors")), F.col("n"), limit)
+        _shared(anchors, F.col("n"), F.col("n") * F.col("copies"), limit)
         .groupBy("text_no")
         .agg(F.collect_list(F.struct("key", "crowded")).alias("wanted"))
         .join(texts.select("text_no", holder), "text_no")
@@ -104,11 +108,12 @@ def _shared_contexts(rows: DataFrame, texts: DataFrame, length: int, limit: int)
     return stored(map_batches(fetched, partial(_cut_contexts, length), _CONTEXTS))
 
 
-def _shared(rows: DataFrame, occurrences: Column, limit: int) -> DataFrame:
-    """The rows whose `key` occurs more than once, marked `crowded` if it does so too often."""
-    totals = rows.groupBy("key").agg(F.sum(occurrences).alias("total")).where(F.col("total") > 1)
-    keys = totals.select("key", (F.col("total") > limit).alias("crowded"))
-    return lookup(rows, keys, "key", "inner")
+def _shared(rows: DataFrame, occurrences: Column, load: Column, limit: int) -> DataFrame:
+    """The rows whose `key` occurs more than once, `crowded` if its load is over the limit."""
+    keys = rows.groupBy("key").agg(
+        (F.sum(occurrences) > 1).alias("recurs"), (F.sum(load) > limit).alias("crowded")
+    )
+    return lookup(rows, keys.where("recurs").drop("recurs"), "key", "inner")
 
 
 def _recurring(contexts: DataFrame, length: int, limit: int) -> Iterator[DataFrame]:
@@ -129,7 +134,7 @@ def _recurring(contexts: DataFrame, length: int, limit: int) -> Iterator[DataFra
         yield _stretches(crowded.join(twins, "context", "left_semi"), *whole)
         if windows_per_piece:
             pieces = _pieces(variants, length, windows_per_piece)
-            contexts = stored(_shared(pieces, F.lit(1), limit))
+            contexts = stored(_shared(pieces, F.lit(1), F.lit(1), limit))
 
 
 def _pieces(contexts: DataFrame, length: int, step: int) -> DataFrame:

@@ -46,10 +46,12 @@ def decode(ids: Column, codec: BytePairCodec) -> Column:
 
 
 def _encode_by_halves(rows: DataFrame, codec: BytePairCodec, leaf_bytes: int) -> DataFrame:
-    text, row = F.col("text"), ("doc_id", "digest")
+    """Repeated rows of one input partition travel as one, and are repeated again at the end."""
+    text, row = F.col("text"), ("doc_id", "digest", "origin")
     cut = per_text(partial(_leaves, codec, leaf_bytes), text, "array<binary>")
     leaves = (
         rows.select("doc_id", fingerprint(text).alias("digest"), cut.alias("leaves"))
+        .withColumn("origin", F.spark_partition_id())
         .select(*row, F.posexplode_outer("leaves").alias("place", "leaf"))
         .groupBy(*row, "place", "leaf")
         .agg(F.count("*").alias("copies"))
