@@ -12,12 +12,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkmill.llm.arrays import bounds_of, lists, owners, ranges, structs, sums, tally, unpack
 from perkmill.llm.chains import forward_backward
-from perkmill.llm.tasks import BATCH_BYTES, lot, per_text
+from perkmill.llm.tasks import BATCH_BYTES, MIB, lot, per_text
 from perkmill.llm.words import Words, hash_strings, mix, split_words
 
 UNDETERMINED = "und"
@@ -136,18 +136,19 @@ class LanguageTagger:
 
 
 def fit_language_tagger(
-    docs: DataFrame, max_rows: int = 8_000, excerpt_chars: int = 600, steps: int = 150
+    docs: DataFrame, max_rows: int = 3_000, max_bytes: int = 8 * MIB, steps: int = 150
 ) -> LanguageTagger:
     """Learn from the `text` and `lang` of a sample that treats all languages alike.
 
-    The sample is bounded: at most `max_rows` distinct texts, and `excerpt_chars` from a random
-    place in each. Rows without a language or a letter are passed over, and copies count once.
+    The sample is bounded: whole texts, at most `max_rows` of them and `max_bytes` in all, with an
+    equal share for each language. Rows without a language or a letter are passed over, and so is a
+    text larger than its language's share. Copies count once.
     """
-    sample = _balanced_excerpts(docs, max_rows, excerpt_chars).toArrow()
+    sample = _balanced_sample(docs, max_rows, max_bytes).toArrow().sort_by("lot")
     labels = sample["lang"].combine_chunks()
     languages = pc.unique(labels).sort()
     labels = pc.index_in(labels, languages).to_numpy()
-    words = split_words(sample["excerpt"].combine_chunks())
+    words = split_words(sample["text"].combine_chunks())
     tagger = LanguageTagger(languages.to_pylist(), words, labels)
     if len(words.codes):
         tagger.train(words, labels, steps)
@@ -173,20 +174,21 @@ def _labels(tagger: LanguageTagger) -> Column:
     return per_text(tagger.tag, F.col("text"), _LABELS, BATCH_BYTES // len(tagger.languages))
 
 
-def _balanced_excerpts(docs: DataFrame, max_rows: int, excerpt_chars: int) -> DataFrame:
-    """A lot times the language's row count is about the text's rank within its language."""
+def _balanced_sample(docs: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Each language's texts with the lowest lots. Only a few times its share are ever shuffled."""
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
+    counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
-    size_of = F.create_map(*(F.lit(value) for row in sizes for value in row))
-    rank = lot("text") * size_of.cast("map<string, bigint>")[F.col("lang")]
-    start = lot("text", "lang") * F.greatest(F.length("text") - excerpt_chars, F.lit(0))
-    excerpt = F.substring("text", start.cast("int") + 1, excerpt_chars)
+    own_rows, own_bytes = (limit // max(len(counts), 1) for limit in (max_rows, max_bytes))
+    count_of = F.create_map(*(F.lit(value) for row in counts for value in row))
+    chance = 3 * own_rows / count_of.cast("map<string, bigint>")[F.col("lang")]
+    size, so_far = F.octet_length("text"), Window.partitionBy("lang").orderBy("lot")
+    fits = (F.row_number().over(so_far) <= own_rows) & (F.sum(size).over(so_far) <= own_bytes)
     return (
-        labelled.where((rank < 2 * max_rows) & F.col("text").rlike(r"\p{L}"))
-        .select(rank.alias("rank"), "lang", excerpt.alias("excerpt"))
+        labelled.withColumn("lot", lot("lang", "text"))
+        .where((F.col("lot") < chance) & (size <= own_bytes) & F.col("text").rlike(r"\p{L}"))
         .distinct()
-        .orderBy("rank", "lang", "excerpt")
-        .limit(max_rows)
+        .withColumn("fits", fits)
+        .where("fits")
     )
