@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from perkmill.functions.flags import present
 from perkmill.operators.joins import lookup
 from perkmill.operators.versions import latest
-from perkmill.session import shuffle_partitions
 from perkmill.sources.filesystem import exists, list_names
 from perkmill.sources.frames import literal_rows
 
@@ -157,10 +156,7 @@ class MergedTable(BatchLog, ABC):
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self._is_indexed:
             return rows.write
-        ranges = shuffle_partitions(self.spark)
-        own_range = F.least(F.floor((F.col(_KEY_HASH) / 2.0**64 + 0.5) * ranges), F.lit(ranges - 1))
-        hashed = rows.withColumn(_KEY_HASH, F.xxhash64(self.key))
-        dealt = hashed.repartitionById(ranges, own_range.cast("int"))
+        dealt = rows.withColumn(_KEY_HASH, F.xxhash64(self.key)).repartitionByRange(_KEY_HASH)
         return dealt.sortWithinPartitions(_KEY_HASH).write.options(**_SMALL_PAGES)
 
     def _live_parts(self) -> tuple[list[_Part], list[_Part]]:

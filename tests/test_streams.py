@@ -265,7 +265,7 @@ def test_live_payroll_publishes_and_announces_each_batch(spark, tmp_path):
 )
 def test_a_small_batch_reads_a_few_pages_of_a_large_history(spark, tmp_path, kind):
     def events(people):
-        at = "timestamp'2024-06-01 12:00Z'"
+        at = "timestamp'2024-06-01 12:00:00Z'"
         return spark.range(people).selectExpr(
             *("id AS employee_id", "string(id) AS activity_id", f"id - {people} AS change_id"),
             *(f"{at} AS uploaded_at", f"{at} AS changed_at", "date'2024-06-01' AS activity_date"),
