@@ -222,5 +222,6 @@ def _require_plain_byte_level(file: dict, path: str) -> None:
         and not splitter["add_prefix_space"]
         and not any(map(model.get, options))
         and plain_special_tokens
+        and len(file["added_tokens"]) <= _MAX_SPECIAL_TOKENS
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
