@@ -7,6 +7,7 @@ The result is that of verifying every pair of texts that share a bucket, but no
    This connects most groups of near copies, however large, while shipping each text once.
 3. Buckets that still span several components are cut into blocks. Blocks meet in pairs, except
    two of the largest component: first as bitmaps, then as texts for those that could still link.
+4. The few links between those partial components are closed by connected components.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkmill.llm.arrays import run_bounds
@@ -28,6 +29,8 @@ BLOCK_SIZE = 256
 
 # A text takes one place in a block for every so many shingles.
 _SHINGLES_PER_PLACE = 512
+_CARRIED = ("n_shingles", "load", "parity", "text")
+_TEXTS = "node bigint, n_shingles bigint, load double, parity binary, text binary, component bigint"
 
 
 def near_duplicates(
@@ -88,56 +91,25 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
         .select("holder", "sketch.*"),
         "node",
     )
-    components = stored(_components(docs, nodes, similarity, block_size))
-    linked = nodes.join(components, "node")
-    keepers = linked.groupBy("component").agg(_first_holder().alias("keeper"))
-    return nodes.join(lookup(components, keepers, "component"), "node", "left").select(
-        "holder.digest", "n_shingles", F.coalesce("keeper", "holder").alias("keeper")
-    )
-
-
-def _components(
-    docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_size: int
-) -> DataFrame:
-    """The `component` of every linked `node`."""
-    members = _bucket_members(nodes)
-    load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE) / block_size
-    texts = stored(
-        docs.select(_holder(), utf8(F.col("text")).alias("text"))
-        .join(nodes.join(members, "node", "left_semi"), "holder")
-        .select("node", "n_shingles", load.alias("load"), "parity", "text")
-        .dropDuplicates(["node"])
-    )
+    members = _bucket_members(nodes, block_size)
+    texts = _texts_by_leader(docs, nodes, _followers(members), similarity)
+    roots = connected_components(_further_links(members, texts, similarity), "one", "other")
+    labelled = nodes.join(texts.select("node", "component"), "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    rooted = lookup(labelled, roots.toDF("component", "root"), "component")
+    rooted = rooted.withColumn("root", F.coalesce("root", "component"))
+    keepers = rooted.groupBy("root").agg(_first_holder().alias("keeper"))
+    return lookup(rooted, keepers, "root").select("holder.digest", "n_shingles", "keeper")
 
-    def links_in(meetings: DataFrame) -> DataFrame:
-        rows = meetings.select("meeting", "node", "component").join(texts, "node")
-        return map_groups(rows, "meeting", partial(_link, similarity), "one bigint, other bigint")
 
-    def hopefuls_in(meetings: DataFrame) -> DataFrame:
-        rows = meetings.join(texts.drop("text"), "node")
-        schema = "bucket bigint, node bigint, component bigint, load double"
-        return stored(map_groups(rows, "meeting", partial(_screen, similarity), schema).distinct())
-
-    loads = texts.select("node", "load")
-    links = links_in(_meetings_with_leaders(members, loads))
-    components = connected_components(links, "one", "other")
-    labels = loads.join(components, "node", "left")
-    labels = labels.withColumn("component", F.coalesce("component", "node"))
-    labelled = stored(members.select("bucket", "node").join(labels, "node"))
-    hopefuls = hopefuls_in(_meetings_of_blocks(labelled))
-    if hopefuls.isEmpty():
-        return components
-    links = links_in(_meetings_of_blocks(hopefuls)).union(components.select("node", "component"))
-    return connected_components(links, "one", "other")
-
-
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """`bucket`, `node` and the bucket's `size`, for buckets of several nodes.
+def _bucket_members(nodes: DataFrame, block_size: int) -> DataFrame:
+    """Each `node` with its `load` and each `bucket` that it shares, with that bucket's `size`.
 
     Near copies share many bands, so of the buckets with the same members only one is kept.
     """
+    load = (F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE) / block_size).alias("load")
     worded = nodes.where(F.col("n_shingles") > 0)
-    placed = worded.select("node", F.explode("buckets").alias("bucket"))
+    placed = worded.select("node", load, F.explode("buckets").alias("bucket"))
     roll = F.struct(F.min("node"), F.bit_xor(F.xxhash64("node")))
     shared = (
         placed.groupBy("bucket")
@@ -146,36 +118,68 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         .groupBy("size", "roll")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return stored(lookup(placed, shared, "bucket", "inner"))
+    return stored(lookup(placed, shared.drop("roll"), "bucket", "inner"))
 
 
-def _meetings_with_leaders(members: DataFrame, loads: DataFrame) -> DataFrame:
-    """Send each node to one block of its leader's followers, and the leader to all of them.
+def _followers(members: DataFrame) -> DataFrame:
+    """Each node with its `leader`: whoever leads most of its bucket mates.
 
-    A bucket is led by its member with the most bucket mates overall, and a node follows whoever
-    leads most of its own bucket mates.
+    A bucket is led by its member with the most bucket mates overall.
     """
-    mates = members.groupBy("node").agg(F.sum("size").alias("mates"))
+    mates = F.sum("size").over(Window.partitionBy("node"))
     leaders = (
-        members.join(mates, "node")
+        members.withColumn("mates", mates)
         .groupBy("bucket")
         .agg(F.max(F.struct("mates", "node"))["node"].alias("leader"))
     )
-    followers = stored(
+    return stored(
         lookup(members, leaders, "bucket", "inner")
-        .groupBy("node", "leader")
+        .repartition("node")
+        .groupBy("node", "load", "leader")
         .agg(F.sum("size").alias("mates"))
-        .groupBy("node")
+        .groupBy("node", "load")
         .agg(F.max(F.struct("mates", "leader"))["leader"].alias("leader"))
-        .join(loads, "node")
     )
-    blocks = followers.groupBy("leader").agg(F.ceil(F.sum("load")).alias("blocks"))
-    seats = lookup(followers, blocks, "leader", "inner").where(F.col("node") != F.col("leader"))
-    seats = seats.select("leader", "node", _block_among("blocks").alias("block"))
-    chairs = blocks.select("leader", "leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return seats.union(chairs).select(
-        F.xxhash64("leader", "block").alias("meeting"), "node", F.col("node").alias("component")
+
+
+def _texts_by_leader(
+    docs: DataFrame, nodes: DataFrame, followers: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Each follower's text, and as its `component` a node that it is verified to reach.
+
+    A node sits in one block of its leader's followers. The leader visits all those blocks.
+    """
+    is_leader, block = F.col("node") == F.col("leader"), F.col("block")
+    teams = followers.groupBy("leader").agg(
+        F.ceil(F.sum("load")).alias("blocks"), F.max(is_leader).alias("follows_itself")
+    )
+    seats = lookup(followers.where(~is_leader), teams, "leader", "inner").withColumns(
+        {"block": _block_among("blocks"), "sits": F.lit(True)}
+    )
+    visits = teams.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    visits = visits.select("leader", "leader", block, F.col("follows_itself") & (block == 0))
+    texts = (
+        docs.select(_holder(), utf8(F.col("text")).alias("text"))
+        .join(nodes.join(followers.drop("leader"), "node"), "holder")
+        .select("node", *_CARRIED)
+        .dropDuplicates(["node"])
     )
+    meetings = seats.select("leader", "node", block, "sits").union(visits).join(texts, "node")
+    meetings = meetings.withColumn("meeting", F.xxhash64("leader", block))
+    meetings = meetings.withColumn("component", F.col("node"))
+    return stored(map_groups(meetings, "meeting", partial(_follow, similarity), _TEXTS))
+
+
+def _further_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between components: from the buckets that span several, and through their names."""
+    labels = texts.select("node", "component")
+    bitmaps = _meetings_of_blocks(members.join(labels, "node")).join(texts.drop("text"), "node")
+    schema = "bucket bigint, node bigint, component bigint, load double"
+    hopefuls = map_groups(bitmaps, "meeting", partial(_screen, similarity), schema)
+    meetings = _meetings_of_blocks(stored(hopefuls.distinct())).join(texts, "node")
+    found = map_groups(meetings, "meeting", partial(_link, similarity), "one bigint, other bigint")
+    names = labels.select(F.col("component").alias("node")).distinct()
+    return found.union(labels.join(names, "node", "left_semi"))
 
 
 def _meetings_of_blocks(members: DataFrame) -> DataFrame:
@@ -206,7 +210,7 @@ def _meetings_of_blocks(members: DataFrame) -> DataFrame:
         lookup(members, layout, "bucket", "inner")
         .withColumn("block", F.when(in_main, main_block).otherwise(_block_among("side_blocks")))
         .withColumn("partner", F.explode(F.array_remove(F.sequence(F.lit(0), partners - 1), block)))
-        .select(meeting.alias("meeting"), "bucket", "node", "component")
+        .select(meeting.alias("meeting"), "bucket", "node")
     )
 
 
@@ -224,7 +228,20 @@ def _screen(similarity: Similarity, batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.select(["bucket", "node", "component", "load"]).filter(could_link)
 
 
+def _merged(similarity: Similarity, batch: pa.RecordBatch) -> np.ndarray:
+    return np.concatenate([group.merged_components() for group in _groups(similarity, batch)])
+
+
+def _follow(similarity: Similarity, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Whoever reaches a leader is named after it, so that all of its blocks agree."""
+    node, leader, meeting = (batch[name].to_numpy() for name in ("node", "leader", "meeting"))
+    places = list(zip(meeting.tolist(), _merged(similarity, batch).tolist()))
+    led_by = {places[row]: node[row] for row in np.flatnonzero(node == leader)}
+    component = pa.array([led_by.get(place, place[1]) for place in places], pa.int64())
+    named = batch.select(["node", *_CARRIED]).append_column("component", component)
+    return named.filter(batch["sits"])
+
+
 def _link(similarity: Similarity, batch: pa.RecordBatch) -> pa.RecordBatch:
-    links = [link for group in _groups(similarity, batch) for link in group.links()]
-    one, other = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.record_batch({"one": one, "other": other})
+    before, after = batch["component"].to_numpy(), _merged(similarity, batch)
+    return pa.record_batch({"one": before, "other": after}).filter(before != after)

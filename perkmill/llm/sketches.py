@@ -1,6 +1,5 @@
 """Sketches of shingle sets, and the comparisons that a task makes within a small group of texts."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -90,14 +89,14 @@ class Group:
                 possible[one] = possible[partners] = True
         return possible
 
-    def links(self) -> Iterator[tuple[int, int]]:
-        """Pair each component with the lowest that it reaches, by the full shingles of `text`.
+    def merged_components(self) -> np.ndarray:
+        """For each text the lowest component that it reaches, by the full shingles of `text`.
 
         Texts that are already connected are not compared, so n near copies take n comparisons.
         """
         width, percent = self._similarity.shingle_words, self._similarity.percent
         shingles = cache(lambda row: shingle_set(self._rows["text"][row].as_py(), width))
-        before, now = self._components.tolist(), self._components
+        now = self._components
         for one in range(len(now) - 1):
             for other in self._possible_partners(one).tolist():
                 if now[one] == now[other]:
@@ -106,7 +105,7 @@ class Group:
                 if 100 * shared >= percent * (len(shingles(one)) + len(shingles(other)) - shared):
                     low, high = sorted((now[one], now[other]))
                     now[now == high] = low
-        return ((old, new) for old, new in dict(zip(before, now.tolist())).items() if old != new)
+        return now
 
     def _possible_partners(self, one: int) -> np.ndarray:
         """Later texts of other components that the bitmaps cannot rule out (Sandes et al., 2020).
