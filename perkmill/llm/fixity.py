@@ -7,13 +7,12 @@ the trees of two replicas have the same shape, and one can be stored and compare
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmill.llm.tasks import MIB, stored
-from perkmill.operators.joins import lookup, with_membership
+from perkmill.operators.joins import lookup
 
 RANGE_BYTES = (MIB // 16, 2 * MIB, 64 * MIB)
 
@@ -23,10 +22,7 @@ _REPORT = ("archive", "finding", "offset", "length", "target_uri", "primary_root
 
 @dataclass(frozen=True)
 class MerkleTrees:
-    """The `records` of a replica, and its `nodes`: `level`, `archive`, `offset` and `digest`.
-
-    Level 0 has the narrowest of the `range_bytes`, and the level after the widest holds the roots.
-    """
+    """The `records` of a replica, and the `nodes` above them. Level 0 has the narrowest ranges."""
 
     records: DataFrame
     nodes: DataFrame
@@ -34,7 +30,13 @@ class MerkleTrees:
 
     def level(self, level: int) -> DataFrame:
         """The nodes of one level."""
-        return self.nodes.where(F.col("level") == level).select(*_NODE, "digest")
+        return self.nodes.where(F.col("level") == level)
+
+    def roots(self) -> DataFrame:
+        """One node per archive, over its widest ranges and its size."""
+        digest = _hash_of_children(F.concat_ws(" ", F.lit("file"), F.max("file_size")))
+        widest = self.level(len(self.range_bytes) - 1)
+        return widest.groupBy("archive").agg(F.lit(0).alias("offset"), digest)
 
 
 def build_trees(records: DataFrame, range_bytes: Sequence[int] = RANGE_BYTES) -> MerkleTrees:
@@ -49,20 +51,23 @@ def build_trees(records: DataFrame, range_bytes: Sequence[int] = RANGE_BYTES) ->
     digest = F.coalesce("digest", F.lit(b"")).alias("digest")
     described = ("file_size", "length", digest, "target_uri")
     placed = records.dropna(subset=_NODE).select(*_NODE, *described)
-    leaves = nodes = stored(placed.distinct())
-    levels, file_size = [], F.max("file_size")
-    for width in widths:
-        nodes = nodes.groupBy("archive", _range_start(width).alias("offset")).agg(
-            file_size.alias("file_size"), _hash_of_children(F.lit("range"))
+    leaves = stored(placed.distinct())
+    # All nodes within one of the widest ranges are hashed by one task, after a single shuffle.
+    nodes = leaves.withColumn("widest", _range_start(widths[-1])).repartition("archive", "widest")
+    for level, width in enumerate(widths):
+        below = F.flatten(F.collect_list("subtree")) if level else F.array()
+        node = F.struct(F.lit(level).alias("level"), "offset", "digest")
+        nodes = (
+            nodes.groupBy("archive", "widest", _range_start(width).alias("offset"))
+            .agg(
+                F.max("file_size").alias("file_size"),
+                _hash_of_children(F.lit("range")),
+                below.alias("subtree"),
+            )
+            .withColumn("subtree", F.concat("subtree", F.array(node)))
         )
-        levels.append(nodes)
-    root = _hash_of_children(F.concat_ws(" ", F.lit("file"), file_size))
-    levels.append(nodes.groupBy("archive").agg(F.lit(0).cast("bigint").alias("offset"), root))
-    numbered = (
-        nodes.select(F.lit(level).alias("level"), *_NODE, "digest")
-        for level, nodes in enumerate(levels)
-    )
-    return MerkleTrees(leaves, stored(reduce(DataFrame.union, numbered)), widths)
+    nodes = stored(nodes.select("archive", "file_size", F.inline("subtree")))
+    return MerkleTrees(leaves, nodes, widths)
 
 
 def audit(primary: MerkleTrees, replica: MerkleTrees) -> DataFrame:
@@ -86,23 +91,23 @@ def audit(primary: MerkleTrees, replica: MerkleTrees) -> DataFrame:
         raise ValueError("The trees were built with different ranges")
     widths = primary.range_bytes
     ours, theirs = F.col("primary"), F.col("replica")
-    roots = stored(_side_by_side(primary.level(len(widths)), replica.level(len(widths))))
+    roots = _side_by_side(_both(primary.roots(), replica.roots()))
     suspects, width = roots.where(ours != theirs), None
     for level in reversed(range(len(widths))):
-        children = (_below(trees.level(level), suspects, width) for trees in (primary, replica))
-        suspects = stored(_side_by_side(*children).where(~ours.eqNullSafe(theirs)))
-        width = widths[level]
-    records = (stored(_below(trees.records, suspects, width)) for trees in (primary, replica))
+        children = _below(_both(primary.level(level), replica.level(level)), suspects, width)
+        suspects, width = _side_by_side(children).where(~ours.eqNullSafe(theirs)), widths[level]
+    records = _below(_both(primary.records, replica.records), stored(suspects), width)
+    one_sided = stored(_one_sided(records))
     of_archive = (
         F.when(theirs.isNull(), "missing_archive")
         .when(ours.isNull(), "unexpected_archive")
         .when(ours == theirs, "intact")
         .otherwise("repacked")
     )
-    findings, roots = stored(_record_findings(*records)), roots.drop("offset")
-    whole = roots.join(findings.select("archive").distinct(), "archive", "left_anti")
+    roots = roots.drop("offset")
+    whole = roots.join(one_sided.select("archive").distinct(), "archive", "left_anti")
     return (
-        lookup(findings, roots, "archive")
+        lookup(_record_findings(one_sided), roots, "archive")
         .unionByName(whole.withColumn("finding", of_archive), allowMissingColumns=True)
         .withColumns({"primary_root": F.lower(F.hex(ours)), "replica_root": F.lower(F.hex(theirs))})
         .select(*_REPORT)
@@ -120,9 +125,18 @@ def _hash_of_children(label: Column) -> Column:
     return F.unhex(F.sha2(F.concat_ws("\n", label, lines), 256)).alias("digest")
 
 
-def _side_by_side(primary: DataFrame, replica: DataFrame) -> DataFrame:
-    replica = replica.withColumnRenamed("digest", "replica")
-    return primary.withColumnRenamed("digest", "primary").join(replica, _NODE, "full")
+def _both(primary: DataFrame, replica: DataFrame) -> DataFrame:
+    primary = primary.withColumn("is_primary", F.lit(True))
+    return primary.unionByName(replica.withColumn("is_primary", F.lit(False)))
+
+
+def _on_each_side(value: Column) -> list[Column]:
+    sides = {"primary": F.col("is_primary"), "replica": ~F.col("is_primary")}
+    return [F.max(F.when(on_side, value)).alias(side) for side, on_side in sides.items()]
+
+
+def _side_by_side(nodes: DataFrame) -> DataFrame:
+    return nodes.groupBy(*_NODE).agg(*_on_each_side(F.col("digest")))
 
 
 def _below(rows: DataFrame, parents: DataFrame, width: int | None) -> DataFrame:
@@ -131,23 +145,27 @@ def _below(rows: DataFrame, parents: DataFrame, width: int | None) -> DataFrame:
     return placed.join(parents, ["archive", "parent"], "left_semi").drop("parent")
 
 
-def _record_findings(primary: DataFrame, replica: DataFrame) -> DataFrame:
-    same, content = [*_NODE, "digest"], F.struct("archive", "digest")
-    lost = primary.join(replica, same, "left_anti").withColumn("content", content)
-    gained = replica.join(primary, same, "left_anti").withColumn("content", content)
-    lost, gained = (
-        with_membership(lost, gained, "content", "moved"),
-        with_membership(gained, lost, "content", "moved"),
-    )
-    record, old, new = F.struct("length", "target_uri"), F.col("old"), F.col("new")
-    changed = (
-        lost.where(~F.col("moved"))
-        .select(*_NODE, record.alias("old"))
-        .join(gained.where(~F.col("moved")).select(*_NODE, record.alias("new")), _NODE, "full")
+def _one_sided(records: DataFrame) -> DataFrame:
+    """The `primary` or `replica` record, where the other side lacks its bytes at its offset."""
+    paired = records.groupBy(*_NODE, "digest").agg(*_on_each_side(F.struct("length", "target_uri")))
+    return paired.where(F.isnull("primary") | F.isnull("replica"))
+
+
+def _record_findings(one_sided: DataFrame) -> DataFrame:
+    old, new, moved = F.col("primary"), F.col("replica"), F.col("moved")
+    on_both_sides = ((F.count(old) > 0) & (F.count(new) > 0)).alias("moved")
+    contents = one_sided.groupBy("archive", "digest").agg(on_both_sides)
+    finding = (
+        F.when(moved, "displaced")
+        .when(new.isNull(), "missing")
+        .when(old.isNull(), "unexpected")
+        .otherwise("altered")
     )
-    finding = F.when(new.isNull(), "missing").when(old.isNull(), "unexpected").otherwise("altered")
     return (
-        changed.select(*_NODE, finding.alias("finding"), F.coalesce(old, new).alias("record"))
-        .union(lost.where("moved").select(*_NODE, F.lit("displaced"), record))
+        lookup(one_sided, contents, ["archive", "digest"])
+        .where(~moved | old.isNotNull())
+        .groupBy(*_NODE, moved)
+        .agg(F.max(old).alias("primary"), F.max(new).alias("replica"))
+        .select(*_NODE, finding.alias("finding"), F.coalesce(old, new).alias("record"))
         .select(*_NODE, "finding", "record.*")
     )
