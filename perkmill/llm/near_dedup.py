@@ -27,10 +27,10 @@ from perkmill.operators.joins import lookup
 
 BLOCK_SIZE = 256
 
-# A text takes one place in a block for every so many shingles.
+# A text's load: it takes one place in a block for every so many shingles.
 _SHINGLES_PER_PLACE = 512
 _CARRIED = ("n_shingles", "load", "parity", "text")
-_TEXTS = "node bigint, n_shingles bigint, load double, parity binary, text binary, component bigint"
+_TEXTS = "node bigint, n_shingles bigint, load bigint, parity binary, text binary, component bigint"
 
 
 def near_duplicates(
@@ -91,9 +91,10 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
         .select("holder", "sketch.*"),
         "node",
     )
-    members = _bucket_members(nodes, block_size)
-    texts = _texts_by_leader(docs, nodes, _followers(members), similarity)
-    roots = connected_components(_further_links(members, texts, similarity), "one", "other")
+    members = _bucket_members(nodes)
+    texts = _texts_by_leader(docs, nodes, _followers(members), similarity, block_size)
+    links = _further_links(members, texts, similarity, block_size)
+    roots = connected_components(links, "one", "other")
     labelled = nodes.join(texts.select("node", "component"), "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     rooted = lookup(labelled, roots.toDF("component", "root"), "component")
@@ -102,12 +103,12 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
     return lookup(rooted, keepers, "root").select("holder.digest", "n_shingles", "keeper")
 
 
-def _bucket_members(nodes: DataFrame, block_size: int) -> DataFrame:
+def _bucket_members(nodes: DataFrame) -> DataFrame:
     """Each `node` with its `load` and each `bucket` that it shares, with that bucket's `size`.
 
     Near copies share many bands, so of the buckets with the same members only one is kept.
     """
-    load = (F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE) / block_size).alias("load")
+    load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("load")
     worded = nodes.where(F.col("n_shingles") > 0)
     placed = worded.select("node", load, F.explode("buckets").alias("bucket"))
     roll = F.struct(F.min("node"), F.bit_xor(F.xxhash64("node")))
@@ -143,7 +144,7 @@ def _followers(members: DataFrame) -> DataFrame:
 
 
 def _texts_by_leader(
-    docs: DataFrame, nodes: DataFrame, followers: DataFrame, similarity: Similarity
+    docs: DataFrame, nodes: DataFrame, followers: DataFrame, similarity: Similarity, block_size: int
 ) -> DataFrame:
     """Each follower's text, and as its `component` a node that it is verified to reach.
 
@@ -151,7 +152,7 @@ def _texts_by_leader(
     """
     is_leader, block = F.col("node") == F.col("leader"), F.col("block")
     teams = followers.groupBy("leader").agg(
-        F.ceil(F.sum("load")).alias("blocks"), F.max(is_leader).alias("follows_itself")
+        F.ceil(F.sum("load") / block_size).alias("blocks"), F.max(is_leader).alias("follows_itself")
     )
     seats = lookup(followers.where(~is_leader), teams, "leader", "inner").withColumns(
         {"block": _block_among("blocks"), "sits": F.lit(True)}
@@ -170,19 +171,25 @@ def _texts_by_leader(
     return stored(map_groups(meetings, "meeting", partial(_follow, similarity), _TEXTS))
 
 
-def _further_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between components: from the buckets that span several, and through their names."""
+def _further_links(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """Links between components, from the buckets that span several.
+
+    A component is also linked to that of the node it is named after, which may follow another.
+    """
     labels = texts.select("node", "component")
-    bitmaps = _meetings_of_blocks(members.join(labels, "node")).join(texts.drop("text"), "node")
-    schema = "bucket bigint, node bigint, component bigint, load double"
+    meetings = _meetings_of_blocks(members.join(labels, "node"), block_size)
+    bitmaps = meetings.join(texts.drop("text"), "node")
+    schema = "bucket bigint, node bigint, component bigint, load bigint"
     hopefuls = map_groups(bitmaps, "meeting", partial(_screen, similarity), schema)
-    meetings = _meetings_of_blocks(stored(hopefuls.distinct())).join(texts, "node")
+    meetings = _meetings_of_blocks(stored(hopefuls.distinct()), block_size).join(texts, "node")
     found = map_groups(meetings, "meeting", partial(_link, similarity), "one bigint, other bigint")
     names = labels.select(F.col("component").alias("node")).distinct()
     return found.union(labels.join(names, "node", "left_semi"))
 
 
-def _meetings_of_blocks(members: DataFrame) -> DataFrame:
+def _meetings_of_blocks(members: DataFrame, block_size: int) -> DataFrame:
     """Let every two members of a bucket meet if they are of different components.
 
     The largest component fills the main blocks, which are numbered after the side blocks that
@@ -197,8 +204,8 @@ def _meetings_of_blocks(members: DataFrame) -> DataFrame:
         .select(
             "bucket",
             main["component"].alias("main"),
-            F.ceil(main["load"]).alias("main_blocks"),
-            F.ceil(F.col("load") - main["load"]).alias("side_blocks"),
+            F.ceil(main["load"] / block_size).alias("main_blocks"),
+            F.ceil((F.col("load") - main["load"]) / block_size).alias("side_blocks"),
         )
         .where(side_blocks > 0)
     )
