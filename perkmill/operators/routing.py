@@ -1,4 +1,4 @@
-"""Shortest routes in a network, from many origins at once."""
+"""Shortest routes in several networks, from many origins at once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from perkmill.operators.joins import lookup
 from perkmill.sources.scratch import materialize
 
-_PLACE = ["origin", "node"]
+_SEARCH = ["network", "origin"]
+_PLACE = [*_SEARCH, "node"]
 
 
 def shortest_routes(trips: DataFrame, edges: DataFrame) -> DataFrame:
@@ -16,16 +17,15 @@ def shortest_routes(trips: DataFrame, edges: DataFrame) -> DataFrame:
     shortened, and once all of an origin's trips have a route, only those that could still beat one.
 
     Args:
-        trips: The node that is its `origin`, and the `node` at which it ends.
-        edges: `node`, `neighbour` and the whole-number `length` of going that way. Negative and
-            null lengths are ignored.
+        trips: Its `network`, the node that is its `origin`, and the `node` at which it ends.
+        edges: `network`, `node`, `neighbour` and the whole-number `length` of going that way.
+            Negative and null lengths are ignored.
     """
     length, is_new = F.col("length"), F.col("is_new")
-    steps = materialize(
-        edges.where(length >= 0).groupBy("node", "neighbour").agg(F.min(length).alias("step"))
-    )
+    ways = edges.where(length >= 0).groupBy("network", "node", "neighbour")
+    steps = materialize(ways.agg(F.min(length).alias("step")))
     known = trips.select(*_PLACE, F.lit(True).alias("is_goal"), F.lit(None).alias("length"))
-    offers = trips.selectExpr("origin", "origin AS node", "0L AS offer")
+    offers = trips.selectExpr(*_SEARCH, "origin AS node", "0L AS offer")
     shortest = F.least(F.min(length), F.min("offer"))
     while True:
         known = materialize(
@@ -42,8 +42,8 @@ def shortest_routes(trips: DataFrame, edges: DataFrame) -> DataFrame:
             return goals.where(length.isNotNull()).select(*_PLACE, length)
         horizon = F.when(F.count(length) == F.count("*"), F.max(length)).alias("horizon")
         offers = (
-            lookup(known.where(is_new), goals.groupBy("origin").agg(horizon), "origin")
+            lookup(known.where(is_new), goals.groupBy(_SEARCH).agg(horizon), _SEARCH)
             .where(F.col("horizon").isNull() | (length < F.col("horizon")))
-            .join(steps, "node")
-            .selectExpr("origin", "neighbour AS node", "length + step AS offer")
+            .join(steps, ["network", "node"])
+            .selectExpr(*_SEARCH, "neighbour AS node", "length + step AS offer")
         )

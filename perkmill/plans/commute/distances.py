@@ -56,46 +56,42 @@ def route_check(employees: DataFrame, route_map: RouteMap, policy: Policy) -> Da
     The verdict is `unlocated` if the home's postcode or the site has no junction, `no_route`,
     `over_cap` or `within_cap`. Routes are searched backwards from each site, not per person.
     """
-
-    def node(on_foot: Column, junction: str) -> Column:
-        return F.struct(on_foot.alias("on_foot"), F.col(junction).alias("junction"))
-
-    def backwards(on_foot: bool, allowed: Column, start: str, end: str) -> Column:
-        here, before = node(F.lit(on_foot), end), node(F.lit(on_foot), start)
-        return F.when(allowed, F.struct(here.alias("node"), before.alias("neighbour")))
-
-    ends = "from_junction", "to_junction"
-    walk, ride = F.col("foot_allowed"), F.col("wheels_allowed")
-    ways = F.array(
-        backwards(True, walk, *ends),
-        backwards(True, walk, *ends[::-1]),
-        backwards(False, ride, *ends),
-        backwards(False, ride & ~all_of(F.col("one_way")), *ends[::-1]),
-    )
-    length = F.col("length_m").alias("length")
-    edges = route_map.paths.select(F.inline(F.array_compact(ways)), length)
-    homes = route_map.homes.select("postcode", F.col("junction_id").alias("home"))
-    gates = route_map.gates.select("site_id", F.col("junction_id").alias("gate"))
-    on_foot, is_located = F.col("mode_group") == ON_FOOT, present("home", "gate")
+    homes = route_map.homes.select("postcode", F.col("junction_id").alias("node"))
+    gates = route_map.gates.select("site_id", F.col("junction_id").alias("origin"))
+    located = lookup(lookup(_claims(employees, policy), homes, "postcode"), gates, "site_id")
     claim = ["employee_id", "site_id", "commute_km", "cap_km", "postcode"]
-    claims = materialize(
-        lookup(lookup(_claims(employees, policy), homes, "postcode"), gates, "site_id").select(
-            *claim,
-            F.when(is_located, node(on_foot, "gate")).alias("origin"),
-            node(on_foot, "home").alias("node"),
-        )
-    )
-    routes, route_m = shortest_routes(claims.where(present("origin")), edges), F.col("length")
+    trip, on_foot = ["network", "origin", "node"], F.col("mode_group") == ON_FOOT
+    claims = materialize(located.withColumn("network", on_foot).select(*claim, *trip))
+    routes = shortest_routes(claims.where(present(*trip)), _backward_edges(route_map.paths))
+    route_m = F.col("length")
     verdict = (
-        F.when(F.col("origin").isNull(), "unlocated")
+        F.when(~present(*trip), "unlocated")
         .when(route_m.isNull(), "no_route")
         .when(route_m > 1_000 * F.col("cap_km"), "over_cap")
         .otherwise("within_cap")
     )
-    routed = lookup(claims, routes, ["origin", "node"])
+    routed = lookup(claims, routes, trip)
     return routed.select(*claim, route_m.alias("route_m"), verdict.alias("verdict"))
 
 
+def _backward_edges(paths: DataFrame) -> DataFrame:
+    """Each permitted way along a path, reversed. The `network` says whether it is on foot."""
+
+    def way(on_foot: bool, allowed: Column, start: str, end: str) -> Column:
+        fields = {"network": F.lit(on_foot), "node": F.col(end), "neighbour": F.col(start)}
+        return F.when(allowed, F.struct(*(value.alias(name) for name, value in fields.items())))
+
+    ends = "from_junction", "to_junction"
+    walk, ride = F.col("foot_allowed"), F.col("wheels_allowed")
+    ways = F.array(
+        way(True, walk, *ends),
+        way(True, walk, *ends[::-1]),
+        way(False, ride, *ends),
+        way(False, ride & ~all_of(F.col("one_way")), *ends[::-1]),
+    )
+    return paths.select(F.inline(F.array_compact(ways)), F.col("length_m").alias("length"))
+
+
 def _claims(employees: DataFrame, policy: Policy) -> DataFrame:
     claim = {
         "cap_km": rules.cap_km(policy.caps),

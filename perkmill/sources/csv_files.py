@@ -8,6 +8,7 @@ are shuffled.
 """
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -124,7 +125,7 @@ def _lines_to_gather(lines: DataFrame) -> DataFrame:
     since = F.when(F.col("opener").between(first, F.col("last")), F.col("opener")).otherwise(first)
     return (
         blocks.join(_block_starts(blocks), "first")
-        .withColumn("walked", _walk(F.col("carried")))
+        .withColumn("walked", _walk("carried"))
         .withColumn("runs", runs)
         .select("first", "last", "starts_file", F.inline(with_header.otherwise(F.col("runs"))))
         .select(
@@ -139,7 +140,8 @@ def _run(opener: Column, until: Column) -> Column:
     return F.struct(opener.alias("opener"), until.alias("until"))
 
 
-def _walk(opener: Column) -> Column:
+@cache
+def _walk(first_opener: str) -> Column:
     """Follow a block's `turns`: the `runs` of lines that close, and the `opener` left open."""
 
     def step(state: Column, turn: Column) -> Column:
@@ -150,7 +152,7 @@ def _walk(opener: Column) -> Column:
         return F.struct(still_open.alias("opener"), closed.alias("runs"))
 
     state = "struct<opener: bigint, runs: array<struct<opener: bigint, until: bigint>>>"
-    return F.aggregate("turns", F.struct(opener, F.array()).cast(state), step)
+    return F.aggregate("turns", F.struct(F.expr(first_opener), F.array()).cast(state), step)
 
 
 def _block_starts(blocks: DataFrame) -> DataFrame:
@@ -170,7 +172,7 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
     left_open = F.when(starts_open, reopened).otherwise(F.col("if_closed"))
     return (
         blocks.withColumns(
-            {"if_closed": _walk(F.lit(None))["opener"], "if_open": _walk(F.lit(_EARLIER))["opener"]}
+            {"if_closed": _walk("NULL")["opener"], "if_open": _walk(str(_EARLIER))["opener"]}
         )
         .withColumn("flips", flips)
         .withColumn("ends_open", ends_open)
@@ -202,8 +204,9 @@ def _join_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
 def _sources(visible: DataFrame, hidden: DataFrame, headers: DataFrame) -> DataFrame:
     path, is_hidden = F.col("path"), F.isnull("source")
     listed = (
-        visible.select(_source(path), plain_path(path).alias("path"))
-        .join(hidden.select(plain_path(path).alias("path")), "path", "full")
+        visible.select(_source(path), path)
+        .unionByName(hidden, allowMissingColumns=True)
+        .withColumn("path", plain_path(path))
         .withColumns({"file_id": file_of(path), "is_name": part_of(path) == NAME_PART})
     )
     given_name = F.when(F.col("is_name"), F.unhex(F.get("header", 0)).cast("string"))

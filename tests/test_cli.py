@@ -7,13 +7,15 @@ import pytest
 from perkmill.catalog import named_queries
 from perkmill.cli import main
 from perkmill.plans.changes import sql as changes_sql
+from perkmill.plans.changes.erasure import ID_COLUMNS
 from perkmill.plans.costs import sql as costs_sql
 from perkmill.plans.ingest import sql as ingest_sql
 from perkmill.plans.payroll import sql as payroll_sql
+from perkmill.sources.dataset import read_table
 from perkmill.sources.filesystem import list_names
 from perkmill.sources.schemas import TABLES
 from perkmill.sources.scratch import shared_folder
-from tests.support import assert_matches_sql, data_folder, frame, rows_of
+from tests.support import assert_matches_sql, data_folder, frame, rows_of, write_file
 
 SOURCES = "--employees {data}/employees.parquet --activities {data}/activities.parquet"
 
@@ -142,6 +144,27 @@ def test_routes_follow_the_paths_open_to_each_mode(spark, run, stored, tmp_path)
     ]
 
 
+def test_the_mart_and_an_erasure(spark, run, stored, tmp_path):
+    assert run(f"mart {SOURCES} --hr-changes {{data}}/hr_changes.parquet --prefix {{out}}/") == 0
+    ids = stored("fact_activity").select("activity_id")
+    assert_matches(ids, "SELECT DISTINCT activity_id FROM activities")
+    for name in ID_COLUMNS:
+        read_table(spark, data_folder("sf0.001"), name).write.parquet(str(tmp_path / name))
+    copies = " ".join(f"--{name.replace('_', '-')} {{out}}/{name}" for name in ID_COLUMNS)
+    assert run(f"erase {copies} --before 2025-01-01 --journal {{out}}/j --target {{out}}/r") == 0
+    assert_matches(stored("r"), changes_sql.LEAVER_ERASURE)
+
+
+def test_a_failed_subsidiary_fails_the_command_but_not_the_others(run, stored, tmp_path):
+    header = "ID salarié;Salaire brut;Moyen de déplacement"
+    write_file(tmp_path / "hr" / "nord", "rh.csv", header, "007;?;velo", encoding="latin-1")
+    write_file(tmp_path / "hr" / "sud", "rh.csv")
+    write_file(tmp_path / "log", "a.csv", "ID salarié,Type d'activité", "7,Yoga")
+    folders = "--hr-folder {out}/hr --activity-folder {out}/log --run-folder {out}/runs"
+    assert run(f"subsidiaries {folders} --target {{out}}/paid --numeric-ids --missing ?") == 1
+    assert [row[:4] for row in rows_of(stored("paid"))] == [("nord/rh.csv", "7", None, 1)]
+
+
 def test_a_query_shows_its_rows_and_leaves_no_working_files(spark, run, capsys):
     working = f"{shared_folder(spark)}/perkmill/{spark.sparkContext.applicationId}"
     before = list_names(spark, working)

@@ -144,7 +144,8 @@ def test_cost_history_follows_raises_departures_and_activities(spark):
         monthly_runs(date(2024, 2, 1), date(2024, 5, 1)),
         POLICY,
     )
-    assert rows_of(history) == [(7, 0, 50, 0), (7, 1, 100, 0), (7, 2, 100, 1250), (7, 3, 0, 0)]
+    expected = [(7, 0, 50, 0, 0), (7, 1, 100, 0, 0), (7, 2, 100, 1250, 0), (7, 3, 0, 0, 0)]
+    assert rows_of(history) == expected
 
 
 def test_the_range_of_a_cost_forecast_holds_nine_in_ten_held_out_outcomes(spark):

@@ -117,11 +117,12 @@ def test_shortest_routes(spark):
     for via, a, b in product(nodes, nodes, nodes):
         length[a, b] = min(length[a, b], length[a, via] + length[via, b])
     trips = [*product([0, 1], nodes), *((origin, rng.choice(nodes)) for origin in nodes)]
+    ways = [*((1, *edge) for edge in edges), *((2, 0, node, 0) for node in nodes)]
     result = shortest_routes(
-        frame(spark, "origin int, node int", trips),
-        frame(spark, "node int, neighbour int, length int", edges),
+        frame(spark, "network int, origin int, node int", [(1, *trip) for trip in trips]),
+        frame(spark, "network int, node int, neighbour int, length int", ways),
     )
-    assert rows_of(result) == [(*t, length[t]) for t in sorted(set(trips)) if length[t] < 999]
+    assert rows_of(result) == [(1, *t, length[t]) for t in sorted(set(trips)) if length[t] < 999]
 
 
 @pytest.fixture
