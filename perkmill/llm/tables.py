@@ -1,4 +1,12 @@
-"""The tables of a corpus folder, and the vocabulary files that the named queries use."""
+"""The tables of a corpus folder, and the vocabulary files that the named queries use.
+
+| Table | Columns that are read |
+| --- | --- |
+| `documents` | `doc_id`, `text`, and `lang` where it is known |
+| `labels` | `doc_id` and `toxic`, which is 0 for a harmless document and higher for a worse one |
+| `benchmark` | `item_id` and `text` |
+| `pages` | `page_id` and `url` |
+"""
 
 import os
 from pathlib import Path
@@ -8,18 +16,12 @@ from pyspark.sql import functions as F
 
 from perkmill.sources.dataset import table_path
 
-CORPUS_TABLES = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-}
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `CORPUS_TABLES`, with any further columns that it has."""
+    """One table, with any further columns that it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -6,7 +6,6 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from perkmill.llm.tables import CORPUS_TABLES
 from perkmill.llm.tasks import stored
 from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, prose
 from tests.support import arrow_table, rows_of
@@ -20,14 +19,15 @@ TEXTS = CLEAN | TOXIC | PLANTED
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
+    labels = [(number, int(number in TOXIC)) for number in range(20, 125)]
     tables = {
-        "documents": [(n, text, "ba", "test", len(text)) for n, text in TEXTS.items()],
-        "labels": [(n, 1, int(n in TOXIC)) for n in range(20, 125)],
-        "benchmark": [(1, ITEM)],
+        "documents": arrow_table("doc_id bigint, text string", TEXTS.items()),
+        "labels": arrow_table("doc_id bigint, toxic int", labels),
+        "benchmark": arrow_table("item_id bigint, text string", [(1, ITEM)]),
     }
     path = tmp_path_factory.mktemp("corpus")
-    for name, rows in tables.items():
-        pq.write_table(arrow_table(CORPUS_TABLES[name], rows), path / f"{name}.parquet")
+    for name, table in tables.items():
+        pq.write_table(table, path / f"{name}.parquet")
     return str(path)
 
 
