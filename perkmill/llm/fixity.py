@@ -81,7 +81,7 @@ def audit(primary: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     | `intact` | The archive is the same. |
     | `missing_archive`, `unexpected_archive` | The archive is absent, or is only there. |
     | `repacked` | The records are the same, but the file's size is not. |
-    | `altered` | Other bytes stand at the record's offset. |
+    | `altered` | Other bytes have the record's target address, or else its offset. |
     | `displaced` | The record is whole, but at another offset. |
     | `missing`, `unexpected` | The record is absent, or is only there. |
 
@@ -152,20 +152,22 @@ def _one_sided(records: DataFrame) -> DataFrame:
 
 
 def _record_findings(one_sided: DataFrame) -> DataFrame:
-    old, new, moved = F.col("primary"), F.col("replica"), F.col("moved")
-    on_both_sides = ((F.count(old) > 0) & (F.count(new) > 0)).alias("moved")
-    contents = one_sided.groupBy("archive", "digest").agg(on_both_sides)
-    finding = (
-        F.when(moved, "displaced")
-        .when(new.isNull(), "missing")
-        .when(old.isNull(), "unexpected")
-        .otherwise("altered")
+    """Match the two sides' records by their bytes, the rest by address, and the rest by offset."""
+    old, new, finding = F.col("primary"), F.col("replica"), F.col("finding")
+    rows = one_sided.withColumns(
+        {"address": F.coalesce(old, new)["target_uri"], "finding": F.lit(None).cast("string")}
     )
+    for key, name in (("digest", "displaced"), ("address", "altered")):
+        matched = F.when((F.count(old) > 0) & (F.count(new) > 0), name).alias("matched")
+        keys = rows.where(finding.isNull()).groupBy("archive", key).agg(matched)
+        rows = lookup(rows, keys, ["archive", key])
+        rows = rows.withColumn("finding", F.coalesce(finding, "matched")).drop("matched")
+    by_offset = F.when(new.isNull(), "missing").when(old.isNull(), "unexpected")
     return (
-        lookup(one_sided, contents, ["archive", "digest"])
-        .where(~moved | old.isNotNull())
-        .groupBy(*_NODE, moved)
+        rows.where(finding.isNull() | old.isNotNull())
+        .groupBy(*_NODE, finding)
         .agg(F.max(old).alias("primary"), F.max(new).alias("replica"))
-        .select(*_NODE, finding.alias("finding"), F.coalesce(old, new).alias("record"))
-        .select(*_NODE, "finding", "record.*")
+        .withColumn("finding", F.coalesce(finding, by_offset, F.lit("altered")))
+        .withColumn("record", F.coalesce(old, new))
+        .select(*_NODE, finding, "record.*")
     )

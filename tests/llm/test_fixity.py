@@ -65,7 +65,7 @@ def test_each_kind_of_damage_is_located(spark, tmp_path):
         "bits": flipped(flipped(WHOLE, OFFSETS[8] - 20), OFFSETS[150] + 200_000),
         "mark": flipped(WHOLE, OFFSETS[41]),
         "cut": WHOLE[: OFFSETS[198] + 30],
-        "gap": b"".join(RECORDS[:197] + RECORDS[198:]),
+        "gap": b"".join([*RECORDS[:197], RECORDS[198], record(199, b"rewritten")]),
         "grown": WHOLE + record(200),
     }
     primary = dict.fromkeys([*damaged, "lost"], WHOLE) | {"z.gz": gzip.compress(WHOLE, 1)}
@@ -78,7 +78,7 @@ def test_each_kind_of_damage_is_located(spark, tmp_path):
         *(("bits", "altered", 7), ("bits", "altered", 150)),
         *(("mark", "altered", 40), ("mark", "missing", 41)),
         *(("cut", "altered", 198), ("cut", "missing", 199)),
-        *(("gap", "missing", 197), ("gap", "displaced", 198), ("gap", "displaced", 199)),
+        *(("gap", "missing", 197), ("gap", "displaced", 198), ("gap", "altered", 199)),
     ]
     of_archives = {
         "same": "intact",
