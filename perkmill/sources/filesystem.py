@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # Names that Spark's file writers leave at the top of an output folder.
 _WRITER_OUTPUT = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging-.*)")
 # Spark's markers, checksums and unfinished work, and names with `=`, which it does not hide.
-_NOT_HIDDEN = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc|_.*=.*")
+_UNREPORTED = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc|_.*=.*")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -78,7 +78,7 @@ def hidden_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         level = literal_path(path)
         while system.isDirectory(located) and system.globStatus(_locate(spark, f"{level}/*")[1]):
             for status in system.globStatus(_locate(spark, f"{level}/[._]*")[1]):
-                if not _NOT_HIDDEN.fullmatch(status.getPath().getName()):
+                if not _UNREPORTED.fullmatch(status.getPath().getName()):
                     found.append(status.getPath().toUri().toString())
             level += "/*"
     return _paths(spark, found)
