@@ -22,10 +22,14 @@ _REPORT = ("archive", "finding", "offset", "length", "target_uri", "primary_root
 
 @dataclass(frozen=True)
 class MerkleTrees:
-    """The `records` of a replica, and the `nodes` above them. Level 0 has the narrowest ranges."""
+    """A replica's `records`, the `nodes` above them, and the `unread` archives that have none.
+
+    Level 0 has the narrowest ranges.
+    """
 
     records: DataFrame
     nodes: DataFrame
+    unread: DataFrame
     range_bytes: tuple[int, ...] = RANGE_BYTES
 
     def level(self, level: int) -> DataFrame:
@@ -42,16 +46,17 @@ class MerkleTrees:
 def build_trees(records: DataFrame, range_bytes: Sequence[int] = RANGE_BYTES) -> MerkleTrees:
     """A tree per archive over the rows of `hash_records`. Each width must divide the next.
 
-    Rows without an archive or offset cannot be placed and are passed over. A null digest is that
-    of no bytes at all, repeated rows count once, and other columns are ignored.
+    Rows without an archive or offset cannot be placed, and an archive with no other is `unread`.
+    A null digest is that of no bytes at all, repeated rows count once, and other columns are
+    ignored.
     """
     widths = tuple(range_bytes)
     if not widths or min(widths) < 1 or any(b % a for a, b in zip(widths, widths[1:])):
         raise ValueError("Each range must be a positive multiple of the one before")
     digest = F.coalesce("digest", F.lit(b"")).alias("digest")
     described = ("file_size", "length", digest, "target_uri")
-    placed = records.dropna(subset=_NODE).select(*_NODE, *described)
-    leaves = stored(placed.distinct())
+    named = stored(records.dropna(subset="archive").select(*_NODE, *described).distinct())
+    leaves = named.where(F.isnotnull("offset"))
     # All nodes within one of the widest ranges are hashed by one task, after a single shuffle.
     nodes = leaves.withColumn("widest", _range_start(widths[-1])).repartition("archive", "widest")
     for level, width in enumerate(widths):
@@ -67,7 +72,8 @@ def build_trees(records: DataFrame, range_bytes: Sequence[int] = RANGE_BYTES) ->
             .withColumn("subtree", F.concat("subtree", F.array(node)))
         )
     nodes = stored(nodes.select("archive", "file_size", F.inline("subtree")))
-    return MerkleTrees(leaves, nodes, widths)
+    archives = named.groupBy("archive").agg(F.count("offset").alias("leaves"))
+    return MerkleTrees(leaves, nodes, archives.where("leaves = 0").select("archive"), widths)
 
 
 def audit(primary: MerkleTrees, replica: MerkleTrees) -> DataFrame:
@@ -80,12 +86,13 @@ def audit(primary: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     | --- | --- |
     | `intact` | The archive is the same. |
     | `missing_archive`, `unexpected_archive` | The archive is absent, or is only there. |
+    | `unreadable`, `unreadable_primary` | That side's file is empty, hidden or beyond unpacking. |
     | `repacked` | The records are the same, but the file's size is not. |
     | `altered` | Other bytes have the record's target address, or else its offset. |
     | `displaced` | The record is whole, but at another offset. |
     | `missing`, `unexpected` | The record is absent, or is only there. |
 
-    Two replicas without archives give no rows.
+    If neither side can be read, the primary is named. Two replicas without files give no rows.
     """
     if primary.range_bytes != replica.range_bytes:
         raise ValueError("The trees were built with different ranges")
@@ -99,13 +106,17 @@ def audit(primary: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     records = _below(_both(primary.records, replica.records), stored(suspects), width)
     one_sided = stored(_one_sided(records))
     of_archive = (
-        F.when(theirs.isNull(), "missing_archive")
+        F.when(F.col("unread_primary"), "unreadable_primary")
+        .when(F.isnotnull("unread_primary"), "unreadable")
+        .when(theirs.isNull(), "missing_archive")
         .when(ours.isNull(), "unexpected_archive")
         .when(ours == theirs, "intact")
         .otherwise("repacked")
     )
     roots = roots.drop("offset")
+    unread = _both(primary.unread, replica.unread).groupBy("archive")
     whole = roots.join(one_sided.select("archive").distinct(), "archive", "left_anti")
+    whole = whole.join(unread.agg(F.max("is_primary").alias("unread_primary")), "archive", "full")
     return (
         lookup(_record_findings(one_sided), roots, "archive")
         .unionByName(whole.withColumn("finding", of_archive), allowMissingColumns=True)

@@ -1,56 +1,122 @@
-"""Hash the records of WARC files, whole or damaged."""
+"""Hash the records of WARC files, whole or damaged.
+
+Files are cut into pieces at every version mark, so that many tasks can share a large one and a
+damaged header cannot hide the records after it. Nearly every piece is a record. A payload may quote
+the mark, though, and then the record's declared length tells which pieces belong together.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmill.llm.tasks import stored
 from perkmill.operators.blocks import with_running
-from perkmill.sources.filesystem import path_below, plain_path
+from perkmill.sources.filesystem import (
+    hidden_paths,
+    input_paths,
+    literal_path,
+    path_below,
+    plain_path,
+)
 
 # Every record opens with these bytes, followed by the minor version.
 RECORD_MARK = "WARC/1."
 
+_BLANK_LINE = "\r\n\r\n"
 _HEADER_BYTES = 4_096
+_WINDOW_BITS = 14
 
 
 def hash_records(spark: SparkSession, folder: str) -> DataFrame:
     """A row per record: `archive`, `file_size`, `offset`, `length`, `digest` and `target_uri`.
 
-    `archive` is the file's path below the folder and `digest` the SHA-256 of the record's bytes.
-    A record runs from one version mark to the next. Declared lengths are not trusted, so a damaged
-    header cannot hide the records after it, and many tasks can share one large file. The price is
-    that a payload which quotes the mark counts as two records. Bytes before the first mark count as
-    one too. `target_uri` is null unless the record's first 4 KiB name one.
+    `archive` is the file's path below the folder. A record ends at the next version mark, unless
+    its declared length leads exactly to a later one or to the end of the file. Bytes before the
+    first mark count as a record too. `digest` is the SHA-256 of the record's bytes, or of its
+    pieces' digests if it quotes the mark. `target_uri` is null unless its first 4 KiB name one.
 
     Offsets in a `.gz` file are those of its content, which ends where it can no longer be
-    unpacked. Empty files, and those whose name starts with `_` or `.`, have no records.
+    unpacked. A file that yields no bytes has one row with nothing but `archive`. So has each file
+    or folder whose name starts with `_` or `.`, which Spark does not read.
     """
     options = {"lineSep": RECORD_MARK, "recursiveFileLookup": "true", "ignoreCorruptFiles": "true"}
-    record = F.concat(F.lit(RECORD_MARK), "value").cast("binary")
-    pieces = stored(
-        spark.read.options(**options)
-        .text(folder)
-        .select(
-            path_below(spark, folder, plain_path(F.col("_metadata.file_path"))).alias("archive"),
-            "_metadata.file_size",
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.length(record).cast("bigint").alias("size"),
-            F.unhex(F.sha2(record, 256)).alias("digest"),
-            _target_uri(record).alias("target_uri"),
-        )
+    text = spark.read.options(**options).text(literal_path(folder))
+
+    def archive(address: str) -> Column:
+        return path_below(spark, folder, plain_path(F.col(address))).alias("archive")
+
+    pieces = stored(_pieces(text, archive("_metadata.file_path")))
+    records = _placed(pieces)
+    if not pieces.where(F.col("declared") > F.col("size")).isEmpty():
+        records = _rejoined(stored(records))
+    listed = input_paths(text).union(hidden_paths(spark, [folder])).select(archive("path"))
+    unread = listed.join(pieces.select("archive").distinct(), "archive", "left_anti")
+    records = records.select("archive", "file_size", "offset", "length", "digest", "target_uri")
+    return records.unionByName(unread, allowMissingColumns=True)
+
+
+def _pieces(text: DataFrame, archive: Column) -> DataFrame:
+    """The `size` and `digest` of each piece, and what its header says, if it has one."""
+    piece, header = F.concat(F.lit(RECORD_MARK), "value").cast("binary"), F.col("header")
+    opening = F.substring(piece, 1, _HEADER_BYTES).cast("string")
+    content_length = _field(header, "Content-Length", r"\d{1,15}").cast("bigint")
+    return text.withColumn("header", F.substring_index(opening, _BLANK_LINE, 1)).select(
+        archive,
+        "_metadata.file_size",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.length(piece).cast("bigint").alias("size"),
+        F.unhex(F.sha2(piece, 256)).alias("digest"),
+        _field(header, "WARC-Target-URI", ".*").alias("target_uri"),
+        (F.octet_length(header) + content_length + 2 * len(_BLANK_LINE)).alias("declared"),
     )
-    # What precedes the first mark was measured with a mark that it does not have.
+
+
+def _field(header: Column, name: str, value: str) -> Column:
+    return F.nullif(F.regexp_extract(header, rf"(?im)^{name}:[ \t]*({value})[ \t]*$", 1), F.lit(""))
+
+
+def _placed(pieces: DataFrame) -> DataFrame:
+    """Add `offset` and `length`. What precedes the first mark was measured with one too many."""
     end = F.col("running_size") - len(RECORD_MARK)
     offset = F.greatest(end - F.col("size"), F.lit(0))
     return (
         with_running(pieces, ["archive"], "place", ["size"])
-        .where(end > 0)
+        .where((end > 0) | (F.col("size") == F.col("total_size")))
         .withColumns({"offset": offset, "length": end - offset})
-        .select("archive", "file_size", "offset", "length", "digest", "target_uri")
     )
 
 
-def _target_uri(record: Column) -> Column:
-    header = F.substring_index(F.substring(record, 1, _HEADER_BYTES).cast("string"), "\r\n\r\n", 1)
-    return F.nullif(F.regexp_extract(header, r"(?im)^WARC-Target-URI:[ \t]*(.*)$", 1), F.lit(""))
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """Merge the pieces within each declared length that ends where a piece does.
+
+    Records may lie inside others, and then the outermost counts. A piece is compared only with
+    the spans that reach into its window of offsets, however many its file has.
+    """
+    offset, place = F.col("offset"), ["archive", "offset"]
+    ends = pieces.select("archive", (offset + F.col("length")).alias("end"))
+    windows = F.sequence(F.shiftright("start", _WINDOW_BITS), F.shiftright("end", _WINDOW_BITS))
+    spans = (
+        pieces.where(F.col("declared") > F.col("size"))
+        .select("archive", offset.alias("start"), (offset + F.col("declared")).alias("end"))
+        .join(ends, ["archive", "end"])
+        .withColumn("window", F.explode(windows))
+    )
+    inside = stored(
+        pieces.select(*place, F.shiftright(offset, _WINDOW_BITS).alias("window"))
+        .join(spans, ["archive", "window"])
+        .where((offset >= F.col("start")) & (offset < F.col("end")))
+        .groupBy(*place)
+        .agg(F.min("start").alias("start"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(offset, F.hex("digest").alias("hex"))))
+    merged = (
+        pieces.join(inside, place)
+        .groupBy("archive", "file_size", "start")
+        .agg(
+            F.sum("length").alias("length"),
+            F.unhex(F.sha2(F.unhex(F.array_join(in_order["hex"], "")), 256)).alias("digest"),
+            F.min_by("target_uri", offset).alias("target_uri"),
+        )
+        .withColumnRenamed("start", "offset")
+    )
+    return merged.union(pieces.join(inside, place, "left_anti").select(merged.columns))

@@ -45,6 +45,10 @@ def hashed(spark, folder, files):
         return hash_records(spark, str(folder))
 
 
+def trees_of(spark, folder, **copies):
+    return [build_trees(hashed(spark, folder / name, copies[name]), RANGES) for name in copies]
+
+
 def flipped(content, place):
     return content[:place] + bytes([content[place] ^ 1]) + content[place + 1 :]
 
@@ -70,10 +74,7 @@ def test_each_kind_of_damage_is_located(spark, tmp_path):
     }
     primary = dict.fromkeys([*damaged, "lost"], WHOLE) | {"z.gz": gzip.compress(WHOLE, 1)}
     replica = damaged | {"stray": b"no record at all", "z.gz": gzip.compress(WHOLE, 9)}
-    trees = [
-        build_trees(hashed(spark, tmp_path / name, files), RANGES)
-        for name, files in (("primary", primary), ("replica", replica))
-    ]
+    trees = trees_of(spark, tmp_path, primary=primary, replica=replica)
     of_records = [
         *(("bits", "altered", 7), ("bits", "altered", 150)),
         *(("mark", "altered", 40), ("mark", "missing", 41)),
@@ -97,6 +98,46 @@ def test_each_kind_of_damage_is_located(spark, tmp_path):
     assert [row[0] for row in findings if row[5] == row[6]] == ["same"]
 
 
+def quoting_records():
+    """Payloads that mention the mark, hold whole records, and hold such holders in turn."""
+    mention = record(301, b"the format opens with WARC/1.1 or WARC/1.WARC/1.0")
+    holder = record(302, b"".join([mention, *RECORDS[140:160]]))
+    return [mention, RECORDS[1], holder, RECORDS[2], record(303, holder + holder)]
+
+
+def test_a_payload_that_quotes_the_mark_stays_in_its_record(spark, tmp_path):
+    records = quoting_records()
+    found = hashed(spark, tmp_path / "[quoting]", {"a.warc": b"".join(records)})
+    offsets, numbers = accumulate(map(len, records), initial=0), (301, 1, 302, 2, 303)
+    expected = list(zip(offsets, map(len, records), map(uri, numbers)))
+    assert rows_of(found, "offset", "length", "target_uri") == expected
+
+
+def test_damage_behind_a_quoted_mark_or_to_a_length_names_only_its_record(spark, tmp_path):
+    quoting, digits = b"".join(quoting_records()), WHOLE.index(b"Length: 300000") + len("Length: ")
+    primary = {"deep": quoting, "length": WHOLE}
+    replica = {"deep": flipped(quoting, len(quoting) - 999), "length": flipped(WHOLE, digits + 2)}
+    trees = trees_of(spark, tmp_path, primary=primary, replica=replica)
+    findings = rows_of(audit(*trees), "archive", "finding", "target_uri")
+    assert findings == [("deep", "altered", uri(303)), ("length", "altered", uri(150))]
+
+
+def test_every_file_gets_a_finding_even_if_nothing_can_be_read(spark, tmp_path):
+    one, both = RECORDS[1], {"void": b"", "_hidden": RECORDS[2], "only mark": b"WARC/1."}
+    primary = both | {"emptied": one, "filled": b"", "z.gz": gzip.compress(one)}
+    replica = both | {"emptied": b"", "filled": one, "z.gz": b"not packed", "new/.part": one}
+    trees = trees_of(spark, tmp_path, primary=primary, replica=replica)
+    assert rows_of(audit(*trees), "archive", "finding") == [
+        ("_hidden", "unreadable_primary"),
+        ("emptied", "unreadable"),
+        ("filled", "unreadable_primary"),
+        ("new/.part", "unreadable"),
+        ("only mark", "intact"),
+        ("void", "unreadable_primary"),
+        ("z.gz", "unreadable"),
+    ]
+
+
 def test_branches_that_match_are_never_opened(spark):
     def leaves(changed):
         rows = [("a", 9, 500 * n, 500, bytes([n == changed]), None) for n in range(300)]
@@ -117,7 +158,7 @@ def test_odd_rows(spark):
 
 
 def test_empty_folders_and_trees_of_another_shape(spark, tmp_path):
-    trees = build_trees(hashed(spark, tmp_path / "empty", {"nothing.warc": b""}))
+    trees = build_trees(hashed(spark, tmp_path / "empty", {}))
     assert rows_of(audit(trees, trees)) == []
     with pytest.raises(ValueError, match="different ranges"):
         audit(trees, replace(trees, range_bytes=RANGES))
