@@ -22,12 +22,16 @@ RULES = "host string, path string, verdict string"
 VERDICTS = ("allow", "block")
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_LOGIN = r"(?s)\A.*@"
+_PORT_AND_LAST_DOT = r"\.?(:\d*+)?\z"
 _SAMPLES_PER_RANGE = 32
 _MAX_CUT_BYTES = 300
 _RESULT = "page_id bigint, host string, path string, rule string, verdict string"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", *, canonical: bool = False
+) -> DataFrame:
     """One row per page (`page_id`, `url`): `page_id`, `host`, `path`, `rule` and `verdict`.
 
     The host runs from the first `://` to `/`, `?` or `#`, with A-Z in lower case, and the path from
@@ -35,6 +39,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     with the rule's. The longest `rule`, written as host and path, wins; of equally long ones the
     longer host, and of equal ones `block`. Without a rule the verdict is the default.
 
+    With `canonical`, a page cannot slip past a rule by how it writes its host: a login, a port and
+    a last dot are dropped, and an empty path is `/`.
+
     A hot host is spread over many tasks, and each gets the rules that reach into its range of
     keys. A task holds the rules of one host and its parent domains at a time.
 
@@ -44,7 +51,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     if default not in VERDICTS:
         raise ValueError(f"The default must be one of {VERDICTS}")
-    urls = _keyed_urls(pages)
+    urls = _keyed_urls(pages, canonical)
     cuts = _range_cuts(urls)
 
     def range_of(key: Column) -> Column:
@@ -61,15 +68,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     return map_batches(merged, partial(_sweep, default), _RESULT)
 
 
-def _keyed_urls(pages: DataFrame) -> DataFrame:
+def _keyed_urls(pages: DataFrame, canonical: bool) -> DataFrame:
     """A salt after the host's key lets a range end in the middle of one host's pages."""
     url = F.coalesce("url", F.lit(""))
     host = _lower(F.regexp_extract(url, _HOST_AND_PATH, 1))
+    path = F.regexp_extract(url, _HOST_AND_PATH, 2)
+    if canonical:
+        host = F.regexp_replace(F.regexp_replace(host, _LOGIN, ""), _PORT_AND_LAST_DOT, "")
+        path = F.when(url.contains("://") & (path == ""), "/").otherwise(path)
     salt = F.hex(F.hash("page_id", "url"))
     return pages.select(
         F.col("page_id").cast("bigint"),
         host.alias("host"),
-        F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
+        path.alias("path"),
         F.concat(_reversed_labels(host), F.lit("/"), salt).cast("binary").alias("key"),
     )
 

@@ -34,6 +34,23 @@ def test_hosts_paths_and_odd_rows(spark):
     assert rows_of(judged(spark, pages)) == in_order((n, *expected[url]) for n, url in pages)
 
 
+def test_no_spelling_of_a_canonical_host_slips_past_its_rule(spark):
+    blocked = ("example.net", "/", "net/", "block")
+    expected = {
+        "http://example.net:8080/": blocked,
+        "http://example.org:x@y@Example.NET.:/": blocked,
+        "http://example.net.?/en/": blocked,
+        "http://example.net@example.org/a@b:1": ("example.org", "/a@b:1", None, "allow"),
+        "http://[::1]:80": ("[::1]", "/", None, "allow"),
+        "example.net:80": ("", "", None, "allow"),
+        None: ("", "", None, "allow"),
+    }
+    pages = list(enumerate(expected))
+    result = rows_of(judged(spark, pages, canonical=True))
+    assert result == [(number, *expected[url]) for number, url in pages]
+    assert set(rows_of(judged(spark, pages), "verdict")) == {("allow",)}
+
+
 def test_many_nested_rules_ties_and_unusable_ones(spark):
     rng = random.Random(1)
 
