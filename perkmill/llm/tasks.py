@@ -49,7 +49,10 @@ def per_value(kernel: Callable[[pa.Array], pa.Array], value: Column, returns: st
     _bound_batches(SparkSession.active())
 
     def apply(values: pa.Array) -> pa.Array:
-        return kernel(values)
+        result = kernel(values)
+        # A task may chain several workers, and each would otherwise keep its peak while it waits.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(apply, returns).asNondeterministic()(value)
 
