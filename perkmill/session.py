@@ -18,6 +18,11 @@ SETTINGS = {
     ),
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load or stream batch generates more classes than the 100 that Spark keeps by default, so
+    # the next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, so streams need no class loader of their own.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
