@@ -161,9 +161,12 @@ def _judge(sources: DataFrame, records: DataFrame, feed: Feed) -> DataFrame:
     files = (
         sources.join(counts, "source", "left")
         .groupBy("file_id", "file_name", "is_hidden", "header", "width", "position", *_LISTS)
-        .agg(*(total(name).alias(name) for name in kinds))
+        .agg(
+            *(total(name).alias(name) for name in kinds),
+            F.max("garbled_header").alias("garbled_header"),
+        )
     )
-    is_garbled = (F.col("garbled_records") > 0) | ~F.is_valid_utf8(F.array_join("header", " "))
+    is_garbled = (F.col("garbled_records") > 0) | F.col("garbled_header")
     verdict = (
         F.when(F.col("is_hidden"), "hidden_name")
         .when(F.col("header").isNull(), "empty")

@@ -32,8 +32,8 @@ class CsvFiles(NamedTuple):
     """Files cut into records. A `source` is one file, or one part of one.
 
     Attributes:
-        sources: `source`, `file_id`, `file_name`, `is_hidden`, and the fields of the `header`,
-            which is null if nothing could be read.
+        sources: `source`, `file_id`, `file_name`, `is_hidden`, the fields of the `header`, which
+            is null if nothing could be read, and whether it is a `garbled_header`.
         records: `source`, the still quoted `fields` of each non-empty data record, whether it
             `is_garbled` by bytes of another encoding, and whether it `is_open` at its end.
     """
@@ -48,7 +48,9 @@ def read_files(spark: SparkSession, paths: Sequence[str], dialect: Dialect) -> C
     lines = materialize(_cut_lines(text, dialect))
     gathered = materialize(_lines_to_gather(lines))
     mended = materialize(_join_lines(lines.join(gathered, "line_no"), dialect))
-    headers = mended.where("is_header").select("source", F.col("fields").alias("header"))
+    headers = mended.where("is_header").select(
+        "source", F.col("fields").alias("header"), F.col("is_garbled").alias("garbled_header")
+    )
     columns = ["source", "fields", "is_garbled", "is_open"]
     whole = lines.join(gathered, "line_no", "anti").select(columns)
     records = whole.union(mended.where(~F.col("is_header")).select(columns))
@@ -82,6 +84,7 @@ def _cut_lines(text: DataFrame, dialect: Dialect) -> DataFrame:
             F.monotonically_increasing_id().alias("line_no"),
             "line_end",
             *_as_record(line, dialect),
+            (~F.is_valid_utf8(line)).alias("is_garbled"),
             csv_syntax.ends_record(line, dialect).alias("ends_record"),
         )
     )
@@ -90,7 +93,6 @@ def _cut_lines(text: DataFrame, dialect: Dialect) -> DataFrame:
 def _as_record(text: Column, dialect: Dialect) -> list[Column]:
     return [
         csv_syntax.split_fields(text, dialect).alias("fields"),
-        (~F.is_valid_utf8(text)).alias("is_garbled"),
         csv_syntax.leaves_quote_open(text, dialect).alias("is_open"),
     ]
 
@@ -188,16 +190,20 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
 
 
 def _join_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """The records of gathered lines. Those that only a stray quote gathered fall apart again."""
+    """The records of gathered lines. Those that only a stray quote gathered fall apart again.
+
+    Cutting a line replaces its invalid bytes, so the records take `is_garbled` from their lines.
+    """
     text = F.concat(F.array_join("fields", dialect.separator), "line_end").alias("text")
     in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", text)))
     records = csv_syntax.split_records(F.col("text"), dialect)
-    is_header = F.col("starts_file") & (F.col("place") == 0)
+    is_header = (F.col("starts_file") & (F.col("place") == 0)).alias("is_header")
+    is_garbled = F.max("is_garbled").alias("is_garbled")
     return (
         lines.groupBy("source", "opener", "starts_file")
-        .agg(F.array_join(in_order["text"], "").alias("text"))
-        .select("source", "starts_file", F.posexplode(records).alias("place", "record"))
-        .select("source", is_header.alias("is_header"), *_as_record(F.col("record"), dialect))
+        .agg(F.array_join(in_order["text"], "").alias("text"), is_garbled)
+        .select("*", F.posexplode(records).alias("place", "record"))
+        .select("source", is_header, "is_garbled", *_as_record(F.col("record"), dialect))
     )
 
 
@@ -216,5 +222,5 @@ def _sources(visible: DataFrame, hidden: DataFrame, headers: DataFrame) -> DataF
         listed.join(headers, "source", "left")
         .withColumns({"file_name": name, "is_hidden": is_hidden})
         .where(~F.col("is_name"))
-        .select("source", "file_id", "file_name", "is_hidden", "header")
+        .select("source", "file_id", "file_name", "is_hidden", "header", "garbled_header")
     )

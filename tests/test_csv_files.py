@@ -102,6 +102,17 @@ def test_inch_marks_far_apart_cost_no_record(spark, tmp_path, limit):
     assert rows == sorted((str(number), sport) for number, sport in enumerate(sports))
 
 
+def test_another_encoding_is_noticed_in_headers_and_in_records_with_line_breaks(spark, tmp_path):
+    write_file(tmp_path, "header.csv", "a 1,durée", "1,2", encoding="latin-1")
+    write_file(tmp_path, "broken.csv", "a 1,b", '1,"une', "journée", 'à vélo"', encoding="latin-1")
+    write_file(tmp_path, "sound.csv", "a 1,durée", '1,"\N{REPLACEMENT CHARACTER}', 'é"')
+    assert dict(rows_of(deliver(spark, tmp_path, feed()).files, "file_name", "verdict")) == {
+        "header.csv": "bad_encoding",
+        "broken.csv": "bad_encoding",
+        "sound.csv": "accepted",
+    }
+
+
 def test_a_quote_that_opens_by_mistake_gives_its_lines_back(spark, tmp_path):
     write_file(tmp_path, "x.csv", "a 1,b", '1,"Le Clos', "2,plain", '3,"x', 'y"', "4,end")
     delivery = deliver(spark, tmp_path, feed(tolerant=True))
