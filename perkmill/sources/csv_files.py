@@ -3,8 +3,11 @@
 Spark's CSV reader applies one header to all files, cannot tell a short record from one with empty
 fields, and gives a whole file to one task as soon as a field may hold a line break. Deliveries
 need all three otherwise. So files of every size are read as lines, in parallel splits, and each
-line is cut into fields once, where it lies. Only headers and the lines of records with line breaks
-are shuffled.
+line is cut into fields once, where it lies.
+
+Most lines of a record with line breaks stand out: they could open or close a quote, or they have
+no separator. Those are shuffled to be put together. The only other lines to move are the lookalikes
+of whole records, such as headers, and ordinary lines are checked against that short list alone.
 """
 
 from collections.abc import Sequence
@@ -47,12 +50,15 @@ def read_files(spark: SparkSession, paths: Sequence[str], dialect: Dialect) -> C
     text = spark.read.text([*map(literal_path, paths)], lineSep="\n", recursiveFileLookup=True)
     lines = materialize(_cut_lines(text, dialect))
     gathered = materialize(_lines_to_gather(lines))
-    mended = materialize(_join_lines(lines.join(gathered, "line_no"), dialect))
+    lookalikes = materialize(gathered.where("is_lookalike").select("line_no", "is_lookalike"))
+    lines = lines.join(lookalikes, "line_no", "left")
+    moves = F.col("stands_out") | F.isnotnull("is_lookalike")
+    mended = materialize(_join_lines(lines.where(moves).join(gathered, "line_no", "left"), dialect))
     headers = mended.where("is_header").select(
         "source", F.col("fields").alias("header"), F.col("is_garbled").alias("garbled_header")
     )
     columns = ["source", "fields", "is_garbled", "is_open"]
-    whole = lines.join(gathered, "line_no", "anti").select(columns)
+    whole = lines.where(~moves).select(columns)
     records = whole.union(mended.where(~F.col("is_header")).select(columns))
     return CsvFiles(
         _sources(input_paths(text), hidden_paths(spark, paths), headers),
@@ -87,9 +93,14 @@ def _cut_lines(text: DataFrame, dialect: Dialect) -> DataFrame:
             (~F.is_valid_utf8(line)).alias("is_garbled"),
             csv_syntax.ends_record(line, dialect).alias("ends_record"),
         )
+        .withColumn("stands_out", _may_turn() | (F.size("fields") == 1))
     )
 
 
+def _may_turn() -> Column:
+    return F.col("is_open") | F.col("ends_record")
+
+
 def _as_record(text: Column, dialect: Dialect) -> list[Column]:
     return [
         csv_syntax.split_fields(text, dialect).alias("fields"),
@@ -107,16 +118,17 @@ def _lines_to_gather(lines: DataFrame) -> DataFrame:
 
     Only the few lines that could open or close a quote matter. Each block of lines sums up what
     they do to either state in which it might start, and one row per block then settles those
-    states along each file. A quote that never closes joins nothing.
+    states along each file. A quote that never closes joins nothing. A gathered line that does not
+    stand out `is_lookalike`.
     """
-    may_turn = F.col("is_open") | F.col("ends_record")
-    turn = F.when(may_turn, F.struct("line_no", "is_open", "ends_record"))
+    turn = F.when(_may_turn(), F.struct("line_no", "is_open", "ends_record"))
     blocks = lines.groupBy("source", "split", F.shiftright("line_no", _BLOCK_BITS)).agg(
         F.min("line_no").alias("first"),
         F.max("line_no").alias("last"),
         F.sort_array(F.collect_list(turn)).alias("turns"),
+        F.collect_list(F.when(F.col("stands_out"), F.col("line_no"))).alias("standing_out"),
     )
-    blocks = materialize(blocks.select("source", "split", "first", "last", "turns"))
+    blocks = materialize(blocks.select("source", "split", "first", "last", "turns", "standing_out"))
     first, walked = F.col("first"), F.col("walked")
     runs = F.filter(
         F.array_append(walked["runs"], _run(walked["opener"], F.col("last"))),
@@ -129,10 +141,12 @@ def _lines_to_gather(lines: DataFrame) -> DataFrame:
         blocks.join(_block_starts(blocks), "first")
         .withColumn("walked", _walk("carried"))
         .withColumn("runs", runs)
-        .select("first", "last", "starts_file", F.inline(with_header.otherwise(F.col("runs"))))
+        .select("*", F.inline(with_header.otherwise(F.col("runs"))))
+        .withColumn("line_no", F.explode(F.sequence(since, "until")))
         .select(
-            F.explode(F.sequence(since, "until")).alias("line_no"),
+            "line_no",
             "opener",
+            (~F.array_contains("standing_out", F.col("line_no"))).alias("is_lookalike"),
             (F.col("starts_file") & (F.col("opener") == first)).alias("starts_file"),
         )
     )
@@ -192,15 +206,16 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
 def _join_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """The records of gathered lines. Those that only a stray quote gathered fall apart again.
 
-    Cutting a line replaces its invalid bytes, so the records take `is_garbled` from their lines.
+    A line without an `opener` is a record by itself. Cutting a line replaces its invalid bytes, so
+    the records take `is_garbled` from their lines.
     """
     text = F.concat(F.array_join("fields", dialect.separator), "line_end").alias("text")
     in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", text)))
     records = csv_syntax.split_records(F.col("text"), dialect)
-    is_header = (F.col("starts_file") & (F.col("place") == 0)).alias("is_header")
+    is_header = (F.col("starts_file").eqNullSafe(True) & (F.col("place") == 0)).alias("is_header")
     is_garbled = F.max("is_garbled").alias("is_garbled")
     return (
-        lines.groupBy("source", "opener", "starts_file")
+        lines.groupBy("source", F.coalesce("opener", "line_no"), "starts_file")
         .agg(F.array_join(in_order["text"], "").alias("text"), is_garbled)
         .select("*", F.posexplode(records).alias("place", "record"))
         .select("source", is_header, "is_garbled", *_as_record(F.col("record"), dialect))

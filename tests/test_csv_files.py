@@ -166,6 +166,21 @@ def test_ordinary_lines_of_a_many_split_file_are_read_once_and_never_shuffled(sp
     assert totals["Exchange"] < 300
 
 
+def test_ordinary_lines_stay_put_when_broken_records_are_too_many_to_broadcast(spark, tmp_path):
+    lines = [f'{n},"in\nthree\nlines"' if n % 25 == 0 else f"{n},plain" for n in range(100_000)]
+    write_file(tmp_path, "x.csv", "a 1,b", '-1,"like\na,record\n"', *lines)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}), metered() as totals:
+        rows = deliver(spark, tmp_path, feed()).rows
+        rows.write.format("noop").mode("append").save()
+    assert rows_of(rows.groupBy("b").count()) == [
+        ("in\nthree\nlines", 4_000),
+        ("like\na,record\n", 1),
+        ("plain", 96_000),
+    ]
+    # The 12,000 lines of broken records, their entries in the list, and the joined records.
+    assert 24_000 < totals["Exchange"] < 29_000
+
+
 def test_a_file_restored_in_parts_is_still_judged_as_one(spark, tmp_path):
     good = ["a 1,b", *(f'{number},"x\ny"' for number in range(25))]
     files = {"good.csv": good, "bad.csv": [*good, "1,2,3"], "small.csv": good[:3]}
