@@ -175,9 +175,13 @@ def _labels(tagger: LanguageTagger) -> Column:
 
 
 def _balanced_sample(docs: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """Each language's texts with the lowest lots. Only a few times its share are ever shuffled."""
-    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
-    counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    """Each language's texts with the lowest lots. Only a few times its share are ever shuffled.
+
+    Copies draw the same lot, so the chance of being drawn goes by the number of distinct texts.
+    """
+    labelled = docs.select("lang", "text").dropna()
+    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    counts = distinct_texts.limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
     own_rows, own_bytes = (limit // max(len(counts), 1) for limit in (max_rows, max_bytes))

@@ -52,6 +52,14 @@ def test_rare_languages_are_learnt_and_transitions_favour_staying(tagger):
     assert tagger.transitions.argmax(axis=1).tolist() == [0, 1, 2]
 
 
+def test_a_flood_of_copies_does_not_crowd_out_its_language(spark):
+    rows = [(n, prose(n, 80, SYLLABLES[lang]), lang) for lang in SYLLABLES for n in range(10)]
+    rows += [(1, "404", "ки"), (2, None, "ze")] * 20_000
+    tagger = fit_language_tagger(labelled(spark, rows), max_rows=30, steps=40)
+    unseen = [prose("unseen", 20, syllables) for syllables in SYLLABLES.values()]
+    assert tagger.tag(binary(unseen)).field("lang").to_pylist() == list(SYLLABLES)
+
+
 def test_words_of_code_switched_text_get_their_own_language(tagger):
     parts = [("ba", 30), ("ze", 12), ("ки", 9), ("ba", 20), ("ки", 15)]
     texts = [" ".join(prose((n, p), p[1], SYLLABLES[p[0]]) for p in parts) for n in range(20)]
