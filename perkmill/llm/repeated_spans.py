@@ -189,9 +189,13 @@ def _cut_contexts(length: int, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _without_echoes(rows: pa.RecordBatch, texts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    """Periodic text has one context over and over: keep the first, and note where they end."""
+    """Periodic text has one context over and over: keep the first, and note where they end.
+
+    Only contexts that touch or overlap are folded, since the bytes in a gap may be unique.
+    """
     alike = pc.equal(rows["context"][1:], rows["context"][:-1]).to_numpy(zero_copy_only=False)
-    edges = np.flatnonzero(np.concatenate(([True], ~alike | (texts[1:] != texts[:-1]), [True])))
+    touching = (texts[1:] == texts[:-1]) & (rows["start"].to_numpy()[1:] <= ends[:-1])
+    edges = np.flatnonzero(np.concatenate(([True], ~(alike & touching), [True])))
     echo_ends = np.where(np.diff(edges) > 1, ends[edges[1:] - 1], 0)
     return rows.take(edges[:-1]).append_column("echo_end", pa.array(echo_ends, pa.int32()))
 

@@ -95,6 +95,18 @@ def test_passages_edges_and_odd_rows(spark, with_its_siblings, limit):
     with_its_siblings(lambda limit: assert_removed(spark, rows, 200, group_limit=limit))
 
 
+@pytest.mark.parametrize("limit", [1_024, 4], ids=["sorted whole", "crowded"])
+def test_unique_text_between_two_rulers_stays(spark, with_its_siblings, limit):
+    sentence = "\nThis sentence occurs only once.\n"
+    rows = [
+        (1, "-" * 250 + sentence + "-" * 250),
+        (2, "0" * 200 + "1" + "0" * 200),
+        (3, (" " * 300).join(["", "left", "right", ""])),
+    ]
+    assert next(by_brute_force(rows, 200)) == (1, 533, sentence.encode(), [0, 283], [250, 533])
+    with_its_siblings(lambda limit: assert_removed(spark, rows, 200, group_limit=limit))
+
+
 def test_an_empty_table(spark):
     assert_removed(spark, [], 200)
 
