@@ -2,7 +2,8 @@
 
 A text's terms are its words and their stems, between ASCII white space and punctuation and with A-Z
 in lower case. Spark counts them in the labelled documents and keeps as cues those that go with
-higher grades. The regression (see `ordinal`) then weighs the cues.
+higher grades. The regression (see `ordinal`) then weighs the cues, and holds a weight the closer to
+zero the less evidence there is for its cue.
 """
 
 from collections.abc import Iterator
@@ -21,8 +22,8 @@ from perkmill.llm.ordinal import SparseRows, fit_ordinal, grade_probabilities
 from perkmill.llm.tasks import Batches, bounded_sample, map_batches, per_text, stored, utf8
 from perkmill.llm.words import AT_PUNCTUATION, Words, hash_strings, split_words
 
-# A cue must reach this likelihood ratio statistic, which chance gives one term in 100,000.
-MIN_EVIDENCE = 18.0
+# A cue is fully trusted from this likelihood ratio statistic, which chance gives one in 100,000.
+FULL_EVIDENCE = 18.0
 
 _STEM_BYTES = (4, 5, 6)
 _FEATURES = "array<struct<feature: int, value: float>>"
@@ -72,7 +73,7 @@ def fit_severity_model(
         .groupBy("doc_id", "grade")
         .agg(F.max(utf8(F.col("text"))).alias("text"))
     )
-    cues = _select_cues(sample, max_cues)
+    cues, evidence = _select_cues(sample, max_cues)
     features = per_text(partial(_cue_lists, cues), F.col("text"), _FEATURES)
     table = sample.select("doc_id", "grade", features.alias("row")).toArrow().sort_by("doc_id")
     cells = table["row"].combine_chunks()
@@ -81,8 +82,11 @@ def fit_severity_model(
         bounds_of(cells.value_lengths().to_numpy()),
     )
     grades, ranks = np.unique(table["grade"].to_numpy(), return_inverse=True)
-    weights, thresholds = fit_ordinal(rows, ranks, len(cues), ridge)
-    return SeverityModel(cues, weights, grades if len(grades) else np.zeros(1), thresholds)
+    # Scaling a cue down stiffens its ridge. Under an even one, chance terms drown the true cues.
+    trust = np.minimum(evidence / FULL_EVIDENCE, 1) ** 2
+    scaled = rows._replace(values=rows.values * trust[rows.features])
+    weights, thresholds = fit_ordinal(scaled, ranks, len(cues), ridge)
+    return SeverityModel(cues, weights * trust, grades if len(grades) else np.zeros(1), thresholds)
 
 
 def grade_documents(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
@@ -107,10 +111,11 @@ def _severity(model: SeverityModel) -> Column:
     return per_text(model.predict, F.col("text"), _SEVERITY)
 
 
-def _select_cues(sample: DataFrame, max_cues: int) -> pd.Index:
+def _select_cues(sample: DataFrame, max_cues: int) -> tuple[pd.Index, np.ndarray]:
     """The terms that are most surely in more toxic documents than their length explains.
 
-    The measure is Dunning's likelihood ratio, against the toxic documents' share of all terms.
+    Each comes with its evidence: Dunning's likelihood ratio, against the toxic documents' share of
+    all terms. Weak terms count too, since a language with few labels has no others.
     """
     texts = sample.select("text", (F.col("grade") > 0).alias("is_toxic"))
     counts = stored(
@@ -120,16 +125,16 @@ def _select_cues(sample: DataFrame, max_cues: int) -> pd.Index:
     )
     share = counts.agg(F.sum("toxic") / F.sum("total")).first()[0]
     if share in (None, 0, 1):
-        return pd.Index([], np.int64)
+        return pd.Index([], np.int64), np.zeros(0)
     toxic, total = F.col("toxic"), F.col("total")
 
     def surprise(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
 
     evidence = surprise(toxic, total * share) + surprise(total - toxic, total * (1 - share))
-    cues = counts.where((toxic > total * share) & (evidence >= MIN_EVIDENCE))
-    best = cues.orderBy(evidence.desc(), "term").limit(max_cues)
-    return pd.Index(best.toArrow()["term"].to_numpy())
+    cues = counts.where(toxic > total * share).select("term", evidence.alias("evidence"))
+    best = cues.orderBy(F.desc("evidence"), "term").limit(max_cues).toArrow()
+    return pd.Index(best["term"].to_numpy()), best["evidence"].to_numpy()
 
 
 def _terms(words: Words) -> np.ndarray:

@@ -70,6 +70,22 @@ def test_without_two_grades_everything_gets_the_same(spark, labels, grade):
     assert rows_of(result) == [(n, grade, grade, grade > 0, grade > 0) for n in (1, 2)]
 
 
+def test_a_language_with_three_toxic_labels_gets_working_cues(spark):
+    def common(number):
+        return number, f"{prose(number, 40)} {INSULTS[2][0] * (number % 10 == 0)}"
+
+    def rare(number):
+        words = prose(number, 40, "qa wo ce ty zu vi")
+        return number, f"{words} {INSULTS[5][0] * (number % 10 == 0)}"
+
+    rows = [*map(common, range(370)), *map(rare, range(370, 400))]
+    labels = frame(spark, LABELS, [(number, int(number % 10 == 0)) for number, _ in rows])
+    model = fit_severity_model(documents(spark, rows), labels)
+    held_out = range(1_000, 1_050)
+    result = grade_documents(documents(spark, list(map(rare, held_out))), model)
+    assert rows_of(result, "doc_id", "toxic") == [(n, n % 10 == 0) for n in held_out]
+
+
 def test_held_out_labels_of_the_shared_corpus(spark):
     folder = data_folder("sf0.1")
     docs, labels = read_corpus_table(spark, folder, "documents"), severity_labels(spark, folder)
