@@ -22,7 +22,6 @@ from perkmill.sources.filesystem import (
 RECORD_MARK = "WARC/1."
 
 _BLANK_LINE = "\r\n\r\n"
-_HEADER_BYTES = 4_096
 _WINDOW_BITS = 14
 
 
@@ -32,7 +31,7 @@ def hash_records(spark: SparkSession, folder: str) -> DataFrame:
     `archive` is the file's path below the folder. A record ends at the next version mark, unless
     its declared length leads exactly to a later one or to the end of the file. Bytes before the
     first mark count as a record too. `digest` is the SHA-256 of the record's bytes, or of its
-    pieces' digests if it quotes the mark. `target_uri` is null unless its first 4 KiB name one.
+    pieces' digests if it quotes the mark. `target_uri` is null unless its header names one.
 
     Offsets in a `.gz` file are those of its content, which ends where it can no longer be
     unpacked. A file that yields no bytes has one row with nothing but `archive`. So has each file
@@ -57,9 +56,9 @@ def hash_records(spark: SparkSession, folder: str) -> DataFrame:
 def _pieces(text: DataFrame, archive: Column) -> DataFrame:
     """The `size` and `digest` of each piece, and what its header says, if it has one."""
     piece, header = F.concat(F.lit(RECORD_MARK), "value").cast("binary"), F.col("header")
-    opening = F.substring(piece, 1, _HEADER_BYTES).cast("string")
+    opening = F.concat(F.lit(RECORD_MARK), F.substring_index("value", _BLANK_LINE, 1))
     content_length = _field(header, "Content-Length", r"\d{1,15}").cast("bigint")
-    return text.withColumn("header", F.substring_index(opening, _BLANK_LINE, 1)).select(
+    return text.withColumn("header", opening).select(
         archive,
         "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("block"),

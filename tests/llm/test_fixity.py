@@ -113,6 +113,16 @@ def test_a_payload_that_quotes_the_mark_stays_in_its_record(spark, tmp_path):
     assert rows_of(found, "offset", "length", "target_uri") == expected
 
 
+def test_a_header_of_any_length_is_read_whole(spark, tmp_path):
+    paths = ["p" * size for size in (10, 4_030, 5_000, 200_000)]
+    payload = b"\xff opens with WARC/1.1\r\nContent-Length: 1\r\n\r\nand goes on"
+    records = [record(path, payload) for path in paths]
+    found = hashed(spark, tmp_path / "long", {"a.warc": b"".join(records)})
+    offsets = accumulate(map(len, records), initial=0)
+    expected = list(zip(offsets, map(len, records), map(uri, paths)))
+    assert rows_of(found, "offset", "length", "target_uri") == expected
+
+
 def test_damage_behind_a_quoted_mark_or_to_a_length_names_only_its_record(spark, tmp_path):
     quoting, digits = b"".join(quoting_records()), WHOLE.index(b"Length: 300000") + len("Length: ")
     primary = {"deep": quoting, "length": WHOLE}
