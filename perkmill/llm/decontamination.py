@@ -5,10 +5,14 @@ directly: each of an item's lowest shingle hashes is in the document with the co
 probability. Items are partitioned by size, as in LSH Ensemble (Zhu et al., 2016). A partition's
 largest size sets the length of its sketches, to more shingles than a match may lack, so that no
 match is missed. Candidates are then verified on the shingles themselves.
+
+A small benchmark is sent to every task as one index. A larger one is sketched by tasks, each item
+to the length that its own size needs, and the documents' shingle hashes are joined to the sketches.
 """
 
 from collections import defaultdict
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from functools import cache, partial
 from math import ceil
 
 import numpy as np
@@ -17,9 +21,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkmill.llm.arrays import bounds_of, lists, ranges, run_bounds, tally
-from perkmill.llm.tasks import MIB, fingerprint, per_text, stored, utf8
-from perkmill.llm.words import AT_PUNCTUATION, shingle_hashes, shingle_set, split_words
+from perkmill.llm.arrays import bounds_of, lists, owners, ranges, run_bounds, slices, tally
+from perkmill.llm.tasks import (
+    MIB,
+    Batches,
+    fingerprint,
+    map_batches,
+    numbered,
+    per_text,
+    stored,
+    utf8,
+)
+from perkmill.llm.words import AT_PUNCTUATION, Words, shingle_hashes, shingle_set, split_words
 from perkmill.operators.joins import lookup
 
 MAX_INDEX_BYTES = 16 * MIB
@@ -27,6 +40,8 @@ MAX_INDEX_BYTES = 16 * MIB
 # Sketches are so much longer than a match may lack, so that one stock phrase makes no candidate.
 _SPARE_HASHES = 3
 _BYTES_PER_ITEM = 64
+_ITEMS_PER_SALT = 256
+_POSTINGS = "hash bigint, item_no bigint, width bigint, hits_needed bigint"
 _MATCHES = "array<struct<item_id: bigint, containment: double>>"
 _MATCH = pa.struct({"item_id": pa.int64(), "containment": pa.float64()})
 
@@ -42,8 +57,8 @@ def find_contamination(
 
     An item (`item_id`, `text`) matches when the document holds `percent` or more of its distinct
     shingles, anywhere. Words lie between ASCII white space and punctuation, with A-Z in lower case.
-    An item shorter than a shingle must occur whole. Items go to the tasks in shards of about
-    `max_index_bytes`, at one pass over the documents each; with one shard nothing is shuffled.
+    An item shorter than a shingle must occur whole. Items of up to `max_index_bytes` in all go to
+    every task, and no document is shuffled. More are joined, in three passes over the documents.
 
     Null and wordless texts match nothing, on either side. Repeated items count once, and ids are
     only passed on. Other columns are ignored, and without items every list is empty.
@@ -73,26 +88,139 @@ def _with_matches(
     items = items.select(F.col("item_id").cast("bigint"), utf8(text).alias("text")).distinct()
     size = items.agg(F.sum(F.length(text) + _BYTES_PER_ITEM)).first()[0]
     shards = ceil((size or 1) / max_bytes)
-
-    def matches(shard: int) -> Column:
-        held = items.where(F.pmod(F.xxhash64("item_id", text), F.lit(shards)) == shard)
-        index = ItemIndex(held.toArrow(), width, percent)
-        return per_text(index.search, text, _MATCHES).alias("matches")
-
     if shards == 1:
-        return docs.select(row.alias("row"), matches(0))
+        index = ItemIndex(items.toArrow(), width, percent)
+        matches = per_text(index.search, text, _MATCHES)
+        return docs.select(row.alias("row"), matches.alias("matches"))
     digest = fingerprint(text).alias("digest")
-    hits = (
-        stored(docs.select(digest, F.explode(matches(shard)).alias("match")).distinct())
-        for shard in range(shards)
-    )
-    per_digest = reduce(DataFrame.union, hits).groupBy("digest")
-    found = per_digest.agg(F.collect_list("match").alias("all"))
+    texts, items = docs.select(digest, utf8(text).alias("text")), numbered(items, "item_no")
+    pairs = _candidate_pairs(texts, items, width, percent, max_bytes)
+    found = _verified_pairs(pairs, texts, items, width, percent, shards)
     return lookup(docs.select(row.alias("row"), digest), found, "digest").select(
-        "row", F.coalesce("all", F.array().cast(_MATCHES)).alias("matches")
+        "row", F.coalesce("matches", F.array().cast(_MATCHES)).alias("matches")
+    )
+
+
+def _candidate_pairs(
+    texts: DataFrame, items: DataFrame, width: int, percent: int, max_bytes: int
+) -> DataFrame:
+    """Each `digest` and `item_no` for which the text holds enough of the item's sketch.
+
+    The items that share a hash are dealt over salts, so that no stock phrase lands in one task.
+    """
+    postings = stored(map_batches(items, partial(_sketch_items, width, percent), _POSTINGS))
+    widths = postings.agg(F.collect_set("width")).first()[0]
+    probe = partial(_probe_texts, widths, _bitmap(postings, max_bytes))
+    probes = map_batches(texts, probe, "hash bigint, digest binary").distinct()
+    salts = postings.groupBy("hash").agg(F.ceil(F.count("*") / _ITEMS_PER_SALT).alias("salts"))
+    one_salt = F.pmod(F.xxhash64("item_no"), "salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    listed = lookup(postings, salts, "hash", "inner").withColumn("salt", one_salt)
+    sought = lookup(probes, salts, "hash", "inner").withColumn("salt", every_salt)
+    return stored(
+        sought.join(listed, ["hash", "salt"])
+        .groupBy("digest", "item_no", "hits_needed")
+        .count()
+        .where(F.col("count") >= F.col("hits_needed"))
+        .select("digest", "item_no")
+    )
+
+
+def _verified_pairs(
+    pairs: DataFrame, texts: DataFrame, items: DataFrame, width: int, percent: int, shards: int
+) -> DataFrame:
+    """The `matches` of each `digest`. A text meets its candidates one shard of items at a time."""
+    wanted = (
+        lookup(pairs, items, "item_no", "inner")
+        .groupBy("digest", F.pmod(F.xxhash64("item_no"), F.lit(shards)).alias("shard"))
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    )
+    suspects = lookup(texts, pairs.select("digest").distinct(), "digest", "semi").distinct()
+    verify, schema = partial(_verify_texts, width, percent), f"digest binary, matches {_MATCHES}"
+    return stored(
+        map_batches(wanted.join(suspects, "digest"), partial(map, verify), schema)
+        .groupBy("digest")
+        .agg(F.flatten(F.collect_list("matches")).alias("matches"))
     )
 
 
+def _bitmap(postings: DataFrame, max_bytes: int) -> np.ndarray:
+    """A bit set for every sketched hash, so that most other hashes stay out of the shuffle."""
+    bitmap = np.zeros(ceil(max_bytes / 8), np.int64)
+    cell = F.pmod(F.shiftright("hash", 6), F.lit(len(bitmap))).alias("cell")
+    bit = F.expr("shiftleft(1L, int(hash & 63))")
+    filled = postings.groupBy(cell).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return bitmap
+
+
+def _sketch_items(width: int, percent: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in _sliced(batches):
+        words = split_words(batch["text"], AT_PUNCTUATION)
+        for own_width, members, hashes, bounds in _item_hashes(words, width):
+            sizes = np.diff(bounds)[members]
+            may_lack = sizes * (100 - percent) // 100
+            lengths = np.minimum(sizes, may_lack + _SPARE_HASHES)
+            columns = {
+                "hash": hashes[ranges(bounds[members], lengths)].view(np.int64),
+                "item_no": batch["item_no"].take(np.repeat(members, lengths)),
+                "width": np.full(lengths.sum(), own_width),
+                "hits_needed": np.repeat(lengths - may_lack, lengths),
+            }
+            yield pa.record_batch(columns)
+
+
+def _probe_texts(
+    widths: list[int], bitmap: np.ndarray, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    for batch in _sliced(batches):
+        words = split_words(batch["text"], AT_PUNCTUATION)
+        for width in widths:
+            hashes, bounds = shingle_hashes(words, width)
+            hashes = hashes.view(np.int64)
+            hits = np.flatnonzero(bitmap[(hashes >> 6) % len(bitmap)] >> (hashes & 63) & 1)
+            distinct, _, bounds = tally(hashes[hits], np.searchsorted(hits, bounds))
+            digests = batch["digest"].take(owners(bounds))
+            yield pa.record_batch({"hash": distinct, "digest": digests})
+
+
+def _verify_texts(width: int, percent: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    matches = [
+        _verified(text.as_py(), map(dict.values, items.as_py()), width, percent)
+        for text, items in zip(batch["text"], batch["items"])
+    ]
+    columns = {"digest": batch["digest"], "matches": pa.array(matches, pa.list_(_MATCH))}
+    return pa.record_batch(columns)
+
+
+def _sliced(batches: Batches) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in slices(batch["text"], MIB))
+
+
+def _item_hashes(
+    words: Words, width: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each shingle width in use, the items that use it, and all items' rising hashes and bounds."""
+    widths = np.minimum(np.diff(words.bounds), width)
+    for own_width in np.unique(widths[widths > 0]).tolist():
+        hashes, _, bounds = tally(*shingle_hashes(words, own_width))
+        yield own_width, np.flatnonzero(widths == own_width), hashes, bounds
+
+
+def _verified(
+    text: bytes, items: Iterable[tuple[int, bytes]], width: int, percent: int
+) -> list[tuple[int, float]]:
+    """The id and containment of those items, none of them wordless, that the text holds."""
+    present, matches = cache(partial(shingle_set, text, folding=AT_PUNCTUATION)), []
+    for item_id, item in items:
+        wanted = shingle_set(item, width, AT_PUNCTUATION)
+        own_width = len(next(iter(wanted)))
+        shared = len(wanted & present(own_width))
+        if 100 * shared >= percent * len(wanted):
+            matches.append((item_id, shared / len(wanted)))
+    return matches
+
+
 class _Partition:
     """The bottom-k MinHash sketches of items of similar size, as an inverted index."""
 
@@ -130,10 +258,7 @@ class ItemIndex:
         self._ids, self._texts = items["item_id"].combine_chunks(), items["text"].combine_chunks()
         self._percent, self._partitions = percent, defaultdict(list)
         words = split_words(self._texts, AT_PUNCTUATION)
-        widths = np.minimum(np.diff(words.bounds), width)
-        for own_width in np.unique(widths[widths > 0]).tolist():
-            hashes, _, bounds = tally(*shingle_hashes(words, own_width))
-            members = np.flatnonzero(widths == own_width)
+        for own_width, members, hashes, bounds in _item_hashes(words, width):
             powers = np.ceil(np.log2(np.diff(bounds)[members]))
             for power in np.unique(powers):
                 partition = _Partition(members[powers == power], hashes, bounds, percent)
@@ -148,15 +273,7 @@ class ItemIndex:
                 for text, item in partition.candidates(*shingles):
                     candidates[text].append(item)
             for text, items in candidates.items():
-                found[text] += self._verified(texts[text].as_py(), items, width)
+                held = ((self._ids[item].as_py(), self._texts[item].as_py()) for item in items)
+                found[text] += _verified(texts[text].as_py(), held, width, self._percent)
         flat = pa.array([match for matches in found for match in matches], _MATCH)
         return lists(flat, bounds_of([len(matches) for matches in found]))
-
-    def _verified(self, text: bytes, items: list[int], width: int) -> list[tuple[int, float]]:
-        present, matches = shingle_set(text, width, AT_PUNCTUATION), []
-        for item in items:
-            wanted = shingle_set(self._texts[item].as_py(), width, AT_PUNCTUATION)
-            shared = len(wanted & present)
-            if 100 * shared >= self._percent * len(wanted):
-                matches.append((self._ids[item].as_py(), shared / len(wanted)))
-        return matches

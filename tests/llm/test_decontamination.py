@@ -4,6 +4,7 @@ import re
 from string import punctuation
 
 import pytest
+from pyspark.sql import functions as F
 
 from perkmill.llm import queries
 from perkmill.llm.decontamination import drop_contaminated, find_contamination
@@ -62,6 +63,29 @@ def test_items_of_every_size_around_the_threshold(spark, max_index_bytes):
     assert rows_of(kept, "doc_id", "text") == in_order(clean)
 
 
+def test_a_large_benchmark_stays_in_the_tasks_and_costs_no_more_passes(spark, monkeypatch):
+    stock = "which of the following statements about this text is true"
+    items = [(n, f"{stock} {prose(('item', n), n % 9)}") for n in range(600)]
+    rows = [(1, stock), (2, f"so {items[8][1]}"), (3, prose("clean", 50)), (4, stock)]
+    reads, fetched = spark.sparkContext.accumulator(0), []
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    docs = documents(spark, rows).withColumn("text", counted("text"))
+    to_arrow = type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda df: fetched.append(df) or to_arrow(df))
+    found = find_contamination(docs, benchmark(spark, items), max_index_bytes=20_000)
+    expected = in_order(by_brute_force(rows, items))
+    assert rows_of(found, "doc_id", "matches.containment", "matches.item_id") == expected
+    assert reads.value <= 3 * len(rows)
+    assert not any("text" in table.columns for table in fetched)
+
+
+def test_a_large_benchmark_without_words_or_documents(spark):
+    docs, wordless = documents(spark, [(1, "a")]), benchmark(spark, [(1, None), (2, "?!")])
+    assert rows_of(find_contamination(docs, wordless, max_index_bytes=100)) == [(1, [])]
+    nothing, items = documents(spark, []), benchmark(spark, ITEMS)
+    assert rows_of(find_contamination(nothing, items, max_index_bytes=2_000)) == []
+
+
 def test_empty_tables(spark):
     assert rows_of(find_contamination(documents(spark, []), benchmark(spark, ITEMS))) == []
     without_items = find_contamination(documents(spark, [(1, "a")]), benchmark(spark, []))
